@@ -1,0 +1,42 @@
+"""The terms agreed with a client, which the conversion rules take as settings."""
+
+from dataclasses import dataclass
+from decimal import Decimal
+
+
+@dataclass(frozen=True)
+class ClientProfile:
+    """How one client's order books are read and checked.
+
+    Attributes:
+        name: The client, as named in upload metadata and within its accounts' legal names.
+        party_prefix: What precedes the grade letter in the names of the client's accounts.
+            By default the name and a space.
+        footer_rows: How many rows at the end of each book hold totals and signatures.
+        sparse_percent: An optional column filled in at most this share of a book's rows is
+            taken for stray typing and blanked.
+        diamond_stone: The stone code of the rows that count towards a line's diamond totals.
+        weight_tolerance: How far an ordered diamond weight may lie from the master's.
+        production_lead_days: How many days before delivery production must finish.
+    """
+
+    name: str = "Example Retail"
+    party_prefix: str | None = None
+    footer_rows: int = 4
+    sparse_percent: int = 1
+    diamond_stone: str = "DRD-IGI"
+    weight_tolerance: Decimal = Decimal("0.03")
+    production_lead_days: int = 5
+
+    @property
+    def account_prefix(self) -> str:
+        return f"{self.name} " if self.party_prefix is None else self.party_prefix
+
+    @property
+    def tolerance_percent(self) -> str:
+        """The weight tolerance as remarks and messages print it."""
+        return f"{(self.weight_tolerance * 100).normalize():f}"
+
+
+DEFAULT_PROFILE = ClientProfile()
+SECOND_CLIENT = ClientProfile(name="Sample Gems")
