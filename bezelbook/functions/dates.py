@@ -33,8 +33,8 @@ def to_day(cell: Column) -> Column:
         F.substring_index(text, "-", 1),
     )
     return (
-        F.when(text.rlike(_YEAR_FIRST), F.substring(text, 1, 10))
-        .when(text.rlike(_DAY_FIRST), F.regexp_replace(text, _DAY_FIRST, "$4-$3-$1"))
+        F.when(text.rlike(_DAY_FIRST), F.regexp_replace(text, _DAY_FIRST, "$4-$3-$1"))
+        .when(text.rlike(_YEAR_FIRST), F.substring(text, 1, 10))
         .when(text.rlike(_NAMED_MONTH), from_named_month)
         .try_cast("date")
     )

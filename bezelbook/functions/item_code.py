@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from bezelbook import codes
-from bezelbook.functions.text import decode, null_if_empty, or_empty
+from bezelbook.functions.text import decode, literal_map, null_if_empty, or_empty
 
 
 def metal_code(item_id: Column) -> Column:
@@ -60,9 +60,8 @@ def size_key(item_id: Column, article: Column) -> Column:
 
 def listed_size(item_id: Column, article: Column) -> Column:
     """The size in the article's size table, or null."""
-    code = size_code(item_id)
-    tables = codes.SIZES_BY_ARTICLE.items()
-    return F.coalesce(*[F.when(article == name, decode(code, sizes)) for name, sizes in tables])
+    sizes = F.try_element_at(literal_map(codes.SIZES_BY_ARTICLE, "map<string,string>"), article)
+    return F.try_element_at(sizes, size_code(item_id))
 
 
 def item_size(item_id: Column, article: Column) -> Column:

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 SHEET_NAME_LENGTH = 31
 
+_FORBIDDEN_IN_TAB_NAME = r"[\[\]:*?/\\\x00-\x1f]|^'|'\z"
+
 
 def sheet_name(grade: Column, label: Column, row_count: Column, run_date: date) -> Column:
     """A name such as 'VVS-GH GA18-15-01-26-3 PCS', cut to the length that a tab allows."""
@@ -16,6 +18,25 @@ def sheet_name(grade: Column, label: Column, row_count: Column, run_date: date)
     return F.substring(name, 1, SHEET_NAME_LENGTH)
 
 
+def tab_names(sheet_names: Column) -> Column:
+    """A workbook's sheet names, in order, made valid and distinct.
+
+    Forbidden characters become '_'. A name that is taken ends in the first free of '~2', '~3' and
+    so on, and is cut to leave room for that.
+    """
+
+    def add_tab(taken: Column, name: Column) -> Column:
+        def numbered(n: Column) -> Column:
+            return F.concat(F.left(name, SHEET_NAME_LENGTH - 1 - F.length(n)), F.lit("~"), n)
+
+        alternatives = F.transform(F.sequence(F.lit(2), F.size(taken) + 2), numbered)
+        free = F.when(F.array_contains(taken, name), F.array_except(alternatives, taken)[0])
+        return F.array_append(taken, free.otherwise(name))
+
+    valid = F.transform(sheet_names, lambda name: F.regexp_replace(name, _FORBIDDEN_IN_TAB_NAME, "_"))
+    return F.aggregate(valid, F.array().cast("array<string>"), add_tab)
+
+
 def output_file(input_name: Column, given_name: str | None = None) -> Column:
     """The given name as an XLSX file name, else the input's name with '_processed'."""
     if given_name:

@@ -1,7 +1,7 @@
 """Text helpers for hand-typed cells, where white space is more than U+0020."""
 
+import json
 from collections.abc import Mapping
-from itertools import chain
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -41,6 +41,11 @@ def mentions(text: Column, phrase: str) -> Column:
     return holds(F.upper(text).contains(phrase.upper()))
 
 
+def literal_map(table: Mapping[str, object], value_type: str = "string") -> Column:
+    """A small table as a map constant. It reaches Spark as one literal, not as one per entry."""
+    return F.from_json(F.lit(json.dumps(table)), f"map<string,{value_type}>")
+
+
 def decode(code: Column, table: Mapping[str, str]) -> Column:
     """The table's entry for the code, or null."""
-    return F.try_element_at(F.create_map(*map(F.lit, chain.from_iterable(table.items()))), code)
+    return F.try_element_at(literal_map(table), code)

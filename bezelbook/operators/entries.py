@@ -1,12 +1,17 @@
-"""Filling in the order-entry fields of units and of merged rows."""
+"""Filling in the order-entry fields of units and of merged rows.
+
+The fields are long texts that follow from a few short cells, so jobs add them after their last
+shuffle.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bezelbook import codes
-from bezelbook.functions import item_code
+from bezelbook.functions import instructions, item_code
 from bezelbook.functions.text import or_empty
 from bezelbook.operators.lines import with_delivery_dates
+from bezelbook.operators.units import certificate_instruction, stamp_instruction
 from bezelbook.profile import ClientProfile
 
 # Order-entry fields that are copies of an order book's cells.
@@ -14,16 +19,37 @@ COPIED_FIELDS = {
     "order_group": "item_id",
     "item_po_no": "indent_name",
     "item_ref_no": "special_remarks",
-    "sku_no": "sku_number",
     "base_metal_min_wt": "min_wt",
     "base_metal_max_wt": "max_wt",
 }
 
 
-def with_entry_fields(
-    rows: DataFrame, profile: ClientProfile, computed_remarks: bool = False
+def unit_entries(units: DataFrame, profile: ClientProfile, computed_remarks: bool) -> DataFrame:
+    """Add the order-entry fields to units for which the masters were consulted."""
+    own_fields = {
+        "sku_no": F.col("sku_number"),
+        "customer_production_instruction": certificate_instruction(),
+        "stamp_instruction": stamp_instruction(),
+    }
+    return _with_common_fields(units.withColumns(own_fields), profile, computed_remarks)
+
+
+def merged_entries(rows: DataFrame, profile: ClientProfile, computed_remarks: bool) -> DataFrame:
+    """Add the order-entry fields to merged rows. A batch without articles gets no stamps."""
+    item_id = or_empty("item_id")
+    stamp = instructions.stamp(item_id, whole_set=F.lit(False))
+    own_fields = {
+        "style_code": F.col("ext_item_id"),
+        "customer_production_instruction": instructions.certificate(item_id),
+        "stamp_instruction": F.when(F.col("has_articles"), stamp),
+    }
+    return _with_common_fields(rows.withColumns(own_fields), profile, computed_remarks)
+
+
+def _with_common_fields(
+    rows: DataFrame, profile: ClientProfile, computed_remarks: bool
 ) -> DataFrame:
-    """Add the fields that follow from a row's own cells: copies, tone, size and dates.
+    """Add the copied cells, the tone, the size and the dates.
 
     The client's remark moves to `item_ref_no`. `special_remarks` becomes the standard note, or
     with `computed_remarks` the row's `remarks`.

@@ -7,7 +7,7 @@ bit, and a stretch of 64 rows shrinks to one.
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bezelbook.operators.joins import lookup
@@ -18,15 +18,17 @@ _BITS = 64
 
 def body_ends(rows: DataFrame, footer_rows: int) -> DataFrame:
     """Per book, `body_end`: the highest row_no above the footer; null if all rows are footer."""
-    wanted = footer_rows + 1
     masks = _row_masks(rows, {"present": F.lit(True)})
-    last_masks = top_rows(masks, ["book_id"], [F.desc("base")], wanted)
-    set_bits = F.filter(
-        F.sequence(F.lit(_BITS - 1), F.lit(0)), lambda bit: F.bit_get("present", bit) == 1
+    last_masks = top_rows(masks, ["book_id"], [F.desc("base")], footer_rows + 1)
+    own_rows = F.bit_count("present")
+    later_rows = F.sum(own_rows).over(Window.partitionBy("book_id").orderBy(F.desc("base"))) - own_rows
+    in_footer = F.col("in_footer")
+    end = F.col("base") + _highest_bit(F.col("present"), skip=in_footer)
+    return (
+        last_masks.withColumn("in_footer", footer_rows - later_rows)
+        .groupBy("book_id")
+        .agg(F.max(F.when((in_footer >= 0) & (in_footer < own_rows), end)).alias("body_end"))
     )
-    highest = F.transform(F.slice(set_bits, 1, wanted), lambda bit: F.col("base") + bit)
-    descending = F.sort_array(F.flatten(F.collect_list(highest)), asc=False)
-    return last_masks.groupBy("book_id").agg(F.get(descending, footer_rows).alias("body_end"))
 
 
 def within_body(rows: DataFrame, ends: DataFrame) -> DataFrame:
@@ -64,5 +66,12 @@ def _row_masks(rows: DataFrame, marks: Mapping[str, Column]) -> DataFrame:
     )
 
 
+def _highest_bit(mask: Column, skip: Column) -> Column:
+    """The place of the highest set bit after `skip` of them: how many binary digits follow it."""
+    digits = F.bin(mask)
+    before = F.call_function("substring_index", digits, F.lit("1"), (skip + 1).cast("int"))
+    return F.length(digits) - F.length(before) - 1
+
+
 def _shift_left(pattern: int, places: Column) -> Column:
     return F.call_function("shiftleft", F.lit(pattern).cast("long"), places.cast("int"))

@@ -15,6 +15,7 @@ from bezelbook.operators.columns import require_columns
 from bezelbook.operators.joins import lookup
 from bezelbook.operators.ordering import first_rows
 from bezelbook.schemas import ORDER_HEADERS, REQUIRED_ORDER_CELLS
+from bezelbook.staging import stage
 
 SHEET = ["book_id", "sheet_seq"]
 GRID_COLUMNS = (*SHEET, "row_no", "cells")
@@ -101,7 +102,7 @@ def order_sheets(grid: DataFrame) -> DataFrame:
     over covers, summaries and empty templates. Failing that, it is the first sheet, read from
     row 2 and marked as a `fallback`.
     """
-    found = sheet_headers(grid)
+    found = stage(sheet_headers(grid).drop("header"))
     sheets = _assess_sheets(grid, found.where("detected"))
     fallback = ~F.col("qualifies")
     chosen = first_rows(sheets, ["book_id"], [F.desc("qualifies"), "sheet_seq"]).select(
@@ -126,7 +127,8 @@ def named_rows(grid: DataFrame, sheets: DataFrame, columns: Mapping[str, str]) -
     A column that a sheet lacks is null there, and the leftmost wins a repeated name.
     """
     indexes = [headers.column_index(F.col("names"), header) for header in columns.values()]
-    located = sheets.withColumn("indexes", F.array(*indexes)).drop("names")
+    # Staged, the sheets have a known size before any cell is shuffled to meet them.
+    located = stage(sheets.withColumn("indexes", F.array(*indexes)).drop("names"))
     return _pick_cells(data_rows(grid, located), list(columns))
 
 

@@ -17,9 +17,10 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     Otherwise adaptive execution splits oversized partitions, but only if both sides come straight
     from a shuffle and no later step relies on the join's partitioning. A table that was just
     aggregated by the key, or a following aggregation by it, would silently rule that out. Joining
-    on a hash of the keys as well changes no match, and gives the join a partitioning of its own.
+    on a hash of a key as well changes no match, and gives the join a partitioning of its own.
     """
-    route = F.hash(*keys, F.lit(",".join([how, *table.columns])))
+    # Hashed as text, an int on one side agrees with a bigint on the other.
+    route = F.hash(F.col(keys[0]).cast("string"), F.lit(",".join([how, *table.columns])))
     return (
         rows.withColumn(_ROUTE, route)
         .join(table.withColumn(_ROUTE, route), [*keys, _ROUTE], how)
@@ -43,6 +44,15 @@ def flag_matches(rows: DataFrame, table: DataFrame, keys: Sequence[str], flag: s
     return lookup(rows, known, keys).withColumn(flag, F.col(flag).isNotNull())
 
 
+def of_books(rows: DataFrame, books: DataFrame) -> DataFrame:
+    """The rows of the given books.
+
+    Books that arrive together have close ids, so their range lets the scan skip most files.
+    """
+    lowest, highest = books.agg(F.min("book_id"), F.max("book_id")).first()
+    return matching(rows.where(F.col("book_id").between(lowest, highest)), books, ["book_id"])
+
+
 def fan_out(
     left: DataFrame, right: DataFrame, keys: Sequence[str], matches: str, right_id: str
 ) -> DataFrame:

@@ -75,13 +75,13 @@ def production_day(target_date: Column, profile: ClientProfile) -> Column:
 
 def with_delivery_dates(lines: DataFrame, profile: ClientProfile = DEFAULT_PROFILE) -> DataFrame:
     """Add `expected_delivery_date` and `production_delivery_date` as order-entry text."""
-    target_date = F.col("target_date")
-    return lines.withColumns(
-        {
-            "expected_delivery_date": print_day(to_day(target_date)),
-            "production_delivery_date": print_day(production_day(target_date, profile)),
-        }
-    )
+    day = F.col("delivery_day")
+    printed = {
+        "expected_delivery_date": print_day(day),
+        "production_delivery_date": print_day(F.date_sub(day, profile.production_lead_days)),
+    }
+    parsed = lines.withColumn("delivery_day", to_day(F.col("target_date")))
+    return parsed.withColumns(printed).drop("delivery_day")
 
 
 def _diamond_totals(rows: DataFrame, ends: DataFrame, profile: ClientProfile) -> DataFrame:

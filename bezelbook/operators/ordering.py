@@ -108,6 +108,28 @@ class SlicedWindow:
 
 
 def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """Add the column `name`, which numbers each group's rows from 1; all rows without keys."""
-    window = SlicedWindow(keys, order)
-    return window.running_totals(window.slice(df), **{name: F.lit(1)}).select(*df.columns, name)
+    """Add the column `name`, which numbers each group's rows from 1; all rows without keys.
+
+    Keys must not be null. The sort is by range, so a hot group is shared among many tasks.
+    """
+    ranges = df.orderBy(*keys, *order)
+    return number_in_slices(ranges, keys, F.spark_partition_id(), name)
+
+
+def number_in_slices(df: DataFrame, keys: Sequence[str], slice_id: Column, name: str) -> DataFrame:
+    """Number each group's rows as they lie, counting on from one slice to the next.
+
+    A group's rows in a slice have to follow each other within one partition, as those of a sorted
+    range or of an unsplit file do. Only the slices' sizes go through a window.
+    """
+    places = {name: F.monotonically_increasing_id(), _SLICE: slice_id, _WHOLE: F.lit(True)}
+    sliced = stage(df.withColumns(places))
+    group = list(keys) or [_WHOLE]
+    last_number = F.sum("rows").over(Window.partitionBy(*group).orderBy(_SLICE))
+    shifts = (
+        sliced.groupBy(*group, _SLICE)
+        .agg(F.count("*").alias("rows"), F.max(name).alias("last_id"))
+        .select(*group, _SLICE, (last_number - F.col("last_id")).alias("_shift"))
+    )
+    numbered = sliced.join(shifts, [*group, _SLICE])
+    return numbered.select(*df.columns, (F.col(name) + F.col("_shift")).alias(name))

@@ -12,24 +12,49 @@ UNIT_KEY = ["book_id", "row_no", "part_no"]
 XREF_COLUMNS = ("xref_pos", "client_design_code", "house_design_code")
 
 
-def order_units(
-    lines: DataFrame, xref: DataFrame | None = None, split_sets: bool = True
-) -> DataFrame:
+def order_units(lines: DataFrame, split_sets: bool = True) -> DataFrame:
     """One row per piece, with its line's values and `merged_set`, `part_no` and `style_code`.
 
     A set gives a unit per component, each with the whole set's diamond totals, unless
-    `split_sets` is off. A line without a style takes it from the cross-reference, if one is
-    given, and is then marked `filled`.
+    `split_sets` is off.
     """
     styles = F.col("ext_item_id")
     in_set = sets.is_set(F.col("article_code"), F.col("sub_product_code"), styles)
     flagged = lines.withColumn("merged_set", in_set.cast("int"))
-    if split_sets:
-        parts = F.when(F.col("merged_set") == 1, sets.components(styles)).otherwise(F.array(styles))
-        units = flagged.select("*", F.posexplode(parts).alias("part_no", "style_code"))
-    else:
-        units = flagged.withColumns({"part_no": F.lit(0), "style_code": styles})
-    return units.withColumn("filled", F.lit(False)) if xref is None else _fill_styles(units, xref)
+    if not split_sets:
+        return flagged.withColumns({"part_no": F.lit(0), "style_code": styles})
+    parts = F.when(F.col("merged_set") == 1, sets.components(styles)).otherwise(F.array(styles))
+    return flagged.select("*", F.posexplode(parts).alias("part_no", "style_code"))
+
+
+def resolve_styles(
+    units: DataFrame, xref: DataFrame | None, facts: DataFrame | None = None
+) -> DataFrame:
+    """Fill missing styles from the cross-reference, and add the `facts` about each unit's style.
+
+    An item's first entry counts, and a unit that gets a style from it is marked `filled`. `facts`
+    has one row per `style_code`. It is joined to the cross-reference beforehand, so the units go
+    through a single join: by their style or, if they have none, by their item code.
+    """
+    if xref is None:
+        unfilled = units.withColumn("filled", F.lit(False))
+        return unfilled if facts is None else lookup(unfilled, facts, ["style_code"])
+
+    require_columns(design_xref=(xref, XREF_COLUMNS))
+    style, listed = F.col("style_code"), F.col("listed_style")
+    index = xref.groupBy(F.col("client_design_code").alias("code")).agg(
+        F.lit(True).alias("by_item"), F.min_by("house_design_code", "xref_pos").alias("style_code")
+    )
+    if facts is not None:
+        by_style = facts.withColumns({"code": style, "by_item": F.lit(False)})
+        index = lookup(index, facts, ["style_code"]).unionByName(by_style)
+    key = {"code": F.coalesce(style, "item_id"), "by_item": style.isNull()}
+    found = lookup(
+        units.withColumns(key), index.withColumnRenamed("style_code", "listed_style"), list(key)
+    )
+    return found.withColumns(
+        {"filled": style.isNull() & listed.isNotNull(), "style_code": F.coalesce(style, listed)}
+    ).drop(*key, "listed_style")
 
 
 def stamp_instruction() -> Column:
@@ -38,19 +63,24 @@ def stamp_instruction() -> Column:
     return instructions.stamp(F.col("item_id"), whole_set)
 
 
+def certificate_instruction() -> Column:
+    """How a unit is to be certified. Its `category` tells whether it is a pair of bangles."""
+    item_id = F.col("item_id")
+    return F.concat(
+        instructions.certificate(item_id), instructions.pair_certificate(item_id, F.col("category"))
+    )
+
+
 def make_only() -> Column:
     """The remark for a unit that belongs to a set (`checking_set`) but was ordered alone."""
     alone = (F.col("checking_set") == 1) & (F.col("merged_set") == 0)
     return instructions.make_only_remark(F.col("article_code"), alone)
 
 
-def with_instructions(units: DataFrame, profile: ClientProfile = DEFAULT_PROFILE) -> DataFrame:
-    """Add `remarks`, `customer_production_instruction` and `stamp_instruction`.
-
-    The units need their `category` and `checking_set` from the style master.
-    """
+def workshop_remark(profile: ClientProfile = DEFAULT_PROFILE) -> Column:
+    """A unit's whole remark. It needs the `category` and `checking_set` from the style master."""
     item_id, article, category = F.col("item_id"), F.col("article_code"), F.col("category")
-    remarks = F.concat(
+    return F.concat(
         instructions.fitting_remark(item_id, article),
         instructions.weight_remark(
             F.col("dia_wt"), F.col("merged_set") == 1, profile.tolerance_percent
@@ -59,27 +89,3 @@ def with_instructions(units: DataFrame, profile: ClientProfile = DEFAULT_PROFILE
         instructions.bangle_remark(item_id, category),
         make_only(),
     )
-    certificate = F.concat(
-        instructions.certificate(item_id), instructions.pair_certificate(item_id, category)
-    )
-    return units.withColumns(
-        {
-            "remarks": remarks,
-            "customer_production_instruction": certificate,
-            "stamp_instruction": stamp_instruction(),
-        }
-    )
-
-
-def _fill_styles(units: DataFrame, xref: DataFrame) -> DataFrame:
-    require_columns(design_xref=(xref, XREF_COLUMNS))
-    first_entries = xref.groupBy(F.col("client_design_code").alias("item_id")).agg(
-        F.min_by("house_design_code", "xref_pos").alias("listed_style")
-    )
-    written, listed = F.col("style_code"), F.col("listed_style")
-    return (
-        lookup(units, first_entries, ["item_id"])
-        .withColumn("filled", written.isNull() & listed.isNotNull())
-        .withColumn("style_code", F.coalesce(written, listed))
-        .drop("listed_style")
-    )

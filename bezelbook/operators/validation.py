@@ -11,7 +11,8 @@ from bezelbook import codes
 from bezelbook.functions import checks, item_code
 from bezelbook.functions.text import holds
 from bezelbook.operators.columns import ensure_columns, missing_columns, require_columns
-from bezelbook.operators.joins import flag_matches, lookup
+from bezelbook.operators.joins import flag_matches
+from bezelbook.operators.units import resolve_styles
 from bezelbook.profile import DEFAULT_PROFILE, ClientProfile
 
 CHECKED_COLUMNS = ("style_code", "dia_wt", "dia_pcs")
@@ -35,12 +36,16 @@ def style_values(master: DataFrame) -> DataFrame:
 
 
 def validate(
-    units: DataFrame, master: DataFrame, profile: ClientProfile = DEFAULT_PROFILE
+    units: DataFrame,
+    master: DataFrame,
+    xref: DataFrame | None = None,
+    profile: ClientProfile = DEFAULT_PROFILE,
 ) -> DataFrame:
     """Add each unit's style values, what is wrong with it, and the `error` that says so.
 
-    `wrong_style_code` is 1 for a style that the master lacks. For the others `weight_error`,
-    `pieces_error` and `bangle_check` tell which messages apply. No unit is dropped.
+    Missing styles are first filled from the cross-reference, if one is given. `wrong_style_code`
+    is 1 for a style that the master lacks. For the others `weight_error`, `pieces_error` and
+    `bangle_check` tell which messages apply. No unit is dropped.
     """
     require_columns(orders=(units, CHECKED_COLUMNS), style_master=(master, DIAMOND_COLUMNS))
     styles = style_values(master).withColumn("listed", F.lit(True))
@@ -61,7 +66,7 @@ def validate(
     )
     any_finding = ~known | F.col("weight_error") | F.col("pieces_error") | F.col("bangle_check")
     return (
-        lookup(units, styles, ["style_code"])
+        resolve_styles(units, xref, styles)
         .withColumns(findings)
         .withColumn("error", F.when(any_finding, messages))
         .drop("listed")
@@ -87,10 +92,13 @@ def with_set_membership(
     return flagged.withColumn("checking_set", member.cast("int")).drop("account", "set_piece")
 
 
-def consult_master(
-    units: DataFrame, master: DataFrame | None, profile: ClientProfile = DEFAULT_PROFILE
+def consult_masters(
+    units: DataFrame,
+    master: DataFrame | None,
+    xref: DataFrame | None,
+    profile: ClientProfile = DEFAULT_PROFILE,
 ) -> DataFrame:
-    """Add `category`, `error` and `checking_set` as far as the master's columns allow.
+    """Fill styles and add `category`, `error` and `checking_set`, as far as the masters allow.
 
     A hand-kept master may be absent or incomplete. What it cannot answer stays null, or 0.
     """
@@ -99,10 +107,12 @@ def consult_master(
         return master is not None and not missing_columns(master, columns)
 
     if offers(DIAMOND_COLUMNS):
-        units = validate(units, master, profile)
+        units = validate(units, master, xref, profile)
     elif offers(CATEGORY_COLUMNS):
         category = F.max_by("main_group", "master_pos").alias("category")
-        units = lookup(units, master.groupBy("style_code").agg(category), ["style_code"])
+        units = resolve_styles(units, xref, master.groupBy("style_code").agg(category))
+    else:
+        units = resolve_styles(units, xref)
     units = ensure_columns(units, ["category", "error"])
     if offers(SET_COLUMNS):
         return with_set_membership(units, master, profile)

@@ -1,6 +1,8 @@
 """Converting order books into order-entry sheets, each book by itself."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,32 +11,44 @@ from bezelbook.functions import item_code, naming
 from bezelbook.functions.dates import print_day, to_day
 from bezelbook.layouts import ORDER_ENTRY, job_work_layout
 from bezelbook.operators.columns import require_columns
-from bezelbook.operators.entries import with_entry_fields
-from bezelbook.operators.joins import unmatched
-from bezelbook.operators.lines import REQUIRED_COLUMNS, order_lines
+from bezelbook.operators.entries import unit_entries
+from bezelbook.operators.joins import of_books, unmatched
+from bezelbook.operators.lines import OPTIONAL_CELLS, REQUIRED_COLUMNS, order_lines
 from bezelbook.operators.masters import MasterDatabase
 from bezelbook.operators.sheets import place_on_sheets, plan_sheets, rejected_units
-from bezelbook.operators.units import UNIT_KEY, order_units, with_instructions
-from bezelbook.operators.validation import consult_master
+from bezelbook.operators.units import UNIT_KEY, order_units, workshop_remark
+from bezelbook.operators.validation import consult_masters
 from bezelbook.plans.options import Masters, Options
 from bezelbook.sinks.store import Store
 from bezelbook.staging import stage, staging_scope
 
-ORDER_FOLDERS = ("merged_set", "Metal", "grade")
+ORDER_FOLDERS = ("merged_set", "alloy", "grade")
 BOOK_COUNTS = ("sheets", "exported_rows", "error_rows", "rejected_rows")
 DEFAULT_ORDER_TYPE = "Regular Order"
 
-
-def order_entries(rows: DataFrame, masters: Masters, options: Options) -> DataFrame:
-    """Every unit of the books, checked against the masters and with its order-entry fields."""
-    profile = options.profile
-    return (
-        order_lines(rows, profile)
-        .transform(order_units, masters.xref, options.split_sets)
-        .transform(consult_master, masters.styles, profile)
-        .transform(with_instructions, profile)
-        .transform(with_entry_fields, profile, options.computed_remarks)
-    )
+# All that the outputs of a conversion are derived from.
+_UNIT_COLUMNS = (
+    *UNIT_KEY,
+    "merged_set",
+    "wo_srl",
+    "item_id",
+    "style_code",
+    "article_code",
+    "sub_product_code",
+    "target_date",
+    *OPTIONAL_CELLS,
+    "category",
+    "error",
+)
+
+
+def checked_units(rows: DataFrame, masters: Masters, options: Options) -> DataFrame:
+    """Every unit of the books, checked against the masters; with its `remarks` if these are used."""
+    units = order_units(order_lines(rows, options.profile), options.split_sets)
+    checked = consult_masters(units, masters.styles, masters.xref, options.profile)
+    if options.computed_remarks:
+        return checked.withColumn("remarks", workshop_remark(options.profile))
+    return checked
 
 
 @dataclass(frozen=True)
@@ -43,29 +57,31 @@ class Conversion:
 
     units: DataFrame
     sheets: DataFrame
+    options: Options
 
     @classmethod
     def of(cls, rows: DataFrame, masters: Masters, options: Options) -> "Conversion":
-        entries = order_entries(rows, masters, options)
-        fields = [name for name in entries.columns if name in ORDER_ENTRY.fields]
-        units = stage(entries.select(*UNIT_KEY, "merged_set", "wo_srl", "item_id", *fields))
-        return cls(units, stage(plan_sheets(units, options.run_date)))
+        remarks = ["remarks"] if options.computed_remarks else []
+        units = stage(checked_units(rows, masters, options).select(*_UNIT_COLUMNS, *remarks))
+        return cls(units, stage(plan_sheets(units, options.run_date)), options)
 
     def exported(self) -> DataFrame:
         """The units that lie on a sheet. Those with a validation error are exported too."""
-        return place_on_sheets(self.units, self.sheets)
+        return self._entries(place_on_sheets(self.units, self.sheets))
 
     def orders(self) -> DataFrame:
         """The exported units in the order-entry layout, arranged for writing to `ORDER_FOLDERS`.
 
         Rebalancing gives a small folder one file and shares a large one among many tasks.
         """
-        place = [*UNIT_KEY, "merged_set", "grade", "sheet_no", "sheet_name"]
-        return (
-            ORDER_ENTRY.apply(self.exported(), place)
+        arranged = (
+            place_on_sheets(self.units, self.sheets)
+            .withColumn("alloy", F.col("metal"))
             .hint("rebalance", *ORDER_FOLDERS)
             .sortWithinPartitions(*ORDER_FOLDERS, *UNIT_KEY)
         )
+        place = [*UNIT_KEY, *ORDER_FOLDERS, "sheet_no", "sheet_name"]
+        return ORDER_ENTRY.apply(self._entries(arranged), place)
 
     def tally(self, books: DataFrame) -> DataFrame:
         """Add to each of the books how many sheets, rows, errors and rejects it has."""
@@ -92,6 +108,9 @@ class Conversion:
             "status": status,
         }
 
+    def _entries(self, units: DataFrame) -> DataFrame:
+        return unit_entries(units, self.options.profile, self.options.computed_remarks)
+
 
 def conversion_store(spark: SparkSession, folder: str) -> Store:
     """The output of conversions: `orders`, `sheets`, `rejects` and one `status` row per book."""
@@ -110,50 +129,67 @@ def name_outputs(books: DataFrame, options: Options) -> DataFrame:
     return books.withColumn("output_file", naming.output_file(input_name, options.output_name))
 
 
-def convert_books(
-    rows: DataFrame, output: str, masters: Masters, options: Options, resume: bool = False
-) -> Store:
-    """Convert the books and store the result under `output`.
-
-    A book that was converted before has its output replaced, or with `resume` is skipped. The
-    output of a run that never finished is ignored either way.
-    """
+def convert_books(rows: DataFrame, output: str, masters: Masters, options: Options) -> Store:
+    """Convert the books and store the result under `output`, in place of any earlier one of theirs."""
     require_columns(order_rows=(rows, REQUIRED_COLUMNS))
     store = conversion_store(rows.sparkSession, output)
-    books = rows.select("book_id").distinct()
-    finished = store.read_if_any() if resume else None
-    if finished is not None:
-        books = unmatched(books, finished, ["book_id"])
-        if books.isEmpty():
-            return store
     with staging_scope(store.spark):
-        if finished is not None:
-            rows = stage(unmatched(rows, finished, ["book_id"]))
         conversion = Conversion.of(rows, masters, options)
-        status = name_outputs(books, options).withColumn("status", F.lit("success"))
-        store.write(conversion.tables(conversion.tally(status)))
+        books = name_outputs(rows.select("book_id").distinct(), options)
+        status = conversion.tally(books.withColumn("status", F.lit("success")))
+        store.write(conversion.tables(status))
     return store
 
 
 def convert_with_database(
-    rows: DataFrame,
-    output: str,
-    database: MasterDatabase,
-    xref: DataFrame,
-    options: Options,
-    resume: bool = False,
+    rows: DataFrame, output: str, database: MasterDatabase, xref: DataFrame, options: Options
 ) -> Store:
     """The full conversion: sets are split, and the masters come from the maker's database."""
     require_columns(order_rows=(rows, REQUIRED_COLUMNS))
     with staging_scope(rows.sparkSession):
         masters = Masters.from_database(database, xref, options.profile.name)
-        return convert_books(rows, output, masters, replace(options, split_sets=True), resume)
+        return convert_books(rows, output, masters, replace(options, split_sets=True))
+
+
+def convert_unfinished(
+    rows: DataFrame,
+    output: str,
+    masters: Masters,
+    options: Options,
+    received_before: datetime | None = None,
+) -> Store:
+    """Convert the books that `output` does not hold yet, or only those that began to land in time.
+
+    What a run left behind without committing does not count, so its books are converted anew.
+    """
+    require_columns(order_rows=(rows, REQUIRED_COLUMNS))
+    store = conversion_store(rows.sparkSession, output)
+    due = rows.where(F.col("received_at") < received_before) if received_before else rows
+    books, finished = due.select("book_id").distinct(), store.read_if_any()
+    with staging_scope(store.spark):
+        books = stage(books if finished is None else unmatched(books, finished, ["book_id"]))
+        if finished is None or not books.isEmpty():
+            convert_books(of_books(rows, books), output, masters, options)
+    return store
+
+
+def convert_backlog(
+    rows: DataFrame, output: str, masters: Masters, options: Options, cut_offs: Iterable[datetime]
+) -> Store:
+    """Convert the unfinished books in waves, oldest first, with a commit at each cut-off.
+
+    A job that is stopped loses only the wave that it was in, and the same call carries on there.
+    """
+    for cut_off in sorted(cut_offs):
+        convert_unfinished(rows, output, masters, options, cut_off)
+    return convert_unfinished(rows, output, masters, options)
 
 
 def job_work_orders(rows: DataFrame, masters: Masters, options: Options) -> DataFrame:
     """Every unit in the second client's layout: one flat list that quotes the job work number."""
     client, item_id = options.profile.name, F.col("item_id")
-    entries = order_entries(rows, masters, options).withColumns(
+    units = checked_units(rows, masters, options)
+    entries = unit_entries(units, options.profile, options.computed_remarks).withColumns(
         {
             "customer": F.lit(client),
             "order_type": F.lit(DEFAULT_ORDER_TYPE),

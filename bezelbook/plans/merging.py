@@ -5,13 +5,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bezelbook.functions import instructions, naming
-from bezelbook.functions.text import or_empty
+from bezelbook.functions import naming
 from bezelbook.layouts import ORDER_ENTRY
 from bezelbook.operators import batches
 from bezelbook.operators.batches import BATCH_ORDER
 from bezelbook.operators.columns import ensure_columns
-from bezelbook.operators.entries import with_entry_fields
+from bezelbook.operators.entries import merged_entries
 from bezelbook.operators.joins import flag_matches, lookup, matching
 from bezelbook.plans.options import Options
 from bezelbook.sinks.store import Store
@@ -39,17 +38,12 @@ class Merge:
 
     def exported(self) -> DataFrame:
         """The rows of the kept sheets, with their order-entry fields."""
-        item_id = or_empty("item_id")
-        stamp = instructions.stamp(item_id, whole_set=F.lit(False))
-        return (
-            self._placed()
-            .where("kept")
-            .transform(batches.with_merged_remarks)
-            .withColumnsRenamed({"ext_item_id": "style_code", "sku_no": "sku_number"})
-            .withColumn("customer_production_instruction", instructions.certificate(item_id))
-            .withColumn("stamp_instruction", F.when(F.col("has_articles"), stamp))
-            .transform(with_entry_fields, self.options.profile, self.options.computed_remarks)
-        )
+        return self._entries(self._kept())
+
+    def orders(self) -> DataFrame:
+        """The exported rows in the order-entry layout, by batch and sheet and in row order."""
+        place = ["batch_id", "sheet_no", *BATCH_ORDER]
+        return ORDER_ENTRY.apply(self._entries(self._kept().orderBy(*place)), [*place, "sheet_name"])
 
     def rejects(self) -> DataFrame:
         """The rows of the sheets that were removed for their unknown quality or karat."""
@@ -118,13 +112,22 @@ class Merge:
 
     def tables(self, status: DataFrame) -> dict[str, DataFrame]:
         """What to store in a `merge_store` for the batches that `status` lists."""
-        place = ["batch_id", "sheet_no", *BATCH_ORDER]
-        orders = ORDER_ENTRY.apply(self.exported(), [*place, "sheet_name"]).orderBy(*place)
-        return {"orders": orders, "sheets": self.sheets, "rejects": self.rejects(), "status": status}
+        return {
+            "orders": self.orders(),
+            "sheets": self.sheets,
+            "rejects": self.rejects(),
+            "status": status,
+        }
 
     def _placed(self) -> DataFrame:
         return batches.place_on_batch_sheets(self.rows, self.sheets)
 
+    def _kept(self) -> DataFrame:
+        return batches.with_merged_remarks(self._placed().where("kept"))
+
+    def _entries(self, rows: DataFrame) -> DataFrame:
+        return merged_entries(rows, self.options.profile, self.options.computed_remarks)
+
     def _with_sheet_totals(self, per_batch: DataFrame) -> DataFrame:
         kept = F.col("kept")
         totals = self.sheets.groupBy("batch_id").agg(

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from bezelbook.demand import materials, schedule, sketches, styles
-from bezelbook.operators.units import order_units
+from bezelbook.operators.units import order_units, resolve_styles
 from bezelbook.queries.inputs import Inputs
 
 DORMANT_SINCE = date(2025, 7, 1)
@@ -58,7 +58,7 @@ def dormant_styles(spark: SparkSession, data_dir: str) -> DataFrame:
 def collection_demand_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current demand by collection, manufacturer and make type, with every subtotal."""
     inputs = Inputs(spark, data_dir)
-    units = order_units(inputs.current_lines(), inputs["design_xref"])
+    units = resolve_styles(order_units(inputs.current_lines()), inputs["design_xref"])
     return styles.collection_cube(units, inputs.database_master())
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from bezelbook.operators.lines import order_lines
 from bezelbook.operators.masters import client_master
-from bezelbook.operators.units import order_units
+from bezelbook.operators.units import order_units, resolve_styles
 from bezelbook.operators.validation import validate
 from bezelbook.operators.versions import current_lines
 from bezelbook.plans.options import Masters, Options
@@ -27,10 +27,10 @@ class Inputs(Tables):
         return current_lines(self["uploads"], self["order_rows"])
 
     def units(self) -> DataFrame:
-        return order_units(self.lines(), self["design_xref"])
+        return resolve_styles(order_units(self.lines()), self["design_xref"])
 
     def validated_units(self) -> DataFrame:
-        return validate(self.units(), self["style_master"])
+        return validate(order_units(self.lines()), self["style_master"], self["design_xref"])
 
     def file_masters(self) -> Masters:
         return Masters(self["style_master"], self["design_xref"])

@@ -9,12 +9,13 @@ from bezelbook.operators.lines import with_delivery_dates
 from bezelbook.operators.sheets import plan_sheets, rejected_units
 from bezelbook.operators.units import (
     UNIT_KEY,
+    certificate_instruction,
     make_only,
     order_units,
     stamp_instruction,
-    with_instructions,
+    workshop_remark,
 )
-from bezelbook.operators.validation import consult_master, with_set_membership
+from bezelbook.operators.validation import consult_masters, with_set_membership
 from bezelbook.queries.inputs import RUN_DATE, Inputs
 from bezelbook.sinks.tables import write_table
 from bezelbook.staging import new_folder
@@ -119,8 +120,11 @@ def validate_order_units(spark: SparkSession, data_dir: str) -> DataFrame:
 def production_remarks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unit's workshop remark and certificate instruction."""
     inputs = Inputs(spark, data_dir)
-    return with_instructions(consult_master(inputs.units(), inputs["style_master"])).select(
-        *UNIT_KEY, "remarks", "customer_production_instruction"
+    units = order_units(inputs.lines())
+    return consult_masters(units, inputs["style_master"], inputs["design_xref"]).select(
+        *UNIT_KEY,
+        workshop_remark().alias("remarks"),
+        certificate_instruction().alias("customer_production_instruction"),
     )
 
 

@@ -101,7 +101,7 @@ def _merged(spark: SparkSession, data_dir: str, options: Options) -> Store:
 
 
 def _exported_rows(store: Store) -> DataFrame:
-    rows = stored_entries(store).select(
-        "batch_id", "book_id", "row_no", "sheet_no", "sheet_name", *ORDER_ENTRY.fields
+    fields = [name for name in ORDER_ENTRY.fields if name not in ("stone_quality", "error")]
+    return stored_entries(store).select(
+        "batch_id", "book_id", "row_no", "sheet_no", "sheet_name", *fields, "stone_quality"
     )
-    return rows.drop("error")

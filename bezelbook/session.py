@@ -11,6 +11,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # The conversion compiles more stages than the default cache of 100 classes holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM only interprets longer methods, which is slower than Spark's own fallback.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every column expression makes planning several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -14,11 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bezelbook.files import SharedPath
+from bezelbook.functions import naming
 from bezelbook.layouts import ORDER_ENTRY, Layout
 from bezelbook.operators.joins import lookup, matching, unmatched
 from bezelbook.operators.ordering import number_rows
 from bezelbook.sinks.xlsx import WorkbookBuilder
 from bezelbook.sources.workbooks import over_all_cores, read_cells
+from bezelbook.staging import stage
 
 _LISTING_COLUMNS = (
     "owner bigint, volume int, path string, first_sheet_no int, tabs int, row_count bigint"
@@ -50,23 +52,22 @@ class WorkbookSink:
     owner: str
     row_order: Sequence[str]
     layout: Layout = ORDER_ENTRY
-    max_rows: int = 500_000
+    max_rows: int = 100_000
 
     def write(self, entries: DataFrame, sheets: DataFrame, names: DataFrame) -> DataFrame:
         """A listing with one row per file. The files are written when it is computed.
 
-        `entries` are rows with their `sheet_no` and `sheet_name`, `sheets` gives each sheet's
+        `entries` are rows with their `sheet_no`, `sheets` gives each sheet's `sheet_name` and
         `row_count`, and `names` each owner's `output_file`.
         """
-        rows = self.layout.apply(entries, [self.owner, "sheet_no", "sheet_name", *self.row_order])
-        rows = lookup(
-            self._with_volume(rows, sheets), names.select(self.owner, "output_file"), [self.owner]
-        )
+        sheet = [self.owner, "sheet_no"]
+        rows = self._with_volume(self.layout.apply(entries, [*sheet, *self.row_order]), sheets)
+        rows = lookup(rows, self._tabs(sheets, names), sheet)
         header, uri = self.layout.headers, self._uri(entries)
         return (
             rows.repartition(self.owner, "volume")
             .sortWithinPartitions(self.owner, "volume", "sheet_no", *self.row_order)
-            .select(self.owner, "volume", "output_file", "sheet_no", "sheet_name", *header)
+            .select(self.owner, "volume", "output_file", "sheet_no", "tab_name", *header)
             .mapInArrow(lambda batches: _write_files(batches, uri, header), _LISTING_COLUMNS)
             .withColumnRenamed("owner", self.owner)
         )
@@ -112,6 +113,17 @@ class WorkbookSink:
             F.flatten(volumes["part"]).alias("cells"),
         )
 
+    def _tabs(self, sheets: DataFrame, names: DataFrame) -> DataFrame:
+        """Each sheet's `output_file` and its `tab_name`, which is the same in every volume."""
+        in_order = F.sort_array(F.collect_list(F.struct("sheet_no", "sheet_name")))
+        tabs = F.map_from_arrays("sheets.sheet_no", naming.tab_names(F.col("sheets.sheet_name")))
+        return stage(
+            sheets.groupBy(self.owner)
+            .agg(in_order.alias("sheets"))
+            .join(names.select(self.owner, "output_file"), self.owner)
+            .select(self.owner, "output_file", F.explode(tabs).alias("sheet_no", "tab_name"))
+        )
+
     def _with_volume(self, rows: DataFrame, sheets: DataFrame) -> DataFrame:
         """Number the rows of oversized owners to cut them into volumes; spare the rest the sort."""
         sizes = sheets.groupBy(self.owner).agg(F.sum("row_count").alias("rows"))
@@ -134,13 +146,14 @@ def _write_files(
     batches: Iterator[pa.RecordBatch], uri: str, header: Sequence[str]
 ) -> Iterator[pa.RecordBatch]:
     storage, root = fs.FileSystem.from_uri(uri)
-    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    frames = (batch.to_pandas(integer_object_nulls=True) for batch in batches)
+    rows = (row for frame in frames for row in frame.itertuples(index=False, name=None))
     listing = []
     for (owner, volume, name), file_rows in groupby(rows, itemgetter(0, 1, 2)):
         workbook = WorkbookBuilder(header)
         sheet_nos = []
-        for (sheet_no, sheet_name), tab_rows in groupby(file_rows, itemgetter(3, 4)):
-            workbook.add_tab(sheet_name, (row[5:] for row in tab_rows))
+        for (sheet_no, tab_name), tab_rows in groupby(file_rows, itemgetter(3, 4)):
+            workbook.add_tab(tab_name, (row[5:] for row in tab_rows))
             sheet_nos.append(sheet_no)
         path = f"{owner}/{_file_name(name, volume)}"
         _publish(storage, f"{root}/{path}", workbook.finish())

@@ -3,39 +3,37 @@
 import io
 import re
 import zipfile
-from collections.abc import Iterable, Sequence
-from itertools import chain, count
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import chain
 from string import ascii_uppercase
 
-from bezelbook.functions.naming import SHEET_NAME_LENGTH
-
 _DECLARATION = '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
 _SCHEMAS = "http://schemas.openxmlformats.org"
 _MAIN = f"{_SCHEMAS}/spreadsheetml/2006/main"
 _LINKS = f"{_SCHEMAS}/officeDocument/2006/relationships"
 _CONTENT_TYPE = "application/vnd.openxmlformats-officedocument.spreadsheetml"
 
-_FORBIDDEN_IN_TAB_NAME = re.compile(r"[\[\]:*?/\\\x00-\x1f]|^'|'\Z")
 _ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;", "\r": "&#13;"}
 # Markup, what XML cannot carry, and underscores that would read as the start of an escape.
-_NEEDS_ESCAPE = re.compile(r'[&<>"\x00-\x08\x0b-\x1f￾￿]|_(?=x[0-9A-Fa-f]{4})')
+_NEEDS_ESCAPE = re.compile(r'[&<>"\x00-\x08\x0b-\x1f\ufffe\uffff]|_(?=x[0-9A-Fa-f]{4})')
 
 
 class WorkbookBuilder:
-    """Compresses tabs as they are added, so that only the finished file is held in memory."""
+    """Compresses tabs as they are added, and keeps each distinct text only once."""
 
     def __init__(self, header: Sequence[str]):
         self._header = header
         self._letters = [_column_letters(number) for number in range(1, len(header) + 1)]
         self._buffer = io.BytesIO()
         self._archive = zipfile.ZipFile(self._buffer, "w", zipfile.ZIP_DEFLATED, compresslevel=3)
-        self.tab_names: list[str] = []
+        self._texts: dict[str, int] = {}
+        self._tab_names: list[str] = []
         self.row_count = 0
 
     def add_tab(self, name: str, rows: Iterable[Sequence[str | int | None]]) -> None:
         """Add the header and the rows as a tab. Text is stored as text, never as a formula."""
-        self.tab_names.append(free_tab_name(name, self.tab_names))
-        part = self._archive.open(f"xl/worksheets/sheet{len(self.tab_names)}.xml", "w")
+        self._tab_names.append(name)
+        part = self._archive.open(f"xl/worksheets/sheet{len(self._tab_names)}.xml", "w")
         with io.TextIOWrapper(part, "utf-8", newline="") as sheet:
             sheet.write(f'{_DECLARATION}<worksheet xmlns="{_MAIN}"><sheetData>')
             for row_no, values in enumerate(chain([self._header], rows), 1):
@@ -45,12 +43,16 @@ class WorkbookBuilder:
 
     def finish(self) -> bytes:
         """Add the parts that tie the tabs together and return the file."""
-        sheets = [f"worksheets/sheet{n}.xml" for n in range(1, len(self.tab_names) + 1)]
+        sheets = [f"worksheets/sheet{n}.xml" for n in range(1, len(self._tab_names) + 1)]
         tabs = "".join(
             f'<sheet name="{_escape(name)}" sheetId="{n}" r:id="rId{n}"/>'
-            for n, name in enumerate(self.tab_names, 1)
+            for n, name in enumerate(self._tab_names, 1)
+        )
+        linked = {**dict.fromkeys(sheets, "worksheet"), "sharedStrings.xml": "sharedStrings"}
+        kinds = {"workbook.xml": "sheet.main", **linked}
+        texts = "".join(
+            f'<si><t xml:space="preserve">{_escape(text)}</t></si>' for text in self._texts
         )
-        kinds = {"workbook.xml": "sheet.main", **dict.fromkeys(sheets, "worksheet")}
         overrides = "".join(
             f'<Override PartName="/xl/{part}" ContentType="{_CONTENT_TYPE}.{kind}+xml"/>'
             for part, kind in kinds.items()
@@ -60,10 +62,11 @@ class WorkbookBuilder:
             '<Default Extension="rels" '
             'ContentType="application/vnd.openxmlformats-package.relationships+xml"/>'
             f'<Default Extension="xml" ContentType="application/xml"/>{overrides}</Types>',
-            "_rels/.rels": _relations("officeDocument", ["xl/workbook.xml"]),
+            "_rels/.rels": _relations({"xl/workbook.xml": "officeDocument"}),
             "xl/workbook.xml": f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINKS}">'
             f"<sheets>{tabs}</sheets></workbook>",
-            "xl/_rels/workbook.xml.rels": _relations("worksheet", sheets),
+            "xl/_rels/workbook.xml.rels": _relations(linked),
+            "xl/sharedStrings.xml": f'<sst xmlns="{_MAIN}">{texts}</sst>',
         }
         for name, xml in parts.items():
             with self._archive.open(name, "w") as part:
@@ -75,26 +78,17 @@ class WorkbookBuilder:
         cells = []
         for letters, value in zip(self._letters, values):
             if isinstance(value, str):
-                text = f'<is><t xml:space="preserve">{_escape(value)}</t></is>'
-                cells.append(f'<c r="{letters}{row_no}" t="inlineStr">{text}</c>')
+                index = self._texts.setdefault(value, len(self._texts))
+                cells.append(f'<c r="{letters}{row_no}" t="s"><v>{index}</v></c>')
             elif value is not None:
                 cells.append(f'<c r="{letters}{row_no}"><v>{value}</v></c>')
         return "".join(cells)
 
 
-def free_tab_name(wanted: str, taken: Iterable[str]) -> str:
-    """The name made valid for a tab, with '~2', '~3' and so on if it is taken in any case."""
-    used = {name.casefold() for name in taken}
-    name = _FORBIDDEN_IN_TAB_NAME.sub("_", wanted[:SHEET_NAME_LENGTH]) or "Sheet"
-    suffixes = chain([""], (f"~{n}" for n in count(2)))
-    candidates = (name[: SHEET_NAME_LENGTH - len(suffix)] + suffix for suffix in suffixes)
-    return next(candidate for candidate in candidates if candidate.casefold() not in used)
-
-
-def _relations(kind: str, targets: Sequence[str]) -> str:
+def _relations(kinds: Mapping[str, str]) -> str:
     links = "".join(
         f'<Relationship Id="rId{n}" Type="{_LINKS}/{kind}" Target="{target}"/>'
-        for n, target in enumerate(targets, 1)
+        for n, (target, kind) in enumerate(kinds.items(), 1)
     )
     return f'<Relationships xmlns="{_SCHEMAS}/package/2006/relationships">{links}</Relationships>'
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from bezelbook.files import SharedPath
 from bezelbook.functions.numbers import WEIGHT, to_number
-from bezelbook.operators.ordering import number_rows
+from bezelbook.operators.ordering import number_in_slices
 
 # RFC 4180: quotes are doubled, and a quoted value may span lines.
 CSV_DIALECT = {
@@ -83,6 +83,5 @@ def read_in_file_order(
         header = next((header for header in column.headers if header in raw.columns), None)
         if header is not None:
             typed.append(column.parse(raw[f"`{header}`"]).alias(name))
-    place = {"file": F.col("_metadata.file_path"), "record": F.monotonically_increasing_id()}
-    records = raw.select(*typed, *[value.alias(name) for name, value in place.items()])
-    return number_rows(records, [], list(place), position).drop(*place)
+    records = raw.select(*typed, F.col("_metadata.file_path"))
+    return number_in_slices(records, [], F.col("file_path"), position).drop("file_path")

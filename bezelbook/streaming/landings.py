@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bezelbook.functions.numbers import total
-from bezelbook.operators.joins import lookup, unmatched
+from bezelbook.operators.joins import lookup, of_books, unmatched
 from bezelbook.sinks.store import Store
-from bezelbook.streaming.runner import distinct_rows, of_books, run_stream
+from bezelbook.streaming.runner import distinct_rows, run_stream
 
 LANDING_WINDOW = timedelta(days=7)
 LATE_AFTER = timedelta(hours=1)

@@ -14,12 +14,12 @@ from pyspark.sql.streaming import StreamingQuery
 from bezelbook.functions.numbers import round_weight, to_number, total
 from bezelbook.functions.text import holds
 from bezelbook.operators.footers import body_ends
-from bezelbook.operators.joins import lookup
+from bezelbook.operators.joins import lookup, of_books
 from bezelbook.operators.lines import SERIAL
 from bezelbook.profile import DEFAULT_PROFILE, ClientProfile
 from bezelbook.sinks.store import Store
 from bezelbook.sources.tables import parquet_stream
-from bezelbook.streaming.runner import distinct_rows, of_books, run_stream
+from bezelbook.streaming.runner import distinct_rows, run_stream
 
 
 @dataclass(frozen=True)

@@ -7,11 +7,11 @@ from pyspark.sql.streaming import StreamingQuery
 from bezelbook.functions.dates import utc_hour
 from bezelbook.functions.numbers import to_number, total
 from bezelbook.operators.edits import latest_states
-from bezelbook.operators.joins import matching, unmatched
+from bezelbook.operators.joins import matching, of_books, unmatched
 from bezelbook.profile import DEFAULT_PROFILE, ClientProfile
 from bezelbook.sinks.store import Store
 from bezelbook.staging import stage
-from bezelbook.streaming.runner import distinct_rows, of_books, run_stream
+from bezelbook.streaming.runner import distinct_rows, run_stream
 
 ALERT_KEY = ["book_id", "ext_item_id"]
 

@@ -4,10 +4,8 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from bezelbook.operators.joins import matching
 from bezelbook.sinks.store import Store
 from bezelbook.staging import stage, staging_scope
 
@@ -60,15 +58,6 @@ def distinct_rows(rows: DataFrame) -> DataFrame:
     return rows.dropDuplicates(["book_id", "row_no"])
 
 
-def of_books(table: DataFrame, batch: DataFrame) -> DataFrame:
-    """The table's rows for the books in a micro-batch.
-
-    Books that arrive together have close ids, so their range lets the scan skip most files.
-    """
-    lowest, highest = batch.agg(F.min("book_id"), F.max("book_id")).first()
-    return matching(table.where(F.col("book_id").between(lowest, highest)), batch, ["book_id"])
-
-
 @contextmanager
 def _streaming_defaults(spark: SparkSession) -> Iterator[None]:
     """Supply the settings that the session leaves open. A stream copies them when it starts."""

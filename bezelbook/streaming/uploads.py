@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from bezelbook.functions.numbers import or_zero
 from bezelbook.operators.columns import require_columns
 from bezelbook.operators.grids import SHEET, data_rows, order_sheets
-from bezelbook.operators.joins import lookup
+from bezelbook.operators.joins import lookup, of_books
 from bezelbook.operators.lines import REQUIRED_COLUMNS
 from bezelbook.operators.versions import VERSION_COLUMNS, book_versions, version_changes
 from bezelbook.plans.conversion import Conversion
@@ -15,7 +15,7 @@ from bezelbook.plans.options import Masters, Options
 from bezelbook.sinks.store import Store
 from bezelbook.sources.workbooks import read_cells, unreadable_files
 from bezelbook.staging import stage
-from bezelbook.streaming.runner import of_books, run_stream
+from bezelbook.streaming.runner import run_stream
 
 
 def inbox_store(spark: SparkSession, folder: str) -> Store:
