@@ -74,6 +74,6 @@ def number_repeats(names: Column, folded: Column) -> Column:
     return F.transform(names, numbered)
 
 
-def column_index(names: Column, name: str) -> Column:
+def column_index(names: Column, name: Column | str) -> Column:
     """The index, from 0, of the leftmost column with the name; -1 if there is none."""
     return F.coalesce(F.array_position(names, name), F.lit(0)).cast("int") - 1

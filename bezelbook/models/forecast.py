@@ -15,7 +15,10 @@ from bezelbook.staging import stage
 
 WEEKS_PER_YEAR = 52
 
-_SMOOTHING_WEEKS = 2
+# Widths, in weeks, over which the season may be smoothed.
+_BANDWIDTHS = (1, 2, 3, 4, 6, 9, 13, 26)
+# No week counts for more than this many ordinary ones, so one huge book is not taken for a season.
+_OUTLIER_RATIO = 3
 _GROWTH_LIMITS = (0.75, 1.5)
 _FACTOR_LIMITS = (0.55, 2.9)
 
@@ -57,19 +60,24 @@ def forecast_carats(current_lines: DataFrame, origin: date, weeks: int = 13) ->
 def seasonal_factors(history: Mapping[int, float], weeks: int) -> list[float]:
     """Each coming week's expected demand relative to the last year's mean.
 
-    `history` gives the demand of weeks -1, -2 and so on. A week is expected to be like the weeks
-    around it a year before, grown as the latest weeks have grown on theirs. Medians keep a single
-    large book from passing for a season.
+    `history` gives the demand of weeks -1, -2 and so on. Yearly growth is taken from the weeks that
+    have a counterpart a year earlier. The season is a weighted mean around the same time of year,
+    over the width that best predicts each past week from the others: the noisier, the wider.
     """
-    span = -min(history, default=0)
-    series = np.array([float(history.get(week, 0)) for week in range(-span, 0)])
-    if span < WEEKS_PER_YEAR or series[-WEEKS_PER_YEAR:].sum() <= 0:
+    past = np.arange(min(history, default=0), 0)
+    demand = np.array([max(float(history.get(week, 0)), 0.0) for week in past])
+    if len(past) < WEEKS_PER_YEAR or not demand[-WEEKS_PER_YEAR:].any():
         return [1.0] * weeks
-    earlier, later = series[:-WEEKS_PER_YEAR], series[WEEKS_PER_YEAR:]
-    comparable = (earlier > 0) & (later > 0)
-    growth = np.median(later[comparable] / earlier[comparable]) if comparable.any() else 1.0
+    usual = np.minimum(demand, _OUTLIER_RATIO * np.median(demand[demand > 0]))
+    earlier, later = usual[:-WEEKS_PER_YEAR].sum(), usual[WEEKS_PER_YEAR:].sum()
+    growth = np.clip(later / earlier, *_GROWTH_LIMITS) if earlier else 1.0
 
-    year_ago = span - WEEKS_PER_YEAR + np.arange(weeks) % WEEKS_PER_YEAR
-    around = [series[max(at - _SMOOTHING_WEEKS, 0) : at + _SMOOTHING_WEEKS + 1] for at in year_ago]
-    expected = np.array([np.median(near) for near in around]) * np.clip(growth, *_GROWTH_LIMITS)
-    return np.clip(expected / series[-WEEKS_PER_YEAR:].mean(), *_FACTOR_LIMITS).tolist()
+    def expected(at: np.ndarray, bandwidth: int) -> np.ndarray:
+        gap = at[:, None] - past
+        apart = np.minimum(gap % WEEKS_PER_YEAR, -gap % WEEKS_PER_YEAR)
+        weights = np.exp(-0.5 * (apart / bandwidth) ** 2) * (gap != 0)
+        return np.average(usual * growth ** (gap / WEEKS_PER_YEAR), axis=1, weights=weights)
+
+    best = min(_BANDWIDTHS, key=lambda width: ((expected(past, width) - usual) ** 2).sum())
+    factors = expected(np.arange(weeks), best) / demand[-WEEKS_PER_YEAR:].mean()
+    return np.clip(factors, *_FACTOR_LIMITS).tolist()

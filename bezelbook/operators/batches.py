@@ -45,12 +45,17 @@ FALLBACKS = {
 }
 
 
+def uploaded_sheets(grid: DataFrame, uploads: DataFrame) -> DataFrame:
+    """The order sheet of every uploaded book, with its batch and its place in that."""
+    require_columns(uploads=(uploads, UPLOAD_COLUMNS))
+    sheets = order_sheets(grid).select(*SHEET, "header_row", "names")
+    return sheets.join(uploads.select(*UPLOAD_COLUMNS), "book_id")
+
+
 def uploaded_rows(grid: DataFrame, uploads: DataFrame) -> DataFrame:
     """The data rows of every uploaded book's order sheet, by column name, with their batch."""
-    require_columns(uploads=(uploads, UPLOAD_COLUMNS))
     columns = {**MERGED_HEADERS, **STAND_IN_HEADERS}
-    sheets = order_sheets(grid).select(*SHEET, "header_row", "names")
-    rows = named_rows(grid, sheets.join(uploads.select(*UPLOAD_COLUMNS), "book_id"), columns)
+    rows = named_rows(grid, uploaded_sheets(grid, uploads), columns)
     return rows.select("batch_id", *BATCH_ORDER, *columns)
 
 

@@ -5,14 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-class MissingColumnsError(ValueError):
-    """Inputs lack columns that a job needs. `missing` lists them by input."""
-
-    def __init__(self, missing: dict[str, list[str]]):
-        self.missing = missing
-        details = "; ".join(f"{name}: {', '.join(columns)}" for name, columns in missing.items())
-        super().__init__(f"missing required columns in {details}")
+from bezelbook.errors import MissingColumnsError
 
 
 def missing_columns(df: DataFrame, columns: Iterable[str]) -> list[str]:

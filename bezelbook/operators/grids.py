@@ -132,6 +132,18 @@ def named_rows(grid: DataFrame, sheets: DataFrame, columns: Mapping[str, str]) -
     return _pick_cells(data_rows(grid, located), list(columns))
 
 
+def row_records(grid: DataFrame, sheets: DataFrame) -> DataFrame:
+    """The data rows of the given sheets, each as a `record` that maps column names to cells.
+
+    Unlike `named_rows` this keeps every named column, also those that no rule knows.
+    """
+    keys = F.array_distinct(F.array_compact(F.coalesce("names", F.array())))
+    indexes = F.transform(keys, lambda key: headers.column_index(F.col("names"), key))
+    located = stage(sheets.withColumns({"keys": keys, "indexes": indexes}).drop("names"))
+    record = F.map_from_arrays("keys", F.transform("indexes", lambda index: F.get("cells", index)))
+    return data_rows(grid, located).withColumn("record", record).drop("cells", "keys", "indexes")
+
+
 def tidy_layouts(grid: DataFrame) -> DataFrame:
     """Per book whose first tab starts with a row: where the usual headers stand in that row.
 

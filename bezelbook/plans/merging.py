@@ -5,11 +5,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bezelbook.errors import NoBooksError
 from bezelbook.functions import naming
 from bezelbook.layouts import ORDER_ENTRY
 from bezelbook.operators import batches
 from bezelbook.operators.batches import BATCH_ORDER
-from bezelbook.operators.columns import ensure_columns
+from bezelbook.operators.columns import ensure_columns, require_columns
 from bezelbook.operators.entries import merged_entries
 from bezelbook.operators.joins import flag_matches, lookup, matching
 from bezelbook.plans.options import Options
@@ -17,10 +18,6 @@ from bezelbook.sinks.store import Store
 from bezelbook.staging import stage, staging_scope
 
 
-class NoBooksError(ValueError):
-    """A merge was started without anything to merge."""
-
-
 @dataclass(frozen=True)
 class Merge:
     """Merged batches: their rows, and the staged plan of their sheets."""
@@ -148,13 +145,19 @@ def merge_store(spark: SparkSession, folder: str) -> Store:
     return Store(spark, folder, "status", ["batch_id"])
 
 
+def require_books(content: DataFrame, uploads: DataFrame) -> None:
+    """Raise unless there are books, and uploads that say which batches they belong to."""
+    require_columns(uploads=(uploads, batches.UPLOAD_COLUMNS))
+    if content.isEmpty() or uploads.isEmpty():
+        raise NoBooksError("there are no books to merge")
+
+
 def merge_batches(grid: DataFrame, uploads: DataFrame, output: str, options: Options) -> Store:
     """Merge the books of each upload batch and store the result under `output`.
 
     A batch that cannot be merged is reported as failed and holds up no other.
     """
-    if grid.isEmpty() or uploads.isEmpty():
-        raise NoBooksError("there are no books to merge")
+    require_books(grid, uploads)
     store = merge_store(grid.sparkSession, output)
     with staging_scope(store.spark):
         merge = Merge.of(grid, uploads, options)

@@ -5,6 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bezelbook.errors import EmptyMasterError
 from bezelbook.operators.masters import MasterDatabase, client_master, in_database_order
 from bezelbook.operators.validation import CATEGORY_COLUMNS, DIAMOND_COLUMNS, SET_COLUMNS
 from bezelbook.profile import DEFAULT_PROFILE, ClientProfile
@@ -12,10 +13,6 @@ from bezelbook.sources import master_csv
 from bezelbook.staging import stage
 
 
-class EmptyMasterError(LookupError):
-    """The database has no styles for the client."""
-
-
 @dataclass(frozen=True)
 class Options:
     """Settings of one run.

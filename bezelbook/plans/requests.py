@@ -5,6 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bezelbook.errors import EmptyMasterError
 from bezelbook.functions.metadata import is_json_object, string_member
 from bezelbook.operators.columns import require_columns
 from bezelbook.operators.joins import flag_matches, matching
@@ -17,7 +18,7 @@ from bezelbook.plans.conversion import (
     conversion_store,
     name_outputs,
 )
-from bezelbook.plans.options import EmptyMasterError, Masters, Options
+from bezelbook.plans.options import Masters, Options
 from bezelbook.sinks.store import Store
 from bezelbook.staging import stage, staging_scope
 

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bezelbook.operators.batches import BATCH_ORDER, UPLOAD_COLUMNS
-from bezelbook.operators.columns import ensure_columns, require_columns
+from bezelbook.operators.columns import ensure_columns
 from bezelbook.operators.grids import tidy_layouts, tidy_order_rows
 from bezelbook.operators.joins import matching, unmatched
 from bezelbook.operators.ordering import number_rows
 from bezelbook.plans.conversion import Conversion, conversion_store, name_outputs
-from bezelbook.plans.merging import Merge, merge_store
+from bezelbook.plans.merging import Merge, merge_store, require_books
 from bezelbook.plans.options import Masters, Options
 from bezelbook.schemas import ORDER_HEADERS, REQUIRED_ORDER_CELLS
 from bezelbook.sinks.store import Store
@@ -72,7 +72,7 @@ def merge_workbooks(files: DataFrame, uploads: DataFrame, output: str, options:
 
     A batch with an unreadable file fails as a whole, since its order would be incomplete.
     """
-    require_columns(uploads=(uploads, UPLOAD_COLUMNS))
+    require_books(files, uploads)
     store = merge_store(files.sparkSession, output)
     with staging_scope(store.spark):
         scanned = stage(read_cells(files))

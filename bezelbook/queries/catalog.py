@@ -1,9 +1,7 @@
-"""Finding the ready-made queries, and their statements in plain SQL, by name."""
+"""The ready-made queries by name."""
 
 import inspect
-import re
 from collections.abc import Callable
-from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,45 +10,15 @@ from bezelbook.queries import audits, conversions, demand, lines, masters, merge
 Query = Callable[[SparkSession, str], DataFrame]
 
 _MODULES = (lines, conversions, merges, masters, audits, demand, models, streams)
-_RELATION = re.compile(r"\b(?:FROM|JOIN) (\w+)")
-_BINDING = re.compile(r"^-- Here (\w+) is (\w+)\.$", re.MULTILINE)
 
 
 def all_queries() -> dict[str, Query]:
+    """Every public function of the query modules."""
     return {
         name: function
         for module in _MODULES
         for name, function in vars(module).items()
-        if inspect.getmodule(function) is module and not name.startswith("_")
+        if inspect.isfunction(function)
+        and function.__module__ == module.__name__
+        and not name.startswith("_")
     }
-
-
-def sql_parts() -> dict[str, str]:
-    """The statements in `sql/`, by file name."""
-    scripts = files("bezelbook.queries").joinpath("sql").iterdir()
-    return {script.name.removesuffix(".sql"): script.read_text("utf-8") for script in scripts}
-
-
-def plain_sql(name: str) -> str:
-    """A query's result as one DuckDB statement over views that are named like the tables."""
-    return with_parts(sql_parts()[name])
-
-
-def with_parts(statement: str) -> str:
-    """Put the parts that a statement selects from, directly or not, in front of it.
-
-    A line such as `-- Here master_in_use is build_style_master.` replaces a part throughout.
-    """
-    parts = sql_parts()
-    needed: dict[str, str] = {}
-
-    def visit(text: str) -> None:
-        parts.update({name: f"SELECT * FROM {other}" for name, other in _BINDING.findall(text)})
-        for name in _RELATION.findall(text):
-            if name in parts and name not in needed:
-                visit(parts[name])
-                needed[name] = parts[name]
-
-    visit(statement)
-    clauses = [f"{name} AS (\n{text}\n)" for name, text in {**needed, "result": statement}.items()]
-    return "WITH " + ",\n".join(clauses) + "\nSELECT * FROM result"

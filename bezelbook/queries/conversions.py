@@ -55,6 +55,14 @@ def convert_books_without_masters(spark: SparkSession, data_dir: str) -> DataFra
     return _exported_rows(store).drop("part_no", "error")
 
 
+def convert_books_with_remarks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Convert every book piece by piece, exporting workshop remarks instead of the standard note."""
+    inputs = Inputs(spark, data_dir)
+    output = new_folder(spark, "conversion")
+    options = replace(OPTIONS, split_sets=True, computed_remarks=True)
+    return _exported_rows(convert_books(inputs["order_rows"], output, inputs.file_masters(), options))
+
+
 def convert_workbook_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert each XLSX order book into its processed workbook, and return the rows written."""
     inputs = Inputs(spark, data_dir)
@@ -102,9 +110,8 @@ def export_sheets_json(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     folder = f"{new_folder(spark, 'conversion')}/json"
     conversion = Conversion.of(inputs["order_rows"], inputs.file_masters(), OPTIONS)
-    pages = json_sheets.sheet_pages(conversion.exported())
-    json_sheets.write_pages(pages, folder)
-    return json_sheets.sheet_documents(json_sheets.read_pages(spark, folder, pages.schema))
+    json_sheets.write_pages(json_sheets.sheet_pages(conversion.exported()), folder)
+    return json_sheets.sheet_documents(json_sheets.read_pages(spark, folder))
 
 
 def export_second_client_layout(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from bezelbook.queries.inputs import OPTIONS, RUN_DATE, Inputs
 from bezelbook.sinks.store import Store
 from bezelbook.sinks.tables import write_table
 from bezelbook.sources.workbooks import read_cells, unreadable_files
-from bezelbook.staging import new_folder
+from bezelbook.staging import new_folder, stage
 
 
 def scan_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +27,13 @@ def scan_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     return scanned.select("book_id", "sheet_seq", "row_no", "readable", "sheet_name", "cells")
 
 
+def workbook_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every tab of every readable XLSX file as JSON records, keyed by the tab's headers."""
+    grid = stage(read_cells(Inputs(spark, data_dir)["workbook_files"]).where("readable"))
+    rows = grids.row_records(grid, grids.sheet_headers(grid).drop("header"))
+    return rows.select(*grids.SHEET, "sheet_name", "row_no", F.to_json("record").alias("record"))
+
+
 def detect_header_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The header row of each sheet, found below any titles by counting known header words."""
     return grids.header_rows(Inputs(spark, data_dir)["sheet_rows"])
@@ -48,6 +55,15 @@ def union_order_books(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("batch_id", "batch_row", "book_id", "row_no", *batches.MERGED_HEADERS)
 
 
+def union_book_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each merged row as a JSON record of all its filled cells, whatever columns its book has."""
+    inputs = Inputs(spark, data_dir)
+    grid = inputs["sheet_rows"]
+    rows = grids.row_records(grid, batches.uploaded_sheets(grid, inputs["uploads"]))
+    filled = F.map_filter("record", lambda _, cell: cell.isNotNull())
+    return rows.select("batch_id", *batches.BATCH_ORDER, F.to_json(filled).alias("record"))
+
+
 def merge_remarks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two remark columns of merged rows, reconciled and with the standard diamond note."""
     inputs = Inputs(spark, data_dir)

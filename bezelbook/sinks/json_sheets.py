@@ -1,8 +1,7 @@
 """Exported sheets as JSON records for the order-entry system."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from bezelbook.layouts import ORDER_ENTRY, Layout
 
@@ -10,35 +9,55 @@ SHEET = ["book_id", "sheet_no", "sheet_name"]
 PAGE_ROWS = 10_000
 
 _KEEP_NULLS = {"ignoreNullFields": "false"}
+_PAGE_HEAD = "book_id bigint, sheet_no int, sheet_name string, page bigint, record_count bigint"
+_RECORDS_KEY = ',"records":'
 
 
 def sheet_pages(
     entries: DataFrame, layout: Layout = ORDER_ENTRY, page_rows: int = PAGE_ROWS
 ) -> DataFrame:
-    """Each sheet's `records` in row order, cut into pages so that no document outgrows a task.
+    """Each sheet's `records` as a JSON array, cut into pages so that none outgrows a task.
 
     A page holds the records from a stretch of `page_rows` row numbers, so most sheets have one.
+    Every record has every key of the layout.
     """
     rows = layout.apply(entries, [*SHEET, "row_no", "part_no"])
     placed = F.struct("row_no", "part_no", F.struct(*layout.headers).alias("record"))
+    records = F.sort_array(F.collect_list(placed))["record"]
     return rows.groupBy(*SHEET, F.floor(F.col("row_no") / page_rows).alias("page")).agg(
-        F.sort_array(F.collect_list(placed))["record"].alias("records")
+        F.count("*").alias("record_count"), F.to_json(records, _KEEP_NULLS).alias("records")
     )
 
 
 def write_pages(pages: DataFrame, folder: str) -> None:
-    """Write one JSON line per page to a new folder. Every record has every key."""
-    pages.write.options(**_KEEP_NULLS).json(folder)
+    """Write one JSON object per line and page to a new folder, with the records last."""
+    head = F.to_json(F.struct(*SHEET, "page", "record_count"))
+    line = F.concat(F.lit("{"), _inside(head), F.lit(_RECORDS_KEY), "records", F.lit("}"))
+    pages.select(line).write.text(folder)
 
 
-def read_pages(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).option("mode", "FAILFAST").json(folder)
+def read_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The pages in a folder. Their records stay text, exactly as they were written."""
+    line = F.col("value")
+    at = F.instr(line, _RECORDS_KEY)
+    head = F.from_json(F.concat(F.left(line, at - 1), F.lit("}")), _PAGE_HEAD, {"mode": "FAILFAST"})
+    records = F.substr(_inside(line), at + len(_RECORDS_KEY) - 1)
+    parts = spark.read.text(folder).select(head.alias("head"), records.alias("records"))
+    return parts.select("head.*", "records")
 
 
 def sheet_documents(pages: DataFrame) -> DataFrame:
-    """One JSON array per sheet, for receivers that cannot take pages."""
-    records = F.flatten(F.sort_array(F.collect_list(F.struct("page", "records")))["records"])
+    """One JSON array per sheet, for receivers that cannot take pages.
+
+    A sheet has to fit into one string for this, which holds about two million records.
+    """
+    in_order = F.sort_array(F.collect_list(F.struct("page", _inside(F.col("records")).alias("text"))))
     return pages.groupBy(*SHEET).agg(
-        F.sum(F.size("records")).alias("record_count"),
-        F.to_json(records, _KEEP_NULLS).alias("records"),
+        F.sum("record_count").alias("record_count"),
+        F.concat(F.lit("["), F.array_join(in_order["text"], ","), F.lit("]")).alias("records"),
     )
+
+
+def _inside(json: Column) -> Column:
+    """An array or an object without its outer brackets."""
+    return F.substr(json, F.lit(2), F.length(json) - 2)

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from bezelbook.errors import OutputConflictError
 from bezelbook.files import SharedPath
 from bezelbook.operators.joins import lookup
 from bezelbook.operators.ordering import first_rows
@@ -90,9 +91,12 @@ class Store:
         self, tables: Mapping[str, DataFrame], label: str | None = None, complete: bool = False
     ) -> Run:
         """Write the tables as the next run and commit it."""
+        earlier = self.runs()
+        if earlier and set(self._manifest(earlier[-1])["schemas"]) != set(tables):
+            raise OutputConflictError(f"{self.root} holds the tables of another kind of job")
         run = self.write_uncommitted(tables, complete)
         if run.number != self._next_number():
-            raise RuntimeError(f"another job has written to {self.root} in the meantime")
+            raise OutputConflictError(f"another job has written to {self.root} in the meantime")
         schemas = {name: df.schema.jsonValue() for name, df in tables.items()}
         (self._commits() / run.commit_name).publish_text(
             json.dumps({"label": label, "schemas": schemas})

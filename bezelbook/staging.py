@@ -13,6 +13,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bezelbook.errors import MissingSettingsError
 from bezelbook.files import OwnFolder
 
 _scope: ContextVar[OwnFolder | None] = ContextVar("staging_scope", default=None)
@@ -25,7 +26,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if root:
         return root
     if not context.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+        raise MissingSettingsError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="bezelbook-"))
     return context.getCheckpointDir()
 
