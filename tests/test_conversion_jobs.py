@@ -1,0 +1,155 @@
+"""What the conversion and merge jobs store, and how they behave when run again."""
+
+import json
+from datetime import UTC, datetime
+from pathlib import Path
+
+import pytest
+
+from bezelbook.errors import EmptyMasterError, NoBooksError
+from bezelbook.layouts import ORDER_ENTRY
+from bezelbook.plans import conversion, current_lines, merging
+from bezelbook.plans.options import Masters, Options
+from bezelbook.plans.requests import serve_requests
+from bezelbook.plans.style_table import StyleTable
+from bezelbook.profile import ClientProfile
+from bezelbook.queries.inputs import OPTIONS, RUN_DATE, Inputs
+from bezelbook.queries.statements import plain_sql
+from bezelbook.sinks import json_sheets
+from tests.support.compare import assert_matches_sql, assert_rows, connect
+from tests.support.frames import (
+    PLATINUM_RING,
+    RING,
+    frame,
+    grid,
+    one_line_each,
+    order_rows,
+    style_master,
+)
+
+A_SET = {"article_code": "SET", "ext_item_id": "S1+S2"}
+
+
+def test_each_unit_is_exported_or_rejected_and_a_rerun_replaces_its_book(spark, tmp_path):
+    book = one_line_each({}, A_SET, {**A_SET, "item_id": PLATINUM_RING}, {"item_id": "Q1"})
+    rows = order_rows(spark, {1: book, 2: one_line_each({}), 3: one_line_each()})
+    masters = Masters(style_master(spark, {}))
+    store = conversion.convert_books(rows, str(tmp_path), masters, Options(RUN_DATE, split_sets=True))
+
+    assert_rows(
+        store.read("orders").select("book_id", "sheet_name", "StyleCode", "Error"),
+        [
+            (1, "VVS-GH GA18-15-01-26-1 PCS", "S1", None),
+            (1, "VVS-GH GA18_merged-15-01-26-2 P", "S1", None),
+            (1, "VVS-GH GA18_merged-15-01-26-2 P", "S2", "Design number is wrong"),
+            (2, "VVS-GH GA18-15-01-26-1 PCS", "S1", None),
+        ],
+    )
+    rejects = [(3, "set_without_main_metal")] * 2 + [(4, "unmapped_metal")]
+    assert_rows(store.read("rejects").select("row_no", "reason"), rejects)
+    counts = [(1, 2, 3, 1, 3), (2, 1, 1, 0, 0), (3, 0, 0, 0, 0)]
+    assert_rows(store.read("status").select("book_id", *conversion.BOOK_COUNTS), counts)
+    (set_folder,) = tmp_path.glob("orders/*/*/merged_set=1/alloy=GA18/grade=VVS-GH")
+    assert spark.read.parquet(str(set_folder)).columns[-29:] == ORDER_ENTRY.headers
+
+    revised = order_rows(spark, {1: one_line_each({"item_id": PLATINUM_RING})})
+    conversion.convert_books(revised, str(tmp_path), masters, OPTIONS)
+    assert_rows(store.read("orders").select("book_id", "Metal"), [(1, "PT95"), (2, "GA18")])
+    assert store.read("rejects").isEmpty()
+
+
+def test_a_backlog_carries_on_after_the_last_finished_wave(spark, tmp_path):
+    cut_off = datetime(2025, 1, 1, tzinfo=UTC)
+    late = {"received_at": cut_off}
+    books = {1: one_line_each({}, late), 2: [{**row, **late} for row in one_line_each({})]}
+    rows = order_rows(spark, books)
+    job = (rows, str(tmp_path), Masters(), OPTIONS)
+
+    store = conversion.convert_unfinished(*job, cut_off)
+    store.write_uncommitted({"orders": store.read("orders").drop("run_no")})
+    for _ in range(2):
+        conversion.convert_backlog(*job, [cut_off])
+        assert len(store.runs()) == 2
+    stored = store.read("orders").select("book_id", "row_no", "run_no")
+    assert_rows(stored, [(1, 1, 1), (1, 2, 1), (2, 1, 2)])
+
+
+def test_a_client_without_styles_stops_a_conversion_but_not_the_answers(spark, awkward_dir, tmp_path):
+    inputs, rows = Inputs(spark, awkward_dir), order_rows(spark, {1: one_line_each({})})
+    options = Options(RUN_DATE, ClientProfile("100%"))
+    job = (rows, str(tmp_path), inputs.master_database(), inputs["design_xref"], options)
+    with pytest.raises(EmptyMasterError, match="100%"):
+        conversion.convert_with_database(*job)
+    assert not any(tmp_path.iterdir())
+
+    request = (1, "a.xlsx", '{"client_name": "100%"}')
+    store = serve_requests(frame(spark, "book_id long, file_name string, metadata string", [request]), *job)
+    assert_rows(store.read().select("status", "reason", "sheets"), [("error", "empty_master", None)])
+    assert store.read("orders").isEmpty()
+
+
+def test_json_pages_give_back_the_rows_of_their_sheet(spark, tmp_path):
+    remarks = ['"},"records":[', "back\\slash\n\x01", "हीरा 💎  ", "007", "]"]
+    rows = order_rows(spark, {1: one_line_each(*[{"special_remarks": text} for text in remarks])})
+    entries = conversion.Conversion.of(rows, Masters(), OPTIONS).exported()
+    folder = str(tmp_path / "json")
+    json_sheets.write_pages(json_sheets.sheet_pages(entries, page_rows=2), folder)
+
+    lines = [line for part in Path(folder).glob("part-*") for line in part.read_bytes().splitlines()]
+    assert sorted(len(json.loads(line)["records"]) for line in lines) == [1, 2, 2]
+    (sheet,) = json_sheets.sheet_documents(json_sheets.read_pages(spark, folder)).collect()
+    records = json.loads(sheet.records)
+    assert [record["ItemRefNo"] for record in records] == remarks
+    assert all(list(record) == ORDER_ENTRY.headers for record in records)
+    assert sheet.records == json.dumps(records, ensure_ascii=False, separators=(",", ":"))
+
+
+def test_current_lines_do_not_depend_on_the_order_or_repetition_of_loads(spark, awkward_dir, tmp_path):
+    rows = Inputs(spark, awkward_dir)["order_rows"]
+    store = current_lines.line_store(spark, str(tmp_path))
+    for parts in ("[02]", "[01]"):
+        uploads = spark.read.parquet(f"{awkward_dir}/uploads.parquet/part-{parts}.parquet")
+        current_lines.load_books(store, uploads, rows)
+    stored = current_lines.stored_lines(store)
+    assert_matches_sql(stored, connect(awkward_dir), plain_sql("upsert_current_lines"))
+
+
+def test_edits_can_be_merged_in_any_order_and_again(spark, awkward_dir, tmp_path):
+    inputs = Inputs(spark, awkward_dir)
+    table = StyleTable.at(spark, str(tmp_path))
+    table.start_from(inputs["style_master"])
+    for parts in ("[12]", "[01]"):
+        table.merge(spark.read.parquet(f"{awkward_dir}/style_edits.parquet/part-{parts}.parquet"))
+    connection = connect(awkward_dir)
+    assert_matches_sql(table.current(), connection, plain_sql("apply_style_edits"))
+    nameless = "SELECT DISTINCT * FROM style_edits WHERE style_code IS NULL"
+    assert assert_matches_sql(table.quarantine.read().drop("run_no"), connection, nameless) > 0
+
+
+def test_a_merge_reports_failed_batches_and_keeps_removed_rows(spark, tmp_path):
+    header = ["Item Id", "Qty", "KT"]
+    books = {
+        1: [[["Cover"]], [["Indent"], header, [RING, "1"], ["8??", "1"]]],
+        2: [[header[::-1], ["14 k", "1", RING]]],
+        3: [[["SKU", "Qty", "KT"], ["SKU1", "1"]]],
+    }
+    places = [(1, 10, 2), (2, 10, 1), (3, 20, 1)]
+    uploads = frame(spark, "book_id bigint, batch_id bigint, file_seq int", places)
+    options = Options(RUN_DATE, output_name="week 3")
+    store = merging.merge_batches(grid(spark, books), uploads, str(tmp_path), options)
+
+    status = store.read("status").select(
+        "batch_id", "files_merged", "rows_merged", "removed_sheets", "output_file", "cause"
+    )
+    assert_rows(
+        status,
+        [
+            (10, 2, 3, ["UNKNOWN 18KT-15-01-26-1 PCS"], "week 3.xlsx", None),
+            (20, 1, 1, [], None, "no book has an item column"),
+        ],
+    )
+    name = "VVS-GH 14KT-15-01-26-2 PCS"
+    assert_rows(store.read("orders").select("book_id", "sheet_name"), [(2, name), (1, name)])
+    assert_rows(store.read("rejects").select("item_id", "reason"), [("8??", "unknown_sheet")])
+    with pytest.raises(NoBooksError):
+        merging.merge_batches(grid(spark, {}), uploads, str(tmp_path), options)
