@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from bezelbook.functions.dates import to_day
 from bezelbook.functions.numbers import to_number
 from bezelbook.operators.columns import require_columns
-from bezelbook.operators.footers import body_rows
+from bezelbook.operators.footers import distinct_body_rows
 from bezelbook.profile import DEFAULT_PROFILE, ClientProfile
 from bezelbook.sinks.store import Store
 from bezelbook.staging import stage, staging_scope
@@ -18,13 +18,18 @@ DATE_CELLS = ("trans_date", "target_date")
 CHECKED_CELLS = (*NUMBER_CELLS, *DATE_CELLS, "item_id_stone")
 
 
-def check_cells(rows: DataFrame, profile: ClientProfile = DEFAULT_PROFILE) -> DataFrame:
-    """Each distinct body row with its `typed` numbers and dates and a list of its `bad_cells`."""
+def typed_rows(rows: DataFrame, profile: ClientProfile = DEFAULT_PROFILE) -> DataFrame:
+    """Each distinct body row, with those of its numbers and dates that can be read as `typed`."""
     require_columns(order_rows=(rows, ("book_id", "row_no", *CHECKED_CELLS)))
     typed = F.struct(
         *[to_number(F.col(name)).alias(name) for name in NUMBER_CELLS],
         *[to_day(F.col(name)).alias(name) for name in DATE_CELLS],
     )
+    return distinct_body_rows(rows, rows, profile.footer_rows).withColumn("typed", typed)
+
+
+def bad_cells(checked: DataFrame, profile: ClientProfile = DEFAULT_PROFILE) -> DataFrame:
+    """One row per cell of the typed rows that has a `problem`."""
     findings = [
         F.struct(
             F.lit(name).alias("column_name"),
@@ -33,13 +38,8 @@ def check_cells(rows: DataFrame, profile: ClientProfile = DEFAULT_PROFILE) -> Da
         )
         for name in CHECKED_CELLS
     ]
-    bad_cells = F.filter(F.array(*findings), lambda finding: finding["problem"].isNotNull())
-    return (
-        body_rows(rows, profile.footer_rows)
-        .distinct()
-        .withColumn("typed", typed)
-        .withColumn("bad_cells", bad_cells)
-    )
+    cells = checked.select("book_id", "row_no", F.inline(F.array(*findings)))
+    return cells.where(F.col("problem").isNotNull())
 
 
 def quarantine_rows(
@@ -51,15 +51,15 @@ def quarantine_rows(
     """
     store = Store(rows.sparkSession, output, "books", ["book_id"])
     with staging_scope(store.spark):
-        checked = stage(check_cells(rows, profile))
-        sound = F.size("bad_cells") == 0
+        checked = stage(typed_rows(rows, profile))
+        sound = F.coalesce(*[_problem(name, profile) for name in CHECKED_CELLS]).isNull()
         typed = {name: F.col("typed")[name] for name in (*NUMBER_CELLS, *DATE_CELLS)}
         store.write(
             {
                 "books": rows.select("book_id").distinct(),
                 "accepted": checked.where(sound).withColumns(typed).select(*rows.columns),
                 "quarantine": checked.where(~sound).select(*rows.columns),
-                "bad_cells": checked.select("book_id", "row_no", F.inline("bad_cells")),
+                "bad_cells": bad_cells(checked.where(~sound), profile),
             }
         )
     return store

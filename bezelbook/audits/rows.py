@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bezelbook.functions.text import holds
-from bezelbook.operators.footers import body_ends, body_rows, count_body_rows
+from bezelbook.operators.footers import ROW_KEY, body_ends, count_body_rows, last_rows, within_body
 from bezelbook.operators.grids import order_sheets
 from bezelbook.operators.joins import lookup, matching
 from bezelbook.operators.lines import SERIAL
@@ -38,10 +37,14 @@ def row_accounts(rows: DataFrame, profile: ClientProfile = DEFAULT_PROFILE) -> D
 
     A footer row with a full item code is suspect: the book may have had a shorter footer.
     """
-    counted = rows.groupBy(*SERIAL, "row_no", F.length("item_id").alias("item_length")).count()
-    in_body = holds(F.col("row_no") <= F.col("body_end"))
+    counted = rows.groupBy(*ROW_KEY).agg(
+        F.count("*").alias("count"),
+        F.first("wo_srl").alias("wo_srl"),
+        F.first(F.length("item_id")).alias("item_length"),
+    )
+    in_body = F.col("place").isNull()
     serials = (
-        lookup(counted, body_ends(rows, profile.footer_rows), ["book_id"])
+        counted.join(last_rows(rows, profile.footer_rows), ROW_KEY, "left")
         .groupBy(*SERIAL)
         .agg(
             F.sum("count").alias("delivered"),
@@ -66,10 +69,10 @@ def row_accounts(rows: DataFrame, profile: ClientProfile = DEFAULT_PROFILE) -> D
 def conflicting_serials(rows: DataFrame, profile: ClientProfile = DEFAULT_PROFILE) -> DataFrame:
     """Per serial and column with several values: the value kept and the first that differs."""
     variants = (
-        body_rows(rows, profile.footer_rows)
-        .where(F.col("wo_srl").isNotNull())
+        rows.where(F.col("wo_srl").isNotNull())
         .groupBy(*SERIAL, *LINE_IDENTITY)
         .agg(F.min("row_no").alias("row_no"))
+        .transform(within_body, body_ends(rows, profile.footer_rows))
     )
     # Most serials have one variant. Only the others are taken apart column by column.
     uneven = variants.groupBy(*SERIAL).agg(F.count("row_no").alias("variants"))

@@ -7,7 +7,7 @@ from bezelbook.functions import item_code
 from bezelbook.functions.dates import month_label, week_start
 from bezelbook.functions.numbers import CELL_TOTAL, to_number, total
 from bezelbook.functions.text import holds
-from bezelbook.operators.footers import body_rows
+from bezelbook.operators.footers import distinct_body_rows
 from bezelbook.operators.joins import lookup
 from bezelbook.operators.lines import SERIAL, production_day
 from bezelbook.profile import DEFAULT_PROFILE, ClientProfile
@@ -20,17 +20,15 @@ def stones_by_week(
     current_lines: DataFrame, rows: DataFrame, profile: ClientProfile = DEFAULT_PROFILE
 ) -> DataFrame:
     """Carats and stones per production week, stone type and grade, with the carats to date."""
+    stone_rows = rows.where(F.col("item_id_stone").isNotNull()).select(
+        *SERIAL,
+        "row_no",
+        "item_id_stone",
+        to_number(F.col("qty_1")).alias("carats"),
+        to_number(F.col("pds_cw_qty")).alias("stones"),
+    )
     stones = (
-        body_rows(rows, profile.footer_rows)
-        .where(F.col("item_id_stone").isNotNull())
-        .select(
-            *SERIAL,
-            "row_no",
-            "item_id_stone",
-            to_number(F.col("qty_1")).alias("carats"),
-            to_number(F.col("pds_cw_qty")).alias("stones"),
-        )
-        .distinct()
+        distinct_body_rows(stone_rows, rows, profile.footer_rows)
         .groupBy(*SERIAL, "item_id_stone")
         .agg(F.sum("carats").alias("carats"), F.sum("stones").alias("stones"))
     )

@@ -46,7 +46,8 @@ def heavy_styles(rows: DataFrame, share: float = 0.001) -> DataFrame:
         F.expr(f"approx_top_k_accumulate(ext_item_id, {tracked})").alias("sketch"),
         F.count("*").alias("rows"),
     )
-    merged = sketches.agg(
+    # Combining fails if there is nothing to combine. With a key, empty partitions give no group.
+    merged = sketches.groupBy(F.lit(True)).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
         F.sum("rows").alias("rows"),
     )

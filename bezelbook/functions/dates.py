@@ -22,7 +22,7 @@ def to_day(cell: Column) -> Column:
     """The date in a cell, or null.
 
     Accepts 2025-03-09 (with or without a time), 9-3-2025, 9/3/2025, 9.3.2025 and 9-Mar-2025.
-    Each cell is judged alone, and day and month are never swapped to make it fit.
+    Each cell is read alone, and day and month are never swapped to make it fit.
     """
     text = F.trim(cell)
     from_named_month = F.concat(

@@ -1,71 +1,59 @@
 """One spelling for the karat, which order books give in many ways or not at all."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from bezelbook.functions import item_code
-from bezelbook.functions.text import null_if_empty, or_empty, strip
+from bezelbook.functions.text import decode, or_empty, strip
 
-# Patterns that betray a karat anywhere in a metal or item code; the first that matches counts.
+# Texts that betray a karat anywhere in a metal or item code; the first that occurs counts.
 KARAT_HINTS = {
-    "18KT": "18K|GA18",
-    "14KT": "14K|GA14",
-    "9KT": "9K|GA09",
-    "PT95": "PT",
-    "SILVER": "S925|S999",
+    "18K": "18KT",
+    "GA18": "18KT",
+    "14K": "14KT",
+    "GA14": "14KT",
+    "9K": "9KT",
+    "GA09": "9KT",
+    "PT": "PT95",
+    "S925": "SILVER",
+    "S999": "SILVER",
 }
 
-# The ways in which a karat cell may be written. GA09 keeps its zero on the sheets.
+# Other ways in which a karat cell may be written. GA09 keeps its zero on the sheets.
 KARAT_SPELLINGS = {
-    "18KT": r"^(18|18K|18KT|GA18)\z|^GAWHI18",
-    "14KT": r"^(14|14K|14KT|GA14)\z|^GAWHI14",
-    "9KT": r"^(9|9K|9KT)\z",
-    "09KT": r"^GA09\z",
-    "PT95": "PT95",
-    "SILVER": r"^(S925|S999)\z",
+    "9": "9KT",
+    "9K": "9KT",
+    "14": "14KT",
+    "14K": "14KT",
+    "18": "18KT",
+    "18K": "18KT",
+    "GA09": "09KT",
+    "GA14": "14KT",
+    "GA18": "18KT",
+    "S925": "SILVER",
+    "S999": "SILVER",
 }
 
 
-def guess(code: Column) -> Column:
-    """The karat that a metal or item code hints at, or null."""
-    return _first_match(_compact(code), KARAT_HINTS)
-
-
-def normalize(cell: Column) -> Column:
-    """The standard spelling of a karat cell. Unknown text is only upper-cased and compacted."""
-    text = _compact(cell)
-    return F.coalesce(_first_match(text, KARAT_SPELLINGS), text)
+def compact(text: Column) -> Column:
+    """The form in which texts are searched for a karat: upper case, trimmed, without spaces."""
+    return F.replace(strip(F.upper(text)), F.lit(" "))
 
 
-def resolve(cell: Column, item_id: Column) -> Column:
-    """The karat by its own cell, else by the item's metal, else by the item code; else ''."""
-    return F.coalesce(*_candidates(cell, item_id).values(), F.lit(""))
+def guess(code: Column) -> Column:
+    """The karat that a compact metal or item code hints at, or null."""
+    return F.coalesce(*[F.when(code.contains(hint), karat) for hint, karat in KARAT_HINTS.items()])
 
 
-def source(cell: Column, item_id: Column) -> Column:
-    """Where `resolve` finds the karat: 'cell', 'metal', 'item' or 'none'."""
-    found = [F.when(value.isNotNull(), name) for name, value in _candidates(cell, item_id).items()]
-    return F.coalesce(*found, F.lit("none"))
+def normalize(cell: Column) -> Column:
+    """The standard spelling of a compact karat cell. Unknown text stays as it is."""
+    return (
+        F.when(cell.startswith("GAWHI14"), "14KT")
+        .when(cell.startswith("GAWHI18"), "18KT")
+        .when(cell.contains("PT95"), "PT95")
+        .otherwise(F.coalesce(decode(cell, KARAT_SPELLINGS), cell))
+    )
 
 
 def quality_label(karat: Column, quality: Column) -> Column:
     """Karat and the client's word for the stone quality, as in '18KT SELECT'."""
     return strip(F.concat(karat, F.lit(" "), strip(or_empty(quality))))
-
-
-def _candidates(cell: Column, item_id: Column) -> dict[str, Column]:
-    return {
-        "cell": normalize(null_if_empty(cell)),
-        "metal": guess(item_code.metal(item_id)),
-        "item": guess(item_id),
-    }
-
-
-def _compact(text: Column) -> Column:
-    return F.replace(strip(F.upper(text)), F.lit(" "))
-
-
-def _first_match(text: Column, patterns: Mapping[str, str]) -> Column:
-    return F.coalesce(*[F.when(text.rlike(pattern), name) for name, pattern in patterns.items()])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 SHEET_NAME_LENGTH = 31
 
-_FORBIDDEN_IN_TAB_NAME = r"[\[\]:*?/\\\x00-\x1f]|^'|'\z"
+_NOT_IN_TAB_NAME = r"[\[\]:*?/\\\x00-\x1f]|^'|'\z"
 
 
 def sheet_name(grade: Column, label: Column, row_count: Column, run_date: date) -> Column:
@@ -33,7 +33,7 @@ def tab_names(sheet_names: Column) -> Column:
         free = F.when(F.array_contains(taken, name), F.array_except(alternatives, taken)[0])
         return F.array_append(taken, free.otherwise(name))
 
-    valid = F.transform(sheet_names, lambda name: F.regexp_replace(name, _FORBIDDEN_IN_TAB_NAME, "_"))
+    valid = F.transform(sheet_names, lambda name: F.regexp_replace(name, _NOT_IN_TAB_NAME, "_"))
     return F.aggregate(valid, F.array().cast("array<string>"), add_tab)
 
 

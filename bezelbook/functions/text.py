@@ -7,6 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WHITE_SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
+_WHITE_SPACE_CHARACTERS = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
 
 def or_empty(text: Column | str) -> Column:
@@ -24,7 +25,7 @@ def holds(condition: Column) -> Column:
 
 def strip(text: Column) -> Column:
     """Remove white space from both ends."""
-    return F.regexp_replace(text, rf"^{WHITE_SPACE}++|(?<!{WHITE_SPACE}){WHITE_SPACE}++\z", "")
+    return F.btrim(text, F.lit(_WHITE_SPACE_CHARACTERS))
 
 
 def squeeze(text: Column) -> Column:

@@ -12,7 +12,7 @@ from bezelbook.models.fitting import fit_linear
 from bezelbook.operators.joins import lookup
 from bezelbook.staging import stage
 
-# Lines are judged by how earlier lines fared that agree with them in these respects.
+# Lines are scored by how earlier lines fared that agree with them in these respects.
 PRECEDENTS = {
     "desk": ("uploaded_by",),
     "style": ("style_code",),

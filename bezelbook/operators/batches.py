@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bezelbook.functions import instructions, item_code, karat, naming
-from bezelbook.functions.text import or_empty, without_white_space
+from bezelbook.functions.text import null_if_empty, or_empty, without_white_space
 from bezelbook.operators.columns import require_columns
 from bezelbook.operators.footers import body_ends, within_body
 from bezelbook.operators.grids import SHEET, named_rows, order_sheets
@@ -111,6 +111,29 @@ def with_merged_remarks(rows: DataFrame) -> DataFrame:
     )
 
 
+def with_karat(rows: DataFrame) -> DataFrame:
+    """Add the `karat` by the row's own cell, else by its metal, else by its item code; else ''.
+
+    `karat_source` tells which it was: 'cell', 'metal', 'item' or 'none'.
+    """
+    texts = {
+        "_cell": karat.compact(null_if_empty(F.col("kt"))),
+        "_metal": item_code.metal(F.col("item_id")),
+        "_item": karat.compact(F.col("item_id")),
+    }
+    readings = {
+        "cell": karat.normalize(F.col("_cell")),
+        "metal": karat.guess(F.col("_metal")),
+        "item": karat.guess(F.col("_item")),
+    }
+    sources = [F.when(reading.isNotNull(), source) for source, reading in readings.items()]
+    found = {
+        "karat_source": F.coalesce(*sources, F.lit("none")),
+        "karat": F.coalesce(*readings.values(), F.lit("")),
+    }
+    return rows.withColumns(texts).withColumns(found).drop(*texts)
+
+
 def plan_batch_sheets(rows: DataFrame, run_date: date) -> DataFrame:
     """One row per metal and quality group of each batch, named by the karat of its first row.
 
@@ -136,7 +159,8 @@ def plan_batch_sheets(rows: DataFrame, run_date: date) -> DataFrame:
     # A batch has few sheets however long it is. One shuffle by batch serves all the windows.
     return (
         groups.repartition("batch_id")
-        .withColumn("karat", karat.resolve(F.col("first.kt"), F.col("first.item_id")))
+        .select("*", "first.*")
+        .transform(with_karat)
         .withColumn(
             "sheet_name", naming.sheet_name(grade, F.col("karat"), F.col("row_count"), run_date)
         )

@@ -7,28 +7,34 @@ bit, and a stretch of 64 rows shrinks to one.
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bezelbook.operators.joins import lookup
-from bezelbook.operators.ordering import top_rows
+from bezelbook.operators.ordering import first_rows, top_rows
+
+ROW_KEY = ["book_id", "row_no"]
 
 _BITS = 64
 
 
-def body_ends(rows: DataFrame, footer_rows: int) -> DataFrame:
-    """Per book, `body_end`: the highest row_no above the footer; null if all rows are footer."""
+def last_rows(rows: DataFrame, count: int) -> DataFrame:
+    """The `count` highest distinct row numbers of each book, with their `place` from the end."""
     masks = _row_masks(rows, {"present": F.lit(True)})
-    last_masks = top_rows(masks, ["book_id"], [F.desc("base")], footer_rows + 1)
-    own_rows = F.bit_count("present")
-    later_rows = F.sum(own_rows).over(Window.partitionBy("book_id").orderBy(F.desc("base"))) - own_rows
-    in_footer = F.col("in_footer")
-    end = F.col("base") + _highest_bit(F.col("present"), skip=in_footer)
-    return (
-        last_masks.withColumn("in_footer", footer_rows - later_rows)
-        .groupBy("book_id")
-        .agg(F.max(F.when((in_footer >= 0) & (in_footer < own_rows), end)).alias("body_end"))
+    from_top = F.sequence(F.lit(1), F.least(F.bit_count("present"), F.lit(count)))
+    row_no = F.col("base") + _nth_highest_bit(F.col("present"), F.col("n"))
+    candidates = (
+        top_rows(masks, ["book_id"], [F.desc("base")], count)
+        .withColumn("n", F.explode(from_top))
+        .select("book_id", row_no.alias("row_no"))
     )
+    return top_rows(candidates, ["book_id"], [F.desc("row_no")], count)
+
+
+def body_ends(rows: DataFrame, footer_rows: int) -> DataFrame:
+    """Per book with more rows than its footer, `body_end`: the highest row_no above that."""
+    ends = last_rows(rows, footer_rows + 1).where(F.col("place") > footer_rows)
+    return ends.select("book_id", F.col("row_no").alias("body_end"))
 
 
 def within_body(rows: DataFrame, ends: DataFrame) -> DataFrame:
@@ -40,9 +46,16 @@ def within_body(rows: DataFrame, ends: DataFrame) -> DataFrame:
     )
 
 
-def body_rows(rows: DataFrame, footer_rows: int) -> DataFrame:
-    """The rows without each book's last `footer_rows`, whatever those hold. Copies stay."""
-    return within_body(rows, body_ends(rows, footer_rows))
+def distinct_body_rows(chosen: DataFrame, rows: DataFrame, footer_rows: int) -> DataFrame:
+    """Each of the `chosen` rows once, unless it is in its book's footer among all the `rows`.
+
+    One shuffle and sort by row serves both steps, and no book or serial can unbalance it.
+    """
+    # Asking for as many rows as `body_ends` lets a plan that uses both find them once.
+    footers = last_rows(rows, footer_rows + 1).where(F.col("place") <= footer_rows)
+    # An anti join would be moved ahead of `first_rows`, and all copies would be shuffled.
+    marked = first_rows(chosen, ROW_KEY, ["row_no"]).join(footers.hint("merge"), ROW_KEY, "left")
+    return marked.where(F.col("place").isNull()).select(*chosen.columns)
 
 
 def count_body_rows(rows: DataFrame, ends: DataFrame, marks: Mapping[str, Column]) -> DataFrame:
@@ -66,10 +79,10 @@ def _row_masks(rows: DataFrame, marks: Mapping[str, Column]) -> DataFrame:
     )
 
 
-def _highest_bit(mask: Column, skip: Column) -> Column:
-    """The place of the highest set bit after `skip` of them: how many binary digits follow it."""
+def _nth_highest_bit(mask: Column, n: Column) -> Column:
+    """The place of the n-th set bit from the top, which is the number of digits after it."""
     digits = F.bin(mask)
-    before = F.call_function("substring_index", digits, F.lit("1"), (skip + 1).cast("int"))
+    before = F.call_function("substring_index", digits, F.lit("1"), n)
     return F.length(digits) - F.length(before) - 1
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from bezelbook.functions.dates import print_day, to_day
 from bezelbook.functions.numbers import or_zero, round_weight, to_number
 from bezelbook.operators.columns import ensure_columns, require_columns
-from bezelbook.operators.footers import body_ends, count_body_rows, within_body
+from bezelbook.operators.footers import body_ends, count_body_rows, distinct_body_rows, within_body
 from bezelbook.operators.ordering import first_rows
 from bezelbook.profile import DEFAULT_PROFILE, ClientProfile
 from bezelbook.schemas import ORDER_HEADERS, REQUIRED_ORDER_CELLS
@@ -51,7 +51,7 @@ def order_lines(rows: DataFrame, profile: ClientProfile = DEFAULT_PROFILE) -> Da
     ends = body_ends(rows, profile.footer_rows)
     books = ends.join(_usable_cells(rows, ends, profile), "book_id", "left")
     # Both sides are already partitioned by serial, and the first rows are sorted by it too.
-    totals = _diamond_totals(rows, ends, profile).hint("merge")
+    totals = _diamond_totals(rows, profile).hint("merge")
     lines = within_body(leading_rows(rows).join(totals, SERIAL, "left"), books)
     return lines.withColumns(
         {name: F.when(F.col(f"{name}_usable"), F.col(name)) for name in OPTIONAL_CELLS}
@@ -84,7 +84,7 @@ def with_delivery_dates(lines: DataFrame, profile: ClientProfile = DEFAULT_PROFI
     return parsed.withColumns(printed).drop("delivery_day")
 
 
-def _diamond_totals(rows: DataFrame, ends: DataFrame, profile: ClientProfile) -> DataFrame:
+def _diamond_totals(rows: DataFrame, profile: ClientProfile) -> DataFrame:
     diamonds = rows.where(F.col("item_id_stone") == profile.diamond_stone).select(
         *SERIAL,
         "row_no",
@@ -92,8 +92,7 @@ def _diamond_totals(rows: DataFrame, ends: DataFrame, profile: ClientProfile) ->
         to_number(F.col("pds_cw_qty")).alias("stones"),
     )
     return (
-        within_body(diamonds, ends)
-        .distinct()
+        distinct_body_rows(diamonds, rows, profile.footer_rows)
         .groupBy(*SERIAL)
         .agg(F.sum("carats").alias("carats"), F.sum("stones").alias("stones"))
     )

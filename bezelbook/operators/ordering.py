@@ -43,7 +43,7 @@ class SlicedWindow:
         self._order = list(order)
 
     def slice(self, df: DataFrame) -> DataFrame:
-        """Assign the rows to slices. The bounds are sampled, so the result is staged to fix them."""
+        """Assign the rows to slices. Their bounds are sampled, so staging has to fix them."""
         ranges = df.repartitionByRange(*self._sort)
         return stage(ranges.withColumns({_SLICE: F.spark_partition_id(), _WHOLE: F.lit(True)}))
 

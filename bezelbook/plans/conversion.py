@@ -43,7 +43,7 @@ _UNIT_COLUMNS = (
 
 
 def checked_units(rows: DataFrame, masters: Masters, options: Options) -> DataFrame:
-    """Every unit of the books, checked against the masters; with its `remarks` if these are used."""
+    """Every unit of the books, checked against the masters, with `remarks` if they are used."""
     units = order_units(order_lines(rows, options.profile), options.split_sets)
     checked = consult_masters(units, masters.styles, masters.xref, options.profile)
     if options.computed_remarks:
@@ -130,7 +130,7 @@ def name_outputs(books: DataFrame, options: Options) -> DataFrame:
 
 
 def convert_books(rows: DataFrame, output: str, masters: Masters, options: Options) -> Store:
-    """Convert the books and store the result under `output`, in place of any earlier one of theirs."""
+    """Convert the books and store them under `output`, replacing what it holds of them."""
     require_columns(order_rows=(rows, REQUIRED_COLUMNS))
     store = conversion_store(rows.sparkSession, output)
     with staging_scope(store.spark):
@@ -188,7 +188,7 @@ def convert_backlog(
 def job_work_orders(rows: DataFrame, masters: Masters, options: Options) -> DataFrame:
     """Every unit in the second client's layout: one flat list that quotes the job work number."""
     client, item_id = options.profile.name, F.col("item_id")
-    units = checked_units(rows, masters, options)
+    units = checked_units(rows, masters, options).sortWithinPartitions(*UNIT_KEY)
     entries = unit_entries(units, options.profile, options.computed_remarks).withColumns(
         {
             "customer": F.lit(client),

@@ -40,7 +40,8 @@ class Merge:
     def orders(self) -> DataFrame:
         """The exported rows in the order-entry layout, by batch and sheet and in row order."""
         place = ["batch_id", "sheet_no", *BATCH_ORDER]
-        return ORDER_ENTRY.apply(self._entries(self._kept().orderBy(*place)), [*place, "sheet_name"])
+        entries = self._entries(self._kept().orderBy(*place))
+        return ORDER_ENTRY.apply(entries, [*place, "sheet_name"])
 
     def rejects(self) -> DataFrame:
         """The rows of the sheets that were removed for their unknown quality or karat."""
@@ -53,7 +54,8 @@ class Merge:
         read = self.rows.groupBy("book_id").agg(F.count("*").alias("rows_read"))
         exported = self._placed().groupBy("book_id").agg(F.count_if("kept").alias("rows_exported"))
         files = stage(
-            flag_matches(files.select("book_id", "batch_id", "file_name"), grid, ["book_id"], "found")
+            files.select("book_id", "batch_id", "file_name")
+            .transform(flag_matches, grid, ["book_id"], "found")
             .join(read, "book_id", "left")
             .join(exported, "book_id", "left")
             .fillna(0, ["rows_read", "rows_exported"])

@@ -23,7 +23,11 @@ from bezelbook.sinks.store import Store
 from bezelbook.staging import stage, staging_scope
 
 REQUEST_COLUMNS = ("book_id", "file_name", "metadata")
-METADATA_DEFAULTS = {"document_id": None, "client_name": None, "order_book_type": DEFAULT_ORDER_TYPE}
+METADATA_DEFAULTS = {
+    "document_id": None,
+    "client_name": None,
+    "order_book_type": DEFAULT_ORDER_TYPE,
+}
 
 
 def screen_requests(

@@ -65,5 +65,6 @@ class StyleTable:
         return (
             self.styles.read()
             .where(~F.col("deleted"))
-            .select("style_code", "diamond_wt", "diamond_pcs", "last_edit_id", origin.alias("origin"))
+            .withColumn("origin", origin)
+            .select("style_code", "diamond_wt", "diamond_pcs", "last_edit_id", "origin")
         )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bezelbook.functions.text import null_if_empty
 from bezelbook.operators.batches import BATCH_ORDER, UPLOAD_COLUMNS
 from bezelbook.operators.columns import ensure_columns
 from bezelbook.operators.grids import tidy_layouts, tidy_order_rows
@@ -105,7 +106,7 @@ def _screen_files(files: DataFrame, scanned: DataFrame, layouts: DataFrame) -> D
     missing = F.coalesce("missing", required)
     reason = F.coalesce(
         F.concat(F.lit("unreadable: "), "cause"),
-        F.when(F.size(missing) > 0, F.concat(F.lit("missing columns: "), F.array_join(missing, ", "))),
+        F.concat(F.lit("missing columns: "), null_if_empty(F.array_join(missing, ", "))),
     )
     return (
         ensure_columns(files, ["file_name"])

@@ -56,11 +56,12 @@ def convert_books_without_masters(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def convert_books_with_remarks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Convert every book piece by piece, exporting workshop remarks instead of the standard note."""
+    """Convert every book piece by piece, with workshop remarks in place of the standard note."""
     inputs = Inputs(spark, data_dir)
     output = new_folder(spark, "conversion")
     options = replace(OPTIONS, split_sets=True, computed_remarks=True)
-    return _exported_rows(convert_books(inputs["order_rows"], output, inputs.file_masters(), options))
+    store = convert_books(inputs["order_rows"], output, inputs.file_masters(), options)
+    return _exported_rows(store)
 
 
 def convert_workbook_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from bezelbook.functions import instructions, item_code, karat
 from bezelbook.functions.text import or_empty
+from bezelbook.operators.batches import with_karat
 from bezelbook.operators.lines import with_delivery_dates
 from bezelbook.operators.sheets import plan_sheets, rejected_units
 from bezelbook.operators.units import (
@@ -73,15 +74,10 @@ def delivery_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_karat(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order row's karat in one spelling, and where it was found."""
     rows = Inputs(spark, data_dir)["order_rows"]
-    cell, item_id = F.col("kt"), F.col("item_id")
-    return (
-        rows.select("book_id", "row_no", cell, item_id, "quality")
-        .distinct()
-        .withColumns(
-            {"karat_source": karat.source(cell, item_id), "karat": karat.resolve(cell, item_id)}
-        )
-        .withColumn("karat_quality", karat.quality_label(F.col("karat"), F.col("quality")))
-        .drop("kt", "item_id", "quality")
+    label = karat.quality_label(F.col("karat"), F.col("quality"))
+    distinct = rows.select("book_id", "row_no", "kt", "item_id", "quality").distinct()
+    return with_karat(distinct).select(
+        "book_id", "row_no", "karat_source", "karat", label.alias("karat_quality")
     )
 
 

@@ -8,7 +8,7 @@ old AS (
 )
 SELECT
     coalesce(new.book_id, old.book_id) AS book_id,
-    CASE WHEN old.row_no IS NULL THEN 'added' WHEN new.row_no IS NULL THEN 'removed' ELSE 'changed' END
+    if(old.row_no IS NULL, 'added', if(new.row_no IS NULL, 'removed', 'changed'))
         AS change,
     coalesce(new.row_no, old.row_no) AS row_no,
     coalesce(new.wo_srl, old.wo_srl) AS wo_srl,

@@ -1,7 +1,9 @@
 WITH books AS (
     SELECT book_id, list(cells ORDER BY row_no) AS content
     FROM (
-        SELECT book_id, row_no, [*COLUMNS(* EXCLUDE (book_id, row_no, received_at, from_end))] AS cells
+        SELECT
+            book_id, row_no,
+            [*COLUMNS(* EXCLUDE (book_id, row_no, received_at, from_end))] AS cells
         FROM distinct_rows
     )
     GROUP BY book_id

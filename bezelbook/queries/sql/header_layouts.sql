@@ -1,5 +1,7 @@
 WITH books AS (
-    SELECT book_id, coalesce(list(column_name ORDER BY col_no) FILTER (column_name <> ''), []) AS names
+    SELECT
+        book_id,
+        coalesce(list(column_name ORDER BY col_no) FILTER (column_name <> ''), []) AS names
     FROM select_order_sheets LEFT JOIN normalize_headers USING (book_id, sheet_seq)
     GROUP BY ALL
 )

@@ -8,5 +8,6 @@ FROM (
     FROM line_pieces
 ) piece_rows
 LEFT JOIN (
-    SELECT * FROM xref_in_use QUALIFY xref_pos = min(xref_pos) OVER (PARTITION BY client_design_code)
+    SELECT * FROM xref_in_use
+    QUALIFY xref_pos = min(xref_pos) OVER (PARTITION BY client_design_code)
 ) ON client_design_code = item_id

@@ -1,5 +1,8 @@
 WITH metals AS (
-    SELECT book_id, metal, min(row_no) AS first_row FROM order_units WHERE merged_set = 0 GROUP BY ALL
+    SELECT book_id, metal, min(row_no) AS first_row
+    FROM order_units
+    WHERE merged_set = 0
+    GROUP BY ALL
 ),
 sheets AS (
     SELECT book_id, merged_set, metal, quality_group, grade, first_row, count(*) AS row_count

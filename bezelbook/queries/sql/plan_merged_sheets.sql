@@ -13,11 +13,11 @@ named AS (
         min(first_row) OVER (PARTITION BY batch_id, metal) AS metal_row
     FROM sheets
 ),
-judged AS (
+marked AS (
     SELECT *, NOT is_unknown OR bool_and(is_unknown) OVER (PARTITION BY batch_id) AS kept FROM named
 )
 SELECT
     batch_id, metal, quality_group, karat, row_count, sheet_name, kept,
     if(kept, count_if(kept) OVER in_order, NULL)::INTEGER AS sheet_no
-FROM judged
+FROM marked
 WINDOW in_order AS (PARTITION BY batch_id ORDER BY metal_row, quality_group)

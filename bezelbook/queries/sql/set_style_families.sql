@@ -1,5 +1,6 @@
 WITH RECURSIVE pieces AS (
-    SELECT book_id, row_no, style_code FROM checked_units WHERE merged_set = 1 AND wrong_style_code = 0
+    SELECT book_id, row_no, style_code FROM checked_units
+    WHERE merged_set = 1 AND wrong_style_code = 0
 ),
 links AS (
     SELECT DISTINCT a.style_code, b.style_code AS partner

@@ -1,6 +1,10 @@
 WITH places AS (
     SELECT book_id, sheet_seq, map(list(column_name), list(col_no)) AS place
-    FROM (SELECT book_id, sheet_seq, column_name, min(col_no) AS col_no FROM normalize_headers GROUP BY ALL)
+    FROM (
+        SELECT book_id, sheet_seq, column_name, min(col_no) AS col_no
+        FROM normalize_headers
+        GROUP BY ALL
+    )
     GROUP BY ALL
 ),
 data_rows AS (

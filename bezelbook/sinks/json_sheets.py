@@ -51,7 +51,8 @@ def sheet_documents(pages: DataFrame) -> DataFrame:
 
     A sheet has to fit into one string for this, which holds about two million records.
     """
-    in_order = F.sort_array(F.collect_list(F.struct("page", _inside(F.col("records")).alias("text"))))
+    page = F.struct("page", _inside(F.col("records")).alias("text"))
+    in_order = F.sort_array(F.collect_list(page))
     return pages.groupBy(*SHEET).agg(
         F.sum("record_count").alias("record_count"),
         F.concat(F.lit("["), F.array_join(in_order["text"], ","), F.lit("]")).alias("records"),

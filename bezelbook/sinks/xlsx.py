@@ -4,7 +4,6 @@ import io
 import re
 import zipfile
 from collections.abc import Iterable, Mapping, Sequence
-from itertools import chain
 from string import ascii_uppercase
 
 _DECLARATION = '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
@@ -22,12 +21,12 @@ class WorkbookBuilder:
     """Compresses tabs as they are added, and keeps each distinct text only once."""
 
     def __init__(self, header: Sequence[str]):
-        self._header = header
         self._letters = [_column_letters(number) for number in range(1, len(header) + 1)]
         self._buffer = io.BytesIO()
         self._archive = zipfile.ZipFile(self._buffer, "w", zipfile.ZIP_DEFLATED, compresslevel=3)
-        self._texts: dict[str, int] = {}
+        self._texts: dict[str, str] = {}
         self._tab_names: list[str] = []
+        self._header = self._row(1, header)
         self.row_count = 0
 
     def add_tab(self, name: str, rows: Iterable[Sequence[str | int | None]]) -> None:
@@ -35,11 +34,11 @@ class WorkbookBuilder:
         self._tab_names.append(name)
         part = self._archive.open(f"xl/worksheets/sheet{len(self._tab_names)}.xml", "w")
         with io.TextIOWrapper(part, "utf-8", newline="") as sheet:
-            sheet.write(f'{_DECLARATION}<worksheet xmlns="{_MAIN}"><sheetData>')
-            for row_no, values in enumerate(chain([self._header], rows), 1):
-                sheet.write(f'<row r="{row_no}">{self._cells(row_no, values)}</row>')
+            sheet.write(f'{_DECLARATION}<worksheet xmlns="{_MAIN}"><sheetData>{self._header}')
+            for row_no, values in enumerate(rows, 2):
+                sheet.write(self._row(row_no, values))
+                self.row_count += 1
             sheet.write("</sheetData></worksheet>")
-        self.row_count += row_no - 1
 
     def finish(self) -> bytes:
         """Add the parts that tie the tabs together and return the file."""
@@ -74,15 +73,15 @@ class WorkbookBuilder:
         self._archive.close()
         return self._buffer.getvalue()
 
-    def _cells(self, row_no: int, values: Sequence[str | int | None]) -> str:
-        cells = []
+    def _row(self, row_no: int, values: Sequence[str | int | None]) -> str:
+        digits, texts, cells = str(row_no), self._texts, []
         for letters, value in zip(self._letters, values):
             if isinstance(value, str):
-                index = self._texts.setdefault(value, len(self._texts))
-                cells.append(f'<c r="{letters}{row_no}" t="s"><v>{index}</v></c>')
+                index = texts.get(value) or texts.setdefault(value, str(len(texts)))
+                cells.append(f'<c r="{letters}{digits}" t="s"><v>{index}</v></c>')
             elif value is not None:
-                cells.append(f'<c r="{letters}{row_no}"><v>{value}</v></c>')
-        return "".join(cells)
+                cells.append(f'<c r="{letters}{digits}"><v>{value}</v></c>')
+        return f'<row r="{digits}">{"".join(cells)}</row>'
 
 
 def _relations(kinds: Mapping[str, str]) -> str:

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from bezelbook.operators.columns import require_columns
 from bezelbook.sources.xlsx import Workbook
 
-_SCANNED_COLUMNS = "sheet_seq int, sheet_name string, row_no bigint, cells array<string>, cause string"
+_SCANNED_COLUMNS = (
+    "sheet_seq int, sheet_name string, row_no bigint, cells array<string>, cause string"
+)
 _SCANNED_TYPES = {
     "sheet_seq": pa.int32(),
     "sheet_name": pa.string(),

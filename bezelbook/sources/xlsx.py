@@ -7,7 +7,8 @@ import zipfile
 from collections.abc import Iterator
 from datetime import datetime, timedelta
 from decimal import Decimal
-from xml.etree.ElementTree import Element, fromstring, iterparse
+from string import ascii_uppercase
+from xml.etree.ElementTree import Element, TreeBuilder, XMLParser, fromstring
 
 # Texts that stand for an empty cell.
 BLANK_TEXTS = frozenset(["", "#N/A", "N/A", "n/a", "NA", "NaN", "nan", "None", "NULL", "null"])
@@ -15,7 +16,9 @@ BLANK_TEXTS = frozenset(["", "#N/A", "N/A", "n/a", "NA", "NaN", "nan", "None", "
 MAX_ROWS = 1_048_576
 MAX_COLUMNS = 16_384
 
+_CHUNK_BYTES = 16 * 1024
 _BUILT_IN_DATE_FORMATS = {str(number) for number in (*range(14, 23), 45, 46, 47)}
+_FIRST_COLUMNS = {letter: number for number, letter in enumerate(ascii_uppercase, 1)}
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 _ESCAPED_CHARACTER = re.compile(r"_x((?![Dd][89A-Fa-f])[0-9A-Fa-f]{4})_")
 
@@ -28,6 +31,7 @@ class Workbook:
         main_part = dict(self._relations("").values())["officeDocument"]
         self._root = fromstring(self._archive.read(main_part))
         self._ns = self._root.tag.removesuffix("workbook")
+        self._value_tag = f"{self._ns}v"
         self._parts = self._relations(main_part)
         by_kind = dict(self._parts.values())
         self._strings = self._shared_strings(by_kind.get("sharedStrings"))
@@ -59,17 +63,24 @@ class Workbook:
             for link in links
         }
 
-    def _elements(self, part: str, name: str) -> Iterator[Element]:
-        """The part's elements of one name, each discarded once it has been used."""
-        tag = self._ns + name
+    def _children(self, part: str, path: str = ".") -> Iterator[Element]:
+        """The children of the element at `path` in a part, of which few are in memory at a time."""
+        builder = TreeBuilder()
+        document = builder.start("document", {})
+        parser = XMLParser(target=builder)
+        parent = []
         with self._archive.open(part) as stream:
-            for _, element in iterparse(stream):
-                if element.tag == tag:
-                    yield element
-                    element.clear()
+            while chunk := stream.read(_CHUNK_BYTES):
+                parser.feed(chunk)
+                for parent in document.iterfind(f"*/{path}"):
+                    # The last child may continue in the next chunk.
+                    yield from parent[:-1]
+                    del parent[:-1]
+        parser.close()
+        yield from parent
 
     def _shared_strings(self, part: str | None) -> list[str]:
-        return [self._joined_runs(item) for item in self._elements(part, "si")] if part else []
+        return [self._joined_runs(item) for item in self._children(part)] if part else []
 
     def _find_date_styles(self, part: str | None) -> set[str]:
         if part is None:
@@ -84,26 +95,26 @@ class Workbook:
 
     def _filled_rows(self, part: str) -> Iterator[tuple[int, list[str | None]]]:
         row_no = 0
-        for row in self._elements(part, "row"):
+        for row in self._children(part, f"{self._ns}sheetData"):
             before, row_no = row_no, int(row.get("r", row_no + 1))
             if not before < row_no <= MAX_ROWS:
                 raise ValueError(f"row {row_no} is out of place")
             filled, column = {}, 0
             for cell in row:
-                address = cell.get("r")
-                column = _column_number(address) if address else column + 1
+                letters = cell.get("r", "").rstrip("0123456789")
+                column = _FIRST_COLUMNS.get(letters) or _column_number(letters) or column + 1
                 text = self._cell_text(cell)
                 if text not in BLANK_TEXTS:
                     filled[column] = text
             if filled:
-                yield row_no, [filled.get(column) for column in range(1, max(filled) + 1)]
+                yield row_no, list(map(filled.get, range(1, max(filled) + 1)))
 
     def _cell_text(self, cell: Element) -> str:
         kind = cell.get("t", "n")
         if kind == "inlineStr":
             item = cell.find(f"{self._ns}is")
             return "" if item is None else self._joined_runs(item)
-        value = cell.findtext(f"{self._ns}v")
+        value = cell.findtext(self._value_tag)
         if not value or kind == "e":
             return ""
         if kind == "s":
@@ -135,19 +146,19 @@ class Workbook:
             return ""
 
 
-def _column_number(address: str) -> int:
+def _column_number(letters: str) -> int:
     number = 0
-    for letter in address.rstrip("0123456789"):
-        number = number * 26 + ord(letter) - ord("A") + 1
-    if not 1 <= number <= MAX_COLUMNS:
-        raise ValueError(f"cell {address} is out of place")
+    for letter in letters:
+        number = number * len(_FIRST_COLUMNS) + _FIRST_COLUMNS[letter]
+    if number > MAX_COLUMNS:
+        raise ValueError(f"column {letters} is out of place")
     return number
 
 
 def _number_text(value: str) -> str:
     """The shortest plain decimal that gives the same double; whole numbers have no '.0'."""
-    number = float(value)
-    return format(Decimal(repr(number)), "f").removesuffix(".0") if number else "0"
+    shortest = repr(float(value) or 0.0)
+    return (format(Decimal(shortest), "f") if "e" in shortest else shortest).removesuffix(".0")
 
 
 def _unescape(text: str) -> str:

@@ -19,6 +19,7 @@ from bezelbook.operators.lines import SERIAL
 from bezelbook.profile import DEFAULT_PROFILE, ClientProfile
 from bezelbook.sinks.store import Store
 from bezelbook.sources.tables import parquet_stream
+from bezelbook.staging import stage
 from bezelbook.streaming.runner import distinct_rows, run_stream
 
 
@@ -82,9 +83,12 @@ class LiveLines:
         held = self._tails.read_if_any("held")
         if held is not None:
             rows = rows.unionByName(of_books(held, arrived).drop("run_no"))
-        ends = body_ends(rows, self.profile.footer_rows)
+        ends = stage(body_ends(rows, self.profile.footer_rows))
         placed = lookup(rows, ends, ["book_id"])
         in_body = holds(F.col("row_no") <= F.col("body_end"))
         # A replayed batch releases its rows again. The second stream drops them like any copy.
         placed.where(in_body).drop("body_end").write.mode("append").parquet(self._released)
-        return {"books": ends, "held": placed.where(~in_body).drop("body_end").distinct()}
+        return {
+            "books": arrived.select("book_id").distinct(),
+            "held": placed.where(~in_body).drop("body_end").distinct(),
+        }

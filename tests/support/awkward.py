@@ -22,7 +22,7 @@ GRID_BOOKS = range(FIRST_ID + 100, FIRST_ID + 180)
 STYLES = [f"ST{number}" for number in range(12)]
 ODD_STYLES = [None, "", " ", "st1", " ST1", "S T2", "ST1DT", "XT3", "ZZZZZZZZ", "L" * 40]
 SETS = ["ST1+ST2DT", "ST3DT+ST4", "ST1 + ST2", "ST5++ST5", "+", "ST6+ST7+ST8", "ST9+ST10DT\n"]
-NEAR_SETS = ["ST1 & ST2", "ST1 &\tST2DT", "é&ü", "& ST1", "ST1 && ST2", "L" * 39 + "M"]
+NEAR_SETS = ["ST1 & ST2", "ST1\u00a0&\tST2DT", "é&ü", "& ST1", "ST1 && ST2", "L" * 39 + "M"]
 NUMBERS = ["1", "2.0", "0.1", "0.097", "0.103", "0.1031", "0.00005", "0.00015", "6", "3"]
 ODD_NUMBERS = [None, "", "-", "0,03", "2 pcs", " 4 ", "\t4", "-1", "+.5", "5.", "3.1E-02", "1e12"]
 DATES = ["2025-03-09", "9-3-2025", "29/02/2024", "1.1.2025", "31-dEc-2024", "2025-01-04 23:59:59"]
@@ -34,7 +34,7 @@ ARTICLES = [None, "", "SET", "SET", "set", "RNG", "BLT", "BNG", "ERG", "NSP", "M
 WEIGHTS = [None, Decimal(0), Decimal("0.1"), Decimal("0.1"), Decimal("2"), Decimal("-0.1")]
 GROUPS = [None, "", "BANGLE", "Oval bangle", "necklace", "RING"]
 ODD_HEADERS = [
-    *[None, "", " ", "Qty", "qty", "QTY 1", "Qty.1", " ITEM  ID ", "item   id", "Item\nId"],
+    *[None, "", " ", "Qty", "qty", "QTY 1", "Qty.1", " ITEM  ID\u00a0", "item   id", "Item\nId"],
     *["ext-item-id", "SKU", "Karat", "Code", "StoneQuality", "SpecialRemarks", "target date"],
 ]
 METADATA = [
@@ -89,7 +89,7 @@ def _item_id(draw: random.Random) -> str | None:
 
 
 def _cells(draw: random.Random, serials: int) -> dict[str, str | None]:
-    serial = draw.choice([None, "", "1", str(draw.randrange(serials)), str(draw.randrange(serials))])
+    serial = draw.choice([None, "", "1", *[str(draw.randrange(serials)) for _ in range(2)]])
     numbers = ("qty", "net_qty", "pure_qty", "qty_1", "pds_cw_qty", "min_wt", "max_wt")
     return {
         **{name: draw.choice(NUMBERS * 3 + ODD_NUMBERS) for name in numbers},
@@ -136,8 +136,10 @@ def _sheet(draw: random.Random, length: int) -> list[list[str | None]]:
         stray = (draw.choice(list(ORDER_HEADERS)), draw.choice(ODD_HEADERS))
         columns.insert(draw.randrange(len(columns)), stray)
     header = [text for _, text in columns]
-    titles = [draw.choice([[], [None], ["Order", "qty"]]) for _ in range(draw.choice([0, 0, 2, 24, 25]))]
-    body = [[cells[name] for name, _ in columns] for cells in (_cells(draw, 9) for _ in range(length))]
+    title_rows = draw.choice([0, 0, 2, 24, 25])
+    titles = [draw.choice([[], [None], ["Order", "qty"]]) for _ in range(title_rows)]
+    rows = [_cells(draw, 9) for _ in range(length)]
+    body = [[cells[name] for name, _ in columns] for cells in rows]
     extras = [[], [None, None], header, [*[None] * 30, "stray"]]
     return [*titles, header, *body, *draw.sample(extras, draw.randrange(3))]
 
@@ -162,7 +164,7 @@ def _uploads(draw: random.Random) -> list[dict]:
             "batch_id": draw.choice([FIRST_ID, book_id, book_id // 2]),
             "file_seq": draw.randrange(3),
             "form": form,
-            "file_name": draw.choice(["a.b.xlsx", "", f".{book_id}", f"{book_id}", f"{book_id}.x."]),
+            "file_name": draw.choice(["a.b.xlsx", "", f".{book_id}", f"{book_id}", f"{book_id}.."]),
             "uploaded_at": _moment(draw),
             "uploaded_by": draw.choice([None, "", "desk"]),
             "metadata": METADATA[book_id // 2 % len(METADATA) if book_id % 2 else 0],
@@ -250,7 +252,7 @@ def _database(draw: random.Random) -> dict[str, list[dict]]:
     return {
         "party_styles": numbered("style_id", styles),
         "style_summaries": numbered("style_id", summaries),
-        "house_styles": numbered("style_id", [{"style_code": code} for code in [None, "", *STYLES]]),
+        "house_styles": numbered("style_id", [{"style_code": s} for s in [None, "", *STYLES]]),
         "parties": numbered("party_no", parties),
         "master_lookups": numbered("lookup_id", lookups),
     }

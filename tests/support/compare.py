@@ -50,4 +50,5 @@ def assert_rows(df: DataFrame, expected: list[tuple]) -> None:
         return tuple(tuple(value) if isinstance(value, list) else value for value in row)
 
     actual, wanted = Counter(map(frozen, df.collect())), Counter(map(frozen, expected))
-    assert actual == wanted, f"unexpected: {[*actual - wanted][:5]}\nmissing: {[*wanted - actual][:5]}"
+    unexpected, missing = list(actual - wanted), list(wanted - actual)
+    assert not unexpected and not missing, f"unexpected: {unexpected[:5]}\nmissing: {missing[:5]}"

@@ -101,7 +101,8 @@ def read_tabs(content: bytes) -> dict[str, list[list[str | None]]]:
 
 
 def _cell_text(cell: Element, shared: list[str], is_date: list[bool]) -> str:
-    kind, style, value = cell.getAttribute("t") or "n", cell.getAttribute("s"), _text_under(cell, "v")
+    kind, style = cell.getAttribute("t") or "n", cell.getAttribute("s")
+    value = _text_under(cell, "v")
     if kind == "inlineStr":
         return _text_under(cell, "t")
     if kind == "e" or not value:

@@ -9,10 +9,11 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from bezelbook import codes
-from bezelbook.functions import headers, instructions, item_code, karat, metadata, naming, sets
+from bezelbook.functions import headers, instructions, item_code, metadata, naming, sets
 from bezelbook.functions.dates import to_day
 from bezelbook.functions.numbers import print_weight, round_weight, to_number
-from tests.support.frames import evaluate
+from bezelbook.operators.batches import with_karat
+from tests.support.frames import evaluate, frame
 
 few_examples = settings(max_examples=15, deadline=None, database=None, derandomize=True)
 
@@ -34,8 +35,9 @@ def plain_number(cell: str) -> Decimal | None:
 def test_numbers_are_plain_ascii_decimals_that_fit(spark):
     numbers = ["2.0", "3.1E-02", " +.5 ", "5.", "0.0000005", "-0.0000005", "999999999999.9999994"]
     extremes = ["0e99", "1e-400", "1e-9999999", "0" * 50 + "1", "0." + "3" * 60, "0.001e14"]
-    others = ["0,03", "2 pcs", "-", "", ".", "1e", "\t1", "1\n", "१२", "NaN", "1d", "1e12", "1e999999"]
-    cells = [*numbers, *extremes, *others, "999999999999.9999995"]
+    others = ["0,03", "2 pcs", "-", "", ".", "1e", "\t1", "1\n", "१२", "NaN", "1d"]
+    too_large = ["1e12", "1e999999", "999999999999.9999995"]
+    cells = [*numbers, *extremes, *others, *too_large]
     assert None not in map(plain_number, numbers + extremes)
     check(spark, to_number, {cell: plain_number(cell) for cell in cells})
 
@@ -60,8 +62,9 @@ def test_every_date_is_read_in_every_format(spark, days):
 
 
 def test_near_dates_are_not_guessed_at(spark):
-    cells = [None, "TBD", "31-02-2025", "03/25/2025", "1-1-25", "1/2-2025", "2025-3-9", "1-Mai-2025"]
-    cells += ["2025-03-09 24:00:00", "2025-03-09T10:00:00", "9-March-2025", "9-3-2025\n", "0-1-2025"]
+    cells = [None, "TBD", "31-02-2025", "03/25/2025", "0-1-2025", "2025-03-09 24:00:00"]
+    cells += ["1-1-25", "1/2-2025", "2025-3-9", "2025-03-09T10:00:00", "9-3-2025\n"]
+    cells += ["1-Mai-2025", "9-March-2025"]
     check(spark, to_day, dict.fromkeys(cells))
 
 
@@ -106,7 +109,8 @@ def test_karat_comes_from_the_cell_then_the_metal_then_the_item(spark):
         (None, "2"): ["", "none"],
         (None, None): ["", "none"],
     }
-    check(spark, lambda *row: F.array(karat.resolve(*row), karat.source(*row)), cases)
+    rows = with_karat(frame(spark, "kt string, item_id string", cases)).collect()
+    assert {(row.kt, row.item_id): [row.karat, row.karat_source] for row in rows} == cases
 
 
 def test_a_set_needs_both_the_word_and_joined_styles(spark):
@@ -134,7 +138,7 @@ def test_the_standard_note_is_added_once(spark):
 
 
 def test_header_words_forgive_case_and_one_doubled_space(spark):
-    cases = {" ITEM  ID\n|qty|Qty": 3, "item   id|item\tid|quantity": 0}
+    cases = {"\u00a0ITEM  ID\n|qty|Qty": 3, "item   id|item\tid|quantity": 0}
     check(spark, lambda row: headers.header_score(F.split(row, r"\|")), cases)
 
 
@@ -147,7 +151,7 @@ def test_metadata_has_to_be_one_strict_json_object(spark):
     # The malformed texts are made up for the test.
     malformed = [None, "", "[]", "7", "{'a': 1}", '{"a": NaN}', '{"a": 1,}', "{} {}", '{}, "b": {}']
     valid = ["{}", ' {"a": [1, {"b": null}], "a": 2}\n']
-    check(spark, metadata.is_json_object, dict.fromkeys(malformed, False) | dict.fromkeys(valid, True))
+    check(spark, metadata.is_json_object, {text: text in valid for text in malformed + valid})
 
 
 def test_a_metadata_field_is_the_last_top_level_string(spark):
@@ -166,7 +170,7 @@ def test_tab_names_are_valid_distinct_and_short_enough(spark):
         "A|B|A|A": ["A", "B", "A~2", "A~3"],
         "A~2|A|A": ["A~2", "A", "A~3"],
         "18/20|18:20|'[x]?*\\'": ["18_20", "18_20~2", "__x_____"],
-        f"{stem}aa|{stem}bb|{stem}aa|{stem}bb": [f"{stem}{end}" for end in ("aa", "bb", "~2", "~3")],
+        "|".join([f"{stem}aa", f"{stem}bb"] * 2): [stem + end for end in ("aa", "bb", "~2", "~3")],
     }
     check(spark, lambda names: naming.tab_names(F.split(names, r"\|")), cases)
 

@@ -34,7 +34,8 @@ def test_each_unit_is_exported_or_rejected_and_a_rerun_replaces_its_book(spark,
     book = one_line_each({}, A_SET, {**A_SET, "item_id": PLATINUM_RING}, {"item_id": "Q1"})
     rows = order_rows(spark, {1: book, 2: one_line_each({}), 3: one_line_each()})
     masters = Masters(style_master(spark, {}))
-    store = conversion.convert_books(rows, str(tmp_path), masters, Options(RUN_DATE, split_sets=True))
+    options = Options(RUN_DATE, split_sets=True)
+    store = conversion.convert_books(rows, str(tmp_path), masters, options)
 
     assert_rows(
         store.read("orders").select("book_id", "sheet_name", "StyleCode", "Error"),
@@ -74,7 +75,7 @@ def test_a_backlog_carries_on_after_the_last_finished_wave(spark, tmp_path):
     assert_rows(stored, [(1, 1, 1), (1, 2, 1), (2, 1, 2)])
 
 
-def test_a_client_without_styles_stops_a_conversion_but_not_the_answers(spark, awkward_dir, tmp_path):
+def test_an_empty_master_stops_a_conversion_but_not_the_answers(spark, awkward_dir, tmp_path):
     inputs, rows = Inputs(spark, awkward_dir), order_rows(spark, {1: one_line_each({})})
     options = Options(RUN_DATE, ClientProfile("100%"))
     job = (rows, str(tmp_path), inputs.master_database(), inputs["design_xref"], options)
@@ -83,19 +84,21 @@ def test_a_client_without_styles_stops_a_conversion_but_not_the_answers(spark, a
     assert not any(tmp_path.iterdir())
 
     request = (1, "a.xlsx", '{"client_name": "100%"}')
-    store = serve_requests(frame(spark, "book_id long, file_name string, metadata string", [request]), *job)
-    assert_rows(store.read().select("status", "reason", "sheets"), [("error", "empty_master", None)])
+    uploads = frame(spark, "book_id bigint, file_name string, metadata string", [request])
+    store = serve_requests(uploads, *job)
+    answers = store.read().select("status", "reason", "sheets")
+    assert_rows(answers, [("error", "empty_master", None)])
     assert store.read("orders").isEmpty()
 
 
 def test_json_pages_give_back_the_rows_of_their_sheet(spark, tmp_path):
-    remarks = ['"},"records":[', "back\\slash\n\x01", "हीरा 💎  ", "007", "]"]
+    remarks = ['"},"records":[', "back\\slash\n\x01", "हीरा 💎 \u2028", "007", "]"]
     rows = order_rows(spark, {1: one_line_each(*[{"special_remarks": text} for text in remarks])})
     entries = conversion.Conversion.of(rows, Masters(), OPTIONS).exported()
     folder = str(tmp_path / "json")
     json_sheets.write_pages(json_sheets.sheet_pages(entries, page_rows=2), folder)
 
-    lines = [line for part in Path(folder).glob("part-*") for line in part.read_bytes().splitlines()]
+    lines = b"".join(part.read_bytes() for part in Path(folder).glob("part-*")).splitlines()
     assert sorted(len(json.loads(line)["records"]) for line in lines) == [1, 2, 2]
     (sheet,) = json_sheets.sheet_documents(json_sheets.read_pages(spark, folder)).collect()
     records = json.loads(sheet.records)
@@ -104,7 +107,7 @@ def test_json_pages_give_back_the_rows_of_their_sheet(spark, tmp_path):
     assert sheet.records == json.dumps(records, ensure_ascii=False, separators=(",", ":"))
 
 
-def test_current_lines_do_not_depend_on_the_order_or_repetition_of_loads(spark, awkward_dir, tmp_path):
+def test_books_can_be_loaded_in_any_order_and_again(spark, awkward_dir, tmp_path):
     rows = Inputs(spark, awkward_dir)["order_rows"]
     store = current_lines.line_store(spark, str(tmp_path))
     for parts in ("[02]", "[01]"):

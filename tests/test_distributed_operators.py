@@ -93,7 +93,7 @@ def test_frequent_itemsets_equal_counting_every_subset(spark, draw, large_basket
     baskets = [sorted(set(draw.choices(items[:12], k=draw.randrange(1, 7)))) for _ in range(40)]
     baskets += [items, items[8:20], items[10:22], items[10:22]]
     support = Counter(
-        subset for basket in baskets for size in range(1, 5) for subset in combinations(basket, size)
+        subset for basket in baskets for n in range(1, 5) for subset in combinations(basket, n)
     )
     expected = [
         (subset, count, max(support[(item,)] for item in subset))

@@ -64,7 +64,8 @@ def test_heavy_styles_stand_out_from_more_codes_than_the_sketch_holds(spark):
     slots = F.lit([style for style, share in shares.items() for _ in range(share)][3300:])
     slot = F.greatest(F.col("id") % 10_000 - 3300, F.lit(0)).cast("int")
     style = F.coalesce(F.get(slots, slot), F.col("id").cast("string"))
-    found = dict(sketches.heavy_styles(spark.range(10**6).select(style.alias("ext_item_id"))).collect())
+    rows = spark.range(10**6).select(style.alias("ext_item_id"))
+    found = dict(sketches.heavy_styles(rows).collect())
     assert found.keys() == {"third", "just heavy", ""}
     assert all(abs(count - 100 * shares[style]) <= 200 for style, count in found.items())
 
@@ -109,7 +110,8 @@ def test_substitutes_are_nearly_the_nearest(spark, sample_dir):
     assert sorted(keys) == sorted(nearest)
     own, other = points.loc[found.style_code], points.loc[found.substitute_code]
     assert (own.index != other.index).all() and list(own.main_group) == list(other.main_group)
-    assert np.allclose(found.distance, np.linalg.norm(own[AXES].values - other[AXES].values, axis=1))
+    gaps = own[AXES].values - other[AXES].values
+    assert np.allclose(found.distance, np.linalg.norm(gaps, axis=1))
     assert (found.distance <= 1.1 * np.array([nearest[key] for key in keys]) + 1e-12).mean() >= 0.99
 
 
@@ -190,7 +192,8 @@ def test_risks_rank_failures_first_without_seeing_them(spark, sample_dir):
 
 def test_the_forecast_follows_a_festive_peak_without_seeing_it(spark):
     origin, draw = datetime(2025, 9, 1, tzinfo=UTC), np.random.default_rng(3)
-    carats = {week: (200 if 4 <= week % 52 < 11 else 100) + draw.integers(20) for week in range(-87, 13)}
+    season = {week: 200 if 4 <= week % 52 < 11 else 100 for week in range(-87, 13)}
+    carats = {week: level + draw.integers(20) for week, level in season.items()}
 
     def predict(weeks) -> pd.DataFrame:
         rows = [("8BC", origin + timedelta(weeks=w), Decimal(int(carats[w]))) for w in weeks]
@@ -219,7 +222,8 @@ def sample_forecast(spark, sample_dir) -> pd.DataFrame:
 def test_the_forecast_of_the_sample_stays_near_each_grades_level(sample_forecast):
     found = sample_forecast
     assert len(found) == 7 * 13 and found.week_start.min() == date(2025, 9, 1)
-    assert (found.forecast_carats / found.baseline).groupby(found.grade).mean().between(0.5, 3).all()
+    ratios = found.forecast_carats / found.baseline
+    assert ratios.groupby(found.grade).mean().between(0.5, 3).all()
 
 
 @pytest.mark.xfail(reason="with about 15 books a week, chance outweighs the season")

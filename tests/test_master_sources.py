@@ -20,7 +20,7 @@ from tests.support.frames import frame
 def test_a_csv_master_is_read_by_header_with_declared_types(spark, tmp_path):
     path = tmp_path / "master.csv"
     path.write_text(
-        "﻿Remark,DiamondPcs,SKUNo,Unused,StyleCode,DiamondWt\r\n"
+        "\ufeffRemark,DiamondPcs,SKUNo,Unused,StyleCode,DiamondWt\r\n"
         '"a, ""b""\\\nc",24.0,007,x, हीरा ,0.12345\r\n'
         '"",2.5,,x,S2,n/a\r\n'
         '"",2.5,,x,S2,n/a\r\n',
@@ -60,13 +60,15 @@ def test_a_missing_file_means_no_master(spark, tmp_path):
 
 
 def test_every_missing_database_setting_is_named():
-    with pytest.raises(MissingSettingsError, match="_NAME, BEZELBOOK_DB_USER, BEZELBOOK_DB_PASSWORD"):
+    missing = "BEZELBOOK_DB_NAME, BEZELBOOK_DB_USER, BEZELBOOK_DB_PASSWORD"
+    with pytest.raises(MissingSettingsError, match=missing):
         Database.from_environment({"BEZELBOOK_DB_SERVER": "host", "BEZELBOOK_DB_NAME": ""})
 
 
 def test_the_password_stays_out_of_the_url_and_of_logs():
     # The settings are made up for the test.
-    database = Database.from_environment({variable: f"my-{name}" for name, variable in SETTINGS.items()})
+    environment = {variable: f"my-{name}" for name, variable in SETTINGS.items()}
+    database = Database.from_environment(environment)
     assert database.url == "jdbc:sqlserver://my-server;databaseName=my-database"
     assert "my-password" not in repr(database)
 

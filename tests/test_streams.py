@@ -51,7 +51,8 @@ def feed(spark, awkward_dir, tmp_path, output):
 
 @pytest.fixture
 def assert_like_batch(awkward_dir):
-    return lambda df, name: assert_matches_sql(df.drop("run_no"), connect(awkward_dir), plain_sql(name))
+    connection = connect(awkward_dir)
+    return lambda df, name: assert_matches_sql(df.drop("run_no"), connection, plain_sql(name))
 
 
 def test_order_lines(spark, feed, output, assert_like_batch):
@@ -66,7 +67,8 @@ def test_converted_uploads(spark, awkward_dir, feed, output, assert_like_batch):
     feed(lambda stream: uploads.convert_uploads(stream("uploads"), *static))
     assert_like_batch(uploads.current_sheets(store), "stream_convert_uploads")
     stored_rows = store.read("orders").groupBy("book_id", "sheet_no").count()
-    assert_rows(stored_rows, store.read("sheets").select("book_id", "sheet_no", "row_count").collect())
+    planned_rows = store.read("sheets").select("book_id", "sheet_no", "row_count")
+    assert_rows(stored_rows, planned_rows.collect())
 
 
 def test_unknown_style_alerts(spark, awkward_dir, feed, output, assert_like_batch):
@@ -110,7 +112,13 @@ def test_the_inbox_lands_each_file_once(spark, tmp_path, output):
 
     assert_rows(
         store.read().select("book_id", "status", "header_row"),
-        [(1, "landed", 2), (2, "unreadable", None), (3, "empty", 1), (4, "empty", None), (5, "landed", 1)],
+        [
+            (1, "landed", 2),
+            (2, "unreadable", None),
+            (3, "empty", 1),
+            (4, "empty", None),
+            (5, "landed", 1),
+        ],
     )
     landed = store.read("landed").select("book_id", "row_no", "cells")
     assert_rows(landed, [(1, 3, ["8BC"]), (1, 5, ["7BC"]), (5, 2, ["b"])])

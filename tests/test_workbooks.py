@@ -54,7 +54,8 @@ def as_sheet_rows(spark, sample_dir, sample_tabs):
         for row_no, cells in enumerate(tab, 1)
     ]
     damaged = pa.table({"book_id": [book for book, tabs in sample_tabs.items() if tabs is None]})
-    return connect(sample_dir, sheet_rows=frame(spark, GRID_SCHEMA, rows).toArrow(), damaged=damaged)
+    sheet_rows = frame(spark, GRID_SCHEMA, rows).toArrow()
+    return connect(sample_dir, sheet_rows=sheet_rows, damaged=damaged)
 
 
 def assert_files_hold_the_stored_rows(store, sink):
@@ -114,7 +115,7 @@ def test_a_damaged_file_gives_one_row_with_its_cause(spark):
 
 
 def test_any_text_survives_being_written():
-    row = [" a\r\n\tb ", "=SUM(A1)", "007", '<"&>', "\x00\x1f￿", "_x0041_", "हीरा 💎", None, 1]
+    row = [" a\r\n\tb ", "=SUM(A1)", "007", '<"&>', "\x00\x1f\uffff", "_x0041_", "हीरा 💎", None, 1]
     builder = WorkbookBuilder([f"H{number}" for number in range(len(row))])
     builder.add_tab('A "&" B', [row])
     assert list(Workbook(builder.finish()).rows())[1] == (1, 'A "&" B', 2, [*row[:-1], "1"])
@@ -211,7 +212,9 @@ def test_converting_from_file_to_file(spark, sample_dir, sample_tabs, tmp_path):
     rows, refused = [], []
     for book_id, tabs in sample_tabs.items():
         header, *body = next(iter(tabs.values())) or [[]] if tabs else [[]]
-        places = {name: header.index(text) for name, text in ORDER_HEADERS.items() if text in header}
+        places = {
+            name: header.index(text) for name, text in ORDER_HEADERS.items() if text in header
+        }
         if header.count("Qty") > 1:
             places.setdefault("qty_1", header.index("Qty", places["qty"] + 1))
         if not places.keys() >= set(REQUIRED_ORDER_CELLS):
