@@ -77,6 +77,7 @@ def _options(args: argparse.Namespace, **switches: bool) -> Options:
         profile=ClientProfile(args.client, args.party_prefix),
         output_name=args.output_name,
         computed_remarks=args.computed_remarks,
+        own_entry_columns=args.own_entry_columns,
         **switches,
     )
 
@@ -105,6 +106,9 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument(
         "--computed-remarks", action="store_true", help="export each row's own remark"
     )
+    export.add_argument(
+        "--own-entry-columns", action="store_true", help="pass on a book's SrNo, OrderQty and so on"
+    )
 
     origin = masters.add_mutually_exclusive_group()
     origin.add_argument("--snapshot", help="database snapshot to take both masters from")

@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bezelbook.functions.text import null_if_empty
+from bezelbook.schemas import OWN_ENTRY_HEADERS
 
-# Every exported row orders one piece, whatever quantity the client wrote.
+# An exported row orders one piece, whatever its 'Qty' says, unless it brings these counts itself.
 PIECE_COUNTS = ("order_qty", "order_item_pcs")
 
 
@@ -22,11 +23,6 @@ class Layout:
     def headers(self) -> list[str]:
         return list(self.sources)
 
-    @property
-    def fields(self) -> list[str]:
-        """The columns that fill the layout, in its order."""
-        return [source for source in self.sources.values() if source]
-
     def apply(self, entries: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """The `keep` columns and the layout's, under their headers. Nothing else gets out.
 
@@ -36,7 +32,8 @@ class Layout:
 
         def cell(source: str | None) -> Column:
             if source in PIECE_COUNTS:
-                return F.col(source) if source in present else F.lit(1)
+                given = F.col(source).try_cast("int") if source in present else F.lit(None)
+                return F.coalesce(given, F.lit(1))
             return null_if_empty(F.col(source)) if source in present else F.lit(None).cast("string")
 
         return entries.select(
@@ -52,7 +49,7 @@ class Layout:
 
 ORDER_ENTRY = Layout(
     {
-        "SrNo": None,
+        "SrNo": "sr_no",
         "StyleCode": "style_code",
         "ItemSize": "item_size",
         "OrderQty": "order_qty",
@@ -61,22 +58,22 @@ ORDER_ENTRY = Layout(
         "Tone": "tone",
         "ItemPoNo": "item_po_no",
         "ItemRefNo": "item_ref_no",
-        "StockType": None,
-        "MakeType": None,
+        "StockType": "stock_type",
+        "MakeType": "make_type",
         "CustomerProductionInstruction": "customer_production_instruction",
         "SpecialRemarks": "special_remarks",
-        "DesignProductionInstruction": None,
+        "DesignProductionInstruction": "design_production_instruction",
         "StampInstruction": "stamp_instruction",
         "OrderGroup": "order_group",
-        "Certificate": None,
+        "Certificate": "certificate",
         "SKUNo": "sku_no",
-        "Basestoneminwt": None,
-        "Basestonemaxwt": None,
+        "Basestoneminwt": "base_stone_min_wt",
+        "Basestonemaxwt": "base_stone_max_wt",
         "Basemetalminwt": "base_metal_min_wt",
         "Basemetalmaxwt": "base_metal_max_wt",
         "Productiondeliverydate": "production_delivery_date",
         "Expecteddeliverydate": "expected_delivery_date",
-        "SetPrice": None,
+        "SetPrice": "set_price",
         "StoneQuality": "stone_quality",
         "Article code": "article_code",
         "Sub Product Code": "sub_product_code",
@@ -84,6 +81,13 @@ ORDER_ENTRY = Layout(
     }
 )
 
+# The columns of that layout which are filled whether or not a book brings any of its own.
+ENTRY_FIELDS = [
+    source
+    for source in ORDER_ENTRY.sources.values()
+    if source in PIECE_COUNTS or source not in OWN_ENTRY_HEADERS
+]
+
 
 def job_work_layout(brand: str) -> Layout:
     """The second client's 36 columns. The last five headers start with the client's brand."""

@@ -1,5 +1,6 @@
 """Merging the books that were uploaded together into one table and one set of sheets."""
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -52,19 +53,20 @@ def uploaded_sheets(grid: DataFrame, uploads: DataFrame) -> DataFrame:
     return sheets.join(uploads.select(*UPLOAD_COLUMNS), "book_id")
 
 
-def uploaded_rows(grid: DataFrame, uploads: DataFrame) -> DataFrame:
-    """The data rows of every uploaded book's order sheet, by column name, with their batch."""
-    columns = {**MERGED_HEADERS, **STAND_IN_HEADERS}
+def uploaded_rows(grid: DataFrame, uploads: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """The given columns of every uploaded book's order sheet, with each row's batch."""
     rows = named_rows(grid, uploaded_sheets(grid, uploads), columns)
     return rows.select("batch_id", *BATCH_ORDER, *columns)
 
 
-def unite_books(grid: DataFrame, uploads: DataFrame) -> DataFrame:
+def unite_books(
+    grid: DataFrame, uploads: DataFrame, columns: Mapping[str, str] = MERGED_HEADERS
+) -> DataFrame:
     """The uploaded rows, with stand-ins for the columns that are empty throughout a batch.
 
     A column with a single value in the batch is used as it is; gaps are never filled row by row.
     """
-    rows = stage(uploaded_rows(grid, uploads))
+    rows = stage(uploaded_rows(grid, uploads, {**columns, **STAND_IN_HEADERS}))
     present = rows.groupBy("batch_id").agg(
         *[
             (F.count(name) > 0).alias(f"has_{name}")
@@ -83,7 +85,7 @@ def unite_books(grid: DataFrame, uploads: DataFrame) -> DataFrame:
         lookup(rows, present, ["batch_id"])
         .withColumns({name: first_present(sources) for name, sources in FALLBACKS.items()})
         .withColumn("stone_quality", or_empty("stone_quality"))
-        .select("batch_id", *BATCH_ORDER, *MERGED_HEADERS)
+        .select("batch_id", *BATCH_ORDER, *columns)
     )
 
 

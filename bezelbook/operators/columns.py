@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 from bezelbook.errors import MissingColumnsError
 
 
+def present_columns(df: DataFrame, columns: Iterable[str]) -> list[str]:
+    present = set(df.columns)
+    return [name for name in columns if name in present]
+
+
 def missing_columns(df: DataFrame, columns: Iterable[str]) -> list[str]:
     present = set(df.columns)
     return [name for name in columns if name not in present]

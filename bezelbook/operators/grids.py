@@ -14,7 +14,7 @@ from bezelbook.functions.text import holds
 from bezelbook.operators.columns import require_columns
 from bezelbook.operators.joins import lookup
 from bezelbook.operators.ordering import first_rows
-from bezelbook.schemas import ORDER_HEADERS, REQUIRED_ORDER_CELLS
+from bezelbook.schemas import REQUIRED_ORDER_CELLS
 from bezelbook.staging import stage
 
 SHEET = ["book_id", "sheet_seq"]
@@ -144,19 +144,19 @@ def row_records(grid: DataFrame, sheets: DataFrame) -> DataFrame:
     return data_rows(grid, located).withColumn("record", record).drop("cells", "keys", "indexes")
 
 
-def tidy_layouts(grid: DataFrame) -> DataFrame:
-    """Per book whose first tab starts with a row: where the usual headers stand in that row.
+def tidy_layouts(grid: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Per book whose first tab starts with a row: where the `columns` have their headers in it.
 
     Headers have to be spelled exactly. `missing` lists the required ones that are not there.
     """
     header = F.col("cells")
-    indexes = {name: headers.column_index(header, text) for name, text in ORDER_HEADERS.items()}
+    indexes = {name: headers.column_index(header, text) for name, text in columns.items()}
     # The client's own export calls both the pieces and the carats 'Qty'.
     qty_indexes = F.array_compact(F.transform(header, lambda cell, i: F.when(cell == "Qty", i)))
     indexes["qty_1"] = F.when(indexes["qty_1"] >= 0, indexes["qty_1"]).otherwise(
         F.coalesce(F.get(qty_indexes, 1), F.lit(-1))
     )
-    absent = [F.when(indexes[name] < 0, ORDER_HEADERS[name]) for name in REQUIRED_ORDER_CELLS]
+    absent = [F.when(indexes[name] < 0, columns[name]) for name in REQUIRED_ORDER_CELLS]
     return grid.where((F.col("sheet_seq") == 1) & (F.col("row_no") == 1)).select(
         "book_id",
         F.array(*indexes.values()).alias("indexes"),
@@ -164,12 +164,12 @@ def tidy_layouts(grid: DataFrame) -> DataFrame:
     )
 
 
-def tidy_order_rows(grid: DataFrame, layouts: DataFrame) -> DataFrame:
+def tidy_order_rows(grid: DataFrame, layouts: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """The first tab of each book with a complete layout, as order rows. Blank rows stay."""
     below_header = grid.where((F.col("sheet_seq") == 1) & (F.col("row_no") > 1))
     complete = layouts.where(F.size("missing") == 0).select("book_id", "indexes")
     rows = lookup(below_header.select("book_id", "row_no", "cells"), complete, ["book_id"], "inner")
-    return _pick_cells(rows, list(ORDER_HEADERS))
+    return _pick_cells(rows, list(columns))
 
 
 def _pick_cells(rows: DataFrame, columns: list[str]) -> DataFrame:

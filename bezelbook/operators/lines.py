@@ -8,14 +8,20 @@ from pyspark.sql import functions as F
 
 from bezelbook.functions.dates import print_day, to_day
 from bezelbook.functions.numbers import or_zero, round_weight, to_number
-from bezelbook.operators.columns import ensure_columns, require_columns
-from bezelbook.operators.footers import body_ends, count_body_rows, distinct_body_rows, within_body
+from bezelbook.operators.columns import ensure_columns, present_columns, require_columns
+from bezelbook.operators.footers import (
+    ROW_KEY,
+    body_ends,
+    count_body_rows,
+    distinct_body_rows,
+    within_body,
+)
 from bezelbook.operators.ordering import first_rows
 from bezelbook.profile import DEFAULT_PROFILE, ClientProfile
-from bezelbook.schemas import ORDER_HEADERS, REQUIRED_ORDER_CELLS
+from bezelbook.schemas import ORDER_HEADERS, OWN_ENTRY_HEADERS, REQUIRED_ORDER_CELLS
 
 SERIAL = ["book_id", "wo_srl"]
-REQUIRED_COLUMNS = ("book_id", "row_no", *REQUIRED_ORDER_CELLS)
+REQUIRED_COLUMNS = (*ROW_KEY, *REQUIRED_ORDER_CELLS)
 
 # Cells that describe the line as a whole, and those of them that are blanked where nearly empty.
 OPTIONAL_CELLS = ("indent_name", "special_remarks", "min_wt", "max_wt", "sku_number")
@@ -46,7 +52,6 @@ def order_lines(rows: DataFrame, profile: ClientProfile = DEFAULT_PROFILE) -> Da
     """
     require_columns(order_rows=(rows, REQUIRED_COLUMNS))
     rows = ensure_columns(rows, ORDER_HEADERS)
-    provenance = [name for name in ("book_id", "row_no", "received_at") if name in rows.columns]
 
     ends = body_ends(rows, profile.footer_rows)
     books = ends.join(_usable_cells(rows, ends, profile), "book_id", "left")
@@ -56,8 +61,7 @@ def order_lines(rows: DataFrame, profile: ClientProfile = DEFAULT_PROFILE) -> Da
     return lines.withColumns(
         {name: F.when(F.col(f"{name}_usable"), F.col(name)) for name in OPTIONAL_CELLS}
     ).select(
-        *provenance,
-        *LINE_CELLS,
+        *present_columns(rows, [*ROW_KEY, "received_at", *LINE_CELLS, *OWN_ENTRY_HEADERS]),
         round_weight(or_zero("carats")).alias("dia_wt"),
         round_weight(or_zero("stones")).alias("dia_pcs"),
     )

@@ -23,7 +23,7 @@ def similar_sets(members: DataFrame, threshold: Fraction, min_size: int) -> Data
     holders = items.groupBy("item").agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
     items = stage(lookup(items, holders, ["item"], "inner"))
 
-    similar = _measure(_candidates(items, threshold), items).where(
+    similar = _measure(_candidate_pairs(items, threshold), items).where(
         F.col("shared") * threshold.denominator >= F.col("either") * threshold.numerator
     )
     identical = distinct_sets.where(F.col("copies") > 1).select("set_id", "set_id", "size", "size")
@@ -44,31 +44,39 @@ def _with_representatives(members: DataFrame, min_size: int) -> DataFrame:
     return lookup(sets, contents, ["size", "digest"]).drop("digest")
 
 
-def _candidates(items: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pairs that share an item which could be the rarest of enough shared items.
+def _candidate_pairs(items: DataFrame, threshold: Fraction) -> DataFrame:
+    """Pairs of a set `a` and a no smaller set `b` that may be similar, with their summed `sizes`.
 
-    This is prefix filtering. An item's `reach` counts the set's items that are at least as common.
-    The common items, which would pair nearly all sets, have too little reach to be used as keys.
+    This is prefix filtering (Xiao, Wang, Lin and Yu, "Efficient similarity joins for near duplicate
+    detection", 2008). Two sets meet on the rarest item that they share, so an item is a key only if
+    enough of its set's items are at least as common: its `reach`. Common items, which would pair
+    nearly all sets, fall short of that.
     """
     top, bottom = threshold.numerator, threshold.denominator
+    reach, size = F.col("reach"), F.col("size")
     commonest_first = Window.partitionBy("set_id").orderBy(F.desc("holders"))
     rare_enough = (
         items.groupBy("set_id", "size", "holders")
         .count()
         .withColumn("reach", F.sum("count").over(commonest_first))
-        .where(F.col("reach") * bottom >= F.col("size") * top)
+        .where(reach * bottom >= size * top)
         .select("set_id", "holders", "reach")
     )
-    keys = lookup(items, rare_enough, ["set_id", "holders"], "inner").select(
-        "item", "holders", "set_id", "size", "reach"
-    )
-    left, right = (keys.toDF("item", "holders", x, f"{x}_size", f"{x}_reach") for x in "ab")
-    sizes = F.col("a_size") + F.col("b_size")
+    keys = stage(lookup(items, rare_enough, ["set_id", "holders"], "inner"))
+    uses = keys.groupBy("item").agg(F.count("*").alias("uses")).where(F.col("uses") > 1)
+    keys = lookup(keys, uses, ["item"], "inner").select("item", "uses", "set_id", size, reach)
+    # A set has to share more of its items with a partner of its own size than with a smaller one.
+    smaller = keys.where(reach * (top + bottom) >= size * 2 * top)
+
+    def side(chosen: DataFrame, name: str) -> DataFrame:
+        return chosen.toDF("item", "uses", name, f"{name}_size", f"{name}_reach")
+
+    a_size, b_size = F.col("a_size"), F.col("b_size")
     return (
-        fan_out(left, right, ["item"], "holders", "b")
-        .where(F.col("a") < F.col("b"))
-        .where(F.least("a_reach", "b_reach") * (top + bottom) >= sizes * top)
-        .select("a", "b", sizes.alias("sizes"))
+        fan_out(side(smaller, "a"), side(keys, "b"), ["item"], "uses", "b")
+        .where((a_size < b_size) | ((a_size == b_size) & (F.col("a") < F.col("b"))))
+        .where(F.least("a_reach", "b_reach") * (top + bottom) >= (a_size + b_size) * top)
+        .select("a", "b", (a_size + b_size).alias("sizes"))
         .distinct()
     )
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from bezelbook.functions import item_code, naming
 from bezelbook.functions.dates import print_day, to_day
 from bezelbook.layouts import ORDER_ENTRY, job_work_layout
-from bezelbook.operators.columns import require_columns
+from bezelbook.operators.columns import present_columns, require_columns
 from bezelbook.operators.entries import unit_entries
 from bezelbook.operators.joins import of_books, unmatched
 from bezelbook.operators.lines import OPTIONAL_CELLS, REQUIRED_COLUMNS, order_lines
@@ -19,6 +19,7 @@ from bezelbook.operators.sheets import place_on_sheets, plan_sheets, rejected_un
 from bezelbook.operators.units import UNIT_KEY, order_units, workshop_remark
 from bezelbook.operators.validation import consult_masters
 from bezelbook.plans.options import Masters, Options
+from bezelbook.schemas import OWN_ENTRY_HEADERS
 from bezelbook.sinks.store import Store
 from bezelbook.staging import stage, staging_scope
 
@@ -26,7 +27,7 @@ ORDER_FOLDERS = ("merged_set", "alloy", "grade")
 BOOK_COUNTS = ("sheets", "exported_rows", "error_rows", "rejected_rows")
 DEFAULT_ORDER_TYPE = "Regular Order"
 
-# All that the outputs of a conversion are derived from.
+# All that the outputs of a conversion are derived from. The last ones depend on its options.
 _UNIT_COLUMNS = (
     *UNIT_KEY,
     "merged_set",
@@ -39,6 +40,8 @@ _UNIT_COLUMNS = (
     *OPTIONAL_CELLS,
     "category",
     "error",
+    "remarks",
+    *OWN_ENTRY_HEADERS,
 )
 
 
@@ -61,8 +64,8 @@ class Conversion:
 
     @classmethod
     def of(cls, rows: DataFrame, masters: Masters, options: Options) -> "Conversion":
-        remarks = ["remarks"] if options.computed_remarks else []
-        units = stage(checked_units(rows, masters, options).select(*_UNIT_COLUMNS, *remarks))
+        checked = checked_units(rows, masters, options)
+        units = stage(checked.select(present_columns(checked, _UNIT_COLUMNS)))
         return cls(units, stage(plan_sheets(units, options.run_date)), options)
 
     def exported(self) -> DataFrame:

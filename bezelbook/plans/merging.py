@@ -9,7 +9,7 @@ from bezelbook.errors import NoBooksError
 from bezelbook.functions import naming
 from bezelbook.layouts import ORDER_ENTRY
 from bezelbook.operators import batches
-from bezelbook.operators.batches import BATCH_ORDER
+from bezelbook.operators.batches import BATCH_ORDER, MERGED_HEADERS
 from bezelbook.operators.columns import ensure_columns, require_columns
 from bezelbook.operators.entries import merged_entries
 from bezelbook.operators.joins import flag_matches, lookup, matching
@@ -28,7 +28,7 @@ class Merge:
 
     @classmethod
     def of(cls, grid: DataFrame, uploads: DataFrame, options: Options) -> "Merge":
-        rows = batches.unite_books(grid, uploads)
+        rows = batches.unite_books(grid, uploads, {**MERGED_HEADERS, **options.extra_headers})
         if options.by_line:
             rows = stage(batches.one_row_per_line(rows, options.profile.footer_rows))
         return cls(rows, stage(batches.plan_batch_sheets(rows, options.run_date)), options)

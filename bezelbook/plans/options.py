@@ -1,5 +1,6 @@
 """What the conversion and merge jobs are run with."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 
@@ -9,6 +10,7 @@ from bezelbook.errors import EmptyMasterError
 from bezelbook.operators.masters import MasterDatabase, client_master, in_database_order
 from bezelbook.operators.validation import CATEGORY_COLUMNS, DIAMOND_COLUMNS, SET_COLUMNS
 from bezelbook.profile import DEFAULT_PROFILE, ClientProfile
+from bezelbook.schemas import OWN_ENTRY_HEADERS
 from bezelbook.sources import master_csv
 from bezelbook.staging import stage
 
@@ -25,6 +27,8 @@ class Options:
         split_sets: Whether a conversion exports each component of a set as a row of its own.
         by_line: Whether a merge exports each order line once, instead of every stone row.
         computed_remarks: Whether to export each row's own remark instead of the standard note.
+        own_entry_columns: Whether a workbook's columns such as 'SrNo' or 'OrderQty', which no rule
+            fills, are passed on to the export.
     """
 
     run_date: date
@@ -33,6 +37,12 @@ class Options:
     split_sets: bool = False
     by_line: bool = False
     computed_remarks: bool = False
+    own_entry_columns: bool = False
+
+    @property
+    def extra_headers(self) -> Mapping[str, str]:
+        """The columns to read from workbooks besides those that the rules need."""
+        return OWN_ENTRY_HEADERS if self.own_entry_columns else {}
 
 
 @dataclass(frozen=True)

@@ -44,8 +44,10 @@ def convert_workbooks(files: DataFrame, output: str, masters: Masters, options:
     store = conversion_store(files.sparkSession, output)
     with staging_scope(store.spark):
         scanned = stage(read_cells(files))
-        layouts = tidy_layouts(scanned)
-        conversion = Conversion.of(stage(tidy_order_rows(scanned, layouts)), masters, options)
+        columns = {**ORDER_HEADERS, **options.extra_headers}
+        layouts = tidy_layouts(scanned, columns)
+        rows = stage(tidy_order_rows(scanned, layouts, columns))
+        conversion = Conversion.of(rows, masters, options)
         books = stage(name_outputs(_screen_files(files, scanned, layouts), options))
 
         converted = F.col("reason").isNull()

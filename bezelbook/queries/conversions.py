@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bezelbook.layouts import ORDER_ENTRY
+from bezelbook.layouts import ENTRY_FIELDS
 from bezelbook.operators.ordering import first_rows
 from bezelbook.operators.units import UNIT_KEY
 from bezelbook.operators.versions import UPLOAD_ORDER, book_versions
@@ -134,7 +134,5 @@ def upsert_current_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _exported_rows(store: Store) -> DataFrame:
-    rows = stored_entries(store).select(
-        *UNIT_KEY, "merged_set", "sheet_no", "sheet_name", *ORDER_ENTRY.fields
-    )
-    return rows.drop("stone_quality")
+    place = [*UNIT_KEY, "merged_set", "sheet_no", "sheet_name"]
+    return stored_entries(store).select(*place, *ENTRY_FIELDS)

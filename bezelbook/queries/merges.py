@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bezelbook.layouts import ORDER_ENTRY
+from bezelbook.layouts import ENTRY_FIELDS
 from bezelbook.operators import batches, grids
 from bezelbook.operators.ordering import number_rows
 from bezelbook.plans.conversion import stored_entries
@@ -67,7 +67,8 @@ def union_book_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_remarks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two remark columns of merged rows, reconciled and with the standard diamond note."""
     inputs = Inputs(spark, data_dir)
-    rows = batches.uploaded_rows(inputs["sheet_rows"], inputs["uploads"])
+    columns = {name: batches.MERGED_HEADERS[name] for name in ("special_remarks", "alt_remarks")}
+    rows = batches.uploaded_rows(inputs["sheet_rows"], inputs["uploads"], columns)
     return batches.with_merged_remarks(rows).select(
         "batch_id", "book_id", "row_no", F.col("special_remarks").alias("item_ref_no"), "remarks"
     )
@@ -117,7 +118,5 @@ def _merged(spark: SparkSession, data_dir: str, options: Options) -> Store:
 
 
 def _exported_rows(store: Store) -> DataFrame:
-    fields = [name for name in ORDER_ENTRY.fields if name not in ("stone_quality", "error")]
-    return stored_entries(store).select(
-        "batch_id", "book_id", "row_no", "sheet_no", "sheet_name", *fields, "stone_quality"
-    )
+    place = ["batch_id", "book_id", "row_no", "sheet_no", "sheet_name"]
+    return stored_entries(store).select(*place, *ENTRY_FIELDS, "stone_quality").drop("error")

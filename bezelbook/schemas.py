@@ -37,6 +37,21 @@ REQUIRED_ORDER_CELLS = (
     "pds_cw_qty",
 )
 
+# Order-entry columns that no rule fills, but that a book may bring itself.
+OWN_ENTRY_HEADERS = {
+    "sr_no": "SrNo",
+    "order_qty": "OrderQty",
+    "order_item_pcs": "OrderItemPcs",
+    "stock_type": "StockType",
+    "make_type": "MakeType",
+    "design_production_instruction": "DesignProductionInstruction",
+    "certificate": "Certificate",
+    "base_stone_min_wt": "Basestoneminwt",
+    "base_stone_max_wt": "Basestonemaxwt",
+    "set_price": "SetPrice",
+    "stone_quality": "StoneQuality",
+}
+
 # Declared schemas of the tables that can be read as streams.
 STREAM_SCHEMAS = {
     "order_rows": "book_id bigint, row_no bigint, received_at timestamp, "

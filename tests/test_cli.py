@@ -12,8 +12,8 @@ from bezelbook.sources.database import SETTINGS
 from tests.support import xlsx
 from tests.support.frames import RING, one_line_each, order_rows
 
-HEADER = [ORDER_HEADERS[name] for name in REQUIRED_ORDER_CELLS]
-UNSTYLED_RING = ["1", RING, None, "RNG", "PLAIN", "DRD-IGI", "0.05", "3"]
+HEADER = [*[ORDER_HEADERS[name] for name in REQUIRED_ORDER_CELLS], "OrderQty", "SrNo"]
+UNSTYLED_RING = ["1", RING, None, "RNG", "PLAIN", "DRD-IGI", "0.05", "3", "2", "007"]
 BOOK = xlsx.of_text([HEADER, UNSTYLED_RING, UNSTYLED_RING, *[["Total"]] * 4])
 
 
@@ -40,25 +40,28 @@ def test_convert_writes_a_workbook_for_each_sound_file(run, tmp_path):
     xref.write_text(f"Theirs,Ours\n{RING},S1\n")
 
     masters = ["--style-master", master, "--xref", xref, "--xref-headers", "Theirs", "Ours"]
-    report = run("convert", *masters, "--run-date", "2026-01-15", "--computed-remarks")
+    options = ["--run-date", "2026-01-15", "--computed-remarks", "--own-entry-columns"]
+    report = run("convert", *masters, *options)
     assert report["books"] == {"success": 1, "error": 1}
     (written,) = tmp_path.glob("out/workbooks/*/*")
     assert written.name == "week 3 (50%)_processed.xlsx"
     header, row = xlsx.read_tabs(written.read_bytes())["VVS-GH GA18-15-01-26-1 PCS"]
     entry = dict(zip(header, row))
-    assert entry["StyleCode"] == "S1"
+    assert (entry["SrNo"], entry["StyleCode"], entry["OrderQty"]) == ("007", "S1", "2")
     assert entry["SpecialRemarks"] == "MAINTAIN DIA.WT- 0.1 CTS, DIA TOL (+ - 3%)"
     assert entry["Error"].endswith("master diamond pieces 7")
 
 
-def test_merge_makes_one_workbook_of_a_folder(run, tmp_path):
+@pytest.mark.parametrize("options, sr_no", [([], None), (["--own-entry-columns"], "007")])
+def test_merge_makes_one_workbook_of_a_folder(run, tmp_path, options, sr_no):
     assert run("merge")["message"] == "there are no books to merge"
     for name in ("a.xlsx", "b.xlsx"):
         (tmp_path / "in" / name).write_bytes(BOOK)
-    assert run("merge", "--by-line", "--output-name", "all")["batches"] == {"success": 1}
+    assert run("merge", "--by-line", "--output-name", "all", *options)["batches"] == {"success": 1}
     (written,) = tmp_path.glob("out/workbooks/*/all.xlsx")
     ((header, *rows),) = xlsx.read_tabs(written.read_bytes()).values()
-    assert (header, len(rows)) == (ORDER_ENTRY.headers, 2)
+    assert header == ORDER_ENTRY.headers
+    assert [row[0] for row in rows] == [sr_no] * 2
 
 
 def test_convert_rows_resumes_without_converting_anything_again(spark, run, tmp_path):

@@ -1,5 +1,7 @@
 """Every ready-made query that SQL can state gives the rows that DuckDB gets from that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from bezelbook.queries.catalog import all_queries
@@ -9,7 +11,21 @@ from tests.support.compare import assert_matches_sql, connect
 STATED = sql_parts()
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, awkward_dir):
+    """Runs the selected comparisons a few at a time, since planning keeps only one core busy."""
+
+    def compare(name: str) -> int:
+        result = all_queries()[name](spark.newSession(), awkward_dir)
+        return assert_matches_sql(result, connect(awkward_dir), plain_sql(name))
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    names = [item.callspec.params["name"] for item in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(compare, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name in all_queries() if name in STATED])
-def test_query_matches_its_sql(spark, awkward_dir, name):
-    result = all_queries()[name](spark, awkward_dir)
-    assert assert_matches_sql(result, connect(awkward_dir), plain_sql(name)) > 0
+def test_query_matches_its_sql(comparisons, name):
+    assert comparisons[name].result() > 0

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from bezelbook.layouts import ORDER_ENTRY
+from bezelbook.layouts import ENTRY_FIELDS, ORDER_ENTRY
 from bezelbook.plans import workbook_jobs
 from bezelbook.plans.conversion import Conversion, name_outputs, stored_entries
 from bezelbook.plans.options import Masters
@@ -201,7 +201,8 @@ def test_merging_from_file_to_file(spark, sample_dir, as_sheet_rows, tmp_path):
     )
     failed = "SELECT DISTINCT batch_id FROM uploads JOIN damaged USING (book_id)"
     expected = with_parts(f"SELECT * FROM merge_order_batches WHERE batch_id NOT IN ({failed})")
-    stored = stored_entries(store).drop("file_seq", "error", "run_no")
+    place = ["batch_id", "book_id", "row_no", "sheet_no", "sheet_name"]
+    stored = stored_entries(store).select(*place, *ENTRY_FIELDS, "stone_quality").drop("error")
     assert assert_matches_sql(stored, as_sheet_rows, expected) > 0
     unreadable = store.read("status").where("status = 'failed' AND cause LIKE '%unreadable%'")
     assert_matches_sql(unreadable.select("batch_id"), as_sheet_rows, failed)
@@ -229,7 +230,8 @@ def test_converting_from_file_to_file(spark, sample_dir, sample_tabs, tmp_path):
     store = workbook_jobs.convert_workbooks(
         inputs["workbook_files"], str(tmp_path), inputs.file_masters(), OPTIONS
     )
-    stored = stored_entries(store).drop("part_no", "alloy", "grade", "stone_quality", "run_no")
+    place = ["book_id", "row_no", "merged_set", "sheet_no", "sheet_name"]
+    stored = stored_entries(store).select(*place, *ENTRY_FIELDS)
     connection = connect(sample_dir, order_rows=as_order_rows)
     assert assert_matches_sql(stored, connection, plain_sql("convert_books_local")) > 0
     assert_rows(store.read("quarantine").select("book_id"), refused)
