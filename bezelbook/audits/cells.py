@@ -9,27 +9,52 @@ from bezelbook.operators.columns import require_columns
 from bezelbook.operators.footers import distinct_body_rows
 from bezelbook.profile import DEFAULT_PROFILE, ClientProfile
 from bezelbook.sinks.store import Store
-from bezelbook.staging import stage, staging_scope
 
 NUMBER_CELLS = ("qty", "net_qty", "pure_qty", "qty_1", "pds_cw_qty", "min_wt", "max_wt")
 COUNT_CELLS = ("qty", "pds_cw_qty")
 DIAMOND_CELLS = ("qty_1", "pds_cw_qty")
 DATE_CELLS = ("trans_date", "target_date")
-CHECKED_CELLS = (*NUMBER_CELLS, *DATE_CELLS, "item_id_stone")
+TYPED_CELLS = (*NUMBER_CELLS, *DATE_CELLS)
+CHECKED_CELLS = (*TYPED_CELLS, "item_id_stone")
 
 
-def typed_rows(rows: DataFrame, profile: ClientProfile = DEFAULT_PROFILE) -> DataFrame:
-    """Each distinct body row, with those of its numbers and dates that can be read as `typed`."""
+def quarantine_rows(
+    rows: DataFrame, output: str, profile: ClientProfile = DEFAULT_PROFILE
+) -> Store:
+    """Store each distinct body row: unchanged in quarantine if it has a bad cell, else typed.
+
+    The two tables are the two folders of one write, so a row cannot land in both or in neither.
+    """
     require_columns(order_rows=(rows, ("book_id", "row_no", *CHECKED_CELLS)))
     typed = F.struct(
         *[to_number(F.col(name)).alias(name) for name in NUMBER_CELLS],
         *[to_day(F.col(name)).alias(name) for name in DATE_CELLS],
     )
-    return distinct_body_rows(rows, rows, profile.footer_rows).withColumn("typed", typed)
+    sound = F.coalesce(*[_problem(name, profile) for name in CHECKED_CELLS]).isNull()
+    as_written = {name: F.when(F.col("table") == "quarantine", F.col(name)) for name in TYPED_CELLS}
+    checked = (
+        distinct_body_rows(rows.withColumn("typed", typed), rows, profile.footer_rows)
+        .withColumn("table", F.when(sound, "accepted").otherwise("quarantine"))
+        .withColumns(as_written)
+    )
+    store = Store(rows.sparkSession, output, "books", ["book_id"], {"rows": ["table"]})
+    store.write({"books": rows.select("book_id").distinct(), "rows": checked})
+    return store
+
+
+def accepted_rows(store: Store) -> DataFrame:
+    """The stored rows without a bad cell, with decimals and dates in place of their texts."""
+    typed = {name: F.col("typed")[name] for name in TYPED_CELLS}
+    return _table(store, "accepted").withColumns(typed).drop("typed")
 
 
-def bad_cells(checked: DataFrame, profile: ClientProfile = DEFAULT_PROFILE) -> DataFrame:
-    """One row per cell of the typed rows that has a `problem`."""
+def quarantined_rows(store: Store) -> DataFrame:
+    """The stored rows with a bad cell, as they were delivered."""
+    return _table(store, "quarantine").drop("typed")
+
+
+def bad_cells(store: Store, profile: ClientProfile = DEFAULT_PROFILE) -> DataFrame:
+    """One row per cell in quarantine that has a `problem`."""
     findings = [
         F.struct(
             F.lit(name).alias("column_name"),
@@ -38,31 +63,12 @@ def bad_cells(checked: DataFrame, profile: ClientProfile = DEFAULT_PROFILE) -> D
         )
         for name in CHECKED_CELLS
     ]
-    cells = checked.select("book_id", "row_no", F.inline(F.array(*findings)))
+    cells = _table(store, "quarantine").select("book_id", "row_no", F.inline(F.array(*findings)))
     return cells.where(F.col("problem").isNotNull())
 
 
-def quarantine_rows(
-    rows: DataFrame, output: str, profile: ClientProfile = DEFAULT_PROFILE
-) -> Store:
-    """Store each checked row: unchanged in `quarantine` if it has a bad cell, else in `accepted`.
-
-    Accepted rows have typed numbers and dates. `bad_cells` says what is wrong with the others.
-    """
-    store = Store(rows.sparkSession, output, "books", ["book_id"])
-    with staging_scope(store.spark):
-        checked = stage(typed_rows(rows, profile))
-        sound = F.coalesce(*[_problem(name, profile) for name in CHECKED_CELLS]).isNull()
-        typed = {name: F.col("typed")[name] for name in (*NUMBER_CELLS, *DATE_CELLS)}
-        store.write(
-            {
-                "books": rows.select("book_id").distinct(),
-                "accepted": checked.where(sound).withColumns(typed).select(*rows.columns),
-                "quarantine": checked.where(~sound).select(*rows.columns),
-                "bad_cells": bad_cells(checked.where(~sound), profile),
-            }
-        )
-    return store
+def _table(store: Store, name: str) -> DataFrame:
+    return store.read("rows").where(F.col("table") == name).drop("table", "run_no")
 
 
 def _problem(name: str, profile: ClientProfile) -> Column:

@@ -19,8 +19,9 @@ LINE_IDENTITY = ("work_order_id", "item_id", "ext_item_id", "article_code", "tar
 
 def column_fill(rows: DataFrame, profile: ClientProfile = DEFAULT_PROFILE) -> DataFrame:
     """Per book and cell column, how many body rows fill it: 'empty', 'sparse' or 'kept'."""
-    marks = {"total_rows": F.lit(True), **{name: F.col(name).isNotNull() for name in ORDER_HEADERS}}
-    counts = count_body_rows(rows, body_ends(rows, profile.footer_rows), marks)
+    marks = {name: F.isnotnull(name) for name in ORDER_HEADERS}
+    counts = count_body_rows(rows, profile.footer_rows, marks)
+    counts = counts.withColumnRenamed("rows", "total_rows")
     filled = F.col("filled_rows")
     verdict = (
         F.when(filled == 0, "empty")

@@ -1,8 +1,7 @@
 """Finding where each book's body ends, and counting the rows in it.
 
 Rows may be delivered more than once, and one book may be a large share of all rows. Both are dealt
-with by folding the row numbers into 64-bit masks before anything is shuffled: copies set the same
-bit, and a stretch of 64 rows shrinks to one.
+with by folding the row numbers into masks before anything is shuffled.
 """
 
 from collections.abc import Mapping
@@ -10,25 +9,16 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bezelbook.functions.masks import has_row, nth_highest_row, row_mask, stretch_base
 from bezelbook.operators.joins import lookup
 from bezelbook.operators.ordering import first_rows, top_rows
 
 ROW_KEY = ["book_id", "row_no"]
 
-_BITS = 64
-
 
 def last_rows(rows: DataFrame, count: int) -> DataFrame:
     """The `count` highest distinct row numbers of each book, with their `place` from the end."""
-    masks = _row_masks(rows, {"present": F.lit(True)})
-    from_top = F.sequence(F.lit(1), F.least(F.bit_count("present"), F.lit(count)))
-    row_no = F.col("base") + _nth_highest_bit(F.col("present"), F.col("n"))
-    candidates = (
-        top_rows(masks, ["book_id"], [F.desc("base")], count)
-        .withColumn("n", F.explode(from_top))
-        .select("book_id", row_no.alias("row_no"))
-    )
-    return top_rows(candidates, ["book_id"], [F.desc("row_no")], count)
+    return _last_of(_row_masks(rows, {}), count).select(*ROW_KEY, "place")
 
 
 def body_ends(rows: DataFrame, footer_rows: int) -> DataFrame:
@@ -58,33 +48,35 @@ def distinct_body_rows(chosen: DataFrame, rows: DataFrame, footer_rows: int) ->
     return marked.where(F.col("place").isNull()).select(*chosen.columns)
 
 
-def count_body_rows(rows: DataFrame, ends: DataFrame, marks: Mapping[str, Column]) -> DataFrame:
-    """Per book with a body, how many distinct body rows meet each named condition."""
-    masks = lookup(_row_masks(rows, marks), ends, ["book_id"], "inner")
-    last_bit = F.least("body_end", F.col("base") + (_BITS - 1)) - F.col("base")
-    in_body = F.bitwise_not(_shift_left(-2, last_bit))
-    return (
-        masks.where(F.col("base") <= F.col("body_end"))
+def count_body_rows(rows: DataFrame, footer_rows: int, marks: Mapping[str, Column]) -> DataFrame:
+    """Per book with a body: its `body_end`, its distinct `rows`, and those that meet each mark."""
+    masks, counts = _row_masks(rows, marks), ["rows", *marks]
+    whole = masks.groupBy("book_id").agg(*[F.sum(F.bit_count(name)).alias(name) for name in counts])
+    in_footer = F.col("place") <= footer_rows
+    footers = (
+        _last_of(masks, footer_rows + 1)
         .groupBy("book_id")
-        .agg(*[F.sum(F.bit_count(F.col(name).bitwiseAND(in_body))).alias(name) for name in marks])
+        .agg(
+            F.max(F.when(~in_footer, F.col("row_no"))).alias("body_end"),
+            *[F.count_if(in_footer & has_row(F.col(name))).alias(f"cut_{name}") for name in counts],
+        )
+        .where(F.col("body_end").isNotNull())
     )
+    left = [(F.col(name) - F.col(f"cut_{name}")).alias(name) for name in counts]
+    return whole.join(footers.hint("merge"), "book_id").select("book_id", "body_end", *left)
 
 
 def _row_masks(rows: DataFrame, marks: Mapping[str, Column]) -> DataFrame:
-    """One row per book and 64 row numbers from `base`, with a mask of the rows under each mark."""
-    row_no = F.col("row_no")
-    bit = _shift_left(1, row_no.bitwiseAND(_BITS - 1))
-    return rows.groupBy("book_id", row_no.bitwiseAND(-_BITS).alias("base")).agg(
-        *[F.bit_or(F.when(mark, bit).otherwise(0)).alias(name) for name, mark in marks.items()]
-    )
+    marked = [row_mask(mark).alias(name) for name, mark in marks.items()]
+    return rows.groupBy("book_id", stretch_base()).agg(row_mask().alias("rows"), *marked)
 
 
-def _nth_highest_bit(mask: Column, n: Column) -> Column:
-    """The place of the n-th set bit from the top, which is the number of digits after it."""
-    digits = F.bin(mask)
-    before = F.call_function("substring_index", digits, F.lit("1"), n)
-    return F.length(digits) - F.length(before) - 1
-
-
-def _shift_left(pattern: int, places: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(pattern).cast("long"), places.cast("int"))
+def _last_of(masks: DataFrame, count: int) -> DataFrame:
+    """Each book's last rows, with the masks of their stretch."""
+    from_top = F.sequence(F.lit(1), F.least(F.bit_count("rows"), F.lit(count)))
+    candidates = (
+        top_rows(masks, ["book_id"], [F.desc("base")], count)
+        .withColumn("n", F.explode(from_top))
+        .withColumn("row_no", nth_highest_row(F.col("rows"), F.col("n")))
+    )
+    return top_rows(candidates, ["book_id"], [F.desc("row_no")], count)

@@ -44,13 +44,13 @@ def flag_matches(rows: DataFrame, table: DataFrame, keys: Sequence[str], flag: s
     return lookup(rows, known, keys).withColumn(flag, F.col(flag).isNotNull())
 
 
-def of_books(rows: DataFrame, books: DataFrame) -> DataFrame:
-    """The rows of the given books.
+def restrict_to(rows: DataFrame, table: DataFrame, key: str = "book_id") -> DataFrame:
+    """As `matching`, for keys that lie close together, such as those of one micro-batch.
 
-    Books that arrive together have close ids, so their range lets the scan skip most files.
+    Their range is computed first and lets the scan of the rows skip most files.
     """
-    lowest, highest = books.agg(F.min("book_id"), F.max("book_id")).first()
-    return matching(rows.where(F.col("book_id").between(lowest, highest)), books, ["book_id"])
+    (keys,) = table.agg(F.min(key).alias("low"), F.max(key).alias("high")).toArrow().to_pylist()
+    return matching(rows.where(F.col(key).between(keys["low"], keys["high"])), table, [key])
 
 
 def fan_out(

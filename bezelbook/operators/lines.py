@@ -23,7 +23,7 @@ from bezelbook.schemas import ORDER_HEADERS, OWN_ENTRY_HEADERS, REQUIRED_ORDER_C
 SERIAL = ["book_id", "wo_srl"]
 REQUIRED_COLUMNS = (*ROW_KEY, *REQUIRED_ORDER_CELLS)
 
-# Cells that describe the line as a whole, and those of them that are blanked where nearly empty.
+# Cells that describe the line as a whole. The optional ones are blanked where nearly empty.
 OPTIONAL_CELLS = ("indent_name", "special_remarks", "min_wt", "max_wt", "sku_number")
 LINE_CELLS = (
     "work_order_id",
@@ -37,31 +37,33 @@ LINE_CELLS = (
     "net_qty",
     "pure_qty",
     "target_date",
-    *OPTIONAL_CELLS,
 )
 
 
-def order_lines(rows: DataFrame, profile: ClientProfile = DEFAULT_PROFILE) -> DataFrame:
+def order_lines(
+    rows: DataFrame, profile: ClientProfile = DEFAULT_PROFILE, optional_cells: bool = True
+) -> DataFrame:
     """One row per order line: the first row of its serial, with `dia_wt` and `dia_pcs`.
 
     Copies of a row count once and footers are cut. A serial whose first row has no item is
     dropped. Rows without a serial form one line per book, which has no diamonds.
 
-    Only the first rows are shuffled with all their cells. Totals and per-book facts come from
-    narrow scans, which the optimizer drops when their columns are not selected.
+    Only the first rows are shuffled with all their cells. The totals come from a narrow scan, which
+    the optimizer drops if they are not selected. Doing without `optional_cells` saves another.
     """
     require_columns(order_rows=(rows, REQUIRED_COLUMNS))
     rows = ensure_columns(rows, ORDER_HEADERS)
+    cells = present_columns(rows, [*ROW_KEY, "received_at", *LINE_CELLS, *OWN_ENTRY_HEADERS])
+    if optional_cells:
+        books = _usable_cells(rows, profile)
+        cells += [F.when(F.col(f"has_{name}"), F.col(name)).alias(name) for name in OPTIONAL_CELLS]
+    else:
+        books = body_ends(rows, profile.footer_rows)
 
-    ends = body_ends(rows, profile.footer_rows)
-    books = ends.join(_usable_cells(rows, ends, profile), "book_id", "left")
     # Both sides are already partitioned by serial, and the first rows are sorted by it too.
     totals = _diamond_totals(rows, profile).hint("merge")
-    lines = within_body(leading_rows(rows).join(totals, SERIAL, "left"), books)
-    return lines.withColumns(
-        {name: F.when(F.col(f"{name}_usable"), F.col(name)) for name in OPTIONAL_CELLS}
-    ).select(
-        *present_columns(rows, [*ROW_KEY, "received_at", *LINE_CELLS, *OWN_ENTRY_HEADERS]),
+    return within_body(leading_rows(rows).join(totals, SERIAL, "left"), books).select(
+        *cells,
         round_weight(or_zero("carats")).alias("dia_wt"),
         round_weight(or_zero("stones")).alias("dia_pcs"),
     )
@@ -102,11 +104,10 @@ def _diamond_totals(rows: DataFrame, profile: ClientProfile) -> DataFrame:
     )
 
 
-def _usable_cells(rows: DataFrame, ends: DataFrame, profile: ClientProfile) -> DataFrame:
-    """Per book, whether each optional column is filled often enough to be kept."""
+def _usable_cells(rows: DataFrame, profile: ClientProfile) -> DataFrame:
+    """Each book's `body_end`, and whether each optional column is full enough to be kept."""
     marks = {name: F.col(name).isNotNull() for name in OPTIONAL_CELLS}
-    counts = count_body_rows(rows, ends, {"body_rows": F.lit(True), **marks})
-    limit = F.col("body_rows") * profile.sparse_percent
-    return counts.select(
-        "book_id", *[(F.col(name) * 100 > limit).alias(f"{name}_usable") for name in OPTIONAL_CELLS]
-    )
+    counts = count_body_rows(rows, profile.footer_rows, marks)
+    limit = F.col("rows") * profile.sparse_percent
+    usable = [(F.col(name) * 100 > limit).alias(f"has_{name}") for name in OPTIONAL_CELLS]
+    return counts.select("book_id", "body_end", *usable)

@@ -30,7 +30,7 @@ def current_lines(
 ) -> DataFrame:
     """The order lines of current books, with their `file_name` and `uploaded_at`."""
     current = newest_versions(book_versions(uploads, rows))
-    return lookup(order_lines(rows, profile), current, ["book_id"], "inner")
+    return lookup(order_lines(rows, profile, optional_cells=False), current, ["book_id"], "inner")
 
 
 def successive_versions(versions: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from bezelbook.functions.dates import print_day, to_day
 from bezelbook.layouts import ORDER_ENTRY, job_work_layout
 from bezelbook.operators.columns import present_columns, require_columns
 from bezelbook.operators.entries import unit_entries
-from bezelbook.operators.joins import of_books, unmatched
+from bezelbook.operators.joins import restrict_to, unmatched
 from bezelbook.operators.lines import OPTIONAL_CELLS, REQUIRED_COLUMNS, order_lines
 from bezelbook.operators.masters import MasterDatabase
 from bezelbook.operators.sheets import place_on_sheets, plan_sheets, rejected_units
@@ -172,7 +172,7 @@ def convert_unfinished(
     with staging_scope(store.spark):
         books = stage(books if finished is None else unmatched(books, finished, ["book_id"]))
         if finished is None or not books.isEmpty():
-            convert_books(of_books(rows, books), output, masters, options)
+            convert_books(restrict_to(rows, books), output, masters, options)
     return store
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bezelbook.operators.joins import lookup, matching
+from bezelbook.operators.joins import lookup, restrict_to
 from bezelbook.operators.lines import order_lines
 from bezelbook.operators.versions import book_versions, version_changes
 from bezelbook.profile import DEFAULT_PROFILE, ClientProfile
@@ -36,7 +36,8 @@ def load_books(
     """
     with staging_scope(store.spark):
         changes = stage(version_changes(stage(book_versions(uploads, rows)), store.read_if_any()))
-        lines = order_lines(matching(rows, changes.where("is_current"), ["book_id"]), profile)
+        newest = restrict_to(rows, changes.where("is_current"))
+        lines = order_lines(newest, profile, optional_cells=False)
         store.write({"books": changes, "lines": lines.select("book_id", "row_no", *LINE_VALUES)})
 
 

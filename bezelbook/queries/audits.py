@@ -33,7 +33,7 @@ def quarantine_bad_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the order rows into typed and quarantined ones, and return the bad cells."""
     order_rows = Inputs(spark, data_dir)["order_rows"]
     store = cells.quarantine_rows(order_rows, new_folder(spark, "quarantine"))
-    return store.read("bad_cells").drop("run_no")
+    return cells.bad_cells(store)
 
 
 def unmapped_codes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ class Inputs(Tables):
     """A folder's tables, and what is commonly derived from them under the default profile."""
 
     def lines(self) -> DataFrame:
-        return order_lines(self["order_rows"])
+        return order_lines(self["order_rows"], optional_cells=False)
 
     def current_lines(self) -> DataFrame:
         return current_lines(self["uploads"], self["order_rows"])

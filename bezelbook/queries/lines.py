@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from bezelbook.functions import instructions, item_code, karat
 from bezelbook.functions.text import or_empty
 from bezelbook.operators.batches import with_karat
-from bezelbook.operators.lines import with_delivery_dates
+from bezelbook.operators.lines import order_lines, with_delivery_dates
 from bezelbook.operators.sheets import plan_sheets, rejected_units
 from bezelbook.operators.units import (
     UNIT_KEY,
@@ -24,7 +24,7 @@ from bezelbook.staging import new_folder
 
 def clean_order_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per order line, with its diamond totals, without footers and stray cells."""
-    return Inputs(spark, data_dir).lines()
+    return order_lines(Inputs(spark, data_dir)["order_rows"])
 
 
 def decode_item_codes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from bezelbook.plans.conversion import conversion_store
 from bezelbook.queries.inputs import OPTIONS, Inputs
 from bezelbook.staging import new_folder
-from bezelbook.streaming import landings, monitors, uploads
-from bezelbook.streaming.lines import LiveLines
+from bezelbook.streaming import landings, lines, monitors, uploads
 
 
 def stream_workbook_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,9 +17,9 @@ def stream_workbook_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order lines and their totals, kept current while rows arrive late, unordered or twice."""
-    lines = LiveLines(spark, new_folder(spark, "live-lines"))
-    lines.follow(Inputs(spark, data_dir).stream("order_rows"))
-    return lines.current()
+    store = lines.live_line_store(spark, new_folder(spark, "live-lines"))
+    lines.follow_rows(Inputs(spark, data_dir).stream("order_rows"), store)
+    return lines.live_lines(store)
 
 
 def stream_convert_uploads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,8 +46,8 @@ class Store:
     """Tables under `root` that change together, written by one job at a time.
 
     The `index` table has one row per `key`. A run replaces all that is stored under the keys in
-    its index, in every table, and leaves other keys alone. `folders` names the columns by which a
-    table is partitioned.
+    its index, in every table, and leaves other keys alone. Tables listed in `own_keys` are upserted
+    row by row instead. `folders` names the columns by which a table is partitioned.
     """
 
     spark: SparkSession
@@ -55,6 +55,7 @@ class Store:
     index: str
     key: Sequence[str]
     folders: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    own_keys: Mapping[str, Sequence[str]] = field(default_factory=dict)
 
     def runs(self) -> list[Run]:
         """The committed runs that still matter, oldest first."""
@@ -72,8 +73,8 @@ class Store:
         rows = self._all_versions(table, runs)
         if len(runs) == 1:
             return rows
-        if table == self.index:
-            return first_rows(rows, self.key, [F.desc("run_no")])
+        if table == self.index or table in self.own_keys:
+            return first_rows(rows, self.own_keys.get(table, self.key), [F.desc("run_no")])
         index = self._all_versions(self.index, runs)
         latest = index.groupBy(*self.key).agg(F.max("run_no").alias("run_no"))
         return lookup(rows, latest, [*self.key, "run_no"], "left_semi").select(*rows.columns)

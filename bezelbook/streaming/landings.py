@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from bezelbook.functions.masks import row_mask, stretch_base
 from bezelbook.functions.numbers import total
-from bezelbook.operators.joins import lookup, of_books, unmatched
+from bezelbook.operators.joins import lookup
 from bezelbook.sinks.store import Store
-from bezelbook.streaming.runner import distinct_rows, run_stream
+from bezelbook.streaming.runner import run_summary
 
 LANDING_WINDOW = timedelta(days=7)
 LATE_AFTER = timedelta(hours=1)
@@ -19,8 +20,9 @@ _UPLOAD = ["book_id", "form", "uploaded_at"]
 
 
 def landing_store(spark: SparkSession, folder: str) -> Store:
-    """A running tally for each of the `books`, and the landings still `waiting` for an upload."""
-    return Store(spark, folder, "books", ["book_id"])
+    """A tally for each of the announced `books`, and the uploads and landings as its `parts`."""
+    parts = {"parts": ["book_id", "received_at", "base"]}
+    return Store(spark, folder, "books", ["book_id"], own_keys=parts)
 
 
 def track_landings(
@@ -28,14 +30,14 @@ def track_landings(
 ) -> StreamingQuery:
     """Keep the store's tallies current from the streams of uploads and of order rows.
 
-    A stream-to-stream join without a watermark would keep every row for ever. Here rows are
-    reduced to counts, and those are kept only until their upload is known.
+    A stream-to-stream join without a watermark would keep every row for ever, and those of one
+    book in one task. Here rows are reduced to counts by time of landing before they meet an upload.
     """
-    events = uploads.select(*_UPLOAD).unionByName(
-        distinct_rows(rows.select("book_id", "row_no", "received_at")).drop("row_no"),
-        allowMissingColumns=True,
+    landings = rows.groupBy("book_id", "received_at", stretch_base()).agg(
+        F.bit_count(row_mask()).alias("rows")
     )
-    return run_stream(events, store, lambda batch: _fold_in(batch, store), interval)
+    events = uploads.select(*_UPLOAD).unionByName(landings, allowMissingColumns=True)
+    return run_summary(events, store, _tally, interval)
 
 
 def landing_report(store: Store) -> DataFrame:
@@ -52,34 +54,18 @@ def landing_report(store: Store) -> DataFrame:
     )
 
 
-def _fold_in(events: DataFrame, store: Store) -> dict[str, DataFrame]:
-    announced = F.col("uploaded_at").isNotNull()
-    books = events.select(*_UPLOAD).distinct()
-    landings = events.where(~announced).groupBy("book_id", "received_at").count()
-    if store.runs():
-        stored = of_books(store.read(), events).drop("run_no")
-        books = books.unionByName(stored, allowMissingColumns=True)
-        landings = landings.unionByName(of_books(store.read("waiting"), events).drop("run_no"))
-    uploads = books.where(announced).select("book_id", "uploaded_at").distinct()
-
+def _tally(events: DataFrame) -> DataFrame:
+    """Match all events of a book with its upload. That is an event too, so none goes unlisted."""
+    uploads = events.where(F.col("uploaded_at").isNotNull()).select(*_UPLOAD)
     micros = F.unix_micros("received_at") - F.unix_micros("uploaded_at")
-    delay = F.floor(micros / _MICROS_PER_SECOND)
-    matched = (
-        lookup(landings, uploads, ["book_id"], "inner")
-        .where(micros.between(0, LANDING_WINDOW // timedelta(microseconds=1)))
-        .select(
-            "book_id",
-            F.col("count").alias("landed_rows"),
-            F.when(delay > LATE_AFTER.total_seconds(), F.col("count")).alias("late_rows"),
-            delay.alias("max_delay"),
-        )
-    )
-    tallies = (
-        books.unionByName(matched, allowMissingColumns=True)
-        .groupBy("book_id")
+    matches = micros.between(0, LANDING_WINDOW // timedelta(microseconds=1))
+    delay = F.when(matches, F.floor(micros / _MICROS_PER_SECOND))
+    return (
+        lookup(events.select("book_id", "received_at", "rows"), uploads, ["book_id"], "inner")
+        .groupBy(*_UPLOAD)
         .agg(
-            *[F.max(name).alias(name) for name in ("form", "uploaded_at", "max_delay")],
-            *[total(name).alias(name) for name in ("landed_rows", "late_rows")],
+            total(F.when(matches, F.col("rows"))).alias("landed_rows"),
+            total(F.when(delay > LATE_AFTER.total_seconds(), F.col("rows"))).alias("late_rows"),
+            F.max(delay).alias("max_delay"),
         )
     )
-    return {"books": tallies, "waiting": unmatched(landings, uploads, ["book_id"])}

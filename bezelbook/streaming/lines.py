@@ -1,94 +1,98 @@
 """Order lines and their diamond totals, kept current while stone rows arrive in any order.
 
 A book's footer is its last rows, which a stream never knows for sure. But a row that has enough
-rows after it is in the body for good. So one stream holds back each book's highest rows and
-releases the rest, and a second aggregates what is released. Neither reads a book again.
+rows after it is in the body for good. So each book's highest rows are held back, and all others are
+added to their serial's running totals, once. No order row is read a second time.
 """
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from bezelbook.functions.numbers import round_weight, to_number, total
-from bezelbook.functions.text import holds
-from bezelbook.operators.footers import body_ends
-from bezelbook.operators.joins import lookup, of_books
+from bezelbook.functions.masks import has_row, row_mask, stretch_base
+from bezelbook.functions.numbers import CELL_TOTAL, or_zero, round_weight, to_number, total
+from bezelbook.operators.footers import ROW_KEY, distinct_body_rows, last_rows
+from bezelbook.operators.joins import lookup, matching, restrict_to
 from bezelbook.operators.lines import SERIAL
 from bezelbook.profile import DEFAULT_PROFILE, ClientProfile
 from bezelbook.sinks.store import Store
-from bezelbook.sources.tables import parquet_stream
 from bezelbook.staging import stage
-from bezelbook.streaming.runner import distinct_rows, run_stream
+from bezelbook.streaming.runner import run_stream
 
+_STRETCH = ["book_id", "base"]
+_FIRST_ROW = ["row_no", "item_id", "ext_item_id"]
 
-@dataclass(frozen=True)
-class LiveLines:
-    """The two streams' stored tables under `folder`."""
 
-    spark: SparkSession
-    folder: str
-    profile: ClientProfile = DEFAULT_PROFILE
+def live_line_store(spark: SparkSession, folder: str) -> Store:
+    """The running totals of the `serials`, masks of the rows `seen`, and the rows `held` back."""
+    upserted = {"serials": SERIAL, "seen": _STRETCH}
+    return Store(spark, folder, "books", ["book_id"], own_keys=upserted)
 
-    def follow(self, rows: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
-        """Start both streams on a stream of order rows."""
-        is_diamond = F.col("item_id_stone") == self.profile.diamond_stone
-        counted = is_diamond & F.col("wo_srl").isNotNull()
-        stones = rows.select(
-            *SERIAL,
-            "row_no",
-            "item_id",
-            "ext_item_id",
-            F.when(counted, to_number(F.col("qty_1"))).alias("carats"),
-            F.when(counted, to_number(F.col("pds_cw_qty"))).alias("stones"),
-        )
-        releasing = run_stream(stones, self._tails, self._release, interval)
 
-        released = parquet_stream(self.spark, f"{self._released}/*.parquet", stones.schema)
-        serials = (
-            distinct_rows(released)
-            .groupBy(*SERIAL)
-            .agg(
-                F.min(F.struct("row_no", "item_id", "ext_item_id")).alias("first"),
-                round_weight(total("carats")).alias("dia_wt"),
-                round_weight(total("stones")).alias("dia_pcs"),
-            )
-            .select(*SERIAL, "first.*", "dia_wt", "dia_pcs")
-        )
-        return [releasing, run_stream(serials, self._serials, interval=interval)]
+def follow_rows(
+    rows: DataFrame,
+    store: Store,
+    profile: ClientProfile = DEFAULT_PROFILE,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Keep the store current from a stream of order rows."""
+    counted = (F.col("item_id_stone") == profile.diamond_stone) & F.col("wo_srl").isNotNull()
+    stones = rows.select(
+        *SERIAL,
+        *_FIRST_ROW,
+        F.when(counted, to_number(F.col("qty_1"))).alias("carats"),
+        F.when(counted, to_number(F.col("pds_cw_qty"))).alias("stones"),
+    )
+    return run_stream(stones, store, lambda batch: _absorb(batch, store, profile), interval)
 
-    def current(self) -> DataFrame:
-        """The lines as of now. A serial loses its line if an earlier row without an item lands."""
-        return (
-            self._serials.read()
-            .where(F.col("item_id").isNotNull())
-            .select("book_id", "row_no", "wo_srl", "item_id", "ext_item_id", "dia_wt", "dia_pcs")
-        )
 
-    @property
-    def _tails(self) -> Store:
-        return Store(self.spark, f"{self.folder}/tails", "books", ["book_id"])
+def live_lines(store: Store) -> DataFrame:
+    """The lines as of now. A serial loses its line if an earlier row without an item lands."""
+    lines = store.read("serials").where(F.col("item_id").isNotNull())
+    return lines.select(
+        *ROW_KEY,
+        "wo_srl",
+        "item_id",
+        "ext_item_id",
+        round_weight(F.col("carats")).alias("dia_wt"),
+        round_weight(F.col("stones")).alias("dia_pcs"),
+    )
 
-    @property
-    def _released(self) -> str:
-        return f"{self.folder}/released"
 
-    @property
-    def _serials(self) -> Store:
-        return Store(self.spark, f"{self.folder}/lines", "serials", SERIAL)
+def _absorb(arrived: DataFrame, store: Store, profile: ClientProfile) -> dict[str, DataFrame]:
+    marked, pending, earlier = arrived.select("*", stretch_base()), arrived, None
+    if store.runs():
+        seen, held, earlier = (
+            restrict_to(store.read(table), arrived).drop("run_no")
+            for table in ("seen", "held", "serials")
+        )
+        marked = stage(lookup(marked, seen, _STRETCH).where(~has_row(or_zero("rows"))))
+        pending = marked.select(*arrived.columns).unionByName(held)
+    else:
+        marked = marked.withColumn("rows", F.lit(0))
+
+    tails = stage(last_rows(pending, profile.footer_rows))
+    all_seen = row_mask().bitwiseOR(or_zero(F.max("rows")))
+    return {
+        "books": tails.where(F.col("place") == 1).select("book_id"),
+        "held": matching(pending, tails, ROW_KEY).distinct(),
+        "seen": marked.groupBy(*_STRETCH).agg(all_seen.alias("rows")),
+        "serials": _add_up(distinct_body_rows(pending, pending, profile.footer_rows), earlier),
+    }
 
-    def _release(self, arrived: DataFrame) -> dict[str, DataFrame]:
-        rows = arrived
-        held = self._tails.read_if_any("held")
-        if held is not None:
-            rows = rows.unionByName(of_books(held, arrived).drop("run_no"))
-        ends = stage(body_ends(rows, self.profile.footer_rows))
-        placed = lookup(rows, ends, ["book_id"])
-        in_body = holds(F.col("row_no") <= F.col("body_end"))
-        # A replayed batch releases its rows again. The second stream drops them like any copy.
-        placed.where(in_body).drop("body_end").write.mode("append").parquet(self._released)
-        return {
-            "books": arrived.select("book_id").distinct(),
-            "held": placed.where(~in_body).drop("body_end").distinct(),
-        }
+
+def _add_up(released: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """The new totals of the released rows' serials. Earlier totals count like one more row."""
+    rows = released.withColumn("is_new", F.lit(True))
+    if earlier is not None:
+        rows = rows.unionByName(earlier.withColumn("is_new", F.lit(False)))
+    return (
+        rows.groupBy(*SERIAL)
+        .agg(
+            F.bool_or("is_new").alias("changed"),
+            F.min(F.struct(*_FIRST_ROW)).alias("first"),
+            *[total(name).cast(CELL_TOTAL).alias(name) for name in ("carats", "stones")],
+        )
+        .where("changed")
+        .select(*SERIAL, "first.*", "carats", "stones")
+    )

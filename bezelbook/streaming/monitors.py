@@ -5,23 +5,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bezelbook.functions.dates import utc_hour
-from bezelbook.functions.numbers import to_number, total
+from bezelbook.functions.masks import row_mask, stretch_base
+from bezelbook.functions.numbers import CELL_TOTAL, or_zero, to_number
 from bezelbook.operators.edits import latest_states
-from bezelbook.operators.joins import matching, of_books, unmatched
+from bezelbook.operators.joins import flag_matches, matching, restrict_to
 from bezelbook.profile import DEFAULT_PROFILE, ClientProfile
 from bezelbook.sinks.store import Store
 from bezelbook.staging import stage
-from bezelbook.streaming.runner import distinct_rows, run_stream
+from bezelbook.streaming.runner import run_stream, run_summary
 
 ALERT_KEY = ["book_id", "ext_item_id"]
 
+_SIGHTING = ("row_no", "received_at")
+
 
 def hour_store(spark: SparkSession, folder: str) -> Store:
-    return Store(spark, folder, "hours", ["hour_start"])
+    """The totals of the `hours`, and the stretches of books that are their `parts`."""
+    parts = {"parts": ["hour_start", "book_id", "base"]}
+    return Store(spark, folder, "hours", ["hour_start"], own_keys=parts)
 
 
 def alert_store(spark: SparkSession, folder: str) -> Store:
-    """The `alerts`, and the `evidence` for each: the rows that name its style."""
+    """The `alerts`, and the `evidence` for each: masks of the rows that name its style."""
     return Store(spark, folder, "alerts", ALERT_KEY)
 
 
@@ -37,29 +42,35 @@ def count_intake(
 ) -> StreamingQuery:
     """Keep the rows, books and diamond carats of each UTC hour of receipt current.
 
-    A stream cannot count distinct values, so a book is counted by the one marker row that is left
-    of it per hour after dropping duplicates.
+    The stream's state has one entry per hour and stretch of a book, which a copy cannot change.
     """
-    hour = utc_hour("received_at").alias("hour_start")
     is_diamond = F.col("item_id_stone") == profile.diamond_stone
-    landed = distinct_rows(rows.select("book_id", "row_no", hour, "item_id_stone", "qty_1")).select(
-        "hour_start",
-        F.lit(True).alias("is_row"),
-        is_diamond.alias("is_diamond"),
-        F.when(is_diamond, to_number(F.col("qty_1"))).alias("carats"),
+    diamond = F.when(is_diamond, F.struct("row_no", to_number(F.col("qty_1")).alias("carats")))
+    diamonds = F.collect_set("diamond")
+    carats = F.aggregate(
+        diamonds["carats"],
+        F.lit(0).cast(CELL_TOTAL),
+        lambda so_far, carats: (so_far + or_zero(carats)).cast(CELL_TOTAL),
     )
-    books = rows.select(hour, "book_id").dropDuplicates()
-    hours = (
-        landed.unionByName(books, allowMissingColumns=True)
-        .groupBy("hour_start")
+    stretches = (
+        rows.withColumn("diamond", diamond)
+        .groupBy(utc_hour("received_at").alias("hour_start"), "book_id", stretch_base())
         .agg(
-            F.count("is_row").alias("row_count"),
-            F.count("book_id").alias("books"),
-            F.count_if("is_diamond").alias("diamond_rows"),
-            total("carats").alias("diamond_carats"),
+            F.bit_count(row_mask()).alias("row_count"),
+            F.size(diamonds).alias("diamond_rows"),
+            carats.alias("diamond_carats"),
         )
     )
-    return run_stream(hours, store, interval=interval)
+
+    def by_hour(parts: DataFrame) -> DataFrame:
+        return parts.groupBy("hour_start").agg(
+            F.sum("row_count").alias("row_count"),
+            F.count_distinct("book_id").alias("books"),
+            F.sum("diamond_rows").alias("diamond_rows"),
+            F.sum("diamond_carats").cast(CELL_TOTAL).alias("diamond_carats"),
+        )
+
+    return run_summary(stretches, store, by_hour, interval)
 
 
 def raise_style_alerts(
@@ -73,20 +84,23 @@ def raise_style_alerts(
 
     def update_alerts(arrived: DataFrame) -> dict[str, DataFrame]:
         styles = master.select(F.col("style_code").alias("ext_item_id"))
-        evidence = stage(unmatched(arrived, styles, ["ext_item_id"]).distinct())
+        stretches = arrived.groupBy(*ALERT_KEY, stretch_base()).agg(
+            row_mask().alias("rows"), *[F.min(name).alias(f"first_{name}") for name in _SIGHTING]
+        )
+        firsts = [F.min(f"first_{name}").alias(f"first_{name}") for name in _SIGHTING]
+        checked = flag_matches(stretches, styles, ["ext_item_id"], "known")
+        evidence = stage(checked.where(~F.col("known")).drop("known"))
         earlier = store.read_if_any("evidence")
         if earlier is not None:
-            reopened = matching(of_books(earlier, evidence), evidence, ALERT_KEY).drop("run_no")
-            evidence = stage(evidence.unionByName(reopened).distinct())
-        alerts = evidence.groupBy(*ALERT_KEY).agg(
-            F.min("row_no").alias("first_row_no"),
-            F.min("received_at").alias("first_received_at"),
-            F.count("*").alias("stone_rows"),
-        )
+            reopened = matching(restrict_to(earlier, evidence), evidence, ALERT_KEY).drop("run_no")
+            merged = evidence.unionByName(reopened).groupBy(*ALERT_KEY, "base")
+            evidence = stage(merged.agg(F.bit_or("rows").alias("rows"), *firsts))
+        stone_rows = F.sum(F.bit_count("rows")).alias("stone_rows")
+        alerts = evidence.groupBy(*ALERT_KEY).agg(*firsts, stone_rows)
         return {"alerts": alerts, "evidence": evidence}
 
     single_style = ~F.col("ext_item_id").rlike("[+&]")
-    singles = rows.where(single_style).select(*ALERT_KEY, "row_no", "received_at")
+    singles = rows.where(single_style).select(*ALERT_KEY, *_SIGHTING)
     return run_stream(singles, store, update_alerts, interval)
 
 

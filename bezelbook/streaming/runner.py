@@ -4,8 +4,11 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from bezelbook.operators.joins import restrict_to
+from bezelbook.operators.ordering import first_rows
 from bezelbook.sinks.store import Store
 from bezelbook.staging import stage, staging_scope
 
@@ -53,9 +56,27 @@ def run_stream(
     return query
 
 
-def distinct_rows(rows: DataFrame) -> DataFrame:
-    """Each order row once, however late its copies come. The state holds only the two ids."""
-    return rows.dropDuplicates(["book_id", "row_no"])
+def run_summary(
+    parts: DataFrame,
+    store: Store,
+    summarize: Callable[[DataFrame], DataFrame],
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Keep a summary of a streaming aggregate current, which a stream cannot aggregate again.
+
+    Each micro-batch upserts what it changed into the store's table `parts`. `summarize` then makes
+    the index rows afresh from all their parts, but only for the keys that the batch touched.
+    """
+
+    def refresh(changed: DataFrame) -> dict[str, DataFrame]:
+        current, earlier = changed, store.read_if_any("parts")
+        if earlier is not None:
+            touched = restrict_to(earlier, changed, *store.key)
+            versions = touched.unionByName(changed, allowMissingColumns=True)
+            current = first_rows(versions, store.own_keys["parts"], [F.desc_nulls_first("run_no")])
+        return {"parts": changed, store.index: summarize(current)}
+
+    return run_stream(parts, store, refresh, interval)
 
 
 @contextmanager

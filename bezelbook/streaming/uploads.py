@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from bezelbook.functions.numbers import or_zero
 from bezelbook.operators.columns import require_columns
 from bezelbook.operators.grids import SHEET, data_rows, order_sheets
-from bezelbook.operators.joins import lookup, of_books
+from bezelbook.operators.joins import lookup, restrict_to
 from bezelbook.operators.lines import REQUIRED_COLUMNS
 from bezelbook.operators.versions import VERSION_COLUMNS, book_versions, version_changes
 from bezelbook.plans.conversion import Conversion
@@ -43,9 +43,10 @@ def convert_uploads(
     require_columns(order_rows=(rows, REQUIRED_COLUMNS))
 
     def convert(announced: DataFrame) -> dict[str, DataFrame]:
-        arrivals = stage(book_versions(announced, of_books(rows, announced)))
+        arrivals = stage(book_versions(announced, restrict_to(rows, announced)))
         changes = stage(version_changes(arrivals, store.read_if_any()))
-        conversion = Conversion.of(of_books(rows, changes.where("is_current")), masters, options)
+        newest = restrict_to(rows, changes.where("is_current"))
+        conversion = Conversion.of(newest, masters, options)
         return conversion.tables(conversion.tally(changes))
 
     return run_stream(uploads.select(*VERSION_COLUMNS), store, convert, interval)

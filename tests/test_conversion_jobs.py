@@ -1,11 +1,13 @@
 """What the conversion and merge jobs store, and how they behave when run again."""
 
 import json
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
 
+from bezelbook.audits import cells
 from bezelbook.errors import EmptyMasterError, NoBooksError
 from bezelbook.layouts import ORDER_ENTRY
 from bezelbook.plans import conversion, current_lines, merging
@@ -129,6 +131,17 @@ def test_edits_can_be_merged_in_any_order_and_again(spark, awkward_dir, tmp_path
     assert assert_matches_sql(table.quarantine.read().drop("run_no"), connection, nameless) > 0
 
 
+def test_each_checked_row_is_either_typed_or_quarantined_unchanged(spark, tmp_path):
+    book = one_line_each({"target_date": "9-3-2025"}, {"qty_1": "0,03", "qty": "1.5"})
+    rows = order_rows(spark, {1: book})
+    store = cells.quarantine_rows(rows.union(rows), str(tmp_path))
+    accepted = cells.accepted_rows(store).select("row_no", "qty_1", "target_date")
+    assert_rows(accepted, [(1, Decimal("0.1"), date(2025, 3, 9))])
+    assert_rows(cells.quarantined_rows(store), rows.where("row_no = 2").collect())
+    problems = [(1, 2, "qty_1", "0,03", "not_a_number"), (1, 2, "qty", "1.5", "fractional")]
+    assert_rows(cells.bad_cells(store), problems)
+
+
 def test_a_merge_reports_failed_batches_and_keeps_removed_rows(spark, tmp_path):
     header = ["Item Id", "Qty", "KT"]
     books = {

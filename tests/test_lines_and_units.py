@@ -80,8 +80,12 @@ def test_body_ends_and_counts_agree_with_sorting(spark, footer_rows):
     ends = body_ends(rows, footer_rows)
     assert_rows(ends, [(book, max(body)) for book, body in bodies.items() if body])
     assert_rows(
-        count_body_rows(rows, ends, {"even": F.col("row_no") % 2 == 0}),
-        [(book, sum(n % 2 == 0 for n in body)) for book, body in bodies.items() if body],
+        count_body_rows(rows, footer_rows, {"even": F.col("row_no") % 2 == 0}),
+        [
+            (book, body[0], len(body), sum(n % 2 == 0 for n in body))
+            for book, body in bodies.items()
+            if body
+        ],
     )
 
 

@@ -10,8 +10,7 @@ from bezelbook.queries.inputs import OPTIONS, Inputs
 from bezelbook.queries.statements import plain_sql
 from bezelbook.schemas import STREAM_SCHEMAS
 from bezelbook.sources.tables import Tables
-from bezelbook.streaming import landings, monitors, uploads
-from bezelbook.streaming.lines import LiveLines
+from bezelbook.streaming import landings, lines, monitors, uploads
 from tests.support import xlsx
 from tests.support.awkward import FILES_PER_TABLE
 from tests.support.compare import assert_matches_sql, assert_rows, connect
@@ -56,9 +55,9 @@ def assert_like_batch(awkward_dir):
 
 
 def test_order_lines(spark, feed, output, assert_like_batch):
-    lines = LiveLines(spark, output)
-    feed(lambda stream: lines.follow(stream("order_rows")))
-    assert_like_batch(lines.current(), "stream_order_lines")
+    store = lines.live_line_store(spark, output)
+    feed(lambda stream: lines.follow_rows(stream("order_rows"), store))
+    assert_like_batch(lines.live_lines(store), "stream_order_lines")
 
 
 def test_converted_uploads(spark, awkward_dir, feed, output, assert_like_batch):
