@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bezelbook.clients import DEFAULT_PROFILE, ClientProfile
 from bezelbook.functions.dates import to_day
 from bezelbook.functions.numbers import to_number
 from bezelbook.operators.columns import require_columns
 from bezelbook.operators.footers import distinct_body_rows
-from bezelbook.profile import DEFAULT_PROFILE, ClientProfile
 from bezelbook.sinks.store import Store
 
 NUMBER_CELLS = ("qty", "net_qty", "pure_qty", "qty_1", "pds_cw_qty", "min_wt", "max_wt")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bezelbook import codes
+from bezelbook.clients import DEFAULT_PROFILE, ClientProfile
 from bezelbook.functions import checks, item_code
 from bezelbook.functions.dates import month_label, utc_day
 from bezelbook.functions.text import or_empty, without_white_space
@@ -13,7 +14,6 @@ from bezelbook.operators.joins import lookup, unmatched
 from bezelbook.operators.ordering import SlicedWindow, first_rows
 from bezelbook.operators.spelling import close_texts
 from bezelbook.operators.validation import style_values
-from bezelbook.profile import DEFAULT_PROFILE, ClientProfile
 from bezelbook.staging import stage
 
 

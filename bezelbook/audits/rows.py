@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bezelbook.clients import DEFAULT_PROFILE, ClientProfile
 from bezelbook.operators.footers import ROW_KEY, body_ends, count_body_rows, last_rows, within_body
 from bezelbook.operators.grids import order_sheets
 from bezelbook.operators.joins import lookup, matching
 from bezelbook.operators.lines import SERIAL
-from bezelbook.profile import DEFAULT_PROFILE, ClientProfile
 from bezelbook.schemas import ORDER_HEADERS, REQUIRED_ORDER_CELLS
 from bezelbook.staging import stage
 

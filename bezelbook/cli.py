@@ -5,12 +5,13 @@ import json
 from collections.abc import Sequence
 from datetime import UTC, date, datetime, time
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
+from bezelbook.clients import DEFAULT_PROFILE, ClientProfile
 from bezelbook.errors import JobError
 from bezelbook.plans import conversion, snapshot, workbook_jobs
 from bezelbook.plans.options import Masters, Options
-from bezelbook.profile import DEFAULT_PROFILE, ClientProfile
 from bezelbook.queries.catalog import all_queries
 from bezelbook.session import build_session
 from bezelbook.sinks.store import Store
@@ -29,7 +30,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or build_session(f"bezelbook {args.command}")
     try:
         details = args.job(spark, args)
-    except JobError as error:
+    except (JobError, AnalysisException) as error:
         print(json.dumps({"status": "error", "message": str(error)}))
         return 1
     print(json.dumps({"status": "success", "output": args.output, **details}))

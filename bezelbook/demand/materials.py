@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from bezelbook.clients import DEFAULT_PROFILE, ClientProfile
 from bezelbook.functions import item_code
 from bezelbook.functions.dates import month_label, week_start
 from bezelbook.functions.numbers import CELL_TOTAL, to_number, total
@@ -10,7 +11,6 @@ from bezelbook.functions.text import holds
 from bezelbook.operators.footers import distinct_body_rows
 from bezelbook.operators.joins import lookup
 from bezelbook.operators.lines import SERIAL, production_day
-from bezelbook.profile import DEFAULT_PROFILE, ClientProfile
 
 CAST_ARTICLES = ("BAG", "BAN", "BLT", "BNG", "BRC", "MSR", "RNG")
 PLAIN_TONES = ("Y", "W", "P")

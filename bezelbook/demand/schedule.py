@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bezelbook.clients import DEFAULT_PROFILE, ClientProfile
 from bezelbook.functions.dates import month_label, to_day
 from bezelbook.functions.numbers import WEIGHT_TOTAL, total
 from bezelbook.functions.text import or_empty
-from bezelbook.profile import DEFAULT_PROFILE, ClientProfile
 
 # A longer time in work is taken for a mistyped year.
 MAX_DAYS_IN_WORK = 366

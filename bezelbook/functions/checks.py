@@ -3,9 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from bezelbook.clients import ClientProfile
 from bezelbook.functions.numbers import print_weight
 from bezelbook.functions.text import holds
-from bezelbook.profile import ClientProfile
 
 # The order desk's error messages. A value that the master lacks is printed as 'nan'.
 UNKNOWN_STYLE_MESSAGE = "Design number is wrong"

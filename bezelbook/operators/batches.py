@@ -37,56 +37,40 @@ MERGED_HEADERS = {
     "alt_remarks": "SpecialRemarks",
     "stone_quality": "StoneQuality",
 }
-STAND_IN_HEADERS = {"quality": "QUALITY", "code": "Code"}
 
-# Where a column is taken from, in order of preference, if a whole batch lacks it.
-FALLBACKS = {
-    "item_id": ("item_id", "ext_item_id"),
-    "stone_quality": ("stone_quality", "quality", "code"),
-}
+# The headers that stand in, in order of preference, for a column that a whole batch lacks.
+STAND_INS = {"item_id": ("Ext Item Id",), "stone_quality": ("QUALITY", "Code")}
 
 
 def uploaded_sheets(grid: DataFrame, uploads: DataFrame) -> DataFrame:
     """The order sheet of every uploaded book, with its batch and its place in that."""
     require_columns(uploads=(uploads, UPLOAD_COLUMNS))
-    sheets = order_sheets(grid).select(*SHEET, "header_row", "names")
+    sheets = order_sheets(grid).select(*SHEET, "header_row", "names", "filled")
     return sheets.join(uploads.select(*UPLOAD_COLUMNS), "book_id")
 
 
-def uploaded_rows(grid: DataFrame, uploads: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """The given columns of every uploaded book's order sheet, with each row's batch."""
-    rows = named_rows(grid, uploaded_sheets(grid, uploads), columns)
-    return rows.select("batch_id", *BATCH_ORDER, *columns)
-
-
 def unite_books(
     grid: DataFrame, uploads: DataFrame, columns: Mapping[str, str] = MERGED_HEADERS
 ) -> DataFrame:
-    """The uploaded rows, with stand-ins for the columns that are empty throughout a batch.
+    """The rows of every uploaded book's order sheet, by column name and with their batch.
 
-    A column with a single value in the batch is used as it is; gaps are never filled row by row.
+    A column that is empty throughout a batch is read from its stand-in. One with a single value in
+    the batch is used as it is; gaps are never filled row by row.
     """
-    rows = stage(uploaded_rows(grid, uploads, {**columns, **STAND_IN_HEADERS}))
-    present = rows.groupBy("batch_id").agg(
-        *[
-            (F.count(name) > 0).alias(f"has_{name}")
-            for sources in FALLBACKS.values()
-            for name in sources
-        ]
+    sheets = stage(uploaded_sheets(grid, uploads))
+    in_batch = (
+        sheets.select("batch_id", F.explode("filled").alias("header"))
+        .groupBy("batch_id")
+        .agg(F.collect_set("header").alias("in_batch"))
     )
 
-    def first_present(sources: tuple[str, ...]) -> Column:
-        choice = F.lit(None)
-        for name in reversed(sources):
-            choice = F.when(F.col(f"has_{name}"), F.col(name)).otherwise(choice)
-        return choice
+    def first_filled(*headers: str) -> Column:
+        preferred = [F.when(F.array_contains("in_batch", name), name) for name in headers[:-1]]
+        return F.coalesce(*preferred, F.lit(headers[-1]))
 
-    return (
-        lookup(rows, present, ["batch_id"])
-        .withColumns({name: first_present(sources) for name, sources in FALLBACKS.items()})
-        .withColumn("stone_quality", or_empty("stone_quality"))
-        .select("batch_id", *BATCH_ORDER, *columns)
-    )
+    chosen = {name: first_filled(columns[name], *others) for name, others in STAND_INS.items()}
+    rows = named_rows(grid, lookup(sheets, in_batch, ["batch_id"]), {**columns, **chosen})
+    return rows.select("batch_id", *BATCH_ORDER, *columns).fillna("", ["stone_quality"])
 
 
 def one_row_per_line(rows: DataFrame, footer_rows: int) -> DataFrame:

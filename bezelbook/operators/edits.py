@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bezelbook.clients import DEFAULT_PROFILE, ClientProfile
 from bezelbook.functions import checks
 from bezelbook.operators.joins import lookup
 from bezelbook.operators.ordering import SlicedWindow, first_rows
 from bezelbook.operators.validation import style_values
-from bezelbook.profile import DEFAULT_PROFILE, ClientProfile
 from bezelbook.staging import stage
 
 

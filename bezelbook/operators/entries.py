@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bezelbook import codes
+from bezelbook.clients import ClientProfile
 from bezelbook.functions import instructions, item_code
 from bezelbook.functions.text import or_empty
 from bezelbook.operators.lines import with_delivery_dates
 from bezelbook.operators.units import certificate_instruction, stamp_instruction
-from bezelbook.profile import ClientProfile
 
 # Order-entry fields that are copies of an order book's cells.
 COPIED_FIELDS = {

@@ -34,6 +34,8 @@ KEY_HEADERS = (
     "Sub Product Code",
     "Work Order Id",
 )
+# The columns of which `order_sheets` tells whether they have any value.
+WATCHED_HEADERS = (*KEY_HEADERS, "StoneQuality")
 
 
 def header_rows(grid: DataFrame) -> DataFrame:
@@ -100,16 +102,19 @@ def order_sheets(grid: DataFrame) -> DataFrame:
 
     That is the first sheet with a detected header and a value under a key column, which passes
     over covers, summaries and empty templates. Failing that, it is the first sheet, read from
-    row 2 and marked as a `fallback`.
+    row 2 and marked as a `fallback`. `filled` lists the watched columns that have a value.
     """
     found = stage(sheet_headers(grid).drop("header"))
-    sheets = _assess_sheets(grid, found.where("detected"))
+    sheets = _assess_sheets(grid, found)
     fallback = ~F.col("qualifies")
+    header_row = F.when(fallback, 1).otherwise(F.col("detected_row"))
+    filled = F.map_keys(F.map_filter("last_rows", lambda _, last_row: last_row > header_row))
     chosen = first_rows(sheets, ["book_id"], [F.desc("qualifies"), "sheet_seq"]).select(
         *SHEET,
-        F.when(fallback, 1).otherwise(F.col("header_row")).alias("header_row"),
+        header_row.alias("header_row"),
         fallback.alias("fallback"),
         F.when(fallback, F.col("below_first")).otherwise(F.col("below_header")).alias("data_rows"),
+        filled.alias("filled"),
     )
     return chosen.join(found.select(*SHEET, "names"), SHEET, "left")
 
@@ -121,7 +126,9 @@ def data_rows(grid: DataFrame, sheets: DataFrame) -> DataFrame:
     )
 
 
-def named_rows(grid: DataFrame, sheets: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+def named_rows(
+    grid: DataFrame, sheets: DataFrame, columns: Mapping[str, Column | str]
+) -> DataFrame:
     """The data rows of the given sheets, with `columns` mapping result names to header names.
 
     A column that a sheet lacks is null there, and the leftmost wins a repeated name.
@@ -177,24 +184,31 @@ def _pick_cells(rows: DataFrame, columns: list[str]) -> DataFrame:
     return rows.withColumns(picked).drop("cells", "indexes")
 
 
-def _assess_sheets(grid: DataFrame, detected: DataFrame) -> DataFrame:
-    """Per sheet, whether it `qualifies`, and its filled rows below its header and below row 1."""
-    key_indexes = F.array(*[headers.column_index(F.col("names"), name) for name in KEY_HEADERS])
-    keys = detected.select(*SHEET, "header_row", key_indexes.alias("key_indexes"))
-    # Only the pattern of filled cells goes through the join, not their text.
-    patterns = grid.select(*SHEET, "row_no", F.transform("cells", F.isnotnull).alias("filled"))
-
-    def filled_below(row_no: Column) -> Column:
-        return (F.col("row_no") > row_no) & F.array_contains("filled", True)
+def _assess_sheets(grid: DataFrame, found: DataFrame) -> DataFrame:
+    """Per sheet, whether it `qualifies`, and its filled rows below its header and below row 1.
 
-    has_key = F.exists("key_indexes", lambda index: F.get("filled", index))
+    `last_rows` gives, for each watched column, the last row in which it has a value.
+    """
+    indexes = [headers.column_index(F.col("names"), name) for name in WATCHED_HEADERS]
+    located = found.select(
+        *SHEET,
+        F.when(F.col("detected"), F.col("header_row")).alias("detected_row"),
+        F.array(*indexes).alias("indexes"),
+    )
+    # Only the pattern of filled cells goes through the join, not their text.
+    patterns = grid.select(*SHEET, "row_no", F.transform("cells", F.isnotnull).alias("pattern"))
+    row_no, detected_row = F.col("row_no"), F.col("detected_row")
+    has_cells = F.array_contains("pattern", True)
+    last_rows = [
+        F.max(F.when(F.get("pattern", F.col("indexes")[i]), row_no)) for i in range(len(indexes))
+    ]
     return (
-        lookup(patterns, keys, SHEET)
-        .groupBy(*SHEET)
+        lookup(patterns, located, SHEET)
+        .groupBy(*SHEET, detected_row)
         .agg(
-            F.max("header_row").alias("header_row"),
-            F.bool_or(holds(filled_below(F.col("header_row")) & has_key)).alias("qualifies"),
-            F.count_if(filled_below(F.col("header_row"))).alias("below_header"),
-            F.count_if(filled_below(F.lit(1))).alias("below_first"),
+            holds(F.greatest(*last_rows[: len(KEY_HEADERS)]) > detected_row).alias("qualifies"),
+            F.count_if(has_cells & (row_no > detected_row)).alias("below_header"),
+            F.count_if(has_cells & (row_no > 1)).alias("below_first"),
+            F.map_from_arrays(F.lit(list(WATCHED_HEADERS)), F.array(*last_rows)).alias("last_rows"),
         )
     )

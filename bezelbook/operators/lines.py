@@ -6,6 +6,7 @@ An order book has one row per stone type of each line, and all of them carry the
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bezelbook.clients import DEFAULT_PROFILE, ClientProfile
 from bezelbook.functions.dates import print_day, to_day
 from bezelbook.functions.numbers import or_zero, round_weight, to_number
 from bezelbook.operators.columns import ensure_columns, present_columns, require_columns
@@ -17,7 +18,6 @@ from bezelbook.operators.footers import (
     within_body,
 )
 from bezelbook.operators.ordering import first_rows
-from bezelbook.profile import DEFAULT_PROFILE, ClientProfile
 from bezelbook.schemas import ORDER_HEADERS, OWN_ENTRY_HEADERS, REQUIRED_ORDER_CELLS
 
 SERIAL = ["book_id", "wo_srl"]

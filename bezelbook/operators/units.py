@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bezelbook.clients import DEFAULT_PROFILE, ClientProfile
 from bezelbook.functions import instructions, sets
 from bezelbook.operators.columns import require_columns
 from bezelbook.operators.joins import lookup
-from bezelbook.profile import DEFAULT_PROFILE, ClientProfile
 
 UNIT_KEY = ["book_id", "row_no", "part_no"]
 XREF_COLUMNS = ("xref_pos", "client_design_code", "house_design_code")

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bezelbook import codes
+from bezelbook.clients import DEFAULT_PROFILE, ClientProfile
 from bezelbook.functions import checks, item_code
 from bezelbook.functions.text import holds
 from bezelbook.operators.columns import ensure_columns, missing_columns, require_columns
 from bezelbook.operators.joins import flag_matches
 from bezelbook.operators.units import resolve_styles
-from bezelbook.profile import DEFAULT_PROFILE, ClientProfile
 
 CHECKED_COLUMNS = ("style_code", "dia_wt", "dia_pcs")
 DIAMOND_COLUMNS = ("master_pos", "style_code", "diamond_wt", "diamond_pcs")

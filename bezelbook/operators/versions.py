@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bezelbook.clients import DEFAULT_PROFILE, ClientProfile
 from bezelbook.operators.columns import require_columns
 from bezelbook.operators.joins import flag_matches, lookup, matching, unmatched
 from bezelbook.operators.lines import order_lines
 from bezelbook.operators.ordering import SlicedWindow
-from bezelbook.profile import DEFAULT_PROFILE, ClientProfile
 
 VERSION_COLUMNS = ("book_id", "file_name", "uploaded_at")
 UPLOAD_ORDER = ["uploaded_at", "book_id"]

@@ -125,6 +125,21 @@ def stored_entries(store: Store) -> DataFrame:
     return ORDER_ENTRY.restore(store.read("orders"))
 
 
+def stored_counts(store: Store) -> DataFrame:
+    """Per finished book, the run that finished it and its sheets, rows and errors as stored."""
+    counts = (
+        store.read("orders")
+        .groupBy("book_id")
+        .agg(
+            F.count_distinct("sheet_no").alias("sheets"),
+            F.count("*").alias("exported_rows"),
+            F.count("Error").alias("error_rows"),
+        )
+    )
+    books = store.read("status").select("book_id", "run_no")
+    return books.join(counts, "book_id", "left").fillna(0)
+
+
 def name_outputs(books: DataFrame, options: Options) -> DataFrame:
     """Add each book's `output_file`. A book without a `file_name` is called after its id."""
     by_id = F.concat(F.lit("book_"), F.col("book_id"))

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bezelbook.clients import DEFAULT_PROFILE, ClientProfile
 from bezelbook.operators.joins import lookup, restrict_to
 from bezelbook.operators.lines import order_lines
 from bezelbook.operators.versions import book_versions, version_changes
-from bezelbook.profile import DEFAULT_PROFILE, ClientProfile
 from bezelbook.sinks.store import Store
 from bezelbook.staging import stage, staging_scope
 

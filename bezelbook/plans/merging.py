@@ -28,7 +28,8 @@ class Merge:
 
     @classmethod
     def of(cls, grid: DataFrame, uploads: DataFrame, options: Options) -> "Merge":
-        rows = batches.unite_books(grid, uploads, {**MERGED_HEADERS, **options.extra_headers})
+        columns = {**MERGED_HEADERS, **options.extra_headers}
+        rows = stage(batches.unite_books(grid, uploads, columns))
         if options.by_line:
             rows = stage(batches.one_row_per_line(rows, options.profile.footer_rows))
         return cls(rows, stage(batches.plan_batch_sheets(rows, options.run_date)), options)

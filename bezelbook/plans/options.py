@@ -6,10 +6,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bezelbook.clients import DEFAULT_PROFILE, ClientProfile
 from bezelbook.errors import EmptyMasterError
 from bezelbook.operators.masters import MasterDatabase, client_master, in_database_order
 from bezelbook.operators.validation import CATEGORY_COLUMNS, DIAMOND_COLUMNS, SET_COLUMNS
-from bezelbook.profile import DEFAULT_PROFILE, ClientProfile
 from bezelbook.schemas import OWN_ENTRY_HEADERS
 from bezelbook.sources import master_csv
 from bezelbook.staging import stage

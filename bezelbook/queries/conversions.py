@@ -5,6 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bezelbook.clients import SECOND_CLIENT
 from bezelbook.layouts import ENTRY_FIELDS
 from bezelbook.operators.ordering import first_rows
 from bezelbook.operators.units import UNIT_KEY
@@ -19,7 +20,6 @@ from bezelbook.plans.conversion import (
 )
 from bezelbook.plans.options import Masters
 from bezelbook.plans.requests import METADATA_DEFAULTS, serve_requests
-from bezelbook.profile import SECOND_CLIENT
 from bezelbook.queries.inputs import OPTIONS, Inputs
 from bezelbook.sinks import json_sheets
 from bezelbook.sinks.store import Store

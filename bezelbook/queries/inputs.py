@@ -4,13 +4,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from bezelbook.clients import DEFAULT_PROFILE
 from bezelbook.operators.lines import order_lines
 from bezelbook.operators.masters import client_master
 from bezelbook.operators.units import order_units, resolve_styles
 from bezelbook.operators.validation import validate
 from bezelbook.operators.versions import current_lines
 from bezelbook.plans.options import Masters, Options
-from bezelbook.profile import DEFAULT_PROFILE
 from bezelbook.sources.tables import Tables
 
 RUN_DATE = date(2026, 1, 15)

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bezelbook.audits import masters, xref
+from bezelbook.clients import DEFAULT_PROFILE
 from bezelbook.operators import edits
 from bezelbook.operators.masters import numbered_master
 from bezelbook.plans.style_table import StyleTable
-from bezelbook.profile import DEFAULT_PROFILE
 from bezelbook.queries.inputs import Inputs
 from bezelbook.staging import new_folder
 

@@ -46,7 +46,7 @@ def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def select_order_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sheet of each workbook that holds the order."""
-    return grids.order_sheets(Inputs(spark, data_dir)["sheet_rows"]).drop("names")
+    return grids.order_sheets(Inputs(spark, data_dir)["sheet_rows"]).drop("names", "filled")
 
 
 def union_order_books(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,8 +67,9 @@ def union_book_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_remarks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two remark columns of merged rows, reconciled and with the standard diamond note."""
     inputs = Inputs(spark, data_dir)
+    grid = inputs["sheet_rows"]
     columns = {name: batches.MERGED_HEADERS[name] for name in ("special_remarks", "alt_remarks")}
-    rows = batches.uploaded_rows(inputs["sheet_rows"], inputs["uploads"], columns)
+    rows = grids.named_rows(grid, batches.uploaded_sheets(grid, inputs["uploads"]), columns)
     return batches.with_merged_remarks(rows).select(
         "batch_id", "book_id", "row_no", F.col("special_remarks").alias("item_ref_no"), "remarks"
     )

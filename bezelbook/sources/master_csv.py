@@ -6,8 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bezelbook.errors import MissingColumnsError
 from bezelbook.files import SharedPath
 from bezelbook.functions.numbers import WEIGHT, to_number
+from bezelbook.operators.columns import missing_columns
 from bezelbook.operators.ordering import number_in_slices
 
 # RFC 4180: quotes are doubled, and a quoted value may span lines.
@@ -62,9 +64,12 @@ def read_design_xref(
 
     `headers` are those of the client's item code and of the maker's style code.
     """
-    client, house = headers
-    columns = {"client_design_code": CsvColumn((client,)), "house_design_code": CsvColumn((house,))}
-    return read_in_file_order(spark, path, columns, "xref_pos")
+    wanted = dict(zip(("client_design_code", "house_design_code"), headers))
+    columns = {name: CsvColumn((header,)) for name, header in wanted.items()}
+    xref = read_in_file_order(spark, path, columns, "xref_pos")
+    if xref is not None and (missing := missing_columns(xref, wanted)):
+        raise MissingColumnsError({path: [wanted[name] for name in missing]})
+    return xref
 
 
 def read_in_file_order(

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from bezelbook.clients import DEFAULT_PROFILE, ClientProfile
 from bezelbook.functions.masks import has_row, row_mask, stretch_base
 from bezelbook.functions.numbers import CELL_TOTAL, or_zero, round_weight, to_number, total
 from bezelbook.operators.footers import ROW_KEY, distinct_body_rows, last_rows
 from bezelbook.operators.joins import lookup, matching, restrict_to
 from bezelbook.operators.lines import SERIAL
-from bezelbook.profile import DEFAULT_PROFILE, ClientProfile
 from bezelbook.sinks.store import Store
 from bezelbook.staging import stage
 from bezelbook.streaming.runner import run_stream

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from bezelbook.clients import DEFAULT_PROFILE, ClientProfile
 from bezelbook.functions.dates import utc_hour
 from bezelbook.functions.masks import row_mask, stretch_base
 from bezelbook.functions.numbers import CELL_TOTAL, or_zero, to_number
 from bezelbook.operators.edits import latest_states
 from bezelbook.operators.joins import flag_matches, matching, restrict_to
-from bezelbook.profile import DEFAULT_PROFILE, ClientProfile
 from bezelbook.sinks.store import Store
 from bezelbook.staging import stage
 from bezelbook.streaming.runner import run_stream, run_summary

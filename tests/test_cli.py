@@ -1,9 +1,14 @@
 """The command line, from files on disk to files on disk."""
 
 import json
+import os
+import subprocess
+import sys
+from pathlib import Path
 
 import pytest
 
+import bezelbook
 from bezelbook.cli import main
 from bezelbook.layouts import ORDER_ENTRY
 from bezelbook.queries.catalog import all_queries
@@ -84,7 +89,14 @@ def test_snapshot_reports_missing_settings(spark, monkeypatch, capsys, tmp_path)
     assert SETTINGS["server"] in json.loads(capsys.readouterr().out)["message"]
 
 
-def test_list_describes_every_query(capsys):
-    assert main(["list"]) == 0
-    described = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())
+def test_a_missing_input_is_reported(run):
+    assert "order_rows.parquet" in run("query", "clean_order_books")["message"]
+
+
+def test_the_script_for_spark_submit_describes_every_query():
+    package = Path(bezelbook.__file__).parent
+    environment = {**os.environ, "PYTHONPATH": str(package.parent)}
+    command = [sys.executable, package / "__main__.py", "list"]
+    listing = subprocess.check_output(command, env=environment, text=True)
+    described = dict(line.split(": ", 1) for line in listing.splitlines())
     assert described.keys() == all_queries().keys() and "None" not in described.values()

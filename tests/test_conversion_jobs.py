@@ -8,13 +8,13 @@ from pathlib import Path
 import pytest
 
 from bezelbook.audits import cells
+from bezelbook.clients import ClientProfile
 from bezelbook.errors import EmptyMasterError, NoBooksError
 from bezelbook.layouts import ORDER_ENTRY
 from bezelbook.plans import conversion, current_lines, merging
 from bezelbook.plans.options import Masters, Options
 from bezelbook.plans.requests import serve_requests
 from bezelbook.plans.style_table import StyleTable
-from bezelbook.profile import ClientProfile
 from bezelbook.queries.inputs import OPTIONS, RUN_DATE, Inputs
 from bezelbook.queries.statements import plain_sql
 from bezelbook.sinks import json_sheets

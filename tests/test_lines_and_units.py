@@ -7,12 +7,12 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from bezelbook.clients import DEFAULT_PROFILE
 from bezelbook.errors import MissingColumnsError
 from bezelbook.operators.footers import body_ends, count_body_rows
 from bezelbook.operators.lines import order_lines
 from bezelbook.operators.units import certificate_instruction, order_units, workshop_remark
 from bezelbook.operators.validation import consult_masters, validate
-from bezelbook.profile import DEFAULT_PROFILE
 from tests.support.compare import assert_rows
 from tests.support.frames import (
     FOOTER,

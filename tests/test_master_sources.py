@@ -5,7 +5,7 @@ from uuid import uuid4
 
 import pytest
 
-from bezelbook.errors import MissingSettingsError
+from bezelbook.errors import MissingColumnsError, MissingSettingsError
 from bezelbook.plans import snapshot
 from bezelbook.plans.options import Masters
 from bezelbook.queries.statements import with_parts
@@ -55,6 +55,12 @@ def test_the_files_of_a_folder_count_in_the_order_of_their_names(spark, tmp_path
     assert_rows(xref, [(*entry, place) for place, entry in enumerate(expected, 1)])
 
 
+def test_a_cross_reference_is_refused_with_the_headers_that_it_lacks(spark, tmp_path):
+    (tmp_path / "xref.csv").write_text("ClientDesignCode,Style\n8BC,S1\n")
+    with pytest.raises(MissingColumnsError, match="xref.csv: HouseDesignCode"):
+        master_csv.read_design_xref(spark, str(tmp_path / "xref.csv"))
+
+
 def test_a_missing_file_means_no_master(spark, tmp_path):
     assert Masters.from_csv(spark, str(tmp_path / "absent.csv"), None) == Masters()
 
