@@ -9,6 +9,7 @@ from bezelbook import codes
 from bezelbook.clients import DEFAULT_PROFILE, ClientProfile
 from bezelbook.functions import checks, item_code
 from bezelbook.functions.dates import month_label, utc_day
+from bezelbook.functions.numbers import CELL_NUMBER, to_number
 from bezelbook.functions.text import or_empty, without_white_space
 from bezelbook.operators.joins import lookup, unmatched
 from bezelbook.operators.ordering import SlicedWindow, first_rows
@@ -44,6 +45,23 @@ def missing_codes(lines: DataFrame) -> DataFrame:
     )
 
 
+def unexported_pieces(lines: DataFrame) -> DataFrame:
+    """The lines that order more than the one piece which the export asks the workshop for."""
+    missing = F.col("ordered_pieces") - 1
+    return (
+        lines.withColumn("ordered_pieces", to_number(F.col("qty")))
+        .where(missing > 0)
+        .select(
+            "book_id",
+            "row_no",
+            "work_order_id",
+            "item_id",
+            "ordered_pieces",
+            missing.cast(CELL_NUMBER).alias("missing_pieces"),
+        )
+    )
+
+
 def scorecard(validated: DataFrame, uploads: DataFrame) -> DataFrame:
     """Validation failures by month and order desk (level 0), by month (1) and overall (2)."""
     conditions = {
@@ -146,9 +164,13 @@ def style_corrections(units: DataFrame, master: DataFrame, max_distance: int = 2
         .agg(F.count("*").alias("units"), F.count_distinct("book_id").alias("books"))
         .withColumn("query", folded)
     )
-    listed = master.where(styled).select("style_code").distinct()
-    spellings = listed.groupBy(folded.alias("target")).agg(
-        F.min("style_code").alias("suggestion"), F.count("*").alias("candidates")
+    spellings = stage(
+        master.where(styled)
+        .groupBy(folded.alias("target"))
+        .agg(
+            F.min("style_code").alias("suggestion"),
+            F.count_distinct("style_code").alias("candidates"),
+        )
     )
     close = close_texts(
         unknown.select(F.col("query").alias("text")).distinct(),

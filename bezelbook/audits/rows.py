@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bezelbook.clients import DEFAULT_PROFILE, ClientProfile
+from bezelbook.functions.text import holds
 from bezelbook.operators.footers import ROW_KEY, body_ends, count_body_rows, last_rows, within_body
 from bezelbook.operators.grids import order_sheets
 from bezelbook.operators.joins import lookup, matching
@@ -67,6 +68,28 @@ def row_accounts(rows: DataFrame, profile: ClientProfile = DEFAULT_PROFILE) -> D
     )
 
 
+def lost_orders(rows: DataFrame, profile: ClientProfile = DEFAULT_PROFILE) -> DataFrame:
+    """The serials that have a row with a full item code but give no line, with the `reason`.
+
+    Such a serial either starts within the footer or starts with a row that has no item.
+    """
+    coded_row = F.when(F.length("item_id") >= FULL_ITEM_CODE_LENGTH, F.col("row_no"))
+    serials = rows.groupBy(*SERIAL).agg(
+        F.min("row_no").alias("first_row"),
+        F.min(F.when(F.isnotnull("item_id"), F.col("row_no"))).alias("first_item_row"),
+        F.min(coded_row).alias("row_no"),
+    )
+    in_body = holds(F.col("first_row") <= F.col("body_end"))
+    lost = (
+        lookup(serials, body_ends(rows, profile.footer_rows), ["book_id"])
+        .where(~in_body | (F.col("first_row") < F.col("first_item_row")))
+        .withColumn("reason", F.when(in_body, "no_item_in_first_row").otherwise("footer"))
+        .select(*ROW_KEY, "reason")
+    )
+    cells = rows.select(*ROW_KEY, "wo_srl", "item_id", "ext_item_id")
+    return lookup(cells, stage(lost.dropna()), ROW_KEY, "inner").distinct()
+
+
 def conflicting_serials(rows: DataFrame, profile: ClientProfile = DEFAULT_PROFILE) -> DataFrame:
     """Per serial and column with several values: the value kept and the first that differs."""
     variants = (

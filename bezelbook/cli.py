@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from bezelbook.clients import DEFAULT_PROFILE, ClientProfile
 from bezelbook.errors import JobError
-from bezelbook.plans import conversion, snapshot, workbook_jobs
+from bezelbook.plans import conversion, merging, publishing, snapshot, workbook_jobs
 from bezelbook.plans.options import Masters, Options
 from bezelbook.queries.catalog import all_queries
 from bezelbook.session import build_session
@@ -19,6 +19,8 @@ from bezelbook.sources.database import Database
 from bezelbook.sources.master_csv import XREF_HEADERS
 from bezelbook.sources.workbooks import workbook_folder
 
+_PUBLISHERS = {"xlsx": publishing.publish_workbooks, "json": publishing.publish_json}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit code."""
@@ -58,10 +60,16 @@ def _convert_rows(spark: SparkSession, args: argparse.Namespace) -> dict:
 def _merge_files(spark: SparkSession, args: argparse.Namespace) -> dict:
     files = workbook_folder(spark, args.input)
     uploads, options = workbook_jobs.batches_by_folder(files), _options(args, by_line=args.by_line)
+    merging.require_books(files, uploads)
     store = workbook_jobs.merge_workbooks(files, uploads, args.output, options)
     return {"batches": _count_by_status(store)}
 
 
+def _publish(spark: SparkSession, args: argparse.Namespace) -> dict:
+    _PUBLISHERS[args.form](conversion.conversion_store(spark, args.input), args.output)
+    return {"form": args.form}
+
+
 def _take_snapshot(spark: SparkSession, args: argparse.Namespace) -> dict:
     snapshot.take_snapshot(spark, Database.from_environment(), args.output)
     return {"tables": snapshot.SNAPSHOT_TABLES}
@@ -142,6 +150,8 @@ def _parser() -> argparse.ArgumentParser:
         "merge", _merge_files, [source, target, export], "merge each folder of XLSX books into one"
     )
     merge.add_argument("--by-line", action="store_true", help="a row per line, not per stone")
+    publish = command("publish", _publish, [source, target], "write a stored conversion as files")
+    publish.add_argument("form", choices=_PUBLISHERS)
     command("snapshot", _take_snapshot, [target], "copy the master tables out of the database")
     query = command("query", _run_query, [source, target], "run a query on a folder of tables")
     query.add_argument("name", choices=all_queries(), metavar="NAME")

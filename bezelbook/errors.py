@@ -26,5 +26,9 @@ class NoBooksError(JobError):
     """A merge was started without anything to merge."""
 
 
+class NoOutputError(JobError):
+    """A folder holds no finished run to read."""
+
+
 class OutputConflictError(JobError):
     """The output folder is in use by another job."""

@@ -52,9 +52,8 @@ def workshop_classes(master: DataFrame, classes: int = 8) -> DataFrame:
         return styles.select("style_code", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
 
     assigned = styles.withColumn("centre", _nearest(_find_centres(points, count, classes)))
-    means = assigned.groupBy("centre").agg(
-        F.avg("gross_wt").alias("gross_wt"), F.array(*map(F.avg, AXES)).alias("point")
-    )
+    point = F.array(*[F.round(F.avg(axis), _SCALE_DECIMALS) for axis in AXES]).alias("point")
+    means = assigned.groupBy("centre").agg(F.avg("gross_wt").alias("gross_wt"), point)
     ranked = sorted(means.collect(), key=lambda mean: (mean.gross_wt, mean.centre))
     cluster = F.array_position(F.lit([mean.centre for mean in ranked]), F.col("centre")) - 1
     own_mean = F.lit([mean.point for mean in ranked])[F.col("cluster")]

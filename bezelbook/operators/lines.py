@@ -41,12 +41,16 @@ LINE_CELLS = (
 
 
 def order_lines(
-    rows: DataFrame, profile: ClientProfile = DEFAULT_PROFILE, optional_cells: bool = True
+    rows: DataFrame,
+    profile: ClientProfile = DEFAULT_PROFILE,
+    optional_cells: bool = True,
+    books: DataFrame | None = None,
 ) -> DataFrame:
     """One row per order line: the first row of its serial, with `dia_wt` and `dia_pcs`.
 
     Copies of a row count once and footers are cut. A serial whose first row has no item is
-    dropped. Rows without a serial form one line per book, which has no diamonds.
+    dropped. Rows without a serial form one line per book, which has no diamonds. If `books` are
+    given, one row each, only their lines are returned, with the books' other columns.
 
     Only the first rows are shuffled with all their cells. The totals come from a narrow scan, which
     the optimizer drops if they are not selected. Doing without `optional_cells` saves another.
@@ -55,14 +59,17 @@ def order_lines(
     rows = ensure_columns(rows, ORDER_HEADERS)
     cells = present_columns(rows, [*ROW_KEY, "received_at", *LINE_CELLS, *OWN_ENTRY_HEADERS])
     if optional_cells:
-        books = _usable_cells(rows, profile)
+        ends = _usable_cells(rows, profile)
         cells += [F.when(F.col(f"has_{name}"), F.col(name)).alias(name) for name in OPTIONAL_CELLS]
     else:
-        books = body_ends(rows, profile.footer_rows)
+        ends = body_ends(rows, profile.footer_rows)
+    if books is not None:
+        ends = ends.join(books, "book_id")
+        cells += books.drop("book_id").columns
 
     # Both sides are already partitioned by serial, and the first rows are sorted by it too.
     totals = _diamond_totals(rows, profile).hint("merge")
-    return within_body(leading_rows(rows).join(totals, SERIAL, "left"), books).select(
+    return within_body(leading_rows(rows).join(totals, SERIAL, "left"), ends).select(
         *cells,
         round_weight(or_zero("carats")).alias("dia_wt"),
         round_weight(or_zero("stones")).alias("dia_pcs"),

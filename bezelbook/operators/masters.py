@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from bezelbook.functions.numbers import WEIGHT, or_zero
 from bezelbook.functions.text import null_if_empty
+from bezelbook.operators.columns import require_columns
 from bezelbook.operators.joins import lookup
 from bezelbook.operators.ordering import number_rows
+from bezelbook.schemas import DATABASE_COLUMNS
 
 MASTER_ORDER = ["legal_name", "sub_group", "sku_no", "style_id"]
 MEASURES = (
@@ -81,6 +83,10 @@ class MasterDatabase:
     parties: DataFrame
     master_lookups: DataFrame
 
+    def __post_init__(self) -> None:
+        tables = vars(self).items()
+        require_columns(**{name: (table, DATABASE_COLUMNS[name]) for name, table in tables})
+
     def link_targets(self) -> dict[str, DataFrame]:
         """What each link of a style leads to, in the order in which the links can be followed.
 

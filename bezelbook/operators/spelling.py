@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bezelbook.staging import over_all_cores
+
 _LONGEST_SHORT_TEXT = 32
 
 
@@ -16,6 +18,7 @@ def close_texts(queries: DataFrame, targets: DataFrame, max_distance: int) -> Da
     """
 
     def keys(texts: DataFrame, slack: int) -> DataFrame:
+        texts = over_all_cores(texts, ["text"])
         short = texts.where(F.length("text") <= _LONGEST_SHORT_TEXT + slack)
         long = texts.where(F.length("text") > _LONGEST_SHORT_TEXT - slack)
         return _deletion_keys(short, max_distance).union(_piece_keys(long, max_distance + 1, slack))

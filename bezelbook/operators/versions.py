@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from bezelbook.clients import DEFAULT_PROFILE, ClientProfile
 from bezelbook.operators.columns import require_columns
-from bezelbook.operators.joins import flag_matches, lookup, matching, unmatched
+from bezelbook.operators.joins import flag_matches, matching, unmatched
 from bezelbook.operators.lines import order_lines
 from bezelbook.operators.ordering import SlicedWindow
 
@@ -30,7 +30,7 @@ def current_lines(
 ) -> DataFrame:
     """The order lines of current books, with their `file_name` and `uploaded_at`."""
     current = newest_versions(book_versions(uploads, rows))
-    return lookup(order_lines(rows, profile, optional_cells=False), current, ["book_id"], "inner")
+    return order_lines(rows, profile, optional_cells=False, books=current)
 
 
 def successive_versions(versions: DataFrame) -> DataFrame:

@@ -154,8 +154,8 @@ def convert_books(rows: DataFrame, output: str, masters: Masters, options: Optio
     with staging_scope(store.spark):
         conversion = Conversion.of(rows, masters, options)
         books = name_outputs(rows.select("book_id").distinct(), options)
-        status = conversion.tally(books.withColumn("status", F.lit("success")))
-        store.write(conversion.tables(status))
+        status = books.withColumns({"status": F.lit("success"), "location": F.lit(output)})
+        store.write(conversion.tables(conversion.tally(status)))
     return store
 
 

@@ -24,6 +24,16 @@ def reconcile_book_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.row_accounts(Inputs(spark, data_dir)["order_rows"])
 
 
+def lost_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders that cleaning drops, as part of a footer or for a first row without an item."""
+    return rows.lost_orders(Inputs(spark, data_dir)["order_rows"])
+
+
+def piece_count_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current lines that order several pieces, of which the export asks for only one."""
+    return orders.unexported_pieces(Inputs(spark, data_dir).current_lines())
+
+
 def line_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serials whose stone rows disagree, so that keeping the first row hides something."""
     return rows.conflicting_serials(Inputs(spark, data_dir)["order_rows"])

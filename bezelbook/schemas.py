@@ -52,6 +52,23 @@ OWN_ENTRY_HEADERS = {
     "stone_quality": "StoneQuality",
 }
 
+# The columns that the style master takes from each table of the maker's database.
+DATABASE_COLUMNS = {
+    "party_styles": (
+        "style_id sku_no reference_id grp_no customer_id company_id item_size_id make_type_no "
+        "is_complete image_name image_ext style_date restricted stamping_instruction "
+        "customer_production_instruction design_production_instruction"
+    ).split(),
+    "style_summaries": (
+        "style_id base_desg_no base_metal_id base_stone_id client_diamond_pcs client_diamond_wt "
+        "color_stone_pcs color_stone_wt cz_pcs cz_wt diamond_pcs diamond_wt net_wt_base "
+        "net_wt_not_base gross_wt"
+    ).split(),
+    "house_styles": ["style_id", "style_code"],
+    "parties": ["party_no", "legal_name", "firm_name", "party_code"],
+    "master_lookups": ["lookup_id", "kind", "lookup_code", "lookup_name", "group_name"],
+}
+
 # Declared schemas of the tables that can be read as streams.
 STREAM_SCHEMAS = {
     "order_rows": "book_id bigint, row_no bigint, received_at timestamp, "

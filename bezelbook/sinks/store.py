@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from bezelbook.errors import OutputConflictError
+from bezelbook.errors import NoOutputError, OutputConflictError
 from bezelbook.files import SharedPath
 from bezelbook.operators.joins import lookup
 from bezelbook.operators.ordering import first_rows
@@ -69,7 +69,7 @@ class Store:
         table = table or self.index
         runs = self.runs()
         if not runs:
-            raise FileNotFoundError(f"no finished run in {self.root}")
+            raise NoOutputError(f"no finished run in {self.root}")
         rows = self._all_versions(table, runs)
         if len(runs) == 1:
             return rows

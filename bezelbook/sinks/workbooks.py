@@ -19,8 +19,8 @@ from bezelbook.layouts import ORDER_ENTRY, Layout
 from bezelbook.operators.joins import lookup, matching, unmatched
 from bezelbook.operators.ordering import number_rows
 from bezelbook.sinks.xlsx import WorkbookBuilder
-from bezelbook.sources.workbooks import over_all_cores, read_cells
-from bezelbook.staging import stage
+from bezelbook.sources.workbooks import parse_files
+from bezelbook.staging import over_all_cores, stage
 
 _LISTING_COLUMNS = (
     "owner bigint, volume int, path string, first_sheet_no int, tabs int, row_count bigint"
@@ -45,7 +45,8 @@ class WorkbookSink:
 
     A file is written by one task, and a tab holds about a million rows. So an owner with more
     than `max_rows` rows continues in further volumes, `<name> (2).xlsx` and so on, which are
-    written in parallel. Writing again replaces the files of the same name.
+    written in parallel. Writing again replaces the files of the same name and deletes no others,
+    so the latest listing says which files count.
     """
 
     folder: str
@@ -86,9 +87,8 @@ class WorkbookSink:
                     yield batch.slice(i, 1).append_column("content", content)
 
         listing = over_all_cores(listing.select(*keys, "path"), keys)
-        cells = read_cells(
-            listing.mapInArrow(load, f"{listing.schema.toDDL()}, content binary"), keys
-        )
+        files = listing.mapInArrow(load, f"{listing.schema.toDDL()}, content binary")
+        cells = parse_files(files, keys)
         return cells.withColumn("sheet_no", F.col("first_sheet_no") + F.col("sheet_seq") - 1)
 
     def read_tabs(self, listing: DataFrame, column: str) -> DataFrame:

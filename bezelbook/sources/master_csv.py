@@ -79,6 +79,7 @@ def read_in_file_order(
 
     Values that span lines make a file unsplittable, so a large table should be a folder of files
     with the same header. They are read in parallel and count in the order of their names.
+    Empty text is null, and NUL characters are lost.
     """
     if not path or not SharedPath(spark, path).exists():
         return None

@@ -1,13 +1,11 @@
 """A folder of Parquet tables, each a file or a folder called `<name>.parquet`."""
 
-from dataclasses import fields
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from bezelbook.files import SharedPath
 from bezelbook.operators.masters import MasterDatabase
-from bezelbook.schemas import STREAM_SCHEMAS
+from bezelbook.schemas import DATABASE_COLUMNS, STREAM_SCHEMAS
 
 _BYTES_PER_CORE_AND_BATCH = 256 * 1024**2
 
@@ -26,7 +24,7 @@ class Tables:
         return self._opened[name]
 
     def master_database(self) -> MasterDatabase:
-        return MasterDatabase(*[self[table.name] for table in fields(MasterDatabase)])
+        return MasterDatabase(**{name: self[name] for name in DATABASE_COLUMNS})
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a file stream with its declared schema."""

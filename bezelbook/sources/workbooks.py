@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from bezelbook.operators.columns import require_columns
 from bezelbook.sources.xlsx import Workbook
+from bezelbook.staging import over_all_cores
 
 _SCANNED_COLUMNS = (
     "sheet_seq int, sheet_name string, row_no bigint, cells array<string>, cause string"
@@ -48,6 +49,11 @@ def read_cells(files: DataFrame, keys: tuple[str, ...] = ("book_id",)) -> DataFr
     end gives a single row instead, which is not `readable` and names the `cause`.
     """
     require_columns(workbook_files=(files, (*keys, "content")))
+    return parse_files(over_all_cores(files.select(*keys, "content"), keys), keys)
+
+
+def parse_files(files: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """As `read_cells`, for files that are already spread over the tasks."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -62,8 +68,7 @@ def read_cells(files: DataFrame, keys: tuple[str, ...] = ("book_id",)) -> DataFr
                 yield pa.record_batch(list(zip(*chunk)), schema=schema)
 
     schema = f"{files.select(*keys).schema.toDDL()}, {_SCANNED_COLUMNS}"
-    scanned = over_all_cores(files.select(*keys, "content"), keys).mapInArrow(scan, schema)
-    return scanned.withColumn("readable", F.col("cause").isNull())
+    return files.mapInArrow(scan, schema).withColumn("readable", F.col("cause").isNull())
 
 
 def unreadable_files(scanned: DataFrame) -> DataFrame:
@@ -71,12 +76,6 @@ def unreadable_files(scanned: DataFrame) -> DataFrame:
     return scanned.where(~F.col("readable")).select("book_id", "cause")
 
 
-def over_all_cores(files: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """Spread the files if they lie in too few splits; parsing costs far more than moving them."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return files if files.rdd.getNumPartitions() >= cores else files.repartition(cores, *keys)
-
-
 def _file_rows(content: bytes | None) -> list[tuple]:
     if not content:
         return [(0, None, 0, None, "the file is empty")]

@@ -5,7 +5,7 @@ survives the loss of executors, and each reader scans only the columns that it n
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -48,6 +48,13 @@ def stage(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def over_all_cores(stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Spread a table that lies in too few splits, ahead of work that costs far more than that."""
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    # A small table is cut into one split per core even if most of them then hold no row group.
+    return stored if stored.rdd.getNumPartitions() > 2 * cores else stored.repartition(cores, *keys)
+
+
 @contextmanager
 def staging_scope(spark: SparkSession) -> Iterator[None]:
     """Delete the tables that are staged within the block when it ends."""

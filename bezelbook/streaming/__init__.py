@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep stored tables current as files arrive.
 
 Rows may land days late and be delivered again at any time, and none may be lost for it. So no job
-sets a watermark; state is kept narrow and on disk instead.
+sets a watermark; what it remembers of order rows is kept as masks of their numbers, on disk.
 """

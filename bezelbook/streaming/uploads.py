@@ -10,7 +10,7 @@ from bezelbook.operators.grids import SHEET, data_rows, order_sheets
 from bezelbook.operators.joins import lookup, restrict_to
 from bezelbook.operators.lines import REQUIRED_COLUMNS
 from bezelbook.operators.versions import VERSION_COLUMNS, book_versions, version_changes
-from bezelbook.plans.conversion import Conversion
+from bezelbook.plans.conversion import Conversion, name_outputs
 from bezelbook.plans.options import Masters, Options
 from bezelbook.sinks.store import Store
 from bezelbook.sources.workbooks import read_cells, unreadable_files
@@ -38,7 +38,8 @@ def convert_uploads(
 ) -> StreamingQuery:
     """Convert each announced book into a conversion store, unless a newer version is there.
 
-    The book that it replaces is stored again without rows, which removes all its sheets.
+    The book that it replaces is stored again without rows, which removes all its sheets. `rows`
+    and the masters are those of when the stream starts, so run it on a schedule if they change.
     """
     require_columns(order_rows=(rows, REQUIRED_COLUMNS))
 
@@ -47,7 +48,7 @@ def convert_uploads(
         changes = stage(version_changes(arrivals, store.read_if_any()))
         newest = restrict_to(rows, changes.where("is_current"))
         conversion = Conversion.of(newest, masters, options)
-        return conversion.tables(conversion.tally(changes))
+        return conversion.tables(conversion.tally(name_outputs(changes, options)))
 
     return run_stream(uploads.select(*VERSION_COLUMNS), store, convert, interval)
 

@@ -27,8 +27,8 @@ def run(spark, tmp_path, capsys):
     """Runs a command from the folder `in` to the folder `out`, and returns its report."""
     (tmp_path / "in").mkdir()
 
-    def command(*arguments) -> dict:
-        places = ["--input", tmp_path / "in", "--output", tmp_path / "out"]
+    def command(*arguments, source: str = "in", target: str = "out") -> dict:
+        places = ["--input", tmp_path / source, "--output", tmp_path / target]
         code = main([str(argument) for argument in (*arguments, *places)])
         report = json.loads(capsys.readouterr().out)
         assert (code == 0) == (report["status"] == "success")
@@ -76,6 +76,19 @@ def test_convert_rows_resumes_without_converting_anything_again(spark, run, tmp_
     assert [path.name for path in tmp_path.glob("out/orders/*")] == ["run_no=1"]
 
 
+def test_a_stored_conversion_is_published_as_workbooks_and_json(spark, run, tmp_path):
+    assert "no finished run" in run("publish", "json")["message"]
+    order_rows(spark, {1: one_line_each({})}).write.mode("append").parquet(str(tmp_path / "in"))
+    run("convert-rows", "--output-name", "rings")
+    for form in ("xlsx", "json"):
+        run("publish", form, source="out", target=form)
+
+    ((_, row),) = xlsx.read_tabs((tmp_path / "xlsx/workbooks/1/rings.xlsx").read_bytes()).values()
+    page = json.loads("".join(part.read_text() for part in tmp_path.glob("json/part-*")))
+    assert row[1:4] == ["S1", "12", "1"]
+    assert list(page["records"][0].values())[1:4] == ["S1", "12", 1]
+
+
 def test_a_query_is_run_by_name(spark, run, tmp_path):
     rows = order_rows(spark, {1: one_line_each({})})
     rows.write.parquet(str(tmp_path / "in" / "order_rows.parquet"))

@@ -1,5 +1,6 @@
 """Masters from CSV files and from a database."""
 
+from dataclasses import replace
 from decimal import Decimal
 from uuid import uuid4
 
@@ -65,6 +66,12 @@ def test_a_missing_file_means_no_master(spark, tmp_path):
     assert Masters.from_csv(spark, str(tmp_path / "absent.csv"), None) == Masters()
 
 
+def test_missing_database_columns_are_named_by_table(spark, awkward_dir):
+    database = Tables(spark, awkward_dir).master_database()
+    with pytest.raises(MissingColumnsError, match="parties: legal_name, party_code"):
+        replace(database, parties=database.parties.drop("legal_name", "party_code"))
+
+
 def test_every_missing_database_setting_is_named():
     missing = "BEZELBOOK_DB_NAME, BEZELBOOK_DB_USER, BEZELBOOK_DB_PASSWORD"
     with pytest.raises(MissingSettingsError, match=missing):

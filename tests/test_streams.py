@@ -95,6 +95,18 @@ def test_style_edits(spark, feed, output, assert_like_batch):
     assert_like_batch(store.read(), "stream_style_edits")
 
 
+def test_a_stream_with_an_interval_keeps_running(spark, awkward_dir, output, assert_like_batch):
+    store = monitors.style_state_store(spark, output)
+    edits = Tables(spark, awkward_dir).stream("style_edits")
+    query = monitors.follow_style_edits(edits, store, interval="1 second")
+    try:
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    assert_like_batch(store.read(), "stream_style_edits")
+
+
 def test_the_inbox_lands_each_file_once(spark, tmp_path, output):
     header = ["Item Id", "Qty", "KT"]
     # The second file is damaged on purpose.
