@@ -2,7 +2,7 @@
 
 import argparse
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, time
 
 from pyspark.errors import AnalysisException
@@ -19,6 +19,8 @@ from bezelbook.sources.database import Database
 from bezelbook.sources.master_csv import XREF_HEADERS
 from bezelbook.sources.workbooks import workbook_folder
 
+Job = Callable[[SparkSession, argparse.Namespace], dict]
+
 _PUBLISHERS = {"xlsx": publishing.publish_workbooks, "json": publishing.publish_json}
 
 
@@ -131,7 +133,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="bezelbook", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(name, job, parents, summary):
+    def command(name: str, job: Job | None, parents: list, summary: str) -> argparse.ArgumentParser:
         added = commands.add_parser(name, parents=parents, help=summary, description=summary)
         added.set_defaults(job=job)
         return added

@@ -9,6 +9,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Spark's default timestamp type keeps no statistics by which scans could skip files.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # The conversion compiles more stages than the default cache of 100 classes holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # The JVM only interprets longer methods, which is slower than Spark's own fallback.

@@ -122,7 +122,7 @@ class Store:
         return run
 
     def compact(self) -> Run:
-        """Rewrite the current rows as one run. The folders of earlier runs can then be retired."""
+        """Rewrite the current rows as one run. Earlier runs and commits can then be retired."""
         manifest = self._manifest(self.runs()[-1])
         current = {name: self.read(name).drop("run_no") for name in manifest["schemas"]}
         tables = {

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from itertools import islice
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -34,7 +35,11 @@ def workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
         .options(pathGlobFilter="*.[xX][lL][sS][xX]", recursiveFileLookup=True)
         .load(folder)
     )
-    return files.select(
+    # Spark lists files of zero bytes but does not scan them. They have to be reported as damaged.
+    paths = [unquote(uri).replace(":///", ":/", 1) for uri in files.inputFiles()]
+    listed = spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
+    empty = listed.join(files, "path", "left_anti")
+    return files.unionByName(empty, allowMissingColumns=True).select(
         F.xxhash64("path").alias("book_id"),
         "path",
         F.substring_index("path", "/", -1).alias("file_name"),

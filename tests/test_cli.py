@@ -40,6 +40,7 @@ def run(spark, tmp_path, capsys):
 def test_convert_writes_a_workbook_for_each_sound_file(run, tmp_path):
     (tmp_path / "in" / "week 3 (50%).XLSX").write_bytes(BOOK)
     (tmp_path / "in" / "notes.xlsx").write_bytes(xlsx.of_text([["Notes"]]))
+    (tmp_path / "in" / "empty.xlsx").touch()
     master, xref = tmp_path / "master.csv", tmp_path / "xref.csv"
     master.write_text("StyleCode,DiamondWt,DiamondPcs\nS1,0.1,7\n")
     xref.write_text(f"Theirs,Ours\n{RING},S1\n")
@@ -47,7 +48,7 @@ def test_convert_writes_a_workbook_for_each_sound_file(run, tmp_path):
     masters = ["--style-master", master, "--xref", xref, "--xref-headers", "Theirs", "Ours"]
     options = ["--run-date", "2026-01-15", "--computed-remarks", "--own-entry-columns"]
     report = run("convert", *masters, *options)
-    assert report["books"] == {"success": 1, "error": 1}
+    assert report["books"] == {"success": 1, "error": 2}
     (written,) = tmp_path.glob("out/workbooks/*/*")
     assert written.name == "week 3 (50%)_processed.xlsx"
     header, row = xlsx.read_tabs(written.read_bytes())["VVS-GH GA18-15-01-26-1 PCS"]

@@ -1,4 +1,4 @@
-"""What the conversion and merge jobs store, and how they behave when run again."""
+"""What the batch jobs store, and how they behave when run again."""
 
 import json
 from datetime import UTC, date, datetime
