@@ -1,6 +1,7 @@
 """Text helpers for hand-typed cells, where white space is more than U+0020."""
 
 import json
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column
@@ -39,7 +40,7 @@ def without_white_space(text: Column) -> Column:
 
 def mentions(text: Column, phrase: str) -> Column:
     """Whether the text contains the phrase in any case; false for null."""
-    return holds(F.upper(text).contains(phrase.upper()))
+    return holds(text.rlike(f"(?iu){re.escape(phrase)}"))
 
 
 def literal_map(table: Mapping[str, object], value_type: str = "string") -> Column:

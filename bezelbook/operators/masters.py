@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bezelbook.functions.numbers import WEIGHT, or_zero
-from bezelbook.functions.text import null_if_empty
+from bezelbook.functions.text import mentions, null_if_empty
 from bezelbook.operators.columns import require_columns
 from bezelbook.operators.joins import lookup
 from bezelbook.operators.ordering import number_rows
@@ -131,7 +131,7 @@ def client_master(database: MasterDatabase, client: str) -> DataFrame:
         styles = lookup(styles, target, [link], "inner" if link in ESSENTIAL_LINKS else "left")
     net_wt = (F.col("net_wt_base") + F.col("net_wt_not_base")).try_cast(WEIGHT)
     return (
-        styles.where(F.lower("legal_name").contains(client.lower()))
+        styles.where(mentions(F.col("legal_name"), client))
         .withColumn("net_wt", net_wt)
         .withColumns({name: or_zero(name) for name in MEASURES})
         .fillna("")

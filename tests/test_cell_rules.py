@@ -12,6 +12,7 @@ from bezelbook import codes
 from bezelbook.functions import headers, instructions, item_code, metadata, naming, sets
 from bezelbook.functions.dates import to_day
 from bezelbook.functions.numbers import print_weight, round_weight, to_number
+from bezelbook.functions.text import mentions
 from bezelbook.operators.batches import with_karat
 from tests.support.frames import evaluate, frame
 
@@ -137,6 +138,11 @@ def test_the_standard_note_is_added_once(spark):
     check(spark, instructions.with_standard_note, {noted: noted for noted in cases.values()})
 
 
+def test_a_phrase_is_found_literally_in_any_case_however_long_the_text(spark):
+    cases = {"word " * 4000 + "É. (3%)": True, "é. (3%)": True, "éx 3%": False, None: False}
+    check(spark, lambda text: mentions(text, "é. (3%)"), cases)
+
+
 def test_header_words_forgive_case_and_one_doubled_space(spark):
     cases = {"\u00a0ITEM  ID\n|qty|Qty": 3, "item   id|item\tid|quantity": 0}
     check(spark, lambda row: headers.header_score(F.split(row, r"\|")), cases)

@@ -1,15 +1,16 @@
 """Stored outputs and staged tables."""
 
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from bezelbook.errors import OutputConflictError
+from bezelbook.errors import MissingSettingsError, OutputConflictError
 from bezelbook.sinks.store import Store
-from bezelbook.staging import stage, staging_scope
+from bezelbook.staging import checkpoint_root, stage, staging_scope
 from tests.support.compare import assert_rows
 from tests.support.frames import frame
 
@@ -57,6 +58,12 @@ def test_the_output_of_another_kind_of_job_is_refused(spark, store):
         store.write({"books": tables(spark, {1: []})["books"]})
 
 
+def test_a_cluster_is_never_given_a_local_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(MissingSettingsError, match="spark.checkpoint.dir"):
+        checkpoint_root(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_staged_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark):
     def folder(df) -> Path:
         return Path(urlparse(df.inputFiles()[0]).path).parent
