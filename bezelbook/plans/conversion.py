@@ -68,9 +68,16 @@ class Conversion:
         units = stage(checked.select(present_columns(checked, _UNIT_COLUMNS)))
         return cls(units, stage(plan_sheets(units, options.run_date)), options)
 
+    def placed(self) -> DataFrame:
+        """The units that lie on a sheet. A validation error does not keep a unit off it."""
+        return place_on_sheets(self.units, self.sheets)
+
+    def entries(self, units: DataFrame) -> DataFrame:
+        """Add the order-entry fields to placed units."""
+        return unit_entries(units, self.options.profile, self.options.computed_remarks)
+
     def exported(self) -> DataFrame:
-        """The units that lie on a sheet. Those with a validation error are exported too."""
-        return self._entries(place_on_sheets(self.units, self.sheets))
+        return self.entries(self.placed())
 
     def orders(self) -> DataFrame:
         """The exported units in the order-entry layout, arranged for writing to `ORDER_FOLDERS`.
@@ -78,13 +85,13 @@ class Conversion:
         Rebalancing gives a small folder one file and shares a large one among many tasks.
         """
         arranged = (
-            place_on_sheets(self.units, self.sheets)
+            self.placed()
             .withColumn("alloy", F.col("metal"))
             .hint("rebalance", *ORDER_FOLDERS)
             .sortWithinPartitions(*ORDER_FOLDERS, *UNIT_KEY)
         )
         place = [*UNIT_KEY, *ORDER_FOLDERS, "sheet_no", "sheet_name"]
-        return ORDER_ENTRY.apply(self._entries(arranged), place)
+        return ORDER_ENTRY.apply(self.entries(arranged), place)
 
     def tally(self, books: DataFrame) -> DataFrame:
         """Add to each of the books how many sheets, rows, errors and rejects it has."""
@@ -111,9 +118,6 @@ class Conversion:
             "status": status,
         }
 
-    def _entries(self, units: DataFrame) -> DataFrame:
-        return unit_entries(units, self.options.profile, self.options.computed_remarks)
-
 
 def conversion_store(spark: SparkSession, folder: str) -> Store:
     """The output of conversions: `orders`, `sheets`, `rejects` and one `status` row per book."""

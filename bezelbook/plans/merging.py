@@ -34,14 +34,18 @@ class Merge:
             rows = stage(batches.one_row_per_line(rows, options.profile.footer_rows))
         return cls(rows, stage(batches.plan_batch_sheets(rows, options.run_date)), options)
 
-    def exported(self) -> DataFrame:
-        """The rows of the kept sheets, with their order-entry fields."""
-        return self._entries(self._kept())
+    def kept(self) -> DataFrame:
+        """The rows of the kept sheets, with their remarks reconciled."""
+        return batches.with_merged_remarks(self._placed().where("kept"))
+
+    def entries(self, rows: DataFrame) -> DataFrame:
+        """Add the order-entry fields to kept rows."""
+        return merged_entries(rows, self.options.profile, self.options.computed_remarks)
 
     def orders(self) -> DataFrame:
         """The exported rows in the order-entry layout, by batch and sheet and in row order."""
         place = ["batch_id", "sheet_no", *BATCH_ORDER]
-        entries = self._entries(self._kept().orderBy(*place))
+        entries = self.entries(self.kept().orderBy(*place))
         return ORDER_ENTRY.apply(entries, [*place, "sheet_name"])
 
     def rejects(self) -> DataFrame:
@@ -122,12 +126,6 @@ class Merge:
     def _placed(self) -> DataFrame:
         return batches.place_on_batch_sheets(self.rows, self.sheets)
 
-    def _kept(self) -> DataFrame:
-        return batches.with_merged_remarks(self._placed().where("kept"))
-
-    def _entries(self, rows: DataFrame) -> DataFrame:
-        return merged_entries(rows, self.options.profile, self.options.computed_remarks)
-
     def _with_sheet_totals(self, per_batch: DataFrame) -> DataFrame:
         kept = F.col("kept")
         totals = self.sheets.groupBy("batch_id").agg(

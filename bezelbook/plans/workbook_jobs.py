@@ -32,7 +32,7 @@ def batch_workbooks(output: str) -> WorkbookSink:
 def write_workbooks(conversion: Conversion, output: str, options: Options) -> DataFrame:
     """Write a workbook for each converted book that has sheets, and return the list of files."""
     names = name_outputs(conversion.sheets.select("book_id").distinct(), options)
-    return stage(book_workbooks(output).write(conversion.exported(), conversion.sheets, names))
+    return stage(_book_files(conversion, output, names))
 
 
 def convert_workbooks(files: DataFrame, output: str, masters: Masters, options: Options) -> Store:
@@ -62,9 +62,7 @@ def convert_workbooks(files: DataFrame, output: str, masters: Masters, options:
             {
                 **conversion.tables(status),
                 "quarantine": refused.join(files.select("book_id", "content"), "book_id"),
-                "files": book_workbooks(output).write(
-                    conversion.exported(), conversion.sheets, books
-                ),
+                "files": _book_files(conversion, output, books),
             }
         )
     return store
@@ -89,7 +87,7 @@ def merge_workbooks(files: DataFrame, uploads: DataFrame, output: str, options:
         merge = Merge.of(scanned.where("readable"), intact, options)
         status = stage(merge.batch_status(books))
         listing = batch_workbooks(output).write(
-            merge.exported(), merge.sheets.where("kept"), status
+            merge.kept(), merge.sheets.where("kept"), status, merge.entries
         )
         store.write({**merge.tables(status), "files": listing})
     return store
@@ -102,6 +100,11 @@ def batches_by_folder(files: DataFrame) -> DataFrame:
     return number_rows(books, ["batch_id"], ["file_name"], "file_seq")
 
 
+def _book_files(conversion: Conversion, output: str, names: DataFrame) -> DataFrame:
+    sink = book_workbooks(output)
+    return sink.write(conversion.placed(), conversion.sheets, names, conversion.entries)
+
+
 def _screen_files(files: DataFrame, scanned: DataFrame, layouts: DataFrame) -> DataFrame:
     """Each file with the `reason`, if any, why it cannot be converted."""
     required = F.lit([ORDER_HEADERS[name] for name in REQUIRED_ORDER_CELLS])

@@ -2,7 +2,7 @@
 
 import posixpath
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
@@ -55,20 +55,28 @@ class WorkbookSink:
     layout: Layout = ORDER_ENTRY
     max_rows: int = 100_000
 
-    def write(self, entries: DataFrame, sheets: DataFrame, names: DataFrame) -> DataFrame:
+    def write(
+        self,
+        rows: DataFrame,
+        sheets: DataFrame,
+        names: DataFrame,
+        to_entries: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
         """A listing with one row per file. The files are written when it is computed.
 
-        `entries` are rows with their `sheet_no`, `sheets` gives each sheet's `sheet_name` and
-        `row_count`, and `names` each owner's `output_file`.
+        `rows` have their `sheet_no`, `sheets` gives each sheet's `sheet_name` and `row_count`, and
+        `names` each owner's `output_file`. `to_entries` adds the layout's fields after the shuffle.
         """
-        sheet = [self.owner, "sheet_no"]
-        rows = self._with_volume(self.layout.apply(entries, [*sheet, *self.row_order]), sheets)
-        rows = lookup(rows, self._tabs(sheets, names), sheet)
-        header, uri = self.layout.headers, self._uri(entries)
+        file = [self.owner, "volume"]
+        arranged = (
+            self._with_volume(rows, sheets)
+            .transform(lookup, self._tabs(sheets, names), [self.owner, "sheet_no"])
+            .repartition(*file)
+            .sortWithinPartitions(*file, "sheet_no", *self.row_order)
+        )
+        header, uri = self.layout.headers, self._uri(rows)
         return (
-            rows.repartition(self.owner, "volume")
-            .sortWithinPartitions(self.owner, "volume", "sheet_no", *self.row_order)
-            .select(self.owner, "volume", "output_file", "sheet_no", "tab_name", *header)
+            self.layout.apply(to_entries(arranged), [*file, "output_file", "sheet_no", "tab_name"])
             .mapInArrow(lambda batches: _write_files(batches, uri, header), _LISTING_COLUMNS)
             .withColumnRenamed("owner", self.owner)
         )
@@ -130,7 +138,7 @@ class WorkbookSink:
         oversized = sizes.where(F.col("rows") > self.max_rows)
         if oversized.isEmpty():
             return rows.withColumn("volume", F.lit(1))
-        owner, order = [self.owner], ["sheet_no", *self.row_order]
+        oversized, owner, order = stage(oversized), [self.owner], ["sheet_no", *self.row_order]
         whole = unmatched(rows, oversized, owner).withColumn("volume", F.lit(1))
         cut = number_rows(matching(rows, oversized, owner), owner, order, "volume").withColumn(
             "volume", F.ceil(F.col("volume") / self.max_rows).cast("int")

@@ -109,6 +109,8 @@ def test_similar_sets_equal_comparing_every_pair(spark, draw):
     originals = [draw.sample(range(1, 60), draw.randrange(4, 20)) for _ in range(12)]
     sets = [{0, *draw.sample(items, len(items) - draw.randrange(4))} for items in originals * 5]
     sets += [set(range(7)), set(range(10))] * 40
+    # Exactly at the threshold, and with the unshared items as the rarest.
+    sets += [set(range(100, 117)), set(range(103, 120))]
     expected = [
         (a, b, len(one & other), len(one & other) / len(one | other))
         for (a, one), (b, other) in combinations(enumerate(sets), 2)
