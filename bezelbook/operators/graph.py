@@ -15,7 +15,7 @@ _BATCHES_PER_CHUNK = 100
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """For links between texts `a` and `b`: each `node`, its `component` and that one's `size`.
+    """For links between nodes `a` and `b`: each `node`, its `component` and that one's `size`.
 
     A component is named by its smallest node; a node linked only to itself is one of its own.
 
@@ -46,7 +46,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _elect_leaders(links: DataFrame, seed: int) -> DataFrame:
     ranked = links.withColumns({f"{end}_rank": F.xxhash64(end, F.lit(seed)) for end in "ab"})
-    proposals = ranked.mapInPandas(_propose_leaders, "node string, leader string, rank bigint")
+    kind = links.schema["a"].dataType.simpleString()
+    proposals = ranked.mapInPandas(_propose_leaders, f"node {kind}, leader {kind}, rank bigint")
     return proposals.groupBy("node").agg(F.min_by("leader", "rank").alias("leader"))
 
 
@@ -70,11 +71,12 @@ def _propose_leaders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ranks[ends] = np.concatenate([links["a_rank"], links["b_rank"]])
         by_rank = np.argsort(ranks)
         nodes, ranks = nodes[by_rank], ranks[by_rank]
-        best = _lowest_reachable(*np.split(np.argsort(by_rank)[ends], 2), len(nodes))
+        best = lowest_reachable(*np.split(np.argsort(by_rank)[ends], 2), len(nodes))
         yield pd.DataFrame({"node": nodes, "leader": nodes[best], "rank": ranks[best]})
 
 
-def _lowest_reachable(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:
+def lowest_reachable(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:
+    """For each of `count` numbered nodes, the lowest that the links `a[i]`-`b[i]` lead to."""
     lowest = np.arange(count)
     while (lowest[a] != lowest[b]).any():
         np.minimum.at(lowest, np.maximum(lowest[a], lowest[b]), np.minimum(lowest[a], lowest[b]))
