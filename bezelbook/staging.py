@@ -5,7 +5,7 @@ survives the loss of executors, and each reader scans only the columns that it n
 """
 
 import tempfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -42,10 +42,14 @@ def stage(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     The copy lasts until the enclosing `staging_scope` ends, or else until the application does.
     """
     spark = spark or df.sparkSession
-    folder = _scope.get() or _application_folder(spark, checkpoint_root(spark))
-    path = f"{folder}/{uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return _store(df, spark, _current_folder(spark))
+
+
+def stage_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what `compute` returns, and delete the tables that it staged on the way."""
+    folder = _current_folder(spark)
+    with staging_scope(spark):
+        return _store(compute(), spark, folder)
 
 
 def over_all_cores(stored: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -67,6 +71,16 @@ def staging_scope(spark: SparkSession) -> Iterator[None]:
         folder.delete()
 
 
+def _store(df: DataFrame, spark: SparkSession, folder: OwnFolder) -> DataFrame:
+    path = f"{folder}/{uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def _current_folder(spark: SparkSession) -> OwnFolder:
+    return _scope.get() or _application_folder(spark, checkpoint_root(spark))
+
+
 @cache
 def _application_folder(spark: SparkSession, root: str) -> OwnFolder:
     folder = OwnFolder(spark, root, "bezelbook-staging")
