@@ -1,6 +1,9 @@
 """Joins that hold up when one key dominates."""
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +11,8 @@ from pyspark.sql import functions as F
 _ROUTE = "_route"
 _TILE = "_tile"
 _TILE_ROWS = 64
+_KEY_CELL_BITS = 14
+_KEY_RANGES = 32
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -45,12 +50,26 @@ def flag_matches(rows: DataFrame, table: DataFrame, keys: Sequence[str], flag: s
 
 
 def restrict_to(rows: DataFrame, table: DataFrame, key: str = "book_id") -> DataFrame:
-    """As `matching`, for keys that lie close together, such as those of one micro-batch.
+    """As `matching`, for whole-number keys that lie in a few clusters, as a micro-batch's do.
 
-    Their range is computed first and lets the scan of the rows skip most files.
+    The clusters' ranges are computed first and let the scan of the rows skip most files. A few
+    stragglers get ranges of their own, so they do not reopen all that lies between.
     """
-    (keys,) = table.agg(F.min(key).alias("low"), F.max(key).alias("high")).toArrow().to_pylist()
-    return matching(rows.where(F.col(key).between(keys["low"], keys["high"])), table, [key])
+    within = [F.col(key).between(low, high) for low, high in key_ranges(table, key)]
+    return matching(rows.where(reduce(or_, within, F.lit(False))), table, [key])
+
+
+def key_ranges(table: DataFrame, key: str) -> list[tuple[int, int]]:
+    """A bounded number of ranges that cover the keys and leave out the widest gaps between them."""
+    low, high = table.agg(F.min(key), F.max(key)).first()
+    if low is None:
+        return []
+    cell = F.shiftright(key, max((high - low).bit_length() - _KEY_CELL_BITS, 0))
+    cells = sorted(table.groupBy(cell).agg(F.min(key), F.max(key)).collect())
+    gaps = [(before[2], after[1]) for before, after in pairwise(cells)]
+    widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _KEY_RANGES - 1])
+    ends = [low, *[end for gap in widest if gap[1] - gap[0] > 1 for end in gap], high]
+    return list(zip(ends[::2], ends[1::2]))
 
 
 def fan_out(

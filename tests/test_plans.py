@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bezelbook.operators.footers import distinct_body_rows
-from bezelbook.operators.joins import lookup
+from bezelbook.operators.joins import key_ranges, lookup, restrict_to
 from bezelbook.plans.conversion import Conversion, checked_units
 from bezelbook.plans.merging import Merge
 from bezelbook.queries import lines
@@ -64,6 +64,13 @@ def test_a_lookup_splits_a_hot_key_even_between_aggregations(spark, explain, lik
         assert "skew=true" in explain(totals)
 
 
+def test_a_straggler_does_not_reopen_the_books_in_between(spark, inputs, explain):
+    books = spark.range(5000, 5100).union(spark.range(3, 4)).toDF("book_id")
+    assert key_ranges(books, "book_id") == [(3, 3), (5000, 5099)]
+    plan = explain(restrict_to(inputs["order_rows"], books))
+    assert "LessThanOrEqual(book_id,3)" in plan and "GreaterThanOrEqual(book_id,5000)" in plan
+
+
 def test_generated_methods_are_short_enough_to_be_compiled(spark, inputs, explain):
     outputs = [
         Conversion.of(inputs["order_rows"], inputs.file_masters(), OPTIONS),
