@@ -1,5 +1,6 @@
 """Small file operations on whatever file system Spark is configured for."""
 
+import re
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -22,7 +23,8 @@ class SharedPath:
 
     @property
     def uri(self) -> str:
-        return self._path.toUri().toASCIIString()
+        """The path as Arrow's file systems address it, which is how tasks in Python reach it."""
+        return re.sub("^s3[an]:", "s3:", self._path.toUri().toASCIIString())
 
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
@@ -43,16 +45,31 @@ class SharedPath:
         finally:
             stream.close()
 
-    def publish_text(self, text: str) -> None:
-        """Create the file so that readers see either all of `text` or no file."""
-        draft = self._path.suffix(f".{uuid4().hex}.draft")
-        stream = self._file_system.create(draft, False)
+    def make_folder(self) -> None:
+        self._file_system.mkdirs(self._path)
+
+    def move_if_there(self, target: "SharedPath") -> None:
+        """Rename this path. It is no error if it is gone, as when another job has just moved it."""
+        if self.exists():
+            self._file_system.mkdirs(target._path.getParent())
+            if not self._file_system.rename(self._path, target._path) and self.exists():
+                raise OSError(f"could not move {self} to {target}")
+
+    def create_once(self, file_name: str, text: str) -> bool:
+        """Create this folder with one file in it, and say whether this call was the first to.
+
+        Renaming a file may overwrite another, but renaming a folder never replaces a filled one.
+        """
+        if self.exists():
+            return False
+        draft = SharedPath(self._spark, f"{self}.{uuid4().hex}.draft")
+        stream = self._file_system.create((draft / file_name)._path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._file_system.rename(draft, self._path):
-            raise OSError(f"could not publish {self}")
+        self._file_system.rename(draft._path, self._path)
+        return (self / file_name).read_text() == text
 
 
 class OwnFolder(SharedPath):
@@ -60,7 +77,7 @@ class OwnFolder(SharedPath):
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
         super().__init__(spark, f"{parent}/{label}-{uuid4().hex}")
-        self._file_system.mkdirs(self._path)
+        self.make_folder()
 
     def delete(self) -> None:
         self._file_system.delete(self._path, True)

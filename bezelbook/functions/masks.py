@@ -17,12 +17,12 @@ def stretch_base() -> Column:
 
 def row_mask(condition: Column | None = None) -> Column:
     """An aggregate over one stretch: the mask of its rows, or of those that meet the condition."""
-    return F.bit_or(_row_bit() if condition is None else F.when(condition, _row_bit()).otherwise(0))
+    return F.bit_or(row_bit() if condition is None else F.when(condition, row_bit()).otherwise(0))
 
 
 def has_row(mask: Column) -> Column:
     """Whether a mask of the row's stretch contains the row."""
-    return mask.bitwiseAND(_row_bit()) != 0
+    return mask.bitwiseAND(row_bit()) != 0
 
 
 def nth_highest_row(mask: Column, n: Column) -> Column:
@@ -32,7 +32,8 @@ def nth_highest_row(mask: Column, n: Column) -> Column:
     return F.col("base") + (F.length(digits) - F.length(before) - 1)
 
 
-def _row_bit() -> Column:
+def row_bit() -> Column:
+    """The mask that holds only the row itself."""
     return _shift_left(1, F.col("row_no").bitwiseAND(_BITS - 1))
 
 

@@ -1,18 +1,19 @@
 """Job outputs in plain Parquet that can be rerun, resumed and updated without deleting anything.
 
-Every run writes to folders of its own and counts only once its commit file exists:
-
-    <root>/<table>/run_no=3/attempt=<id>/...
-    <root>/_commits/3-<id>.json
-
-So a job that dies midway leaves nothing that readers see, and an update costs what it changes.
+    <root>/_attempts/<id>/<table>/      where a run is written; one that fails stays here
+    <root>/_commits/<number>/           makes the run count; only one job can create it
+    <root>/<table>/run_no=<number>/     where the committed run is then moved
+    <root>/_replaced/<table>/...        where a run goes once all of its keys have been replaced
+
+Spark skips names that start with `_`, so neither unfinished nor wholly replaced runs show in a
+plain read of a table's folder. A run that is only partly replaced stays, which lets an update cost
+what it changes; `Store.read` leaves its outdated rows out, and `Store.compact` rewrites it.
 """
 
 import json
-import re
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
@@ -22,32 +23,34 @@ from pyspark.sql.types import StructType
 
 from bezelbook.errors import NoOutputError, OutputConflictError
 from bezelbook.files import SharedPath
-from bezelbook.operators.joins import lookup
+from bezelbook.operators.joins import lookup, unmatched
 from bezelbook.operators.ordering import first_rows
 
-_COMMIT_NAME = re.compile(r"([0-9]+)-([0-9a-f]+)(\.complete)?\.json")
+RUNS_PER_FOLD = 16
+
+_MANIFEST = "manifest.json"
 
 
-@dataclass(frozen=True, order=True)
+@dataclass(frozen=True)
 class Run:
-    """One attempt to write to a store. A `complete` run supersedes all runs before it."""
+    """One attempt to write to a store. `level` says how often its rows have been folded."""
 
     number: int
     attempt: str = field(default_factory=lambda: uuid4().hex)
-    complete: bool = False
+    level: int = 0
 
     @property
-    def commit_name(self) -> str:
-        return f"{self.number}-{self.attempt}{'.complete' if self.complete else ''}.json"
+    def folder_name(self) -> str:
+        return f"run_no={self.number}"
 
 
 @dataclass(frozen=True)
 class Store:
-    """Tables under `root` that change together, written by one job at a time.
+    """Tables under `root` that change together.
 
     The `index` table has one row per `key`. A run replaces all that is stored under the keys in
-    its index, in every table, and leaves other keys alone. Tables listed in `own_keys` are upserted
-    row by row instead. `folders` names the columns by which a table is partitioned.
+    its index, in every table, and leaves other keys alone. `folders` names the columns by which a
+    table is partitioned. If two jobs write at once, the second to commit fails.
     """
 
     spark: SparkSession
@@ -55,62 +58,71 @@ class Store:
     index: str
     key: Sequence[str]
     folders: Mapping[str, Sequence[str]] = field(default_factory=dict)
-    own_keys: Mapping[str, Sequence[str]] = field(default_factory=dict)
 
     def runs(self) -> list[Run]:
         """The committed runs that still matter, oldest first."""
-        matches = filter(None, map(_COMMIT_NAME.fullmatch, self._commits().child_names()))
-        runs = sorted(Run(int(match[1]), match[2], bool(match[3])) for match in matches)
-        start = max((i for i, run in enumerate(runs) if run.complete), default=0)
-        return runs[start:]
+        return [Run(**run) for run in self._manifest()["runs"]]
+
+    def tables(self) -> list[str]:
+        return list(self._manifest()["schemas"])
+
+    def last_label(self) -> str | None:
+        """The label of the latest run, by which a writer can tell that it already committed."""
+        return self._manifest()["label"]
 
     def read(self, table: str | None = None) -> DataFrame:
-        """A table's current rows, by default the index's, each with the `run_no` that wrote it."""
-        table = table or self.index
+        """A table's current rows, by default the index's, each with the `run_no` that wrote it.
+
+        The result stands for certain files, so read again after a write that may replace them.
+        """
         runs = self.runs()
         if not runs:
             raise NoOutputError(f"no finished run in {self.root}")
-        rows = self._all_versions(table, runs)
-        if len(runs) == 1:
-            return rows
-        if table == self.index or table in self.own_keys:
-            return first_rows(rows, self.own_keys.get(table, self.key), [F.desc("run_no")])
-        index = self._all_versions(self.index, runs)
-        latest = index.groupBy(*self.key).agg(F.max("run_no").alias("run_no"))
-        return lookup(rows, latest, [*self.key, "run_no"], "left_semi").select(*rows.columns)
+        return self._latest_rows(table or self.index, runs)
 
     def read_if_any(self, table: str | None = None) -> DataFrame | None:
         """As `read`, but None before the first run."""
         return self.read(table) if self.runs() else None
 
-    def last_label(self) -> str | None:
-        """The label of the latest run, by which a writer can tell that it already committed."""
-        runs = self.runs()
-        return self._manifest(runs[-1])["label"] if runs else None
+    def begin(self) -> Run:
+        """The next run, for a job that puts files into its `attempt_folder` before `write`."""
+        return Run(self._last_number() + 1)
 
-    def write(
-        self, tables: Mapping[str, DataFrame], label: str | None = None, complete: bool = False
-    ) -> Run:
-        """Write the tables as the next run and commit it."""
-        earlier = self.runs()
-        if earlier and set(self._manifest(earlier[-1])["schemas"]) != set(tables):
-            raise OutputConflictError(f"{self.root} holds the tables of another kind of job")
-        run = self.write_uncommitted(tables, complete)
-        if run.number != self._next_number():
-            raise OutputConflictError(f"another job has written to {self.root} in the meantime")
-        schemas = {name: df.schema.jsonValue() for name, df in tables.items()}
-        (self._commits() / run.commit_name).publish_text(
-            json.dumps({"label": label, "schemas": schemas})
-        )
-        return run
+    def attempt_folder(self, run: Run, name: str) -> str:
+        """Where to write what is to become `<root>/<name>/run_no=<number>` on commit."""
+        return f"{self.root}/_attempts/{run.attempt}/{name}"
 
-    def write_uncommitted(self, tables: Mapping[str, DataFrame], complete: bool = False) -> Run:
-        """Write the data files of a run, all tables at once. Readers do not see them."""
-        run = Run(self._next_number(), complete=complete)
+    def write(
+        self, tables: Mapping[str, DataFrame], run: Run | None = None, complete: bool = False
+    ) -> None:
+        """Write the tables as one run and commit it. A `complete` run replaces all keys."""
+        run, earlier = self.write_uncommitted(tables, run), self.runs()
+        kept = [] if complete or not earlier else self._outlasting(run, tables[self.index].schema)
+        self._commit(run, kept, tables)
+
+    def append(self, tables: Mapping[str, DataFrame], label: str) -> None:
+        """As `write`, for one of many small updates. It reads nothing of what is stored.
+
+        Only when the latest `RUNS_PER_FOLD` runs are of one level are they folded into one of the
+        next. So the number of runs, and the times that a row is rewritten, grow logarithmically.
+        """
+        self._commit(self.write_uncommitted(tables), self.runs(), tables, label)
+        while len(last := self.runs()[-RUNS_PER_FOLD:]) == RUNS_PER_FOLD:
+            if last[0].level != last[-1].level:
+                break
+            self._fold(RUNS_PER_FOLD)
+
+    def compact(self) -> None:
+        """Rewrite the current rows as one run, after which a plain read of each table is right."""
+        self._fold(len(self.runs()))
+
+    def write_uncommitted(self, tables: Mapping[str, DataFrame], run: Run | None = None) -> Run:
+        """Write the data files of a run, all tables at once. No reader sees them."""
+        run = run or self.begin()
 
         def write_table(name: str) -> None:
             writer = tables[name].write.partitionBy(*self.folders.get(name, ()))
-            writer.parquet(self._folder(name, run))
+            writer.parquet(self.attempt_folder(run, name))
 
         with ThreadPoolExecutor(len(tables)) as pool:
             writes = [
@@ -121,34 +133,94 @@ class Store:
             finished.result()
         return run
 
-    def compact(self) -> Run:
-        """Rewrite the current rows as one run. Earlier runs and commits can then be retired."""
-        manifest = self._manifest(self.runs()[-1])
-        current = {name: self.read(name).drop("run_no") for name in manifest["schemas"]}
+    def _fold(self, count: int) -> None:
+        """Replace the last `count` runs by one. Files other than tables stay where they are."""
+        run, runs = self.begin(), self.runs()
         tables = {
-            name: rows.hint("rebalance", *self.folders.get(name, self.key))
-            for name, rows in current.items()
+            name: self._latest_rows(name, runs[-count:])
+            .drop("run_no")
+            .hint("rebalance", *self.folders.get(name, self.key))
+            for name in self.tables()
         }
-        return self.write(tables, manifest["label"], complete=True)
+        self.write_uncommitted(tables, run)
+        folded = replace(run, level=runs[-count].level + 1)
+        self._commit(folded, runs[:-count], tables, self.last_label())
+
+    def _outlasting(self, run: Run, index_schema: StructType) -> list[Run]:
+        """The committed runs that still hold a current key if the uncommitted one counts."""
+        new = self.spark.read.schema(index_schema).parquet(self.attempt_folder(run, self.index))
+        holders = unmatched(self.read(), new, self.key).select("run_no").distinct().collect()
+        return [earlier for earlier in self.runs() if (earlier.number,) in holders]
+
+    def _commit(
+        self, run: Run, kept: list[Run], tables: Mapping[str, DataFrame], label: str | None = None
+    ) -> None:
+        earlier = self.runs()
+        if earlier and set(self.tables()) != set(tables):
+            raise OutputConflictError(f"{self.root} holds the tables of another kind of job")
+        attempt = f"_attempts/{run.attempt}"
+        written = self._path(attempt).child_names()
+        moves = [
+            (f"{name}/{old.folder_name}", f"_replaced/{name}/{old.folder_name}")
+            for old in earlier
+            if old not in kept
+            for name in written
+        ]
+        moves += [(f"{attempt}/{name}", f"{name}/{run.folder_name}") for name in written]
+        manifest = {
+            "label": label,
+            "runs": [asdict(each) for each in (*kept, run)],
+            "schemas": {name: df.schema.jsonValue() for name, df in tables.items()},
+            "moves": moves,
+        }
+        if not self._path(f"_commits/{run.number}").create_once(_MANIFEST, json.dumps(manifest)):
+            raise OutputConflictError(f"another job has written to {self.root} in the meantime")
+        self._carry_out(moves)
+
+    def _manifest(self) -> dict:
+        """The latest commit. If its job died before moving the folders, that is made up for."""
+        number = self._last_number()
+        if number == 0:
+            return {"label": None, "runs": [], "schemas": {}}
+        manifest = json.loads(self._path(f"_commits/{number}/{_MANIFEST}").read_text())
+        last_source, _ = manifest["moves"][-1]
+        if self._path(last_source).exists():
+            self._carry_out(manifest["moves"])
+        return manifest
+
+    def _carry_out(self, moves: list[tuple[str, str]]) -> None:
+        for source, target in moves:
+            self._path(source).move_if_there(self._path(target))
+
+    def _last_number(self) -> int:
+        """Commits are numbered without gaps, so the last is found without listing them all."""
+        commits, last, step = self._path("_commits"), 0, 1
+        while step:
+            if (commits / str(last + step)).exists():
+                last, step = last + step, step * 2
+            else:
+                step //= 2
+        return last
+
+    def _latest_rows(self, table: str, runs: list[Run]) -> DataFrame:
+        rows = self._all_versions(table, runs)
+        if len(runs) == 1:
+            return rows
+        if table == self.index:
+            return first_rows(rows, self.key, [F.desc("run_no")])
+        index = self._all_versions(self.index, runs)
+        latest = index.groupBy(*self.key).agg(F.max("run_no").alias("run_no"))
+        return lookup(rows, latest, [*self.key, "run_no"], "left_semi").select(*rows.columns)
 
     def _all_versions(self, table: str, runs: list[Run]) -> DataFrame:
-        schema = StructType.fromJson(self._manifest(runs[-1])["schemas"][table])
+        schema = StructType.fromJson(self._manifest()["schemas"][table])
         columns = [*schema.names, "run_no"]
         return (
-            self.spark.read.schema(schema.add("run_no", "integer").add("attempt", "string"))
+            self.spark.read.schema(schema.add("run_no", "integer"))
             .option("basePath", f"{self.root}/{table}")
-            .parquet(*[self._folder(table, run) for run in runs])
+            .parquet(*[f"{self.root}/{table}/{run.folder_name}" for run in runs])
             .select(*columns)
         )
 
-    def _next_number(self) -> int:
-        return max((run.number for run in self.runs()), default=0) + 1
-
-    def _manifest(self, run: Run) -> dict:
-        return json.loads((self._commits() / run.commit_name).read_text())
-
-    def _commits(self) -> SharedPath:
-        return SharedPath(self.spark, f"{self.root}/_commits")
-
-    def _folder(self, table: str, run: Run) -> str:
-        return f"{self.root}/{table}/run_no={run.number}/attempt={run.attempt}"
+    def _path(self, name: str) -> SharedPath:
+        return SharedPath(self.spark, f"{self.root}/{name}")

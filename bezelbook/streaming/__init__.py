@@ -1,5 +1,7 @@
 """Structured Streaming jobs that keep stored tables current as files arrive.
 
 Rows may land days late and be delivered again at any time, and none may be lost for it. So no job
-sets a watermark; what it remembers of order rows is kept as masks of their numbers, on disk.
+sets a watermark. Running values live in Spark's keyed state, on disk, with one bit for each order
+row that has been seen. A micro-batch touches only its own keys and reads nothing back from its
+output, so it costs what it brings.
 """

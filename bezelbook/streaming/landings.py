@@ -1,28 +1,31 @@
 """Matching announced uploads with the rows that land for them, whichever comes first."""
 
+from collections.abc import Iterator
 from datetime import timedelta
 
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from bezelbook.functions.masks import row_mask, stretch_base
-from bezelbook.functions.numbers import total
-from bezelbook.operators.joins import lookup
+from bezelbook.functions.masks import row_bit, stretch_base
 from bezelbook.sinks.store import Store
-from bezelbook.streaming.runner import run_summary
+from bezelbook.streaming.runner import run_stream
 
 LANDING_WINDOW = timedelta(days=7)
 LATE_AFTER = timedelta(hours=1)
 
-_MICROS_PER_SECOND = 1_000_000
-_UPLOAD = ["book_id", "form", "uploaded_at"]
+_SECOND = timedelta(seconds=1)
+# An event is the mask of a stretch's rows that landed at one time, or an upload, which has none.
+_EVENT_SCHEMA = "book_id bigint, micros bigint, base bigint, mask bigint"
+_TALLY = ("book_id", "landed_rows", "late_rows", "max_delay")
 
 
 def landing_store(spark: SparkSession, folder: str) -> Store:
-    """A tally for each of the announced `books`, and the uploads and landings as its `parts`."""
-    parts = {"parts": ["book_id", "received_at", "base"]}
-    return Store(spark, folder, "books", ["book_id"], own_keys=parts)
+    """A tally for each of the announced `books`."""
+    return Store(spark, folder, "books", ["book_id"])
 
 
 def track_landings(
@@ -30,14 +33,28 @@ def track_landings(
 ) -> StreamingQuery:
     """Keep the store's tallies current from the streams of uploads and of order rows.
 
-    A stream-to-stream join without a watermark would keep every row for ever, and those of one
-    book in one task. Here rows are reduced to counts by time of landing before they meet an upload.
+    A stream-to-stream join without a watermark would keep every row for ever, and send those of
+    one book to one task. Here rows are folded into masks before they are shuffled to their book's
+    state, which holds those masks and the time of the upload.
     """
-    landings = rows.groupBy("book_id", "received_at", stretch_base()).agg(
-        F.bit_count(row_mask()).alias("rows")
+    announced = uploads.where(F.col("form") == "rows").select(
+        "book_id", F.unix_micros("uploaded_at"), F.lit(0), F.lit(0)
     )
-    events = uploads.select(*_UPLOAD).unionByName(landings, allowMissingColumns=True)
-    return run_summary(events, store, _tally, interval)
+    tallies = (
+        rows.select("book_id", F.unix_micros("received_at"), stretch_base(), row_bit())
+        .toDF("book_id", "micros", "base", "bit")
+        .mapInArrow(_fold_into_masks, _EVENT_SCHEMA)
+        .union(announced)
+        .groupBy("book_id")
+        .applyInPandasWithState(
+            _tally,
+            ", ".join(f"{name} bigint" for name in _TALLY),
+            "uploaded bigint, landings array<array<bigint>>",
+            "update",
+            GroupStateTimeout.NoTimeout,
+        )
+    )
+    return run_stream(tallies, store, interval=interval)
 
 
 def landing_report(store: Store) -> DataFrame:
@@ -47,25 +64,36 @@ def landing_report(store: Store) -> DataFrame:
         .when(F.col("late_rows") > 0, "late")
         .otherwise("on_time")
     )
-    return (
-        store.read()
-        .where(F.col("form") == "rows")
-        .select("book_id", "landed_rows", "late_rows", "max_delay", status.alias("status"))
-    )
+    return store.read().select(*_TALLY, status.alias("status"))
 
 
-def _tally(events: DataFrame) -> DataFrame:
-    """Match all events of a book with its upload. That is an event too, so none goes unlisted."""
-    uploads = events.where(F.col("uploaded_at").isNotNull()).select(*_UPLOAD)
-    micros = F.unix_micros("received_at") - F.unix_micros("uploaded_at")
-    matches = micros.between(0, LANDING_WINDOW // timedelta(microseconds=1))
-    delay = F.when(matches, F.floor(micros / _MICROS_PER_SECOND))
-    return (
-        lookup(events.select("book_id", "received_at", "rows"), uploads, ["book_id"], "inner")
-        .groupBy(*_UPLOAD)
-        .agg(
-            total(F.when(matches, F.col("rows"))).alias("landed_rows"),
-            total(F.when(delay > LATE_AFTER.total_seconds(), F.col("rows"))).alias("late_rows"),
-            F.max(delay).alias("max_delay"),
-        )
-    )
+def _fold_into_masks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    stretch = ["book_id", "micros", "base"]
+    for batch in batches:
+        bits = pa.table(batch).group_by([*stretch, "bit"], use_threads=False).aggregate([])
+        masks = bits.group_by(stretch, use_threads=False).aggregate([("bit", "sum")])
+        yield from masks.rename_columns({"bit_sum": "mask"}).to_batches()
+
+
+def _tally(key: tuple, events: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    uploaded, landings = state.get if state.exists else (None, [])
+    masks = {(micros, base): mask for micros, base, mask in landings}
+    for arrived in events:
+        for micros, base, mask in arrived[["micros", "base", "mask"]].to_numpy().tolist():
+            if mask:
+                masks[micros, base] = masks.get((micros, base), 0) | mask
+            else:
+                uploaded = micros
+    state.update((uploaded, [[*stretch, mask] for stretch, mask in masks.items()]))
+    if uploaded is None:
+        return
+
+    matches = [
+        (delay // _SECOND, (mask % 2**64).bit_count())
+        for (micros, _), mask in masks.items()
+        if timedelta(0) <= (delay := timedelta(microseconds=micros - uploaded)) <= LANDING_WINDOW
+    ]
+    landed = sum(rows for _, rows in matches)
+    late = sum(rows for seconds, rows in matches if seconds > LATE_AFTER // _SECOND)
+    longest = max((seconds for seconds, _ in matches), default=None)
+    yield pd.DataFrame([(*key, landed, late, longest)], columns=_TALLY)

@@ -1,32 +1,31 @@
 """Order lines and their diamond totals, kept current while stone rows arrive in any order.
 
-A book's footer is its last rows, which a stream never knows for sure. But a row that has enough
-rows after it is in the body for good. So each book's highest rows are held back, and all others are
-added to their serial's running totals, once. No order row is read a second time.
+A book's footer is its last rows, which a stream never knows for sure. But a row that arrives with
+enough rows after it is in the body for good, and is added to its serial's running totals. The few
+others are stored beside those totals, and count as soon as they are no longer the book's last.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bezelbook.clients import DEFAULT_PROFILE, ClientProfile
-from bezelbook.functions.masks import has_row, row_mask, stretch_base
-from bezelbook.functions.numbers import CELL_TOTAL, or_zero, round_weight, to_number, total
-from bezelbook.operators.footers import ROW_KEY, distinct_body_rows, last_rows
-from bezelbook.operators.joins import lookup, matching, restrict_to
+from bezelbook.functions.numbers import CELL_TOTAL, round_weight, to_number, total
+from bezelbook.operators.footers import ROW_KEY
+from bezelbook.operators.joins import unmatched
 from bezelbook.operators.lines import SERIAL
+from bezelbook.operators.ordering import top_rows
 from bezelbook.sinks.store import Store
-from bezelbook.staging import stage
+from bezelbook.streaming.deliveries import first_deliveries
 from bezelbook.streaming.runner import run_stream
 
-_STRETCH = ["book_id", "base"]
 _FIRST_ROW = ["row_no", "item_id", "ext_item_id"]
+_DIAMOND_CELLS = {"carats": "qty_1", "stones": "pds_cw_qty"}
 
 
 def live_line_store(spark: SparkSession, folder: str) -> Store:
-    """The running totals of the `serials`, masks of the rows `seen`, and the rows `held` back."""
-    upserted = {"serials": SERIAL, "seen": _STRETCH}
-    return Store(spark, folder, "books", ["book_id"], own_keys=upserted)
+    """The first row and totals of the `serials`, and apart from them each possible `footer_row`."""
+    return Store(spark, folder, "serials", [*SERIAL, "footer_row"])
 
 
 def follow_rows(
@@ -35,21 +34,25 @@ def follow_rows(
     profile: ClientProfile = DEFAULT_PROFILE,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Keep the store current from a stream of order rows."""
+    """Keep the store current from a stream of order rows. Only changed serials are written."""
     counted = (F.col("item_id_stone") == profile.diamond_stone) & F.col("wo_srl").isNotNull()
-    stones = rows.select(
-        *SERIAL,
-        *_FIRST_ROW,
-        F.when(counted, to_number(F.col("qty_1"))).alias("carats"),
-        F.when(counted, to_number(F.col("pds_cw_qty"))).alias("stones"),
+    cells = [F.when(counted, F.col(cell)).alias(name) for name, cell in _DIAMOND_CELLS.items()]
+    footer_row = F.when(F.col("rows_after") < profile.footer_rows, F.col("row_no"))
+    serials = (
+        first_deliveries(rows.select(*SERIAL, *_FIRST_ROW, *cells))
+        .withColumns({name: to_number(F.col(name)) for name in _DIAMOND_CELLS})
+        .transform(_add_up, *SERIAL, footer_row.alias("footer_row"))
     )
-    return run_stream(stones, store, lambda batch: _absorb(batch, store, profile), interval)
+    return run_stream(serials, store, interval=interval)
 
 
-def live_lines(store: Store) -> DataFrame:
+def live_lines(store: Store, profile: ClientProfile = DEFAULT_PROFILE) -> DataFrame:
     """The lines as of now. A serial loses its line if an earlier row without an item lands."""
-    lines = store.read("serials").where(F.col("item_id").isNotNull())
-    return lines.select(
+    stored = store.read()
+    candidates = stored.where(F.col("footer_row").isNotNull())
+    footers = top_rows(candidates, ["book_id"], [F.desc("footer_row")], profile.footer_rows)
+    serials = _add_up(unmatched(stored, footers, ROW_KEY), *SERIAL)
+    return serials.where(F.col("item_id").isNotNull()).select(
         *ROW_KEY,
         "wo_srl",
         "item_id",
@@ -59,40 +62,7 @@ def live_lines(store: Store) -> DataFrame:
     )
 
 
-def _absorb(arrived: DataFrame, store: Store, profile: ClientProfile) -> dict[str, DataFrame]:
-    marked, pending, earlier = arrived.select("*", stretch_base()), arrived, None
-    if store.runs():
-        seen, held, earlier = (
-            restrict_to(store.read(table), arrived).drop("run_no")
-            for table in ("seen", "held", "serials")
-        )
-        marked = stage(lookup(marked, seen, _STRETCH).where(~has_row(or_zero("rows"))))
-        pending = marked.select(*arrived.columns).unionByName(held)
-    else:
-        marked = marked.withColumn("rows", F.lit(0))
-
-    tails = stage(last_rows(pending, profile.footer_rows))
-    all_seen = row_mask().bitwiseOR(or_zero(F.max("rows")))
-    return {
-        "books": tails.where(F.col("place") == 1).select("book_id"),
-        "held": matching(pending, tails, ROW_KEY).distinct(),
-        "seen": marked.groupBy(*_STRETCH).agg(all_seen.alias("rows")),
-        "serials": _add_up(distinct_body_rows(pending, pending, profile.footer_rows), earlier),
-    }
-
-
-def _add_up(released: DataFrame, earlier: DataFrame | None) -> DataFrame:
-    """The new totals of the released rows' serials. Earlier totals count like one more row."""
-    rows = released.withColumn("is_new", F.lit(True))
-    if earlier is not None:
-        rows = rows.unionByName(earlier.withColumn("is_new", F.lit(False)))
-    return (
-        rows.groupBy(*SERIAL)
-        .agg(
-            F.bool_or("is_new").alias("changed"),
-            F.min(F.struct(*_FIRST_ROW)).alias("first"),
-            *[total(name).cast(CELL_TOTAL).alias(name) for name in ("carats", "stones")],
-        )
-        .where("changed")
-        .select(*SERIAL, "first.*", "carats", "stones")
-    )
+def _add_up(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    totals = [total(name).cast(CELL_TOTAL).alias(name) for name in _DIAMOND_CELLS]
+    summed = rows.groupBy(*keys).agg(F.min(F.struct(*_FIRST_ROW)).alias("first"), *totals)
+    return summed.select("*", "first.*").drop("first")

@@ -6,27 +6,24 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bezelbook.clients import DEFAULT_PROFILE, ClientProfile
 from bezelbook.functions.dates import utc_hour
-from bezelbook.functions.masks import row_mask, stretch_base
-from bezelbook.functions.numbers import CELL_TOTAL, or_zero, to_number
+from bezelbook.functions.numbers import CELL_TOTAL, to_number, total
 from bezelbook.operators.edits import latest_states
-from bezelbook.operators.joins import flag_matches, matching, restrict_to
 from bezelbook.sinks.store import Store
 from bezelbook.staging import stage
-from bezelbook.streaming.runner import run_stream, run_summary
+from bezelbook.streaming.deliveries import first_deliveries
+from bezelbook.streaming.runner import run_stream
 
 ALERT_KEY = ["book_id", "ext_item_id"]
 
-_SIGHTING = ("row_no", "received_at")
+# Adaptive execution is off in a stream with state, so a hot style is split by hand.
+_STYLE_LANES = 8
 
 
 def hour_store(spark: SparkSession, folder: str) -> Store:
-    """The totals of the `hours`, and the stretches of books that are their `parts`."""
-    parts = {"parts": ["hour_start", "book_id", "base"]}
-    return Store(spark, folder, "hours", ["hour_start"], own_keys=parts)
+    return Store(spark, folder, "hours", ["hour_start"])
 
 
 def alert_store(spark: SparkSession, folder: str) -> Store:
-    """The `alerts`, and the `evidence` for each: masks of the rows that name its style."""
     return Store(spark, folder, "alerts", ALERT_KEY)
 
 
@@ -42,35 +39,29 @@ def count_intake(
 ) -> StreamingQuery:
     """Keep the rows, books and diamond carats of each UTC hour of receipt current.
 
-    The stream's state has one entry per hour and stretch of a book, which a copy cannot change.
+    The stream's state is the totals of each hour, the books of each hour, and a bit for each row.
     """
-    is_diamond = F.col("item_id_stone") == profile.diamond_stone
-    diamond = F.when(is_diamond, F.struct("row_no", to_number(F.col("qty_1")).alias("carats")))
-    diamonds = F.collect_set("diamond")
-    carats = F.aggregate(
-        diamonds["carats"],
-        F.lit(0).cast(CELL_TOTAL),
-        lambda so_far, carats: (so_far + or_zero(carats)).cast(CELL_TOTAL),
+    is_diamond = F.col("item_id_stone").eqNullSafe(profile.diamond_stone)
+    timed = rows.select(
+        "book_id",
+        "row_no",
+        F.unix_seconds(utc_hour("received_at")).alias("hour"),
+        is_diamond.alias("is_diamond"),
+        F.when(is_diamond, F.col("qty_1")).alias("carats"),
     )
-    stretches = (
-        rows.withColumn("diamond", diamond)
-        .groupBy(utc_hour("received_at").alias("hour_start"), "book_id", stretch_base())
+    new_books = timed.select("hour", "book_id").dropDuplicates()
+    hours = (
+        first_deliveries(timed)
+        .unionByName(new_books, allowMissingColumns=True)
+        .groupBy(F.timestamp_seconds("hour").alias("hour_start"))
         .agg(
-            F.bit_count(row_mask()).alias("row_count"),
-            F.size(diamonds).alias("diamond_rows"),
-            carats.alias("diamond_carats"),
+            F.count("row_no").alias("row_count"),
+            F.count_if(F.col("row_no").isNull()).alias("books"),
+            F.count_if("is_diamond").alias("diamond_rows"),
+            total(to_number(F.col("carats"))).cast(CELL_TOTAL).alias("diamond_carats"),
         )
     )
-
-    def by_hour(parts: DataFrame) -> DataFrame:
-        return parts.groupBy("hour_start").agg(
-            F.sum("row_count").alias("row_count"),
-            F.count_distinct("book_id").alias("books"),
-            F.sum("diamond_rows").alias("diamond_rows"),
-            F.sum("diamond_carats").cast(CELL_TOTAL).alias("diamond_carats"),
-        )
-
-    return run_summary(stretches, store, by_hour, interval)
+    return run_stream(hours, store, interval=interval)
 
 
 def raise_style_alerts(
@@ -78,30 +69,27 @@ def raise_style_alerts(
 ) -> StreamingQuery:
     """Keep one alert per book and single style that the master lacks.
 
-    The stream itself has no state. Only suspect rows are remembered, as an alert's evidence, and
-    the alert is counted afresh from them whenever more arrive.
+    Only suspect rows reach the stream's state, which is the alerts and a bit for each such row.
+    The master is that of when the stream starts.
     """
-
-    def update_alerts(arrived: DataFrame) -> dict[str, DataFrame]:
-        styles = master.select(F.col("style_code").alias("ext_item_id"))
-        stretches = arrived.groupBy(*ALERT_KEY, stretch_base()).agg(
-            row_mask().alias("rows"), *[F.min(name).alias(f"first_{name}") for name in _SIGHTING]
+    each_lane = F.explode(F.sequence(F.lit(0), F.lit(_STYLE_LANES - 1))).alias("lane")
+    styles = master.select(F.col("style_code").alias("ext_item_id")).distinct()
+    lane = F.pmod(F.hash("book_id", "row_no"), F.lit(_STYLE_LANES)).alias("lane")
+    suspects = (
+        rows.where(~F.col("ext_item_id").rlike("[+&]"))
+        .select(*ALERT_KEY, "row_no", F.unix_micros("received_at").alias("received"), lane)
+        .join(stage(styles).select("*", each_lane), ["ext_item_id", "lane"], "left_anti")
+    )
+    alerts = (
+        first_deliveries(suspects.drop("lane"))
+        .groupBy(*ALERT_KEY)
+        .agg(
+            F.min("row_no").alias("first_row_no"),
+            F.timestamp_micros(F.min("received")).alias("first_received_at"),
+            F.count("*").alias("stone_rows"),
         )
-        firsts = [F.min(f"first_{name}").alias(f"first_{name}") for name in _SIGHTING]
-        checked = flag_matches(stretches, styles, ["ext_item_id"], "known")
-        evidence = stage(checked.where(~F.col("known")).drop("known"))
-        earlier = store.read_if_any("evidence")
-        if earlier is not None:
-            reopened = matching(restrict_to(earlier, evidence), evidence, ALERT_KEY).drop("run_no")
-            merged = evidence.unionByName(reopened).groupBy(*ALERT_KEY, "base")
-            evidence = stage(merged.agg(F.bit_or("rows").alias("rows"), *firsts))
-        stone_rows = F.sum(F.bit_count("rows")).alias("stone_rows")
-        alerts = evidence.groupBy(*ALERT_KEY).agg(*firsts, stone_rows)
-        return {"alerts": alerts, "evidence": evidence}
-
-    single_style = ~F.col("ext_item_id").rlike("[+&]")
-    singles = rows.where(single_style).select(*ALERT_KEY, *_SIGHTING)
-    return run_stream(singles, store, update_alerts, interval)
+    )
+    return run_stream(alerts, store, interval=interval)
 
 
 def follow_style_edits(

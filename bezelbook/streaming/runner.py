@@ -1,14 +1,11 @@
 """Running a stream into a store, exactly once."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from bezelbook.operators.joins import restrict_to
-from bezelbook.operators.ordering import first_rows
+from bezelbook.session import default_settings
 from bezelbook.sinks.store import Store
 from bezelbook.staging import stage, staging_scope
 
@@ -37,13 +34,13 @@ def run_stream(
             # The batch still has to be computed for the state of the stream to advance.
             batch.write.format("noop").mode("append").save()
         elif to_tables is None:
-            store.write({store.index: batch}, label)
+            store.append({store.index: batch}, label)
         else:
             with staging_scope(store.spark):
-                store.write(to_tables(stage(batch, store.spark)), label)
+                store.append(to_tables(stage(batch, store.spark)), label)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with _streaming_defaults(stream.sparkSession):
+    with default_settings(stream.sparkSession, _streaming_defaults(stream.sparkSession)):
         query = (
             stream.writeStream.outputMode("update")
             .foreachBatch(commit)
@@ -56,42 +53,12 @@ def run_stream(
     return query
 
 
-def run_summary(
-    parts: DataFrame,
-    store: Store,
-    summarize: Callable[[DataFrame], DataFrame],
-    interval: str | None = None,
-) -> StreamingQuery:
-    """Keep a summary of a streaming aggregate current, which a stream cannot aggregate again.
-
-    Each micro-batch upserts what it changed into the store's table `parts`. `summarize` then makes
-    the index rows afresh from all their parts, but only for the keys that the batch touched.
-    """
-
-    def refresh(changed: DataFrame) -> dict[str, DataFrame]:
-        current, earlier = changed, store.read_if_any("parts")
-        if earlier is not None:
-            touched = restrict_to(earlier, changed, *store.key)
-            versions = touched.unionByName(changed, allowMissingColumns=True)
-            current = first_rows(versions, store.own_keys["parts"], [F.desc_nulls_first("run_no")])
-        return {"parts": changed, store.index: summarize(current)}
-
-    return run_stream(parts, store, refresh, interval)
-
-
-@contextmanager
-def _streaming_defaults(spark: SparkSession) -> Iterator[None]:
-    """Supply the settings that the session leaves open. A stream copies them when it starts."""
-    defaults = {
+def _streaming_defaults(spark: SparkSession) -> dict[str, str]:
+    """A stream copies the session's settings when it starts."""
+    return {
         f"{_STATE_STORE}.providerClass": _ROCKSDB,
         f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        # That check guards chained stateful steps against watermarks, and no stream here has one.
+        "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
     }
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -1,15 +1,19 @@
 """Handling books as they are uploaded: landing their files, and converting their rows."""
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from bezelbook.functions.numbers import or_zero
 from bezelbook.operators.columns import require_columns
 from bezelbook.operators.grids import SHEET, data_rows, order_sheets
 from bezelbook.operators.joins import lookup, restrict_to
 from bezelbook.operators.lines import REQUIRED_COLUMNS
-from bezelbook.operators.versions import VERSION_COLUMNS, book_versions, version_changes
+from bezelbook.operators.versions import VERSION_COLUMNS
 from bezelbook.plans.conversion import Conversion, name_outputs
 from bezelbook.plans.options import Masters, Options
 from bezelbook.sinks.store import Store
@@ -41,16 +45,27 @@ def convert_uploads(
     The book that it replaces is stored again without rows, which removes all its sheets. `rows`
     and the masters are those of when the stream starts, so run it on a schedule if they change.
     """
-    require_columns(order_rows=(rows, REQUIRED_COLUMNS))
+    require_columns(uploads=(uploads, VERSION_COLUMNS), order_rows=(rows, REQUIRED_COLUMNS))
 
-    def convert(announced: DataFrame) -> dict[str, DataFrame]:
-        arrivals = stage(book_versions(announced, restrict_to(rows, announced)))
-        changes = stage(version_changes(arrivals, store.read_if_any()))
-        newest = restrict_to(rows, changes.where("is_current"))
+    def convert(changes: DataFrame) -> dict[str, DataFrame]:
+        newest = stage(restrict_to(rows, changes.where("is_current")))
         conversion = Conversion.of(newest, masters, options)
-        return conversion.tables(conversion.tally(name_outputs(changes, options)))
+        return conversion.tables(conversion.tally(name_outputs(changes.distinct(), options)))
 
-    return run_stream(uploads.select(*VERSION_COLUMNS), store, convert, interval)
+    changes = (
+        uploads.select("book_id", "file_name", F.unix_micros("uploaded_at").alias("uploaded_at"))
+        .join(stage(rows.select("book_id").distinct()), "book_id", "left_semi")
+        .groupBy("file_name")
+        .applyInPandasWithState(
+            _changed_versions,
+            "book_id bigint, file_name string, uploaded_at bigint, is_current boolean",
+            "uploaded_at bigint, book_id bigint",
+            "update",
+            GroupStateTimeout.NoTimeout,
+        )
+        .withColumn("uploaded_at", F.timestamp_micros("uploaded_at"))
+    )
+    return run_stream(changes, store, convert, interval)
 
 
 def current_sheets(store: Store) -> DataFrame:
@@ -61,6 +76,24 @@ def current_sheets(store: Store) -> DataFrame:
     )
 
 
+def _changed_versions(
+    key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """A file name's arrivals, and the version that they displace. The state is the current one."""
+
+    def report(versions: set[tuple[int, int]], is_current: bool) -> pd.DataFrame:
+        listed = pd.DataFrame(sorted(versions), columns=["uploaded_at", "book_id"], dtype="int64")
+        return listed.assign(file_name=key[0], is_current=is_current)
+
+    before = current = {tuple(state.get)} if state.exists else set()
+    for arrived in arrivals:
+        rivals = current | set(zip(arrived["uploaded_at"].tolist(), arrived["book_id"].tolist()))
+        current = {max(rivals)}
+        yield report(rivals - current, False)
+    yield report(current - before, True)
+    state.update(*current)
+
+
 def _land_files(files: DataFrame) -> dict[str, DataFrame]:
     scanned = stage(read_cells(files))
     grid = scanned.where("readable").select(*SHEET, "row_no", "cells")

@@ -52,7 +52,7 @@ def test_each_unit_is_exported_or_rejected_and_a_rerun_replaces_its_book(spark,
     assert_rows(store.read("rejects").select("row_no", "reason"), rejects)
     counts = [(1, 2, 3, 1, 3), (2, 1, 1, 0, 0), (3, 0, 0, 0, 0)]
     assert_rows(store.read("status").select("book_id", *conversion.BOOK_COUNTS), counts)
-    (set_folder,) = tmp_path.glob("orders/*/*/merged_set=1/alloy=GA18/grade=VVS-GH")
+    (set_folder,) = tmp_path.glob("orders/*/merged_set=1/alloy=GA18/grade=VVS-GH")
     assert spark.read.parquet(str(set_folder)).columns[-29:] == ORDER_ENTRY.headers
 
     revised = order_rows(spark, {1: one_line_each({"item_id": PLATINUM_RING})})

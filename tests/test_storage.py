@@ -9,7 +9,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from bezelbook.errors import MissingSettingsError, OutputConflictError
-from bezelbook.sinks.store import Store
+from bezelbook.files import SharedPath
+from bezelbook.sinks.store import RUNS_PER_FOLD, Store
 from bezelbook.staging import checkpoint_root, stage, staging_scope
 from tests.support.compare import assert_rows
 from tests.support.frames import frame
@@ -30,8 +31,8 @@ def tables(spark, books: dict[int, list[str]]) -> dict:
 
 def test_a_run_replaces_all_rows_of_its_keys_and_no_others(spark, store):
     store.write(tables(spark, {1: ["a", "b"], 2: ["07"], 3: ["d"]}))
-    store.write(tables(spark, {1: ["e"], 3: [], 4: ["f"]}), label="second")
-    store.write(tables(spark, {}), label="third")
+    store.write(tables(spark, {1: ["e"], 3: [], 4: ["f"]}))
+    store.append(tables(spark, {}), label="third")
     assert_rows(store.read("rows"), [(1, "e", 2), (2, "07", 1), (4, "f", 2)])
 
     store.compact()
@@ -52,6 +53,46 @@ def test_a_run_that_fails_in_one_table_changes_none(spark, store):
     assert_rows(store.read("rows"), [(1, "c", 2)])
 
 
+def test_a_plain_read_sees_neither_unfinished_nor_replaced_runs(spark, store):
+    store.write(tables(spark, {1: ["a", "b"]}))
+    store.write(tables(spark, {2: ["c"]}))
+    store.write_uncommitted(tables(spark, {1: ["unfinished"]}))
+    store.write(tables(spark, {1: ["d"]}))
+    plain = spark.read.parquet(f"{store.root}/rows").select("book_id", "text")
+    assert_rows(plain, [(1, "d"), (2, "c")])
+    assert spark.read.parquet(f"{store.root}/_replaced/rows/run_no=1").count() == 2
+
+
+def test_only_one_of_two_jobs_can_commit_a_run_number(spark, store):
+    first, second = store.begin(), store.begin()
+    store.write(tables(spark, {1: ["a"]}), first)
+    with pytest.raises(OutputConflictError):
+        store.write(tables(spark, {1: ["b"]}), second)
+    assert_rows(store.read("rows"), [(1, "a", 1)])
+
+
+def test_a_folder_is_created_once_even_if_both_jobs_found_it_missing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(SharedPath, "exists", lambda path: False)
+    commit = SharedPath(spark, str(tmp_path / "1"))
+    assert [commit.create_once("by", job) for job in ("first", "second")] == [True, False]
+    assert (tmp_path / "1" / "by").read_text() == "first"
+
+
+def test_a_job_that_dies_right_after_its_commit_loses_nothing(spark, store, monkeypatch):
+    store.write(tables(spark, {1: ["a"]}))
+    with monkeypatch.context() as dying:
+        dying.setattr(Store, "_carry_out", lambda store, moves: None)
+        store.write(tables(spark, {1: ["b"]}))
+    assert_rows(store.read("rows"), [(1, "b", 2)])
+
+
+def test_many_small_runs_are_folded(spark, store):
+    for number in range(RUNS_PER_FOLD + 2):
+        store.append(tables(spark, {number % 3: [f"t{number}"] * (number % 3)}), f"batch {number}")
+    assert [run.level for run in store.runs()] == [1, 0, 0]
+    assert_rows(store.read("rows").drop("run_no"), [(1, "t16"), (2, "t17"), (2, "t17")])
+
+
 def test_the_output_of_another_kind_of_job_is_refused(spark, store):
     store.write(tables(spark, {1: ["a"]}))
     with pytest.raises(OutputConflictError):

@@ -1,20 +1,25 @@
 """Streams give the results of their batch statements, however the input is cut or interrupted."""
 
+import os
 import shutil
+from decimal import Decimal
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from bezelbook.plans.conversion import conversion_store
 from bezelbook.queries.inputs import OPTIONS, Inputs
 from bezelbook.queries.statements import plain_sql
 from bezelbook.schemas import STREAM_SCHEMAS
+from bezelbook.sinks.store import RUNS_PER_FOLD, Store
 from bezelbook.sources.tables import Tables
 from bezelbook.streaming import landings, lines, monitors, uploads
 from tests.support import xlsx
 from tests.support.awkward import FILES_PER_TABLE
 from tests.support.compare import assert_matches_sql, assert_rows, connect
-from tests.support.frames import frame
+from tests.support.frames import frame, one_line_each, order_rows
+from tests.support.session import configured
 
 
 def forget_last_batch(output: Path) -> None:
@@ -95,6 +100,44 @@ def test_style_edits(spark, feed, output, assert_like_batch):
     assert_like_batch(store.read(), "stream_style_edits")
 
 
+def test_a_micro_batch_costs_what_it_brings(spark, tmp_path, output, monkeypatch):
+    """Each of 20 files has a new book, and a late row for the first book."""
+    inbox = tmp_path / "order_rows.parquet"
+    inbox.mkdir()
+    for batch in range(1, 21):
+        books = {0: [{"book_id": 1, "row_no": -batch}], batch: one_line_each(*[{}] * 30)}
+        pq.write_table(order_rows(spark, books).toArrow(), inbox / f"{batch}.parquet")
+        os.utime(inbox / f"{batch}.parquet", (batch, batch))
+
+    store, runs_read, read_runs = lines.live_line_store(spark, output), [], Store._all_versions
+
+    def note_reads(store: Store, table: str, runs: list):
+        runs_read.append([run.number for run in runs])
+        return read_runs(store, table, runs)
+
+    monkeypatch.setattr(Store, "_all_versions", note_reads)
+    with configured(spark, {"spark.sql.shuffle.partitions": "2"}):
+        query = lines.follow_rows(Tables(spark, str(tmp_path)).stream("order_rows", 1), store)
+
+    work = [
+        (progress.numInputRows, *[state.numRowsUpdated for state in progress.stateOperators])
+        for progress in query.recentProgress
+    ]
+    assert work == [work[0]] * 20
+    assert runs_read == [list(range(1, RUNS_PER_FOLD + 1))] and len(store.runs()) == 5
+    found = lines.live_lines(store)
+    assert found.count() == 600
+    assert_rows(found.where("dia_pcs != 6").select("row_no", "dia_wt"), [(-20, Decimal("2.1"))])
+
+
+def test_the_hourly_state_has_no_entry_for_each_row(spark, tmp_path, output):
+    order_rows(spark, {1: [{}] * 4000}).write.parquet(str(tmp_path / "order_rows.parquet"))
+    store = monitors.hour_store(spark, output)
+    query = monitors.count_intake(Tables(spark, str(tmp_path)).stream("order_rows"), store)
+    assert [state.numRowsTotal for state in query.lastProgress.stateOperators] == [1, 1, 1]
+    assert_rows(store.read().select("row_count", "books", "diamond_carats"), [(4000, 1, 400)])
+
+
 def test_a_stream_with_an_interval_keeps_running(spark, awkward_dir, output, assert_like_batch):
     store = monitors.style_state_store(spark, output)
     edits = Tables(spark, awkward_dir).stream("style_edits")
