@@ -1,61 +1,108 @@
-"""An exact edit-distance join that compares only texts with a key in common."""
+"""An exact edit-distance join that compares only texts with a selective key in common."""
+
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bezelbook.staging import over_all_cores
+from bezelbook.operators.joins import lookup
+from bezelbook.staging import over_all_cores, stage
 
-_LONGEST_SHORT_TEXT = 32
+_LONGEST_SHORT_TEXT = 24
+# A piece is rare if at most so many queries, or so many targets, have it.
+_RARE_PIECE_HOLDERS = 4
 
 
 def close_texts(queries: DataFrame, targets: DataFrame, max_distance: int) -> DataFrame:
     """Every `query` and `target` within `max_distance` edits of each other, with the `distance`.
 
-    Both inputs have a column `text`. Two close texts become equal when up to `max_distance`
-    characters are deleted from each, which makes very selective join keys. Long texts have too
-    many such variants. They are cut into `max_distance + 1` pieces instead, of which the edits
-    must leave one intact and nearly in place.
+    Both inputs have a column `text`.
     """
-
-    def keys(texts: DataFrame, slack: int) -> DataFrame:
-        texts = over_all_cores(texts, ["text"])
-        short = texts.where(F.length("text") <= _LONGEST_SHORT_TEXT + slack)
-        long = texts.where(F.length("text") > _LONGEST_SHORT_TEXT - slack)
-        return _deletion_keys(short, max_distance).union(_piece_keys(long, max_distance + 1, slack))
-
-    index = keys(targets, slack=0).toDF("target", "key")
-    probes = keys(queries, slack=max_distance).toDF("query", "key")
-    # Size estimates do not see how the keys multiply the rows, so neither side may be broadcast.
     return (
-        index.join(probes.hint("merge"), "key")
-        .select("query", "target", F.levenshtein("query", "target", max_distance).alias("distance"))
+        candidate_pairs(queries, targets, max_distance)
+        .withColumn("distance", F.levenshtein("query", "target", max_distance))
         .where(F.col("distance") >= 0)
         .distinct()
     )
 
 
+def candidate_pairs(queries: DataFrame, targets: DataFrame, max_distance: int) -> DataFrame:
+    """Pairs of a `query` and a `target` that include all close ones, some of them many times.
+
+    Two close texts become equal when up to `max_distance` characters are deleted from each, which
+    makes very selective join keys. Long texts have too many such variants. They are cut into
+    `max_distance + 1` pieces, of which the edits must leave one intact and nearly in place. Texts
+    that share a rare piece are paired. A frequent piece, such as a common prefix, is taken out of
+    its texts instead, and the search goes on among what is left of them.
+    """
+    slacks = {"query": max_distance, "target": 0}
+    sides = {
+        side: texts.select(F.col("text").alias(side), F.col("text").alias("rest"), _key(F.lit(0)))
+        for side, texts in (("query", queries), ("target", targets))
+    }
+    pairs = []
+    while True:
+        short, long = {}, {}
+        for side, slack in slacks.items():
+            texts = over_all_cores(sides[side], ["rest"])
+            short[side] = texts.where(F.length("rest") <= _LONGEST_SHORT_TEXT + slack)
+            long[side] = texts.where(F.length("rest") > _LONGEST_SHORT_TEXT - slack)
+        pairs.append(_pair(*[_deletion_keys(texts, max_distance) for texts in short.values()]))
+        if any(texts.isEmpty() for texts in long.values()):
+            return reduce(DataFrame.union, pairs)
+
+        cut = [stage(_piece_keys(long[side], max_distance + 1, slacks[side])) for side in slacks]
+        rated = dict(zip(slacks, _rate_pieces(*cut)))
+        pairs.append(_pair(*[texts.where("rare") for texts in rated.values()]))
+        sides = {side: stage(texts.where("NOT rare").drop("rare")) for side, texts in rated.items()}
+
+
+def _rate_pieces(queries: DataFrame, targets: DataFrame) -> list[DataFrame]:
+    """The rows of each side whose `key` the other has too, and whether it is `rare` on either."""
+    asked = queries.groupBy("key").agg(F.count("*").alias("queries"))
+    offered = targets.groupBy("key").agg(F.count("*").alias("targets"))
+    is_rare = F.least("queries", "targets") <= _RARE_PIECE_HOLDERS
+    shared = stage(asked.join(offered, "key").select("key", is_rare.alias("rare")))
+    return [lookup(side, shared, ["key"], "inner") for side in (queries, targets)]
+
+
+def _pair(queries: DataFrame, targets: DataFrame) -> DataFrame:
+    # Size estimates do not see how the keys multiply the rows, so neither side may be broadcast.
+    probes = queries.select("query", "key").hint("merge")
+    return targets.select("target", "key").join(probes, "key").select("query", "target")
+
+
+def _key(*parts: Column | str) -> Column:
+    return F.xxhash64(*parts).alias("key")
+
+
 def _deletion_keys(texts: DataFrame, deletions: int) -> DataFrame:
-    variants = texts.select("text", F.col("text").alias("variant"), F.lit(1).alias("at"))
+    variants = texts.withColumn("at", F.lit(1))
     for _ in range(deletions):
         # Deleting just past the end deletes nothing, which gives the variants with fewer deletions.
         variants = variants.withColumn(
-            "at", F.explode(F.sequence("at", F.length("variant") + 1))
-        ).withColumn("variant", F.overlay("variant", F.lit(""), "at", 1))
-    return variants.select("text", F.xxhash64("variant"))
+            "at", F.explode(F.sequence("at", F.length("rest") + 1))
+        ).withColumn("rest", F.overlay("rest", F.lit(""), "at", 1))
+    return variants.withColumn("key", _key("key", "rest"))
 
 
 def _piece_keys(texts: DataFrame, pieces: int, slack: int) -> DataFrame:
-    """Each text's pieces, cut as if its length and their places were off by up to `slack`."""
+    """Each `rest` without each of its pieces, cut as if lengths and places were off by `slack`."""
 
     def each(values: range) -> Column:
         return F.explode(F.lit(list(values)))
 
-    length = F.length("text") + F.col("growth")
+    length = F.length("rest") + F.col("growth")
     width = F.floor(length / pieces).cast("int")
-    piece = F.col("text").substr(F.col("piece_no") * width + F.col("shift") + 1, width)
+    start = F.col("piece_no") * width + F.col("shift") + 1
+    edits_before, edits_after = F.abs("shift"), F.abs(F.col("growth") + F.col("shift"))
+    key = _key("key", length, "piece_no", F.col("rest").substr(start, width))
     return (
         texts.withColumn("piece_no", each(range(pieces)))
         .withColumn("growth", each(range(-slack, slack + 1)))
         .withColumn("shift", each(range(-slack, slack + 1)))
-        .select("text", F.xxhash64(length, "piece_no", piece))
+        .where((start >= 1) & (edits_before + edits_after <= slack))
+        .withColumns({"key": key, "rest": F.overlay("rest", F.lit(""), start, width)})
+        .select(*texts.columns)
+        .distinct()
     )

@@ -13,7 +13,7 @@ from bezelbook.operators.itemsets import frequent_itemsets
 from bezelbook.operators.joins import fan_out, flag_matches, lookup, matching, unmatched
 from bezelbook.operators.ordering import SlicedWindow, number_rows
 from bezelbook.operators.overlap import similar_sets
-from bezelbook.operators.spelling import close_texts
+from bezelbook.operators.spelling import candidate_pairs, close_texts
 from tests.support.compare import assert_rows
 from tests.support.frames import frame
 
@@ -138,8 +138,9 @@ def test_close_texts_equal_measuring_every_pair(spark, draw):
         at = draw.randrange(len(text) + 1)
         return text[:at] + draw.choice(["", "A", "💎"]) + text[at + draw.randrange(2) :]
 
-    lengths = [0, 1, 2, 3, 4, 5, 9, 10, 11, *range(29, 38), 70]
+    lengths = [0, 1, 2, 3, 4, 5, 9, 10, 11, *range(21, 38), 70]
     targets = sorted({"".join(draw.choices("ABé💎", k=length)) for length in lengths * 2})
+    targets += [f"{'AB💎' * 14}{number:03}" for number in draw.sample(range(1000), 15)]
     queries = set(targets[::3])
     for text in targets * 2:
         for _ in range(draw.randrange(1, 4)):
@@ -149,3 +150,13 @@ def test_close_texts_equal_measuring_every_pair(spark, draw):
     expected = [(*pair, distance) for pair in pairs if (distance := edit_distance(*pair)) <= 2]
     sides = [frame(spark, "text string", zip(texts)) for texts in (queries, targets)]
     assert_rows(close_texts(*sides, 2), expected)
+
+
+def test_a_common_prefix_does_not_pair_every_code_with_every_other(spark, draw):
+    def candidates(count: int) -> int:
+        codes = [f"CLIENT-2025-BRIDAL-COLLECTION-{draw.getrandbits(40):010X}" for _ in range(count)]
+        typed = [f"{code[:-3]}?{code[-2:]}" for code in codes[::10]]
+        sides = [frame(spark, "text string", zip(texts)) for texts in (typed, codes)]
+        return candidate_pairs(*sides, 2).count()
+
+    assert candidates(3000) < 11 * candidates(300)
