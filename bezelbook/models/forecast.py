@@ -1,7 +1,8 @@
 """Forecasting the diamond carats that will be ordered, week by week."""
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 from datetime import date
+from itertools import product
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -10,44 +11,51 @@ from pyspark.sql import functions as F
 from bezelbook import codes
 from bezelbook.functions import item_code
 from bezelbook.functions.dates import utc_day
-from bezelbook.functions.numbers import or_zero, total
+from bezelbook.functions.numbers import WEIGHT_TOTAL, or_zero, total
+from bezelbook.operators.columns import ensure_columns
 from bezelbook.staging import stage
 
 WEEKS_PER_YEAR = 52
 
 # Widths, in weeks, over which the season may be smoothed.
 _BANDWIDTHS = (1, 2, 3, 4, 6, 9, 13, 26)
-# No week counts for more than this many ordinary ones, so one huge book is not taken for a season.
-_OUTLIER_RATIO = 3
-_GROWTH_LIMITS = (0.75, 1.5)
-_FACTOR_LIMITS = (0.55, 2.9)
+# Growth is estimated as if so many more weeks had shown none, so a short history claims little.
+_WEEKS_WITHOUT_GROWTH = 13
+# The ridge penalty on trusting the season, in units of the variance that it leaves unexplained.
+_DOUBT = 4
 
 
 def forecast_carats(current_lines: DataFrame, origin: date, weeks: int = 13) -> DataFrame:
     """Per grade, the forecast and the actual carats of the weeks from the Monday `origin`.
 
-    A grade's level is its mean over the last year. Season and growth are estimated from all grades
-    together, as a single grade's weeks are too uneven. Nothing from the origin on is used.
+    A grade's level is its mean over the last year. Season and growth are estimated from the whole
+    history of all grades together, as a single grade's weeks are too uneven. Nothing from the
+    origin on is used. Lines without a `book_id` count as one book.
     """
     week = F.col("week")
     days_from_origin = F.datediff(utc_day("received_at"), F.lit(origin))
-    demand = stage(
-        current_lines.groupBy(
+    orders = stage(
+        ensure_columns(current_lines, ["book_id"])
+        .groupBy(
+            "book_id",
             item_code.grade(F.col("item_id")).alias("grade"),
             F.floor(days_from_origin / 7).cast("int").alias("week"),
         )
         .agg(F.sum("dia_wt").alias("carats"))
         .where(F.col("grade") != codes.UNKNOWN_GRADE)
     )
+    past = orders.where(week < 0)
     last_year = F.when(week >= -WEEKS_PER_YEAR, F.col("carats"))
     level = F.greatest(total(last_year).cast("double") / WEEKS_PER_YEAR, F.lit(0.0))
-    levels = demand.where(week < 0).groupBy("grade").agg(level.alias("level"))
-
-    two_years = demand.where(week.between(-2 * WEEKS_PER_YEAR, -1))
-    factors = seasonal_factors(dict(two_years.groupBy(week).agg(total("carats")).collect()), weeks)
+    books = F.count_distinct(F.struct("book_id"))
+    history = past.groupBy(week).agg(total("carats").cast("double"), books)
+    factors = seasonal_factors(history.collect(), weeks)
+    actual = orders.groupBy("grade", week).agg(F.sum("carats").cast(WEIGHT_TOTAL).alias("carats"))
     return (
-        levels.select("grade", "level", F.posexplode(F.lit(factors)).alias("week", "factor"))
-        .join(demand, ["grade", "week"], "left")
+        past.groupBy("grade")
+        .agg(level.alias("level"))
+        .select("grade", "level", F.posexplode(F.lit(factors)).alias("week", "factor"))
+        .join(actual, ["grade", "week"], "left")
         .select(
             "grade",
             F.date_add(F.lit(origin), week * 7).alias("week_start"),
@@ -57,27 +65,36 @@ def forecast_carats(current_lines: DataFrame, origin: date, weeks: int = 13) ->
     )
 
 
-def seasonal_factors(history: Mapping[int, float], weeks: int) -> list[float]:
+def seasonal_factors(history: Sequence[tuple[int, float, int]], weeks: int) -> list[float]:
     """Each coming week's expected demand relative to the last year's mean.
 
-    `history` gives the demand of weeks -1, -2 and so on. Yearly growth is taken from the weeks that
-    have a counterpart a year earlier. The season is a weighted mean around the same time of year,
-    over the width that best predicts each past week from the others: the noisier, the wider.
+    `history` has the carats and the books of weeks -1, -2 and so on. Either may show the season:
+    the carats do so directly, but one huge book looks like a peak in them, and not in the number
+    of books. The series and the smoothing are those that best predict the carats of each past week
+    from the other weeks. The result departs from the mean only as far as those predictions were
+    borne out, so a thin or erratic history gives a flat forecast.
     """
-    past = np.arange(min(history, default=0), 0)
-    demand = np.array([max(float(history.get(week, 0)), 0.0) for week in past])
-    if len(past) < WEEKS_PER_YEAR or not demand[-WEEKS_PER_YEAR:].any():
+    series = np.zeros((2, -min((week for week, _, _ in history), default=0)))
+    for week, *amounts in history:
+        series[:, week] = np.maximum(amounts, 0)
+    if series.shape[1] < WEEKS_PER_YEAR or not series[0, -WEEKS_PER_YEAR:].any():
         return [1.0] * weeks
-    usual = np.minimum(demand, _OUTLIER_RATIO * np.median(demand[demand > 0]))
-    earlier, later = usual[:-WEEKS_PER_YEAR].sum(), usual[WEEKS_PER_YEAR:].sum()
-    growth = np.clip(later / earlier, *_GROWTH_LIMITS) if earlier else 1.0
+    series /= series[:, -WEEKS_PER_YEAR:].mean(axis=1, keepdims=True)
+    past = np.arange(-series.shape[1], 0)
+    best = min(
+        product(series, _BANDWIDTHS),
+        key=lambda model: np.abs(_expected(past, *model) - series[0]).sum(),
+    )
+    foreseen, seen = _expected(past, *best) - 1, series[0] - 1
+    trust = max(foreseen @ seen, 0) / (foreseen @ foreseen + _DOUBT * np.var(seen - foreseen) or 1)
+    return np.maximum(1 + trust * (_expected(np.arange(weeks), *best) - 1), 0).tolist()
 
-    def expected(at: np.ndarray, bandwidth: int) -> np.ndarray:
-        gap = at[:, None] - past
-        apart = np.minimum(gap % WEEKS_PER_YEAR, -gap % WEEKS_PER_YEAR)
-        weights = np.exp(-0.5 * (apart / bandwidth) ** 2) * (gap != 0)
-        return np.average(usual * growth ** (gap / WEEKS_PER_YEAR), axis=1, weights=weights)
 
-    best = min(_BANDWIDTHS, key=lambda width: ((expected(past, width) - usual) ** 2).sum())
-    factors = expected(np.arange(weeks), best) / demand[-WEEKS_PER_YEAR:].mean()
-    return np.clip(factors, *_FACTOR_LIMITS).tolist()
+def _expected(at: np.ndarray, values: np.ndarray, bandwidth: int) -> np.ndarray:
+    """The mean of the other weeks around the same time of year, each carried on by the growth."""
+    prior = _WEEKS_WITHOUT_GROWTH * values.mean()
+    growth = (values[WEEKS_PER_YEAR:].sum() + prior) / (values[:-WEEKS_PER_YEAR].sum() + prior)
+    gap = at[:, None] - np.arange(-len(values), 0)
+    apart = np.minimum(gap % WEEKS_PER_YEAR, -gap % WEEKS_PER_YEAR)
+    weights = np.exp(-0.5 * (apart / bandwidth) ** 2) * (gap != 0)
+    return np.average(values * growth ** (gap / WEEKS_PER_YEAR), axis=1, weights=weights)

@@ -6,6 +6,7 @@ from math import ceil, floor
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -207,6 +208,29 @@ def test_the_forecast_follows_a_festive_peak_without_seeing_it(spark):
     assert list(predict(range(-87, 0)).forecast_carats) == list(found.forecast_carats)
 
 
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_the_forecast_of_400_000_lines_in_uneven_books_beats_the_mean(spark, seed):
+    """Books come more often each year and before the autumn festivals, and a few are huge."""
+    draw, origin = np.random.default_rng(seed), np.datetime64("2025-09-01")
+    weeks = np.arange(-87, 13)
+    rate = 1.3 ** (weeks / 52) * (1 + 0.7 * np.exp(-0.5 * (((weeks + 20) % 52 - 26) / 4) ** 2))
+    sizes = np.concatenate([np.ceil(draw.lognormal(3.1, 1.0, 11_000)), [9000] * 3]).astype(int)
+    lines = pd.DataFrame({"week": draw.choice(weeks, len(sizes), p=rate / rate.sum())})
+    lines = lines.loc[lines.index.repeat(sizes)].reset_index(names="book_id")
+    lines["item_id"] = draw.choice(["8BC", "8EC", "8HD"], len(lines), p=[0.7, 0.25, 0.05])
+    lines["dia_wt"] = draw.lognormal(-1, 0.8, len(lines)).round(4)
+    lines["received_at"] = pd.to_datetime(origin + (7 * lines.week.to_numpy() + 2), utc=True)
+    assert len(lines) > 400_000
+
+    found = forecast.forecast_carats(spark.createDataFrame(pa.table(lines)), origin.item())
+    last_year = lines[lines.week.between(-52, -1)].groupby("item_id").dia_wt.sum() / 52
+    found = found.toPandas().astype({"actual_carats": float})
+    baseline = found.grade.map(last_year.set_axis(["VVS-GH", "VS-GH", "SI-JK"]))
+    errors = [abs(it - found.actual_carats).sum() for it in (found.forecast_carats, baseline)]
+    assert errors[0] < 0.7 * errors[1]
+    assert (found.forecast_carats / baseline).groupby(found.grade).mean().between(0.5, 3).all()
+
+
 @pytest.fixture(scope="module")
 def sample_forecast(spark, sample_dir) -> pd.DataFrame:
     """The forecast, with each grade's mean over the year before it as the `baseline`."""
