@@ -69,25 +69,32 @@ def row_accounts(rows: DataFrame, profile: ClientProfile = DEFAULT_PROFILE) -> D
 
 
 def lost_orders(rows: DataFrame, profile: ClientProfile = DEFAULT_PROFILE) -> DataFrame:
-    """The serials that have a row with a full item code but give no line, with the `reason`.
+    """The orders that give no line, each at its first row and with the `reason`.
 
-    Such a serial either starts within the footer or starts with a row that has no item.
+    An order is a full item code under a serial, or under none. It is lost if it starts within the
+    footer, or if the first row of its serial has no item or another one.
     """
-    coded_row = F.when(F.length("item_id") >= FULL_ITEM_CODE_LENGTH, F.col("row_no"))
-    serials = rows.groupBy(*SERIAL).agg(
-        F.min("row_no").alias("first_row"),
-        F.min(F.when(F.isnotnull("item_id"), F.col("row_no"))).alias("first_item_row"),
-        F.min(coded_row).alias("row_no"),
+    orders = stage(
+        rows.groupBy(*SERIAL, "item_id").agg(
+            F.min("row_no").alias("row_no"), F.min_by("ext_item_id", "row_no").alias("ext_item_id")
+        )
+    )
+    serials = orders.groupBy("book_id", F.struct("wo_srl").alias("serial")).agg(
+        F.min_by("item_id", "row_no").alias("first_item")
     )
-    in_body = holds(F.col("first_row") <= F.col("body_end"))
-    lost = (
-        lookup(serials, body_ends(rows, profile.footer_rows), ["book_id"])
-        .where(~in_body | (F.col("first_row") < F.col("first_item_row")))
-        .withColumn("reason", F.when(in_body, "no_item_in_first_row").otherwise("footer"))
-        .select(*ROW_KEY, "reason")
+    reason = (
+        F.when(~holds(F.col("row_no") <= F.col("body_end")), "footer")
+        .when(F.col("first_item").isNull(), "no_item_in_first_row")
+        .when(F.col("first_item") != F.col("item_id"), "serial_taken")
+    )
+    return (
+        orders.where(F.length("item_id") >= FULL_ITEM_CODE_LENGTH)
+        .withColumn("serial", F.struct("wo_srl"))
+        .transform(lookup, serials, ["book_id", "serial"])
+        .transform(lookup, body_ends(rows, profile.footer_rows), ["book_id"])
+        .select(*ROW_KEY, "wo_srl", "item_id", "ext_item_id", reason.alias("reason"))
+        .where(F.col("reason").isNotNull())
     )
-    cells = rows.select(*ROW_KEY, "wo_srl", "item_id", "ext_item_id")
-    return lookup(cells, stage(lost.dropna()), ROW_KEY, "inner").distinct()
 
 
 def conflicting_serials(rows: DataFrame, profile: ClientProfile = DEFAULT_PROFILE) -> DataFrame:

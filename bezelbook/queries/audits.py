@@ -25,7 +25,7 @@ def reconcile_book_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lost_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders that cleaning drops, as part of a footer or for a first row without an item."""
+    """The orders that cleaning drops: in a footer, or under a serial that starts without them."""
     return rows.lost_orders(Inputs(spark, data_dir)["order_rows"])
 
 
