@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from bezelbook.errors import MissingColumnsError
 from bezelbook.files import SharedPath
 from bezelbook.functions.numbers import WEIGHT, to_number
+from bezelbook.functions.text import null_if_empty
 from bezelbook.operators.columns import missing_columns
 from bezelbook.operators.ordering import number_in_slices
 
@@ -51,6 +52,8 @@ STYLE_MASTER_COLUMNS = {
 }
 XREF_HEADERS = ("ClientDesignCode", "HouseDesignCode")
 
+_FILE = "_file"
+
 
 def read_style_master(spark: SparkSession, path: str | None) -> DataFrame | None:
     """The style master with its `master_pos`, or None if there is no such file."""
@@ -83,11 +86,29 @@ def read_in_file_order(
     """
     if not path or not SharedPath(spark, path).exists():
         return None
-    raw = spark.read.options(**CSV_DIALECT, enforceSchema=False).csv(path)
+    raw = _read_text_cells(spark, path)
     typed = []
     for name, column in columns.items():
         header = next((header for header in column.headers if header in raw.columns), None)
         if header is not None:
             typed.append(column.parse(raw[f"`{header}`"]).alias(name))
-    records = raw.select(*typed, F.col("_metadata.file_path"))
-    return number_in_slices(records, [], F.col("file_path"), position).drop("file_path")
+    return number_in_slices(raw.select(*typed, _FILE), [], F.col(_FILE), position).drop(_FILE)
+
+
+def _read_text_cells(spark: SparkSession, path: str) -> DataFrame:
+    """All cells under their headers, and the file of each record.
+
+    Left to detect CRLF line ends, the parser turns those within quotes into LF too. Such a file is
+    therefore cut at LF, and the CR is taken off the cell that ends up with it.
+    """
+    reader = spark.read.options(**CSV_DIALECT, enforceSchema=False)
+    file = F.col("_metadata.file_path").alias(_FILE)
+    header = spark.read.text(path, lineSep="\n").select(F.col("value").endswith("\r")).first()
+    if not (header and header[0]):
+        return reader.csv(path).select("*", file)
+
+    raw = reader.csv(path, lineSep="\n")
+    cells = {name.removesuffix("\r"): raw[f"`{name}`"] for name in raw.columns}
+    is_blank_line = F.concat_ws("", *cells.values()).eqNullSafe(raw[0]) & (raw[0] == "\r")
+    trimmed = [null_if_empty(F.regexp_replace(cell, r"\r\z", "")) for cell in cells.values()]
+    return raw.where(~is_blank_line).select(*trimmed, file).toDF(*cells, _FILE)
