@@ -7,10 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bezelbook.functions.text import null_if_empty
-from bezelbook.schemas import OWN_ENTRY_HEADERS
-
-# An exported row orders one piece, whatever its 'Qty' says, unless it brings these counts itself.
-PIECE_COUNTS = ("order_qty", "order_item_pcs")
+from bezelbook.schemas import OWN_ENTRY_HEADERS, PIECE_COUNTS
 
 
 @dataclass(frozen=True)
@@ -26,15 +23,14 @@ class Layout:
     def apply(self, entries: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """The `keep` columns and the layout's, under their headers. Nothing else gets out.
 
-        Empty text and columns that the entries lack are null; absent piece counts are 1.
+        Empty text and columns that the entries lack are null, but absent piece counts are 1.
         """
-        present = set(entries.columns)
+        types = dict(entries.dtypes)
 
         def cell(source: str | None) -> Column:
-            if source in PIECE_COUNTS:
-                given = F.col(source).try_cast("int") if source in present else F.lit(None)
-                return F.coalesce(given, F.lit(1))
-            return null_if_empty(F.col(source)) if source in present else F.lit(None).cast("string")
+            if source in types:
+                return null_if_empty(F.col(source)) if types[source] == "string" else F.col(source)
+            return F.lit(1) if source in PIECE_COUNTS else F.lit(None).cast("string")
 
         return entries.select(
             *keep, *[cell(source).alias(header) for header, source in self.sources.items()]

@@ -11,8 +11,10 @@ from bezelbook import codes
 from bezelbook.clients import ClientProfile
 from bezelbook.functions import instructions, item_code
 from bezelbook.functions.text import or_empty
+from bezelbook.operators.columns import present_columns
 from bezelbook.operators.lines import with_delivery_dates
 from bezelbook.operators.units import certificate_instruction, stamp_instruction
+from bezelbook.schemas import PIECE_COUNTS
 
 # Order-entry fields that are copies of an order book's cells.
 COPIED_FIELDS = {
@@ -42,6 +44,7 @@ def merged_entries(rows: DataFrame, profile: ClientProfile, computed_remarks: bo
         "style_code": F.col("ext_item_id"),
         "customer_production_instruction": instructions.certificate(item_id),
         "stamp_instruction": F.when(F.col("has_articles"), stamp),
+        **{name: F.coalesce(name, F.lit("1")) for name in present_columns(rows, PIECE_COUNTS)},
     }
     return _with_common_fields(rows.withColumns(own_fields), profile, computed_remarks)
 

@@ -36,34 +36,55 @@ def within_body(rows: DataFrame, ends: DataFrame) -> DataFrame:
     )
 
 
+def footer_keys(rows: DataFrame, footer_rows: int) -> DataFrame:
+    """The `book_id` and `row_no` of the rows in each book's footer."""
+    # Asking for as many rows as `body_ends` lets a plan that uses both find them once.
+    return last_rows(rows, footer_rows + 1).where(F.col("place") <= footer_rows).select(*ROW_KEY)
+
+
 def distinct_body_rows(chosen: DataFrame, rows: DataFrame, footer_rows: int) -> DataFrame:
-    """Each of the `chosen` rows once, unless it is in its book's footer among all the `rows`.
+    """Each of the `chosen` rows once, unless it is in its book's footer among all the `rows`."""
+    return distinct_rows_outside(chosen, footer_keys(rows, footer_rows))
+
+
+def distinct_rows_outside(rows: DataFrame, footers: DataFrame) -> DataFrame:
+    """Each row once, unless its key is among the `footers`.
 
     One shuffle and sort by row serves both steps, and no book or serial can unbalance it.
     """
-    # Asking for as many rows as `body_ends` lets a plan that uses both find them once.
-    footers = last_rows(rows, footer_rows + 1).where(F.col("place") <= footer_rows)
     # An anti join would be moved ahead of `first_rows`, and all copies would be shuffled.
-    marked = first_rows(chosen, ROW_KEY, ["row_no"]).join(footers.hint("merge"), ROW_KEY, "left")
-    return marked.where(F.col("place").isNull()).select(*chosen.columns)
+    footers = footers.withColumn("in_footer", F.lit(True)).hint("merge")
+    marked = first_rows(rows, ROW_KEY, ["row_no"]).join(footers, ROW_KEY, "left")
+    return marked.where(F.col("in_footer").isNull()).select(*rows.columns)
 
 
 def count_body_rows(rows: DataFrame, footer_rows: int, marks: Mapping[str, Column]) -> DataFrame:
-    """Per book with a body: its `body_end`, its distinct `rows`, and those that meet each mark."""
+    """Per book with a body: its `body_end`, its distinct `rows`, and those that meet each mark.
+
+    `footer` lists the numbers of the rows below the body.
+    """
     masks, counts = _row_masks(rows, marks), ["rows", *marks]
-    whole = masks.groupBy("book_id").agg(*[F.sum(F.bit_count(name)).alias(name) for name in counts])
     in_footer = F.col("place") <= footer_rows
-    footers = (
-        _last_of(masks, footer_rows + 1)
+    added = masks.select("book_id", *[F.bit_count(name).alias(name) for name in counts])
+    taken_back = _last_of(masks, footer_rows + 1).select(
+        *ROW_KEY,
+        "place",
+        *[(-(in_footer & has_row(F.col(name))).cast("int")).alias(name) for name in counts],
+    )
+    return (
+        added.unionByName(taken_back, allowMissingColumns=True)
         .groupBy("book_id")
         .agg(
-            F.max(F.when(~in_footer, F.col("row_no"))).alias("body_end"),
-            *[F.count_if(in_footer & has_row(F.col(name))).alias(f"cut_{name}") for name in counts],
+            _row_at(footer_rows + 1).alias("body_end"),
+            F.array(*map(_row_at, range(1, footer_rows + 1))).cast("array<bigint>").alias("footer"),
+            *[F.sum(name).alias(name) for name in counts],
         )
         .where(F.col("body_end").isNotNull())
     )
-    left = [(F.col(name) - F.col(f"cut_{name}")).alias(name) for name in counts]
-    return whole.join(footers.hint("merge"), "book_id").select("book_id", "body_end", *left)
+
+
+def _row_at(place: int) -> Column:
+    return F.max(F.when(F.col("place") == place, F.col("row_no")))
 
 
 def _row_masks(rows: DataFrame, marks: Mapping[str, Column]) -> DataFrame:

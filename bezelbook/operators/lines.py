@@ -14,11 +14,13 @@ from bezelbook.operators.footers import (
     ROW_KEY,
     body_ends,
     count_body_rows,
-    distinct_body_rows,
+    distinct_rows_outside,
+    footer_keys,
     within_body,
 )
 from bezelbook.operators.ordering import first_rows
-from bezelbook.schemas import ORDER_HEADERS, OWN_ENTRY_HEADERS, REQUIRED_ORDER_CELLS
+from bezelbook.schemas import ORDER_HEADERS, OWN_ENTRY_HEADERS, PIECE_COUNTS, REQUIRED_ORDER_CELLS
+from bezelbook.staging import stage
 
 SERIAL = ["book_id", "wo_srl"]
 REQUIRED_COLUMNS = (*ROW_KEY, *REQUIRED_ORDER_CELLS)
@@ -52,23 +54,27 @@ def order_lines(
     dropped. Rows without a serial form one line per book, which has no diamonds. If `books` are
     given, one row each, only their lines are returned, with the books' other columns.
 
-    Only the first rows are shuffled with all their cells. The totals come from a narrow scan, which
-    the optimizer drops if they are not selected. Doing without `optional_cells` saves another.
+    Optional cells, and any order-entry columns of the book's own, count only in a book that fills
+    them often enough; otherwise they are null, or 1 for piece counts. That and each book's footer
+    are found in one pass and staged. Only the first rows are shuffled with all their cells. The
+    totals come from a narrow scan, which the optimizer drops if they are not selected.
     """
     require_columns(order_rows=(rows, REQUIRED_COLUMNS))
     rows = ensure_columns(rows, ORDER_HEADERS)
-    cells = present_columns(rows, [*ROW_KEY, "received_at", *LINE_CELLS, *OWN_ENTRY_HEADERS])
+    cells = present_columns(rows, [*ROW_KEY, "received_at", *LINE_CELLS])
     if optional_cells:
-        ends = _usable_cells(rows, profile)
-        cells += [F.when(F.col(f"has_{name}"), F.col(name)).alias(name) for name in OPTIONAL_CELLS]
+        optional = present_columns(rows, [*OPTIONAL_CELLS, *OWN_ENTRY_HEADERS])
+        ends = stage(_book_outlines(rows, optional, profile))
+        footers = ends.select("book_id", F.explode("footer").alias("row_no"))
+        cells += [_if_usable(name) for name in optional]
     else:
-        ends = body_ends(rows, profile.footer_rows)
+        ends, footers = body_ends(rows, profile.footer_rows), footer_keys(rows, profile.footer_rows)
     if books is not None:
         ends = ends.join(books, "book_id")
         cells += books.drop("book_id").columns
 
     # Both sides are already partitioned by serial, and the first rows are sorted by it too.
-    totals = _diamond_totals(rows, profile).hint("merge")
+    totals = _diamond_totals(rows, footers, profile).hint("merge")
     return within_body(leading_rows(rows).join(totals, SERIAL, "left"), ends).select(
         *cells,
         round_weight(or_zero("carats")).alias("dia_wt"),
@@ -97,7 +103,7 @@ def with_delivery_dates(lines: DataFrame, profile: ClientProfile = DEFAULT_PROFI
     return parsed.withColumns(printed).drop("delivery_day")
 
 
-def _diamond_totals(rows: DataFrame, profile: ClientProfile) -> DataFrame:
+def _diamond_totals(rows: DataFrame, footers: DataFrame, profile: ClientProfile) -> DataFrame:
     diamonds = rows.where(F.col("item_id_stone") == profile.diamond_stone).select(
         *SERIAL,
         "row_no",
@@ -105,16 +111,21 @@ def _diamond_totals(rows: DataFrame, profile: ClientProfile) -> DataFrame:
         to_number(F.col("pds_cw_qty")).alias("stones"),
     )
     return (
-        distinct_body_rows(diamonds, rows, profile.footer_rows)
+        distinct_rows_outside(diamonds, footers)
         .groupBy(*SERIAL)
         .agg(F.sum("carats").alias("carats"), F.sum("stones").alias("stones"))
     )
 
 
-def _usable_cells(rows: DataFrame, profile: ClientProfile) -> DataFrame:
-    """Each book's `body_end`, and whether each optional column is full enough to be kept."""
-    marks = {name: F.col(name).isNotNull() for name in OPTIONAL_CELLS}
+def _book_outlines(rows: DataFrame, optional: list[str], profile: ClientProfile) -> DataFrame:
+    """Each book's `body_end` and `footer`, and whether each optional column is full enough."""
+    marks = {name: F.col(name).isNotNull() for name in optional}
     counts = count_body_rows(rows, profile.footer_rows, marks)
     limit = F.col("rows") * profile.sparse_percent
-    usable = [(F.col(name) * 100 > limit).alias(f"has_{name}") for name in OPTIONAL_CELLS]
-    return counts.select("book_id", "body_end", *usable)
+    usable = [(F.col(name) * 100 > limit).alias(f"has_{name}") for name in optional]
+    return counts.select("book_id", "body_end", "footer", *usable)
+
+
+def _if_usable(name: str) -> Column:
+    default = "1" if name in PIECE_COUNTS else None
+    return F.when(F.col(f"has_{name}"), F.col(name)).otherwise(default).alias(name)

@@ -11,6 +11,7 @@ from bezelbook.plans.conversion import Conversion, checked_units
 from bezelbook.plans.merging import Merge
 from bezelbook.queries import lines
 from bezelbook.queries.inputs import OPTIONS, Inputs
+from bezelbook.staging import stage
 from tests.support.session import configured
 
 JIT_LIMIT_BYTES = 8000
@@ -37,6 +38,22 @@ def test_a_conversion_stays_in_the_jvm_and_forces_no_broadcast(inputs, explain,
     assert "EqualTo(item_id_stone,DRD-IGI)" in plan
 
 
+def test_footers_and_fill_counts_are_found_in_one_scan(inputs, monkeypatch, like_a_cluster):
+    def scans(df) -> int:
+        df.collect()
+        plan = df._jdf.queryExecution().executedPlan().executedPlan().toString()
+        return len(re.findall(r"FileScan parquet \[book_id#\d+L,row_no#", plan))
+
+    def note_and_stage(df):
+        staged.append(df)
+        return stage(df)
+
+    staged = []
+    monkeypatch.setattr("bezelbook.operators.lines.stage", note_and_stage)
+    units = checked_units(inputs["order_rows"], inputs.file_masters(), OPTIONS)
+    assert [scans(df) for df in (*staged, units)] == [1, 2]
+
+
 def test_a_query_scans_only_the_cells_that_it_needs(spark, awkward_dir, explain):
     plan = explain(lines.decode_item_codes(spark, awkward_dir))
     scanned = re.findall(r"(\w+):", "".join(re.findall(r"ReadSchema: struct(<.*>)", plan)))
