@@ -4,13 +4,22 @@ import argparse
 import json
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, time
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from bezelbook.clients import DEFAULT_PROFILE, ClientProfile
-from bezelbook.errors import JobError
-from bezelbook.plans import conversion, merging, publishing, snapshot, workbook_jobs
+from bezelbook.errors import EmptyMasterError, JobError
+from bezelbook.plans import (
+    conversion,
+    merging,
+    publishing,
+    refresh,
+    requests,
+    snapshot,
+    workbook_jobs,
+)
 from bezelbook.plans.options import Masters, Options
 from bezelbook.queries.catalog import all_queries
 from bezelbook.session import build_session
@@ -50,7 +59,7 @@ def _convert_files(spark: SparkSession, args: argparse.Namespace) -> dict:
 
 def _convert_rows(spark: SparkSession, args: argparse.Namespace) -> dict:
     rows, masters = spark.read.parquet(args.input), _masters(spark, args)
-    options = _options(args, split_sets=args.split_sets)
+    options = _options(args, split_sets=args.split_sets, refreshable=args.refreshable)
     if args.resume is None:
         store = conversion.convert_books(rows, args.output, masters, options)
     else:
@@ -59,6 +68,23 @@ def _convert_rows(spark: SparkSession, args: argparse.Namespace) -> dict:
     return {"books": _count_by_status(store)}
 
 
+def _serve_requests(spark: SparkSession, args: argparse.Namespace) -> dict:
+    files = workbook_folder(spark, args.input)
+    uploads = requests.requests_beside_files(files, workbook_folder(spark, args.input, ".json"))
+    masters = snapshot.snapshot_database(snapshot.snapshot_store(spark, args.snapshot))
+    store = requests.serve_workbook_requests(uploads, files, args.output, *masters, _options(args))
+    return {"requests": _count_by_status(store)}
+
+
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> dict:
+    master = _masters(spark, args).styles
+    if master is None:
+        raise EmptyMasterError("a refresh needs a style master or a snapshot")
+    store = conversion.conversion_store(spark, args.input)
+    changes = refresh.refresh_books(store, master, args.output, _options(args))
+    return {"lines": dict(changes.groupBy("change").count().collect())}
+
+
 def _merge_files(spark: SparkSession, args: argparse.Namespace) -> dict:
     files = workbook_folder(spark, args.input)
     uploads, options = workbook_jobs.batches_by_folder(files), _options(args, by_line=args.by_line)
@@ -77,6 +103,12 @@ def _take_snapshot(spark: SparkSession, args: argparse.Namespace) -> dict:
     return {"tables": snapshot.SNAPSHOT_TABLES}
 
 
+def _store_side_tables(spark: SparkSession, args: argparse.Namespace) -> dict:
+    read_table = partial(Database.from_environment().read, spark)
+    store = snapshot.store_side_tables(spark, read_table, args.client, args.output)
+    return {"tables": store.tables()}
+
+
 def _run_query(spark: SparkSession, args: argparse.Namespace) -> dict:
     all_queries()[args.name](spark, args.input).write.parquet(args.output)
     return {"query": args.name}
@@ -148,6 +180,12 @@ def _parser() -> argparse.ArgumentParser:
         metavar="DAY",
         help="skip finished books, and commit after the books received before each day",
     )
+    rows.add_argument("--refreshable", action="store_true", help="store what `refresh` needs")
+    command("refresh", _refresh, converting, "recheck a stored conversion, and list the changes")
+    serve = command(
+        "serve", _serve_requests, [source, target, export], "answer each XLSX book and its metadata"
+    )
+    serve.add_argument("--snapshot", required=True, help="database snapshot with both masters")
     merge = command(
         "merge", _merge_files, [source, target, export], "merge each folder of XLSX books into one"
     )
@@ -155,6 +193,8 @@ def _parser() -> argparse.ArgumentParser:
     publish = command("publish", _publish, [source, target], "write a stored conversion as files")
     publish.add_argument("form", choices=_PUBLISHERS)
     command("snapshot", _take_snapshot, [target], "copy the master tables out of the database")
+    side = command("side-tables", _store_side_tables, [target], "copy a client's side tables")
+    side.add_argument("--client", default=DEFAULT_PROFILE.name, help="whose tables to copy")
     query = command("query", _run_query, [source, target], "run a query on a folder of tables")
     query.add_argument("name", choices=all_queries(), metavar="NAME")
     command("list", None, [], "list the ready-made queries")

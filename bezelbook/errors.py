@@ -19,11 +19,11 @@ class MissingSettingsError(JobError):
 
 
 class EmptyMasterError(JobError):
-    """The database has no styles for the client."""
+    """The database has no styles, or no side tables, for the client."""
 
 
 class NoBooksError(JobError):
-    """A merge was started without anything to merge."""
+    """A job was started without any books to work on."""
 
 
 class NoOutputError(JobError):

@@ -10,11 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bezelbook.functions import headers
-from bezelbook.functions.text import holds
+from bezelbook.functions.text import holds, null_if_empty
 from bezelbook.operators.columns import require_columns
 from bezelbook.operators.joins import lookup
 from bezelbook.operators.ordering import first_rows
-from bezelbook.schemas import REQUIRED_ORDER_CELLS
+from bezelbook.schemas import ORDER_HEADERS, REQUIRED_ORDER_CELLS
 from bezelbook.staging import stage
 
 SHEET = ["book_id", "sheet_seq"]
@@ -142,13 +142,27 @@ def named_rows(
 def row_records(grid: DataFrame, sheets: DataFrame) -> DataFrame:
     """The data rows of the given sheets, each as a `record` that maps column names to cells.
 
-    Unlike `named_rows` this keeps every named column, also those that no rule knows.
+    Unlike `named_rows` this keeps every named column and every filled cell. A column without a
+    header has a key such as '[column 7]', and one whose name is taken, 'Qty.1 [column 7]'.
     """
-    keys = F.array_distinct(F.array_compact(F.coalesce("names", F.array())))
-    indexes = F.transform(keys, lambda key: headers.column_index(F.col("names"), key))
-    located = stage(sheets.withColumns({"keys": keys, "indexes": indexes}).drop("names"))
-    record = F.map_from_arrays("keys", F.transform("indexes", lambda index: F.get("cells", index)))
-    return data_rows(grid, located).withColumn("record", record).drop("cells", "keys", "indexes")
+
+    def by_place(index: Column, name: Column | None = None) -> Column:
+        return F.concat_ws(" ", F.lit(name), F.format_string("[column %d]", index + 1))
+
+    def key(name: Column, index: Column) -> Column:
+        is_first = headers.column_index(F.col("names"), name) == index
+        stands_alone = is_first & ~name.rlike(r"\[column [0-9]+\]\z")
+        return F.when(name != "", F.when(stands_alone, name).otherwise(by_place(index, name)))
+
+    def entry(column: Column, index: Column) -> Column:
+        name, cell = column["keys"], column["cells"]
+        keyed = F.struct(F.coalesce(name, by_place(index)), cell)
+        return F.when(name.isNotNull() | cell.isNotNull(), keyed)
+
+    keys = F.transform(F.coalesce("names", F.array()), key)
+    located = stage(sheets.withColumn("keys", keys).drop("names"))
+    record = F.map_from_entries(F.array_compact(F.transform(F.arrays_zip("keys", "cells"), entry)))
+    return data_rows(grid, located).withColumn("record", record).drop("cells", "keys")
 
 
 def tidy_layouts(grid: DataFrame, columns: Mapping[str, str]) -> DataFrame:
@@ -163,22 +177,40 @@ def tidy_layouts(grid: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     indexes["qty_1"] = F.when(indexes["qty_1"] >= 0, indexes["qty_1"]).otherwise(
         F.coalesce(F.get(qty_indexes, 1), F.lit(-1))
     )
-    absent = [F.when(indexes[name] < 0, columns[name]) for name in REQUIRED_ORDER_CELLS]
-    return grid.where((F.col("sheet_seq") == 1) & (F.col("row_no") == 1)).select(
-        "book_id",
+    first_tabs = grid.where((F.col("sheet_seq") == 1) & (F.col("row_no") == 1))
+    return _layouts(first_tabs.withColumnRenamed("row_no", "header_row"), indexes)
+
+
+def order_layouts(sheets: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """As `tidy_layouts`, for the `order_sheets` of untidy books and by canonical names."""
+    indexes = {name: headers.column_index(F.col("names"), text) for name, text in columns.items()}
+    return _layouts(sheets, indexes)
+
+
+def missing_headers() -> Column:
+    """The required headers that a book's layout lacks, as text; all if it has no layout."""
+    required = F.lit([ORDER_HEADERS[name] for name in REQUIRED_ORDER_CELLS])
+    return null_if_empty(F.array_join(F.coalesce("missing", required), ", "))
+
+
+def rows_below_header(grid: DataFrame, layouts: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """The sheet of each book with a complete layout, as order rows. Blank rows stay."""
+    complete = layouts.where(F.size("missing") == 0).drop("missing")
+    rows = lookup(grid.select(*GRID_COLUMNS), complete, SHEET, "inner")
+    below = rows.where(F.col("row_no") > F.col("header_row")).drop("sheet_seq", "header_row")
+    return _pick_cells(below, list(columns))
+
+
+def _layouts(sheets: DataFrame, indexes: Mapping[str, Column]) -> DataFrame:
+    absent = [F.when(indexes[name] < 0, ORDER_HEADERS[name]) for name in REQUIRED_ORDER_CELLS]
+    return sheets.select(
+        *SHEET,
+        "header_row",
         F.array(*indexes.values()).alias("indexes"),
         F.array_compact(F.array(*absent)).alias("missing"),
     )
 
 
-def tidy_order_rows(grid: DataFrame, layouts: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """The first tab of each book with a complete layout, as order rows. Blank rows stay."""
-    below_header = grid.where((F.col("sheet_seq") == 1) & (F.col("row_no") > 1))
-    complete = layouts.where(F.size("missing") == 0).select("book_id", "indexes")
-    rows = lookup(below_header.select("book_id", "row_no", "cells"), complete, ["book_id"], "inner")
-    return _pick_cells(rows, list(columns))
-
-
 def _pick_cells(rows: DataFrame, columns: list[str]) -> DataFrame:
     picked = {name: F.get("cells", F.col("indexes")[i]) for i, name in enumerate(columns)}
     return rows.withColumns(picked).drop("cells", "indexes")

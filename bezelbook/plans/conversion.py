@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from bezelbook.functions import item_code, naming
 from bezelbook.functions.dates import print_day, to_day
 from bezelbook.layouts import ORDER_ENTRY, job_work_layout
-from bezelbook.operators.columns import present_columns, require_columns
+from bezelbook.operators.columns import ensure_columns, present_columns, require_columns
 from bezelbook.operators.entries import unit_entries
 from bezelbook.operators.joins import restrict_to, unmatched
 from bezelbook.operators.lines import OPTIONAL_CELLS, REQUIRED_COLUMNS, order_lines
@@ -26,6 +26,7 @@ from bezelbook.staging import stage, staging_scope
 ORDER_FOLDERS = ("merged_set", "alloy", "grade")
 BOOK_COUNTS = ("sheets", "exported_rows", "error_rows", "rejected_rows")
 DEFAULT_ORDER_TYPE = "Regular Order"
+MASTER_COLUMNS = ("category", "error", "remarks")
 
 # All that the outputs of a conversion are derived from. The last ones depend on its options.
 _UNIT_COLUMNS = (
@@ -38,16 +39,24 @@ _UNIT_COLUMNS = (
     "sub_product_code",
     "target_date",
     *OPTIONAL_CELLS,
-    "category",
-    "error",
-    "remarks",
+    *MASTER_COLUMNS,
     *OWN_ENTRY_HEADERS,
 )
 
 
 def checked_units(rows: DataFrame, masters: Masters, options: Options) -> DataFrame:
-    """Every unit of the books, checked against the masters, with `remarks` if they are used."""
+    """Every unit of the books, checked against the masters, with `remarks` if they are used.
+
+    A book's own entry columns are found under their exact headers, such as 'OrderQty'.
+    """
+    own = {header: name for name, header in options.extra_headers.items() if header in rows.columns}
+    rows = ensure_columns(rows.withColumnsRenamed(own), options.extra_headers)
     units = order_units(order_lines(rows, options.profile), options.split_sets)
+    return check_units(units, masters, options)
+
+
+def check_units(units: DataFrame, masters: Masters, options: Options) -> DataFrame:
+    """Add the `MASTER_COLUMNS` to units: all that depends on the masters."""
     checked = consult_masters(units, masters.styles, masters.xref, options.profile)
     if options.computed_remarks:
         return checked.withColumn("remarks", workshop_remark(options.profile))
@@ -65,7 +74,8 @@ class Conversion:
     @classmethod
     def of(cls, rows: DataFrame, masters: Masters, options: Options) -> "Conversion":
         checked = checked_units(rows, masters, options)
-        units = stage(checked.select(present_columns(checked, _UNIT_COLUMNS)))
+        diamonds = ["dia_wt", "dia_pcs"] if options.refreshable else []
+        units = stage(checked.select(*present_columns(checked, _UNIT_COLUMNS), *diamonds))
         return cls(units, stage(plan_sheets(units, options.run_date)), options)
 
     def placed(self) -> DataFrame:
@@ -76,9 +86,6 @@ class Conversion:
         """Add the order-entry fields to placed units."""
         return unit_entries(units, self.options.profile, self.options.computed_remarks)
 
-    def exported(self) -> DataFrame:
-        return self.entries(self.placed())
-
     def orders(self) -> DataFrame:
         """The exported units in the order-entry layout, arranged for writing to `ORDER_FOLDERS`.
 
@@ -116,6 +123,7 @@ class Conversion:
             "sheets": self.sheets,
             "rejects": rejected_units(self.units),
             "status": status,
+            **({"units": self.units} if self.options.refreshable else {}),
         }
 
 

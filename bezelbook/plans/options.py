@@ -27,8 +27,10 @@ class Options:
         split_sets: Whether a conversion exports each component of a set as a row of its own.
         by_line: Whether a merge exports each order line once, instead of every stone row.
         computed_remarks: Whether to export each row's own remark instead of the standard note.
-        own_entry_columns: Whether a workbook's columns such as 'SrNo' or 'OrderQty', which no rule
-            fills, are passed on to the export.
+        own_entry_columns: Whether a book's columns such as 'SrNo' or 'OrderQty', which no rule
+            fills, are passed on to the export as they are written.
+        refreshable: Whether a conversion also stores its units, so that it can later be brought up
+            to date with a changed master without the books.
     """
 
     run_date: date
@@ -38,6 +40,7 @@ class Options:
     by_line: bool = False
     computed_remarks: bool = False
     own_entry_columns: bool = False
+    refreshable: bool = False
 
     @property
     def extra_headers(self) -> Mapping[str, str]:

@@ -1,20 +1,57 @@
-"""Handing a stored conversion on, as workbooks or as JSON for the order-entry system."""
+"""Handing converted books on, as workbooks or as JSON for the order-entry system."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
 
-from bezelbook.plans.conversion import stored_entries
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from bezelbook.operators.joins import matching
+from bezelbook.plans.conversion import Conversion, name_outputs, stored_entries
+from bezelbook.plans.options import Masters, Options
 from bezelbook.plans.workbook_jobs import book_workbooks
 from bezelbook.sinks.json_sheets import sheet_pages, write_pages
 from bezelbook.sinks.store import Store
-from bezelbook.staging import stage
+from bezelbook.staging import staging_scope
+
+
+def workbook_store(spark: SparkSession, folder: str) -> Store:
+    """The `books` that were handed on, each with any `refusal`, and their workbooks' `files`."""
+    return Store(spark, folder, "books", ["book_id"])
+
 
+def convert_to_workbooks(rows: DataFrame, output: str, masters: Masters, options: Options) -> Store:
+    """Convert the books, and write one workbook for each that has rows to export.
 
-def publish_workbooks(converted: Store, output: str) -> DataFrame:
-    """Write each stored book under the `output_file` of its status, and list the files."""
-    sheets, names = converted.read("sheets"), converted.read("status")
-    return stage(book_workbooks(output).write(stored_entries(converted), sheets, names))
+    Any earlier workbook of these books is replaced, also if the book now has no rows.
+    """
+    with staging_scope(rows.sparkSession):
+        converted = Conversion.of(rows, masters, options)
+        books = name_outputs(rows.select("book_id").distinct(), options)
+        return _write(output, books, converted.placed(), converted.sheets, converted.entries)
+
+
+def publish_workbooks(converted: Store, output: str) -> Store:
+    """As `convert_to_workbooks`, for stored books, under the `output_file` of their status."""
+    with staging_scope(converted.spark):
+        books = converted.read("status").select("book_id", "output_file")
+        return _write(output, books, stored_entries(converted), converted.read("sheets"))
 
 
 def publish_json(converted: Store, output: str) -> None:
     """Write every stored sheet as JSON records, to a folder that must not exist yet."""
-    write_pages(sheet_pages(stored_entries(converted)), output)
+    write_pages(sheet_pages(stored_entries(converted), converted.read("sheets")), output)
+
+
+def _write(
+    output: str,
+    books: DataFrame,
+    rows: DataFrame,
+    sheets: DataFrame,
+    to_entries: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> Store:
+    store = workbook_store(rows.sparkSession, output)
+    run, sink = store.begin(), book_workbooks(store)
+    books = books.join(sink.refusals(sheets), "book_id", "left")
+    names = matching(books.where(F.col("refusal").isNull()), sheets, ["book_id"])
+    store.write({"books": books, "files": sink.write(run, rows, sheets, names, to_entries)}, run)
+    return store

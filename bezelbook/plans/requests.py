@@ -2,12 +2,18 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bezelbook.errors import EmptyMasterError
 from bezelbook.functions.metadata import is_json_object, string_member
 from bezelbook.operators.columns import require_columns
+from bezelbook.operators.grids import (
+    missing_headers,
+    order_layouts,
+    order_sheets,
+    rows_below_header,
+)
 from bezelbook.operators.joins import flag_matches, matching
 from bezelbook.operators.lines import REQUIRED_COLUMNS
 from bezelbook.operators.masters import MasterDatabase
@@ -19,7 +25,10 @@ from bezelbook.plans.conversion import (
     name_outputs,
 )
 from bezelbook.plans.options import Masters, Options
+from bezelbook.plans.workbook_jobs import book_workbooks
+from bezelbook.schemas import ORDER_HEADERS
 from bezelbook.sinks.store import Store
+from bezelbook.sources.workbooks import read_cells, unreadable_files
 from bezelbook.staging import stage, staging_scope
 
 REQUEST_COLUMNS = ("book_id", "file_name", "metadata")
@@ -29,9 +38,11 @@ METADATA_DEFAULTS = {
     "order_book_type": DEFAULT_ORDER_TYPE,
 }
 
+_CANONICAL_HEADERS = {**ORDER_HEADERS, "sku_number": "SKUNo"}
+
 
 def screen_requests(
-    uploads: DataFrame, rows: DataFrame, client: str, has_master: bool
+    uploads: DataFrame, content: DataFrame, client: str, masters: Masters
 ) -> DataFrame:
     """Each upload with its metadata fields and the `reason`, if any, why it cannot be served."""
     metadata, valid = F.col("metadata"), F.col("valid")
@@ -42,11 +53,11 @@ def screen_requests(
     reason = (
         F.when(~valid, "bad_metadata")
         .when(~F.col("client_name").eqNullSafe(client), "unknown_client")
-        .when(F.lit(not has_master), "empty_master")
-        .when(~F.col("has_rows"), "read_failed")
+        .when(F.lit(masters.styles is None), "empty_master")
+        .when(~F.col("has_content"), "read_failed")
     )
     return (
-        flag_matches(uploads.select(*REQUEST_COLUMNS), rows, ["book_id"], "has_rows")
+        flag_matches(uploads.select(*REQUEST_COLUMNS), content, ["book_id"], "has_content")
         .withColumn("valid", is_json_object(metadata))
         .withColumns(members)
         .select("book_id", "file_name", *members, reason.alias("reason"))
@@ -63,26 +74,100 @@ def serve_requests(
 ) -> Store:
     """Run the full conversion for the requests that can be served, and store an answer to each.
 
-    A refused request gets status 'error' with its reason, and never holds up another.
+    A refused request gets status 'error' with its reason, and never holds up another. The rows are
+    stored as tables; `publish_workbooks` writes them under the `output_file` of their answers.
     """
     require_columns(uploads=(uploads, REQUEST_COLUMNS), order_rows=(rows, REQUIRED_COLUMNS))
     store = conversion_store(rows.sparkSession, output)
-    client = options.profile.name
     with staging_scope(store.spark):
-        try:
-            masters = Masters.from_database(database, xref, client)
-        except EmptyMasterError:
-            masters = Masters()
-        requests = stage(screen_requests(uploads, rows, client, masters.styles is not None))
-        served = F.col("reason").isNull()
-        conversion = Conversion.of(
-            matching(rows, requests.where(served), ["book_id"]),
-            masters,
-            replace(options, split_sets=True),
+        masters = _masters_if_any(database, xref, options)
+        requests = stage(screen_requests(uploads, rows, options.profile.name, masters))
+        conversion = _convert_served(requests, rows, masters, options)
+        store.write(conversion.tables(_answers(requests, conversion)))
+    return store
+
+
+def serve_workbook_requests(
+    uploads: DataFrame,
+    files: DataFrame,
+    output: str,
+    database: MasterDatabase,
+    xref: DataFrame,
+    options: Options,
+) -> Store:
+    """The full conversion from file to file, for XLSX books whose order may be on any tab.
+
+    Each success gets one workbook, in a folder of its own, even if it has no rows. A failure gets
+    none, and an answer with its `reason` and, where there is more to say, a `detail`: why the file
+    is unreadable, which columns it lacks, or that a sheet is too long for a tab.
+    """
+    require_columns(uploads=(uploads, REQUEST_COLUMNS))
+    store = conversion_store(files.sparkSession, output)
+    run, sink = store.begin(), book_workbooks(store)
+    with staging_scope(store.spark):
+        masters = _masters_if_any(database, xref, options)
+        scanned = stage(read_cells(files))
+        grid, columns = scanned.where("readable"), {**_CANONICAL_HEADERS, **options.extra_headers}
+        layouts = stage(order_layouts(order_sheets(grid), columns))
+        requests = stage(
+            screen_requests(uploads, files, options.profile.name, masters)
+            .join(unreadable_files(scanned), "book_id", "left")
+            .join(layouts.select("book_id", "missing"), "book_id", "left")
+            .withColumn("detail", F.lit(None).cast("string"))
+            .transform(_refuse, "read_failed", F.col("cause"))
+            .transform(_refuse, "missing_columns", missing_headers())
+            .drop("cause", "missing")
         )
-        results = {name: F.when(served, F.col(name)) for name in (*BOOK_COUNTS, "output_file")}
-        status = conversion.tally(name_outputs(requests, options)).withColumns(
-            {"status": F.when(served, "success").otherwise("error"), **results}
+        rows = stage(rows_below_header(grid, layouts, columns))
+        conversion = _convert_served(requests, rows, masters, options)
+        answers = stage(
+            requests.join(sink.refusals(conversion.sheets), "book_id", "left")
+            .transform(_refuse, "sheet_too_long", F.col("refusal"))
+            .drop("refusal")
+            .transform(_answers, conversion)
         )
-        store.write(conversion.tables(status))
+        placed, sheets = conversion.placed(), conversion.sheets
+        listing = sink.write(run, placed, sheets, answers, conversion.entries)
+        store.write({**conversion.tables(answers), "files": listing}, run)
     return store
+
+
+def requests_beside_files(files: DataFrame, notes: DataFrame) -> DataFrame:
+    """Uploads for files whose metadata lies beside them: that of `a.xlsx` is in `a.json`."""
+    stem = F.regexp_replace("path", r"\.[^.]*\z", "").alias("stem")
+    metadata = F.make_valid_utf8(F.min("content").cast("string")).alias("metadata")
+    described = files.select("book_id", "file_name", stem)
+    return described.join(notes.groupBy(stem).agg(metadata), "stem", "left").drop("stem")
+
+
+def _masters_if_any(database: MasterDatabase, xref: DataFrame, options: Options) -> Masters:
+    try:
+        return Masters.from_database(database, xref, options.profile.name)
+    except EmptyMasterError:
+        return Masters()
+
+
+def _convert_served(
+    requests: DataFrame, rows: DataFrame, masters: Masters, options: Options
+) -> Conversion:
+    served = matching(rows, requests.where(F.col("reason").isNull()), ["book_id"])
+    return Conversion.of(served, masters, replace(options, split_sets=True))
+
+
+def _refuse(requests: DataFrame, reason: str, detail: Column) -> DataFrame:
+    """Give a reason to the requests that have none yet and for which there is a detail."""
+    applies = F.col("reason").isNull() & detail.isNotNull()
+    return requests.withColumns(
+        {
+            "reason": F.when(applies, reason).otherwise(F.col("reason")),
+            "detail": F.when(applies, detail).otherwise(F.col("detail")),
+        }
+    )
+
+
+def _answers(requests: DataFrame, conversion: Conversion) -> DataFrame:
+    served = F.col("reason").isNull()
+    results = {name: F.when(served, F.col(name)) for name in (*BOOK_COUNTS, "output_file")}
+    return conversion.tally(name_outputs(requests, conversion.options)).withColumns(
+        {"status": F.when(served, "success").otherwise("error"), **results}
+    )

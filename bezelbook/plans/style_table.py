@@ -68,3 +68,12 @@ class StyleTable:
             .withColumn("origin", origin)
             .select("style_code", "diamond_wt", "diamond_pcs", "last_edit_id", "origin")
         )
+
+    def applied_to(self, master: DataFrame) -> DataFrame:
+        """The master with this table's styles and diamond values, and its own other columns.
+
+        A style that the master lacks gets a row without any of those.
+        """
+        styles = self.current().select("style_code", "diamond_wt", "diamond_pcs")
+        listed = styles.join(master.drop("diamond_wt", "diamond_pcs"), "style_code", "left")
+        return listed.fillna(0, ["master_pos"])

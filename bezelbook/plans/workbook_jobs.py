@@ -3,78 +3,75 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bezelbook.functions.text import null_if_empty
 from bezelbook.operators.batches import BATCH_ORDER, UPLOAD_COLUMNS
 from bezelbook.operators.columns import ensure_columns, require_columns
-from bezelbook.operators.grids import tidy_layouts, tidy_order_rows
-from bezelbook.operators.joins import matching, unmatched
+from bezelbook.operators.grids import missing_headers, rows_below_header, tidy_layouts
+from bezelbook.operators.joins import lookup, matching, unmatched
 from bezelbook.operators.ordering import number_rows
 from bezelbook.plans.conversion import Conversion, conversion_store, name_outputs
 from bezelbook.plans.merging import Merge, merge_store
 from bezelbook.plans.options import Masters, Options
-from bezelbook.schemas import ORDER_HEADERS, REQUIRED_ORDER_CELLS
+from bezelbook.schemas import ORDER_HEADERS
 from bezelbook.sinks.store import Store
 from bezelbook.sinks.workbooks import WorkbookSink
 from bezelbook.sources.workbooks import read_cells, unreadable_files
 from bezelbook.staging import stage, staging_scope
 
 
-def book_workbooks(output: str) -> WorkbookSink:
-    """Where and how the workbooks of converted books are written."""
-    return WorkbookSink(f"{output}/workbooks", "book_id", ["row_no", "part_no"])
+def book_workbooks(store: Store) -> WorkbookSink:
+    """The workbooks of a store of converted books."""
+    return WorkbookSink(store, ["row_no", "part_no"])
 
 
-def batch_workbooks(output: str) -> WorkbookSink:
-    """Where and how the workbooks of merged batches are written."""
-    return WorkbookSink(f"{output}/workbooks", "batch_id", BATCH_ORDER)
-
-
-def write_workbooks(conversion: Conversion, output: str, options: Options) -> DataFrame:
-    """Write a workbook for each converted book that has sheets, and return the list of files."""
-    names = name_outputs(conversion.sheets.select("book_id").distinct(), options)
-    return stage(_book_files(conversion, output, names))
+def batch_workbooks(store: Store) -> WorkbookSink:
+    """The workbooks of a store of merged batches."""
+    return WorkbookSink(store, BATCH_ORDER)
 
 
 def convert_workbooks(files: DataFrame, output: str, masters: Masters, options: Options) -> Store:
     """Convert the first tab of each file and write its processed workbook.
 
     A file that is unreadable or lacks a required header goes to the `quarantine` table with the
-    reason. The `files` table lists the workbooks written.
+    reason. So does one with a sheet that is too long for a tab, whose rows are still in `orders`.
+    The `files` table lists the workbooks written.
     """
     store = conversion_store(files.sparkSession, output)
+    run, sink = store.begin(), book_workbooks(store)
     with staging_scope(store.spark):
         scanned = stage(read_cells(files))
         columns = {**ORDER_HEADERS, **options.extra_headers}
         layouts = tidy_layouts(scanned, columns)
-        rows = stage(tidy_order_rows(scanned, layouts, columns))
+        rows = stage(rows_below_header(scanned, layouts, columns))
         conversion = Conversion.of(rows, masters, options)
-        books = stage(name_outputs(_screen_files(files, scanned, layouts), options))
-
         converted = F.col("reason").isNull()
-        status = conversion.tally(books).withColumns(
-            {
-                "status": F.when(converted, "success").otherwise("error"),
-                "output_file": F.when(converted, F.col("output_file")),
-            }
+        books = stage(
+            name_outputs(_screen_files(files, scanned, layouts), options)
+            .join(sink.refusals(conversion.sheets), "book_id", "left")
+            .withColumn("reason", F.coalesce("reason", "refusal"))
+            .withColumn("output_file", F.when(converted, F.col("output_file")))
+            .withColumn("status", F.when(converted, "success").otherwise("error"))
+            .drop("refusal")
         )
         refused = books.where(~converted).select("book_id", "file_name", "reason")
-        store.write(
-            {
-                **conversion.tables(status),
-                "quarantine": refused.join(files.select("book_id", "content"), "book_id"),
-                "files": _book_files(conversion, output, books),
-            }
-        )
+        listing = sink.write(run, conversion.placed(), conversion.sheets, books, conversion.entries)
+        tables = {
+            **conversion.tables(conversion.tally(books)),
+            "quarantine": refused.join(files.select("book_id", "content"), "book_id"),
+            "files": listing,
+        }
+        store.write(tables, run)
     return store
 
 
 def merge_workbooks(files: DataFrame, uploads: DataFrame, output: str, options: Options) -> Store:
     """Merge the files of each upload batch into one workbook.
 
-    A batch with an unreadable file fails as a whole, since its order would be incomplete.
+    A batch with an unreadable file fails as a whole, since its order would be incomplete. So does
+    one with a sheet that is too long for a tab, whose rows are still in `orders`.
     """
     require_columns(uploads=(uploads, UPLOAD_COLUMNS))
     store = merge_store(files.sparkSession, output)
+    run, sink = store.begin(), batch_workbooks(store)
     with staging_scope(store.spark):
         scanned = stage(read_cells(files))
         cause = F.concat(F.lit("book "), "book_id", F.lit(" is unreadable: "), "cause")
@@ -85,11 +82,12 @@ def merge_workbooks(files: DataFrame, uploads: DataFrame, output: str, options:
         )
         intact = unmatched(books, books.where(F.col("cause").isNotNull()), ["batch_id"])
         merge = Merge.of(scanned.where("readable"), intact, options)
+        sheets = merge.sheets.where("kept")
+        books = lookup(books, sink.refusals(sheets), ["batch_id"])
+        books = books.withColumn("cause", F.coalesce("cause", "refusal"))
         status = stage(merge.batch_status(books))
-        listing = batch_workbooks(output).write(
-            merge.kept(), merge.sheets.where("kept"), status, merge.entries
-        )
-        store.write({**merge.tables(status), "files": listing})
+        listing = sink.write(run, merge.kept(), sheets, status, merge.entries)
+        store.write({**merge.tables(status), "files": listing}, run)
     return store
 
 
@@ -100,18 +98,11 @@ def batches_by_folder(files: DataFrame) -> DataFrame:
     return number_rows(books, ["batch_id"], ["file_name"], "file_seq")
 
 
-def _book_files(conversion: Conversion, output: str, names: DataFrame) -> DataFrame:
-    sink = book_workbooks(output)
-    return sink.write(conversion.placed(), conversion.sheets, names, conversion.entries)
-
-
 def _screen_files(files: DataFrame, scanned: DataFrame, layouts: DataFrame) -> DataFrame:
     """Each file with the `reason`, if any, why it cannot be converted."""
-    required = F.lit([ORDER_HEADERS[name] for name in REQUIRED_ORDER_CELLS])
-    missing = F.coalesce("missing", required)
     reason = F.coalesce(
         F.concat(F.lit("unreadable: "), "cause"),
-        F.concat(F.lit("missing columns: "), null_if_empty(F.array_join(missing, ", "))),
+        F.concat(F.lit("missing columns: "), missing_headers()),
     )
     return (
         ensure_columns(files, ["file_name"])

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from bezelbook.clients import SECOND_CLIENT
 from bezelbook.layouts import ENTRY_FIELDS
+from bezelbook.operators.joins import lookup
 from bezelbook.operators.ordering import first_rows
 from bezelbook.operators.units import UNIT_KEY
 from bezelbook.operators.versions import UPLOAD_ORDER, book_versions
-from bezelbook.plans import current_lines, workbook_jobs
+from bezelbook.plans import current_lines, requests, workbook_jobs
 from bezelbook.plans.conversion import (
     Conversion,
     convert_books,
@@ -19,8 +20,11 @@ from bezelbook.plans.conversion import (
     stored_entries,
 )
 from bezelbook.plans.options import Masters
-from bezelbook.plans.requests import METADATA_DEFAULTS, serve_requests
+from bezelbook.plans.publishing import convert_to_workbooks
+from bezelbook.plans.refresh import refresh_books
+from bezelbook.plans.style_table import StyleTable
 from bezelbook.queries.inputs import OPTIONS, Inputs
+from bezelbook.schemas import PIECE_COUNTS
 from bezelbook.sinks import json_sheets
 from bezelbook.sinks.store import Store
 from bezelbook.sinks.tables import write_table
@@ -76,7 +80,7 @@ def convert_workbook_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_conversion_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer each upload that arrives as rows with its conversion's counts, or a reason."""
     inputs = Inputs(spark, data_dir)
-    store = serve_requests(
+    store = requests.serve_requests(
         inputs["uploads"].where(F.col("form") == "rows"),
         inputs["order_rows"],
         new_folder(spark, "requests"),
@@ -86,7 +90,7 @@ def run_conversion_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return store.read("status").select(
         "book_id",
-        *METADATA_DEFAULTS,
+        *requests.METADATA_DEFAULTS,
         "status",
         "reason",
         "sheets",
@@ -96,13 +100,48 @@ def run_conversion_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def serve_workbook_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer each XLSX upload with a workbook or a reason, and return the rows in the workbooks."""
+    inputs = Inputs(spark, data_dir)
+    store = requests.serve_workbook_requests(
+        inputs["uploads"].where(F.col("form") == "xlsx"),
+        inputs["workbook_files"],
+        new_folder(spark, "requests"),
+        inputs.master_database(),
+        inputs["design_xref"],
+        OPTIONS,
+    )
+    written = (
+        workbook_jobs.book_workbooks(store)
+        .read_rows()
+        .withColumns({name: F.col(name).cast("int") for name in PIECE_COUNTS})
+        .select("book_id", "sheet_no", "sheet_row", "tab_name", *ENTRY_FIELDS)
+    )
+    without_rows = store.read().where(F.zeroifnull("exported_rows") == 0).select("book_id")
+    rows = written.unionByName(without_rows, allowMissingColumns=True)
+    answers = store.read().select("book_id", "status", "reason", "output_file")
+    answered = lookup(rows.fillna(0, ["sheet_no", "sheet_row"]), answers, ["book_id"])
+    return answered.select(*answers.columns, *written.columns[1:])
+
+
+def refresh_converted_books(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a conversion, bring it up to date with the style edits, and list the changed errors."""
+    inputs, folder = Inputs(spark, data_dir), new_folder(spark, "refresh")
+    options = replace(OPTIONS, refreshable=True)
+    store = convert_books(inputs["order_rows"], f"{folder}/books", inputs.file_masters(), options)
+    styles = StyleTable.at(spark, f"{folder}/styles")
+    styles.start_from(inputs["style_master"])
+    styles.merge(inputs["style_edits"])
+    master = styles.applied_to(inputs["style_master"])
+    changes = refresh_books(store, master, f"{folder}/changes", options)
+    return changes.where(F.col("change") != "reworded").drop("part_no")
+
+
 def write_order_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each converted book as an XLSX workbook, and return its tabs as read from the file."""
-    inputs = Inputs(spark, data_dir)
-    output = new_folder(spark, "conversion")
-    conversion = Conversion.of(inputs["order_rows"], inputs.file_masters(), OPTIONS)
-    listing = workbook_jobs.write_workbooks(conversion, output, OPTIONS)
-    tabs = workbook_jobs.book_workbooks(output).read_tabs(listing, "OrderGroup")
+    inputs, output = Inputs(spark, data_dir), new_folder(spark, "workbooks")
+    store = convert_to_workbooks(inputs["order_rows"], output, inputs.file_masters(), OPTIONS)
+    tabs = workbook_jobs.book_workbooks(store).read_tabs("OrderGroup")
     return tabs.withColumnRenamed("cells", "order_groups")
 
 
@@ -111,7 +150,8 @@ def export_sheets_json(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     folder = f"{new_folder(spark, 'conversion')}/json"
     conversion = Conversion.of(inputs["order_rows"], inputs.file_masters(), OPTIONS)
-    json_sheets.write_pages(json_sheets.sheet_pages(conversion.exported()), folder)
+    pages = json_sheets.sheet_pages(conversion.placed(), conversion.sheets, conversion.entries)
+    json_sheets.write_pages(pages, folder)
     return json_sheets.sheet_documents(json_sheets.read_pages(spark, folder))
 
 

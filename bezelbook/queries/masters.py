@@ -1,5 +1,7 @@
 """Building, editing and auditing the style masters and the cross-reference."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,8 +9,10 @@ from bezelbook.audits import masters, xref
 from bezelbook.clients import DEFAULT_PROFILE
 from bezelbook.operators import edits
 from bezelbook.operators.masters import numbered_master
+from bezelbook.plans.snapshot import side_table_records, store_side_tables
 from bezelbook.plans.style_table import StyleTable
 from bezelbook.queries.inputs import Inputs
+from bezelbook.sources.side_tables import SIDE_TABLES
 from bezelbook.staging import new_folder
 
 
@@ -17,6 +21,16 @@ def build_style_master(spark: SparkSession, data_dir: str) -> DataFrame:
     return numbered_master(Inputs(spark, data_dir).master_database(), DEFAULT_PROFILE.name)
 
 
+def read_client_side_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each client's side tables in their order, and list every stored row as JSON."""
+    inputs, listings = Inputs(spark, data_dir), []
+    for client in SIDE_TABLES:
+        output = new_folder(spark, "side-tables")
+        store = store_side_tables(spark, inputs.__getitem__, client, output)
+        listings.append(side_table_records(store).select(F.lit(client).alias("client"), "*"))
+    return reduce(DataFrame.union, listings)
+
+
 def apply_style_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the master's diamond values, merge the feed of edits in, and read the result."""
     inputs = Inputs(spark, data_dir)

@@ -1,37 +1,56 @@
 """Exported sheets as JSON records for the order-entry system."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bezelbook.layouts import ORDER_ENTRY, Layout
+from bezelbook.operators.joins import lookup
 
 SHEET = ["book_id", "sheet_no", "sheet_name"]
 PAGE_ROWS = 10_000
 
 _KEEP_NULLS = {"ignoreNullFields": "false"}
-_PAGE_HEAD = "book_id bigint, sheet_no int, sheet_name string, page bigint, record_count bigint"
+_PAGE_HEAD = (
+    "book_id bigint, sheet_no int, sheet_name string, sheet_records bigint, page bigint,"
+    " record_count bigint"
+)
 _RECORDS_KEY = ',"records":'
 
 
 def sheet_pages(
-    entries: DataFrame, layout: Layout = ORDER_ENTRY, page_rows: int = PAGE_ROWS
+    rows: DataFrame,
+    sheets: DataFrame,
+    to_entries: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    layout: Layout = ORDER_ENTRY,
+    page_rows: int = PAGE_ROWS,
 ) -> DataFrame:
     """Each sheet's `records` as a JSON array, cut into pages so that none outgrows a task.
 
-    A page holds the records from a stretch of `page_rows` row numbers, so most sheets have one.
-    Every record has every key of the layout.
+    A page holds the records from a stretch of `page_rows` row numbers, so most sheets have one. It
+    says how many it has, and how many its sheet has. Every record has every key of the layout,
+    whose fields `to_entries` adds after the shuffle.
     """
-    rows = layout.apply(entries, [*SHEET, "row_no", "part_no"])
+    sizes = sheets.select(*SHEET, F.col("row_count").alias("sheet_records"))
+    page = [*SHEET, "sheet_records", "page"]
+    paged = (
+        lookup(rows, sizes, SHEET, "inner")
+        .withColumn("page", F.floor(F.col("row_no") / page_rows))
+        .repartition(*page)
+    )
     placed = F.struct("row_no", "part_no", F.struct(*layout.headers).alias("record"))
     records = F.sort_array(F.collect_list(placed))["record"]
-    return rows.groupBy(*SHEET, F.floor(F.col("row_no") / page_rows).alias("page")).agg(
-        F.count("*").alias("record_count"), F.to_json(records, _KEEP_NULLS).alias("records")
+    return (
+        layout.apply(to_entries(paged), [*page, "row_no", "part_no"])
+        .groupBy(*page)
+        .agg(F.count("*").alias("record_count"), F.to_json(records, _KEEP_NULLS).alias("records"))
     )
 
 
 def write_pages(pages: DataFrame, folder: str) -> None:
     """Write one JSON object per line and page to a new folder, with the records last."""
-    head = F.to_json(F.struct(*SHEET, "page", "record_count"))
+    head = F.to_json(F.struct(*SHEET, "sheet_records", "page", "record_count"))
     line = F.concat(F.lit("{"), _inside(head), F.lit(_RECORDS_KEY), "records", F.lit("}"))
     pages.select(line).write.text(folder)
 
@@ -49,14 +68,15 @@ def read_pages(spark: SparkSession, folder: str) -> DataFrame:
 def sheet_documents(pages: DataFrame) -> DataFrame:
     """One JSON array per sheet, for receivers that cannot take pages.
 
-    A sheet has to fit into one string for this, which holds about two million records.
+    A sheet has to fit into one string for this, which holds about two million records. Only
+    the sheets that have several pages are shuffled.
     """
     page = F.struct("page", _inside(F.col("records")).alias("text"))
     in_order = F.sort_array(F.collect_list(page))
-    return pages.groupBy(*SHEET).agg(
-        F.sum("record_count").alias("record_count"),
-        F.concat(F.lit("["), F.array_join(in_order["text"], ","), F.lit("]")).alias("records"),
-    )
+    records = F.concat(F.lit("["), F.array_join(in_order["text"], ","), F.lit("]"))
+    is_whole = F.col("record_count") == F.col("sheet_records")
+    joined = pages.where(~is_whole).groupBy(*SHEET).agg(F.sum("record_count"), records)
+    return pages.where(is_whole).select(*SHEET, "record_count", "records").union(joined)
 
 
 def _inside(json: Column) -> Column:

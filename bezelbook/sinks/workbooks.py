@@ -4,184 +4,197 @@ import posixpath
 import re
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby
-from operator import itemgetter
+from functools import partial
+from itertools import groupby, pairwise
+from typing import NamedTuple
 from uuid import uuid4
 
+import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bezelbook.files import SharedPath
 from bezelbook.functions import naming
 from bezelbook.layouts import ORDER_ENTRY, Layout
-from bezelbook.operators.joins import lookup, matching, unmatched
-from bezelbook.operators.ordering import number_rows
-from bezelbook.sinks.xlsx import WorkbookBuilder
+from bezelbook.operators.joins import lookup, unmatched
+from bezelbook.schemas import PIECE_COUNTS
+from bezelbook.sinks.store import Run, Store
+from bezelbook.sinks.xlsx import Tab, row_xml, write_workbook
+from bezelbook.sources.folders import with_content
 from bezelbook.sources.workbooks import parse_files
-from bezelbook.staging import over_all_cores, stage
-
-_LISTING_COLUMNS = (
-    "owner bigint, volume int, path string, first_sheet_no int, tabs int, row_count bigint"
-)
-_LISTING_SCHEMA = pa.schema(
-    {
-        "owner": pa.int64(),
-        "volume": pa.int32(),
-        "path": pa.string(),
-        "first_sheet_no": pa.int32(),
-        "tabs": pa.int32(),
-        "row_count": pa.int64(),
-    }
-)
+from bezelbook.sources.xlsx import MAX_ROWS
+from bezelbook.staging import stage
+
+FOLDER = "workbooks"
+EMPTY_TAB = "No orders"
+MAX_TAB_ROWS = MAX_ROWS - 1
+
+_LISTING_COLUMNS = "owner bigint, path string, tabs bigint, row_count bigint"
 _UNSAFE_IN_FILE_NAME = re.compile(r'[/\\:*?"<>|\x00-\x1f]')
 _MAX_STEM_BYTES = 200
 
 
+class _Block(NamedTuple):
+    """Rendered rows that follow each other on a tab."""
+
+    owner: int
+    output_file: str
+    sheet_no: int
+    tab_name: str
+    tab_rows: int
+    xml: bytes
+
+
 @dataclass(frozen=True)
 class WorkbookSink:
-    """Writes one workbook per value of `owner`, as `<folder>/<owner>/<name>`.
+    """Writes one whole workbook per key of a store, as part of one of the store's runs.
 
-    A file is written by one task, and a tab holds about a million rows. So an owner with more
-    than `max_rows` rows continues in further volumes, `<name> (2).xlsx` and so on, which are
-    written in parallel. Writing again replaces the files of the same name and deletes no others,
-    so the latest listing says which files count.
+    They become `workbooks/run_no=<number>/<key>/<name>` when the run commits, so no file is ever
+    overwritten and a failed job shows none. The store's table `files` lists the current ones, and
+    a run's workbooks are set aside with the run.
     """
 
-    folder: str
-    owner: str
+    store: Store
     row_order: Sequence[str]
     layout: Layout = ORDER_ENTRY
-    max_rows: int = 100_000
+
+    @property
+    def owner(self) -> str:
+        return self.store.key[0]
+
+    def refusals(self, sheets: DataFrame) -> DataFrame:
+        """The owners that get no workbook, with the `refusal`: a sheet is longer than a tab."""
+        too_long = F.format_string(
+            f"a sheet has %d rows, but a tab holds {MAX_TAB_ROWS}", F.max("row_count")
+        )
+        long_sheets = sheets.where(F.col("row_count") > MAX_TAB_ROWS)
+        return long_sheets.groupBy(self.owner).agg(too_long.alias("refusal"))
 
     def write(
         self,
+        run: Run,
         rows: DataFrame,
         sheets: DataFrame,
         names: DataFrame,
         to_entries: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> DataFrame:
-        """A listing with one row per file. The files are written when it is computed.
+        """The run's table `files`. The workbooks are written when it is computed.
 
-        `rows` have their `sheet_no`, `sheets` gives each sheet's `sheet_name` and `row_count`, and
-        `names` each owner's `output_file`. `to_entries` adds the layout's fields after the shuffle.
+        Each owner with an `output_file` in `names` gets one; if it has no sheets, with a single tab
+        that holds the header. `rows` have their `sheet_no`, and `sheets` gives each sheet's
+        `sheet_name` and `row_count`. `to_entries` adds the layout's fields after the shuffle.
         """
-        file = [self.owner, "volume"]
+        sheet, file = [self.owner, "sheet_no"], [self.owner, "output_file"]
+        names = names.select(*file).dropna()
+        on_tab = Window.partitionBy(*sheet).orderBy(*self.row_order)
         arranged = (
-            self._with_volume(rows, sheets)
-            .transform(lookup, self._tabs(sheets, names), [self.owner, "sheet_no"])
-            .repartition(*file)
-            .sortWithinPartitions(*file, "sheet_no", *self.row_order)
+            lookup(rows, self._tabs(sheets, names), sheet, "inner")
+            .repartition(self.owner)
+            .withColumn("tab_row", F.row_number().over(on_tab) + 1)
         )
-        header, uri = self.layout.headers, self._uri(rows)
-        return (
-            self.layout.apply(to_entries(arranged), [*file, "output_file", "sheet_no", "tab_name"])
-            .mapInArrow(lambda batches: _write_files(batches, uri, header), _LISTING_COLUMNS)
-            .withColumnRenamed("owner", self.owner)
+        place = [*file, "sheet_no", "tab_name", "tab_rows"]
+        sources = list(self.layout.sources.values())
+        xml = row_xml(
+            F.col("tab_row"),
+            [F.col(f"`{header}`") for header in self.layout.headers],
+            [column for column, source in enumerate(sources) if source in PIECE_COUNTS],
+        )
+        filled = self.layout.apply(to_entries(arranged), [*place, "tab_row"]).select(*place, xml)
+        blank = unmatched(names, sheets, [self.owner]).select(
+            *file, F.lit(0), F.lit(EMPTY_TAB), F.lit(0), F.lit("")
         )
 
-    def read(self, listing: DataFrame) -> DataFrame:
-        """The listed files as a grid of cells, with each tab's `volume` and `sheet_no`."""
-        keys = (self.owner, "volume", "first_sheet_no")
-        uri = self._uri(listing)
-
-        def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            storage, root = fs.FileSystem.from_uri(uri)
-            for batch in batches:
-                for i, path in enumerate(batch["path"].to_pylist()):
-                    with storage.open_input_stream(f"{root}/{path}") as stream:
-                        content = pa.array([stream.read()])
-                    yield batch.slice(i, 1).append_column("content", content)
-
-        listing = over_all_cores(listing.select(*keys, "path"), keys)
-        files = listing.mapInArrow(load, f"{listing.schema.toDDL()}, content binary")
-        cells = parse_files(files, keys)
-        return cells.withColumn("sheet_no", F.col("first_sheet_no") + F.col("sheet_seq") - 1)
-
-    def read_tabs(self, listing: DataFrame, column: str) -> DataFrame:
-        """One row per sheet in the listed files, with the `cells` below one of its headers."""
-        sheet = [self.owner, "sheet_no"]
+        folder = SharedPath(self.store.spark, self.store.attempt_folder(run, FOLDER))
+        folder.make_folder()
+        write_files = partial(_write_files, folder.uri, self.layout.headers)
+        listings = [
+            rendered.toDF(*_Block._fields).mapInArrow(write_files, _LISTING_COLUMNS)
+            for rendered in (filled, blank)
+        ]
+        path = F.concat(F.lit(f"{FOLDER}/{run.folder_name}/"), "path")
+        listing = listings[0].union(listings[1]).withColumn("path", path)
+        return listing.withColumnRenamed("owner", self.owner)
+
+    def read(self) -> DataFrame:
+        """The current workbooks as a grid of cells exactly as written, with each `sheet_no`."""
+        listing = self.store.read("files").select(self.owner, "path")
+        files = with_content(listing, SharedPath(self.store.spark, self.store.root))
+        cells = parse_files(files, (self.owner,), own=True)
+        return cells.withColumnRenamed("sheet_seq", "sheet_no")
+
+    def read_rows(self) -> DataFrame:
+        """The data rows in the current workbooks, under the layout's column names."""
+        cells = [
+            F.get("cells", column).alias(source)
+            for column, source in enumerate(self.layout.sources.values())
+            if source
+        ]
+        place = [(F.col("row_no") - 1).alias("sheet_row"), F.col("sheet_name").alias("tab_name")]
+        return self.read().where("row_no > 1").select(self.owner, "sheet_no", *place, *cells)
+
+    def read_tabs(self, column: str) -> DataFrame:
+        """One row per tab in the current workbooks, with the `cells` below one of its headers."""
         is_header = F.col("row_no") == 1
         cell = F.get("cells", self.layout.headers.index(column)).alias("cell")
-        in_volume = F.sort_array(F.collect_list(F.when(~is_header, F.struct("row_no", cell))))
-        tabs = (
-            self.read(listing)
-            .groupBy(*sheet, "volume", "sheet_name")
+        in_order = F.sort_array(F.collect_list(F.when(~is_header, F.struct("row_no", cell))))
+        return (
+            self.read()
+            .groupBy(self.owner, "sheet_no", F.col("sheet_name").alias("tab_name"))
             .agg(
                 F.first(F.when(is_header, F.col("cells")), ignorenulls=True).alias("header"),
-                in_volume["cell"].alias("part"),
+                F.count_if(~is_header).alias("row_count"),
+                in_order["cell"].alias("cells"),
             )
         )
-        volumes = F.sort_array(F.collect_list(F.struct("volume", "part")))
-        return tabs.groupBy(*sheet).agg(
-            F.min_by("sheet_name", "volume").alias("tab_name"),
-            F.min_by("header", "volume").alias("header"),
-            F.sum(F.size("part")).alias("row_count"),
-            F.flatten(volumes["part"]).alias("cells"),
-        )
 
     def _tabs(self, sheets: DataFrame, names: DataFrame) -> DataFrame:
-        """Each sheet's `output_file` and its `tab_name`, which is the same in every volume."""
-        in_order = F.sort_array(F.collect_list(F.struct("sheet_no", "sheet_name")))
-        tabs = F.map_from_arrays("sheets.sheet_no", naming.tab_names(F.col("sheets.sheet_name")))
+        """Each sheet's `output_file`, `tab_name` and `tab_rows`. An owner has few sheets."""
+        in_order = F.sort_array(F.collect_list(F.struct("sheet_no", "sheet_name", "row_count")))
+        tab_names = naming.tab_names(F.col("sheets.sheet_name"))
+        tabs = F.inline(F.arrays_zip("sheets.sheet_no", tab_names, "sheets.row_count"))
         return stage(
             sheets.groupBy(self.owner)
             .agg(in_order.alias("sheets"))
-            .join(names.select(self.owner, "output_file"), self.owner)
-            .select(self.owner, "output_file", F.explode(tabs).alias("sheet_no", "tab_name"))
-        )
-
-    def _with_volume(self, rows: DataFrame, sheets: DataFrame) -> DataFrame:
-        """Number the rows of oversized owners to cut them into volumes; spare the rest the sort."""
-        sizes = sheets.groupBy(self.owner).agg(F.sum("row_count").alias("rows"))
-        oversized = sizes.where(F.col("rows") > self.max_rows)
-        if oversized.isEmpty():
-            return rows.withColumn("volume", F.lit(1))
-        oversized, owner, order = stage(oversized), [self.owner], ["sheet_no", *self.row_order]
-        whole = unmatched(rows, oversized, owner).withColumn("volume", F.lit(1))
-        cut = number_rows(matching(rows, oversized, owner), owner, order, "volume").withColumn(
-            "volume", F.ceil(F.col("volume") / self.max_rows).cast("int")
+            .join(names, self.owner)
+            .select(self.owner, "output_file", tabs.alias("sheet_no", "tab_name", "tab_rows"))
         )
-        return whole.unionByName(cut)
-
-    def _uri(self, df: DataFrame) -> str:
-        """The folder as Arrow's file systems address it."""
-        return re.sub("^s3[an]:", "s3:", SharedPath(df.sparkSession, self.folder).uri)
 
 
 def _write_files(
-    batches: Iterator[pa.RecordBatch], uri: str, header: Sequence[str]
+    uri: str, header: Sequence[str], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    """Write each file under a name of its own and rename it, so a lost task leaves no half file."""
     storage, root = fs.FileSystem.from_uri(uri)
-    frames = (batch.to_pandas(integer_object_nulls=True) for batch in batches)
-    rows = (row for frame in frames for row in frame.itertuples(index=False, name=None))
     listing = []
-    for (owner, volume, name), file_rows in groupby(rows, itemgetter(0, 1, 2)):
-        workbook = WorkbookBuilder(header)
-        sheet_nos = []
-        for (sheet_no, tab_name), tab_rows in groupby(file_rows, itemgetter(3, 4)):
-            workbook.add_tab(tab_name, (row[5:] for row in tab_rows))
-            sheet_nos.append(sheet_no)
-        path = f"{owner}/{_file_name(name, volume)}"
-        _publish(storage, f"{root}/{path}", workbook.finish())
-        listing.append((owner, volume, path, sheet_nos[0], len(sheet_nos), workbook.row_count))
+    for (owner, name), blocks in groupby(_blocks(batches), lambda it: (it.owner, it.output_file)):
+        tabs = (
+            Tab(*tab, (block.xml for block in on_tab))
+            for tab, on_tab in groupby(blocks, lambda it: (it.tab_name, it.tab_rows))
+        )
+        path, draft = f"{owner}/{_file_name(name)}", f"{root}/{owner}/.{uuid4().hex}.draft"
+        storage.create_dir(posixpath.dirname(draft))
+        with storage.open_output_stream(draft, buffer_size=2**16) as stream:
+            sizes = write_workbook(stream, header, tabs)
+        storage.move(draft, f"{root}/{path}")
+        listing.append({"owner": owner, "path": path, "tabs": len(sizes), "row_count": sum(sizes)})
     if listing:
-        yield pa.record_batch(list(zip(*listing)), schema=_LISTING_SCHEMA)
+        yield pa.RecordBatch.from_pylist(listing)
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[_Block]:
+    for batch in filter(len, batches):
+        owners, sheet_nos = batch["owner"].to_numpy(), batch["sheet_no"].to_numpy()
+        changes = (owners[1:] != owners[:-1]) | (sheet_nos[1:] != sheet_nos[:-1])
+        starts = [0, *(np.flatnonzero(changes) + 1).tolist()]
+        places = batch.drop_columns("xml").take(starts).to_pylist()
+        rows = batch["xml"].cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        for place, (start, end) in zip(places, pairwise([*starts, len(batch)])):
+            yield _Block(**place, xml=b"".join(rows[start:end]))
 
 
-def _file_name(name: str, volume: int) -> str:
+def _file_name(name: str) -> str:
     """Names come from uploads, so they are kept from leaving their folder or being too long."""
     stem = _UNSAFE_IN_FILE_NAME.sub("_", name.removesuffix(".xlsx"))
-    stem = stem.encode()[-_MAX_STEM_BYTES:].decode(errors="ignore")
-    return f"{stem}.xlsx" if volume == 1 else f"{stem} ({volume}).xlsx"
-
-
-def _publish(storage: fs.FileSystem, path: str, content: bytes) -> None:
-    """Write under a name of this attempt's own and rename, so a lost task leaves no half file."""
-    folder = posixpath.dirname(path)
-    draft = f"{folder}/.{uuid4().hex}.draft"
-    storage.create_dir(folder)
-    with storage.open_output_stream(draft) as stream:
-        stream.write(content)
-    storage.move(draft, path)
+    return f"{stem.encode()[-_MAX_STEM_BYTES:].decode(errors='ignore')}.xlsx"

@@ -1,10 +1,14 @@
-"""Builds one XLSX file from rows of text and whole numbers. Runs inside Spark tasks."""
+"""XLSX files: rows are rendered as XML by Spark, and a task streams them into the archive."""
 
-import io
 import re
 import zipfile
 from collections.abc import Iterable, Mapping, Sequence
 from string import ascii_uppercase
+from typing import BinaryIO, NamedTuple
+from xml.sax.saxutils import escape, quoteattr
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 _DECLARATION = '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
 _SCHEMAS = "http://schemas.openxmlformats.org"
@@ -12,76 +16,96 @@ _MAIN = f"{_SCHEMAS}/spreadsheetml/2006/main"
 _LINKS = f"{_SCHEMAS}/officeDocument/2006/relationships"
 _CONTENT_TYPE = "application/vnd.openxmlformats-officedocument.spreadsheetml"
 
-_ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;", "\r": "&#13;"}
-# Markup, what XML cannot carry, and underscores that would read as the start of an escape.
-_NEEDS_ESCAPE = re.compile(r'[&<>"\x00-\x08\x0b-\x1f\ufffe\uffff]|_(?=x[0-9A-Fa-f]{4})')
-
-
-class WorkbookBuilder:
-    """Compresses tabs as they are added, and keeps each distinct text only once."""
-
-    def __init__(self, header: Sequence[str]):
-        self._letters = [_column_letters(number) for number in range(1, len(header) + 1)]
-        self._buffer = io.BytesIO()
-        self._archive = zipfile.ZipFile(self._buffer, "w", zipfile.ZIP_DEFLATED, compresslevel=3)
-        self._texts: dict[str, str] = {}
-        self._tab_names: list[str] = []
-        self._header = self._row(1, header)
-        self.row_count = 0
-
-    def add_tab(self, name: str, rows: Iterable[Sequence[str | int | None]]) -> None:
-        """Add the header and the rows as a tab. Text is stored as text, never as a formula."""
-        self._tab_names.append(name)
-        part = self._archive.open(f"xl/worksheets/sheet{len(self._tab_names)}.xml", "w")
-        with io.TextIOWrapper(part, "utf-8", newline="") as sheet:
-            sheet.write(f'{_DECLARATION}<worksheet xmlns="{_MAIN}"><sheetData>{self._header}')
-            for row_no, values in enumerate(rows, 2):
-                sheet.write(self._row(row_no, values))
-                self.row_count += 1
-            sheet.write("</sheetData></worksheet>")
-
-    def finish(self) -> bytes:
-        """Add the parts that tie the tabs together and return the file."""
-        sheets = [f"worksheets/sheet{n}.xml" for n in range(1, len(self._tab_names) + 1)]
-        tabs = "".join(
-            f'<sheet name="{_escape(name)}" sheetId="{n}" r:id="rId{n}"/>'
-            for n, name in enumerate(self._tab_names, 1)
-        )
-        linked = {**dict.fromkeys(sheets, "worksheet"), "sharedStrings.xml": "sharedStrings"}
-        kinds = {"workbook.xml": "sheet.main", **linked}
-        texts = "".join(
-            f'<si><t xml:space="preserve">{_escape(text)}</t></si>' for text in self._texts
-        )
-        overrides = "".join(
-            f'<Override PartName="/xl/{part}" ContentType="{_CONTENT_TYPE}.{kind}+xml"/>'
-            for part, kind in kinds.items()
-        )
-        parts = {
-            "[Content_Types].xml": f'<Types xmlns="{_SCHEMAS}/package/2006/content-types">'
-            '<Default Extension="rels" '
-            'ContentType="application/vnd.openxmlformats-package.relationships+xml"/>'
-            f'<Default Extension="xml" ContentType="application/xml"/>{overrides}</Types>',
-            "_rels/.rels": _relations({"xl/workbook.xml": "officeDocument"}),
-            "xl/workbook.xml": f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINKS}">'
-            f"<sheets>{tabs}</sheets></workbook>",
-            "xl/_rels/workbook.xml.rels": _relations(linked),
-            "xl/sharedStrings.xml": f'<sst xmlns="{_MAIN}">{texts}</sst>',
-        }
-        for name, xml in parts.items():
-            with self._archive.open(name, "w") as part:
-                part.write((_DECLARATION + xml).encode())
-        self._archive.close()
-        return self._buffer.getvalue()
-
-    def _row(self, row_no: int, values: Sequence[str | int | None]) -> str:
-        digits, texts, cells = str(row_no), self._texts, []
-        for letters, value in zip(self._letters, values):
-            if isinstance(value, str):
-                index = texts.get(value) or texts.setdefault(value, str(len(texts)))
-                cells.append(f'<c r="{letters}{digits}" t="s"><v>{index}</v></c>')
-            elif value is not None:
-                cells.append(f'<c r="{letters}{digits}"><v>{value}</v></c>')
-        return f'<row r="{digits}">{"".join(cells)}</row>'
+_TEXT_CELL = ('" t="inlineStr"><is><t xml:space="preserve">', "</t></is></c>")
+_NUMBER_CELL = ('"><v>', "</v></c>")
+_WHOLE_NUMBER = r"^(?:0|[1-9][0-9]{0,14})\z"
+
+# What XML cannot carry, and underscores that would read as the start of an escape. The markup has
+# none of these, so they are replaced in whole blocks of rows.
+_NEEDS_ESCAPE = re.compile(rb"[\x00-\x08\x0b-\x1f]|\xef\xbf[\xbe\xbf]|_(?=x[0-9A-Fa-f]{4})")
+_HARMLESS_BYTES = b"\t\n" + bytes(range(0x20, 0x100)).translate(None, b"_\xef")
+
+# A tab with more rows may outgrow the 2 GB that an ordinary zip entry holds.
+_ROWS_WITHOUT_ZIP64 = 20_000
+
+
+class Tab(NamedTuple):
+    """`blocks` holds the `row_xml` of the tab's data rows, in order and in UTF-8."""
+
+    name: str
+    row_count: int
+    blocks: Iterable[bytes]
+
+
+def row_xml(row_no: Column, cells: Sequence[Column], counts: Sequence[int] = ()) -> Column:
+    """One row of a sheet. Null cells are left out, and text is stored as text, never as a formula.
+
+    The cells at the places `counts`, from 0, are stored as numbers where they spell a whole one.
+    """
+    digits = row_no.cast("string")
+
+    def cell_xml(place: int, cell: Column) -> Column:
+        def wrapped(content: Column, markup: tuple[str, str]) -> Column:
+            opening = F.lit(f'<c r="{_column_letters(place + 1)}')
+            return F.concat(opening, digits, F.lit(markup[0]), content, F.lit(markup[1]))
+
+        text = escaped = cell.cast("string")
+        for character in "&<>":
+            escaped = F.replace(escaped, F.lit(character), F.lit(escape(character)))
+        as_text = wrapped(escaped, _TEXT_CELL)
+        if place not in counts:
+            return as_text
+        return F.when(text.rlike(_WHOLE_NUMBER), wrapped(text, _NUMBER_CELL)).otherwise(as_text)
+
+    parts = [cell_xml(place, cell) for place, cell in enumerate(cells)]
+    return F.concat_ws("", F.lit('<row r="'), digits, F.lit('">'), *parts, F.lit("</row>"))
+
+
+def write_workbook(stream: BinaryIO, header: Sequence[str], tabs: Iterable[Tab]) -> list[int]:
+    """Write the tabs, each under the header, holding one block at a time. Return their sizes."""
+    header_cells = "".join(
+        f'<c r="{_column_letters(number)}1{escape(text).join(_TEXT_CELL)}'
+        for number, text in enumerate(header, 1)
+    )
+    opening = f'{_DECLARATION}<worksheet xmlns="{_MAIN}"><sheetData><row r="1">{header_cells}</row>'
+    names, row_counts = [], []
+    with zipfile.ZipFile(stream, "w", zipfile.ZIP_DEFLATED, compresslevel=3) as archive:
+        for number, tab in enumerate(tabs, 1):
+            large = tab.row_count > _ROWS_WITHOUT_ZIP64
+            with archive.open(f"xl/worksheets/sheet{number}.xml", "w", force_zip64=large) as sheet:
+                sheet.write(opening.encode())
+                for block in tab.blocks:
+                    sheet.write(_escape_block(block))
+                sheet.write(b"</sheetData></worksheet>")
+            names.append(tab.name)
+            row_counts.append(tab.row_count)
+        for name, xml in _package_parts(names).items():
+            with archive.open(name, "w") as part:
+                part.write(_escape_block((_DECLARATION + xml).encode()))
+    return row_counts
+
+
+def _package_parts(tab_names: Sequence[str]) -> dict[str, str]:
+    """The parts that tie the tabs together."""
+    tabs = "".join(
+        f'<sheet name={quoteattr(name)} sheetId="{n}" r:id="rId{n}"/>'
+        for n, name in enumerate(tab_names, 1)
+    )
+    sheets = {f"worksheets/sheet{n}.xml": "worksheet" for n in range(1, len(tab_names) + 1)}
+    overrides = "".join(
+        f'<Override PartName="/xl/{part}" ContentType="{_CONTENT_TYPE}.{kind}+xml"/>'
+        for part, kind in {"workbook.xml": "sheet.main", **sheets}.items()
+    )
+    return {
+        "[Content_Types].xml": f'<Types xmlns="{_SCHEMAS}/package/2006/content-types">'
+        '<Default Extension="rels" '
+        'ContentType="application/vnd.openxmlformats-package.relationships+xml"/>'
+        f'<Default Extension="xml" ContentType="application/xml"/>{overrides}</Types>',
+        "_rels/.rels": _relations({"xl/workbook.xml": "officeDocument"}),
+        "xl/workbook.xml": f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINKS}">'
+        f"<sheets>{tabs}</sheets></workbook>",
+        "xl/_rels/workbook.xml.rels": _relations(sheets),
+    }
 
 
 def _relations(kinds: Mapping[str, str]) -> str:
@@ -99,9 +123,11 @@ def _column_letters(number: int) -> str:
     return _column_letters(before) + ascii_uppercase[last]
 
 
-def _escape(text: str) -> str:
-    return _NEEDS_ESCAPE.sub(_escape_character, text)
+def _escape_block(xml: bytes) -> bytes:
+    if not xml.translate(None, _HARMLESS_BYTES):
+        return xml
+    return _NEEDS_ESCAPE.sub(_escape_character, xml)
 
 
-def _escape_character(match: re.Match) -> str:
-    return _ENTITIES.get(match[0]) or f"_x{ord(match[0]):04X}_"
+def _escape_character(match: re.Match) -> bytes:
+    return b"&#13;" if match[0] == b"\r" else b"_x%04X_" % ord(match[0].decode())

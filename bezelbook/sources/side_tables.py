@@ -2,10 +2,8 @@
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
-from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from bezelbook.clients import DEFAULT_PROFILE, SECOND_CLIENT
 from bezelbook.operators.columns import require_columns
@@ -23,8 +21,8 @@ class SideTable:
 SIDE_TABLES = {
     DEFAULT_PROFILE.name: {"design_xref": SideTable(("client_design_code", "house_design_code"))},
     SECOND_CLIENT.name: {
-        "design_list": SideTable(("DsgId",), {"OldSkuNo": "Sku"}),
-        "stock_buffer": SideTable(("Bifurcation",)),
+        "client_designs": SideTable(("dsg_id",), {"old_sku_no": "sku"}),
+        "stock_buffers": SideTable(("bifurcation",)),
     },
 }
 
@@ -43,14 +41,3 @@ def read_side_tables(read_table: Callable[[str], DataFrame], client: str) -> dic
         numbered = number_rows(rows, [], order, "position")
         tables[name] = numbered.withColumnsRenamed(dict(side_table.renames))
     return tables
-
-
-def side_table_records(read_table: Callable[[str], DataFrame]) -> DataFrame:
-    """The side tables of all clients as one listing, with each row as a JSON `record`."""
-    listings = []
-    for client in SIDE_TABLES:
-        for name, rows in read_side_tables(read_table, client).items():
-            cells = F.struct(*rows.drop("position").columns)
-            record = F.to_json(cells, {"ignoreNullFields": "false"})
-            listings.append(rows.select(F.lit(client), F.lit(name), "position", record))
-    return reduce(DataFrame.union, listings).toDF("client", "side_table", "position", "record")

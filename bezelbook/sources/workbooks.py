@@ -2,15 +2,18 @@
 
 from collections.abc import Iterator
 from itertools import islice
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bezelbook.errors import NoBooksError
+from bezelbook.files import SharedPath
+from bezelbook.functions.text import null_if_empty
 from bezelbook.operators.columns import require_columns
+from bezelbook.sources.folders import list_files, with_content
 from bezelbook.sources.xlsx import Workbook
-from bezelbook.staging import over_all_cores
+from bezelbook.staging import over_all_cores, stage
 
 _SCANNED_COLUMNS = (
     "sheet_seq int, sheet_name string, row_no bigint, cells array<string>, cause string"
@@ -25,25 +28,24 @@ _SCANNED_TYPES = {
 _ROWS_PER_BATCH = 10_000
 
 
-def workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The XLSX files under a folder, as `book_id`, `file_name` and `content`.
+def workbook_folder(spark: SparkSession, folder: str, ending: str = ".xlsx") -> DataFrame:
+    """All files under a folder with that ending, in any case: `book_id`, `file_name`, `content`.
 
-    The id is a hash of the path, so it stays the same from run to run.
+    The id is a hash of the `path`, so it stays the same from run to run. The files are opened once
+    and staged, so a job sees one version of each however often it comes back to them.
     """
-    files = (
-        spark.read.format("binaryFile")
-        .options(pathGlobFilter="*.[xX][lL][sS][xX]", recursiveFileLookup=True)
-        .load(folder)
-    )
-    # Spark lists files of zero bytes but does not scan them. They have to be reported as damaged.
-    paths = [unquote(uri).replace(":///", ":/", 1) for uri in files.inputFiles()]
-    listed = spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
-    empty = listed.join(files, "path", "left_anti")
-    return files.unionByName(empty, allowMissingColumns=True).select(
-        F.xxhash64("path").alias("book_id"),
-        "path",
-        F.substring_index("path", "/", -1).alias("file_name"),
-        "content",
+    root = SharedPath(spark, folder)
+    if not root.exists():
+        raise NoBooksError(f"{folder} does not exist")
+    path = F.concat_ws("/", F.lit(str(root)), null_if_empty(F.col("path")))
+    workbooks = list_files(spark, root).where(F.lower(path).endswith(ending))
+    return stage(
+        with_content(workbooks, root).select(
+            F.xxhash64(path).alias("book_id"),
+            path.alias("path"),
+            F.substring_index(path, "/", -1).alias("file_name"),
+            "content",
+        )
     )
 
 
@@ -57,8 +59,12 @@ def read_cells(files: DataFrame, keys: tuple[str, ...] = ("book_id",)) -> DataFr
     return parse_files(over_all_cores(files.select(*keys, "content"), keys), keys)
 
 
-def parse_files(files: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """As `read_cells`, for files that are already spread over the tasks."""
+def parse_files(files: DataFrame, keys: tuple[str, ...], own: bool = False) -> DataFrame:
+    """As `read_cells`, for files that are already spread over the tasks.
+
+    The library's `own` files are streamed exactly as they were written, and damage is an error.
+    """
+    rows_of = _own_file_rows if own else _file_rows
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -67,7 +73,7 @@ def parse_files(files: DataFrame, keys: tuple[str, ...]) -> DataFrame:
             rows = (
                 (*owner, *row)
                 for owner, content in zip(owners, batch["content"])
-                for row in _file_rows(content.as_py())
+                for row in rows_of(content.as_py())
             )
             while chunk := list(islice(rows, _ROWS_PER_BATCH)):
                 yield pa.record_batch(list(zip(*chunk)), schema=schema)
@@ -81,6 +87,10 @@ def unreadable_files(scanned: DataFrame) -> DataFrame:
     return scanned.where(~F.col("readable")).select("book_id", "cause")
 
 
+def _own_file_rows(content: bytes) -> Iterator[tuple]:
+    return ((*row, None) for row in Workbook(content, blank_texts={""}).rows())
+
+
 def _file_rows(content: bytes | None) -> list[tuple]:
     if not content:
         return [(0, None, 0, None, "the file is empty")]

@@ -4,7 +4,7 @@ import io
 import posixpath
 import re
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Set
 from datetime import datetime, timedelta
 from decimal import Decimal
 from string import ascii_uppercase
@@ -26,12 +26,14 @@ _ESCAPED_CHARACTER = re.compile(r"_x((?![Dd][89A-Fa-f])[0-9A-Fa-f]{4})_")
 class Workbook:
     """An opened file. Any method may raise if the file is damaged."""
 
-    def __init__(self, content: bytes):
+    def __init__(self, content: bytes, blank_texts: Set[str] = BLANK_TEXTS):
+        self._blank_texts = blank_texts
         self._archive = zipfile.ZipFile(io.BytesIO(content))
         main_part = dict(self._relations("").values())["officeDocument"]
         self._root = fromstring(self._archive.read(main_part))
         self._ns = self._root.tag.removesuffix("workbook")
-        self._value_tag = f"{self._ns}v"
+        self._value_tag, self._text_tag = f"{self._ns}v", f"{self._ns}t"
+        self._inline_tag, self._run_tag = f"{self._ns}is", f"{self._ns}r"
         self._parts = self._relations(main_part)
         by_kind = dict(self._parts.values())
         self._strings = self._shared_strings(by_kind.get("sharedStrings"))
@@ -104,7 +106,7 @@ class Workbook:
                 letters = cell.get("r", "").rstrip("0123456789")
                 column = _FIRST_COLUMNS.get(letters) or _column_number(letters) or column + 1
                 text = self._cell_text(cell)
-                if text not in BLANK_TEXTS:
+                if text not in self._blank_texts:
                     filled[column] = text
             if filled:
                 yield row_no, list(map(filled.get, range(1, max(filled) + 1)))
@@ -112,7 +114,7 @@ class Workbook:
     def _cell_text(self, cell: Element) -> str:
         kind = cell.get("t", "n")
         if kind == "inlineStr":
-            item = cell.find(f"{self._ns}is")
+            item = cell.find(self._inline_tag)
             return "" if item is None else self._joined_runs(item)
         value = cell.findtext(self._value_tag)
         if not value or kind == "e":
@@ -131,10 +133,9 @@ class Workbook:
 
     def _joined_runs(self, item: Element) -> str:
         """The text of a string item, plain or in formatted runs, without phonetic hints."""
-        tag = f"{self._ns}t"
-        text = item.findtext(tag, "")
-        for run in item.findall(f"{self._ns}r"):
-            text += run.findtext(tag, "")
+        text = item.findtext(self._text_tag, "")
+        for run in item.findall(self._run_tag):
+            text += run.findtext(self._text_tag, "")
         return _unescape(text)
 
     def _date_text(self, days: float) -> str:

@@ -64,6 +64,8 @@ def write_awkward_tables(sample: Path, folder: Path) -> None:
         "style_edits": _style_edits(draw),
         "workbook_files": [],
         **_database(draw),
+        "client_designs": [],
+        "stock_buffers": [],
     }
     for name, rows in added.items():
         table = pq.read_table(sample / f"{name}.parquet")

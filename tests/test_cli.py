@@ -11,10 +11,15 @@ import pytest
 import bezelbook
 from bezelbook.cli import main
 from bezelbook.layouts import ORDER_ENTRY
+from bezelbook.plans.conversion import conversion_store
+from bezelbook.plans.snapshot import SNAPSHOT_TABLES, snapshot_store
 from bezelbook.queries.catalog import all_queries
 from bezelbook.schemas import ORDER_HEADERS, REQUIRED_ORDER_CELLS
 from bezelbook.sources.database import SETTINGS
+from bezelbook.sources.tables import Tables
+from bezelbook.sources.workbooks import workbook_folder
 from tests.support import xlsx
+from tests.support.compare import assert_rows
 from tests.support.frames import RING, one_line_each, order_rows
 
 HEADER = [*[ORDER_HEADERS[name] for name in REQUIRED_ORDER_CELLS], "OrderQty", "SrNo"]
@@ -49,7 +54,7 @@ def test_convert_writes_a_workbook_for_each_sound_file(run, tmp_path):
     options = ["--run-date", "2026-01-15", "--computed-remarks", "--own-entry-columns"]
     report = run("convert", *masters, *options)
     assert report["books"] == {"success": 1, "error": 2}
-    (written,) = tmp_path.glob("out/workbooks/*/*")
+    (written,) = tmp_path.glob("out/workbooks/*/*/*")
     assert written.name == "week 3 (50%)_processed.xlsx"
     header, row = xlsx.read_tabs(written.read_bytes())["VVS-GH GA18-15-01-26-1 PCS"]
     entry = dict(zip(header, row))
@@ -58,13 +63,74 @@ def test_convert_writes_a_workbook_for_each_sound_file(run, tmp_path):
     assert entry["Error"].endswith("master diamond pieces 7")
 
 
+def test_every_workbook_in_a_folder_gets_a_status(spark, run, tmp_path):
+    names = ["a.xlsx", "_b.xlsx", "_urgent/c.xlsx", ".old/[1]/हीरा.xlsx"]
+    for name in names:
+        (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / name).write_bytes(BOOK)
+    (tmp_path / "in" / "_empty.xlsx").touch()
+    run("convert")
+    expected = [(Path(name).name, "success") for name in names] + [("_empty.xlsx", "error")]
+    status = conversion_store(spark, str(tmp_path / "out")).read()
+    assert_rows(status.select("file_name", "status"), expected)
+    assert workbook_folder(spark, str(tmp_path / "in" / "_b.xlsx")).first().content == BOOK
+
+
+def test_serve_answers_each_request_with_the_workbook_that_it_names(
+    spark, awkward_dir, run, tmp_path
+):
+    tables = Tables(spark, awkward_dir)
+    masters = snapshot_store(spark, str(tmp_path / "masters"))
+    masters.write({name: tables[name] for name in SNAPSHOT_TABLES})
+    ours, lines = '{"client_name": "Example Retail"}', [["1", RING, "A+B", "SET"], ["2", RING, "C"]]
+    requests = {
+        "desk 1/book": (xlsx.of_text([["Indent"], HEADER, *lines, *[["Total"]] * 4]), ours),
+        "desk 2/book": (xlsx.of_text([HEADER]), ours),
+        "short": (xlsx.of_text([HEADER[1:]]), ours),
+        "empty": (b"", ours),
+        "theirs": (BOOK, '{"client_name": "Sample Gems"}'),
+        "bare": (BOOK, None),
+    }
+    for name, (content, metadata) in requests.items():
+        (tmp_path / "in" / name).parent.mkdir(exist_ok=True)
+        (tmp_path / "in" / f"{name}.xlsx").write_bytes(content)
+        if metadata:
+            (tmp_path / "in" / f"{name}.json").write_text(metadata)
+    assert run("serve", "--snapshot", masters.root)["requests"] == {"success": 2, "error": 4}
+
+    store = conversion_store(spark, str(tmp_path / "out"))
+    assert_rows(
+        store.read().where("status = 'error'").select("file_name", "reason", "detail"),
+        [
+            ("short.xlsx", "missing_columns", "WO Srl"),
+            ("empty.xlsx", "read_failed", "the file is empty"),
+            ("theirs.xlsx", "unknown_client", None),
+            ("bare.xlsx", "bad_metadata", None),
+        ],
+    )
+    styles = []
+    for answer in store.read().join(store.read("files"), "book_id").collect():
+        assert Path(answer.path).name == answer.output_file == "book_processed.xlsx"
+        tabs = xlsx.read_tabs((tmp_path / "out" / answer.path).read_bytes()).values()
+        styles.append([[row[1] for row in rows] for _, *rows in tabs])
+    assert sorted(styles) == [[[]], [["C"], ["A", "B"]]]
+
+
+def test_refresh_lists_what_a_new_master_changes(spark, run, tmp_path):
+    order_rows(spark, {1: one_line_each({})}).write.mode("append").parquet(str(tmp_path / "in"))
+    run("convert-rows", "--refreshable")
+    (tmp_path / "master.csv").write_text("StyleCode,DiamondWt,DiamondPcs\nS1,0.1,7\n")
+    master = ["--style-master", tmp_path / "master.csv"]
+    assert run("refresh", *master, source="out", target="changes")["lines"] == {"raised": 1}
+
+
 @pytest.mark.parametrize("options, sr_no", [([], None), (["--own-entry-columns"], "007")])
 def test_merge_makes_one_workbook_of_a_folder(run, tmp_path, options, sr_no):
     assert run("merge")["message"] == "there are no books to merge"
     for name in ("a.xlsx", "b.xlsx"):
         (tmp_path / "in" / name).write_bytes(BOOK)
     assert run("merge", "--by-line", "--output-name", "all", *options)["batches"] == {"success": 1}
-    (written,) = tmp_path.glob("out/workbooks/*/all.xlsx")
+    (written,) = tmp_path.glob("out/workbooks/*/*/all.xlsx")
     ((header, *rows),) = xlsx.read_tabs(written.read_bytes()).values()
     assert header == ORDER_ENTRY.headers
     assert [row[0] for row in rows] == [sr_no] * 2
@@ -84,7 +150,8 @@ def test_a_stored_conversion_is_published_as_workbooks_and_json(spark, run, tmp_
     for form in ("xlsx", "json"):
         run("publish", form, source="out", target=form)
 
-    ((_, row),) = xlsx.read_tabs((tmp_path / "xlsx/workbooks/1/rings.xlsx").read_bytes()).values()
+    written = tmp_path / "xlsx/workbooks/run_no=1/1/rings.xlsx"
+    ((_, row),) = xlsx.read_tabs(written.read_bytes()).values()
     page = json.loads("".join(part.read_text() for part in tmp_path.glob("json/part-*")))
     assert row[1:4] == ["S1", "12", "1"]
     assert list(page["records"][0].values())[1:4] == ["S1", "12", 1]

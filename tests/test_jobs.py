@@ -6,6 +6,7 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from bezelbook.audits import cells
 from bezelbook.clients import ClientProfile
@@ -13,10 +14,12 @@ from bezelbook.errors import EmptyMasterError, NoBooksError
 from bezelbook.layouts import ORDER_ENTRY
 from bezelbook.plans import conversion, current_lines, merging
 from bezelbook.plans.options import Masters, Options
+from bezelbook.plans.refresh import refresh_books
 from bezelbook.plans.requests import serve_requests
 from bezelbook.plans.style_table import StyleTable
+from bezelbook.queries.conversions import refresh_converted_books
 from bezelbook.queries.inputs import OPTIONS, RUN_DATE, Inputs
-from bezelbook.queries.statements import plain_sql
+from bezelbook.queries.statements import plain_sql, with_parts
 from bezelbook.sinks import json_sheets
 from tests.support.compare import assert_matches_sql, assert_rows, connect
 from tests.support.frames import (
@@ -61,6 +64,60 @@ def test_each_unit_is_exported_or_rejected_and_a_rerun_replaces_its_book(spark,
     assert store.read("rejects").isEmpty()
 
 
+def test_a_books_own_entry_columns_are_kept_as_written(spark, tmp_path):
+    counts = [{"qty": "2 pcs"}, {"qty": ""}, {}]
+    books = {1: one_line_each(*counts), 2: one_line_each({"qty": "5"}, *[{}] * 99)}
+    rows = order_rows(spark, books).withColumns({"OrderQty": F.col("qty"), "Metal": F.lit("tin")})
+    options = Options(RUN_DATE, own_entry_columns=True)
+    orders = conversion.convert_books(rows, str(tmp_path), Masters(), options).read("orders")
+    assert_rows(
+        orders.groupBy("book_id", "OrderQty", "OrderItemPcs", "Metal").count(),
+        [(1, "2 pcs", "1", "GA18", 1), (1, None, "1", "GA18", 2), (2, "1", "1", "GA18", 100)],
+    )
+
+
+def test_a_refresh_replaces_only_the_books_whose_lines_change(spark, tmp_path):
+    styles = {1: ["S1", "S2", "S3", "S5"], 2: ["S4"], 3: ["S6"]}
+    books = {n: one_line_each(*[{"ext_item_id": it} for it in own]) for n, own in styles.items()}
+    books[3][0]["item_id"] = "80000000001A6B2RBC"
+    before = [{"style_code": style} for style in ("S1", "S4", "S5", "S6")]
+    masters = Masters(style_master(spark, *before, {"style_code": "S3", "diamond_pcs": 7}))
+    rows, options = order_rows(spark, books), Options(RUN_DATE, refreshable=True)
+    store = conversion.convert_books(rows, f"{tmp_path}/books", masters, options)
+
+    after = [{"style_code": style} for style in ("S2", "S4", "S5")]
+    after += [{"style_code": "S3", "diamond_pcs": 8}, {"style_code": "S6", "main_group": "Bangles"}]
+    master = style_master(spark, *after)
+    changes = refresh_books(store, master, f"{tmp_path}/first", options)
+    expected = [("S1", "raised"), ("S2", "cleared"), ("S3", "revised"), ("S6", "reworded")]
+    assert_rows(changes.select("style_code", "change"), expected)
+    assert_rows(store.read().select("book_id", "run_no"), [(1, 2), (2, 1), (3, 2)])
+
+    anew = conversion.convert_books(rows, f"{tmp_path}/anew", Masters(master), options)
+    for table in ("orders", "sheets", "status"):
+        refreshed, fresh = (it.read(table).drop("run_no", "location") for it in (store, anew))
+        assert_rows(refreshed.select(*fresh.columns), fresh.collect())
+    assert refresh_books(store, master, f"{tmp_path}/second", options).isEmpty()
+    assert store.runs()[-1].number == 2
+
+
+def test_a_refresh_finds_the_errors_in_which_two_conversions_differ(spark, awkward_dir):
+    connection = connect(awkward_dir)
+    connection.execute(f"CREATE TABLE earlier AS {plain_sql('convert_books_local')}")
+    connection.execute(f"CREATE TABLE edited AS {plain_sql('edited_master')}")
+    connection.execute("CREATE OR REPLACE VIEW style_master AS FROM edited")
+    differences = """
+        SELECT
+            book_id, row_no, c.sheet_no, c.sheet_name, c.style_code,
+            c.customer_production_instruction, e.error AS old_error, c.error,
+            if(e.error IS NULL, 'raised', if(c.error IS NULL, 'cleared', 'revised')) AS change
+        FROM convert_books_local c JOIN earlier e USING (book_id, row_no)
+        WHERE c.error IS DISTINCT FROM e.error
+    """
+    changes = refresh_converted_books(spark, awkward_dir)
+    assert assert_matches_sql(changes, connection, with_parts(differences)) > 0
+
+
 def test_a_backlog_carries_on_after_the_last_finished_wave(spark, tmp_path):
     cut_off = datetime(2025, 1, 1, tzinfo=UTC)
     late = {"received_at": cut_off}
@@ -96,9 +153,10 @@ def test_an_empty_master_stops_a_conversion_but_not_the_answers(spark, awkward_d
 def test_json_pages_give_back_the_rows_of_their_sheet(spark, tmp_path):
     remarks = ['"},"records":[', "back\\slash\n\x01", "हीरा 💎 \u2028", "007", "]"]
     rows = order_rows(spark, {1: one_line_each(*[{"special_remarks": text} for text in remarks])})
-    entries = conversion.Conversion.of(rows, Masters(), OPTIONS).exported()
+    done = conversion.Conversion.of(rows, Masters(), OPTIONS)
     folder = str(tmp_path / "json")
-    json_sheets.write_pages(json_sheets.sheet_pages(entries, page_rows=2), folder)
+    pages = json_sheets.sheet_pages(done.placed(), done.sheets, done.entries, page_rows=2)
+    json_sheets.write_pages(pages, folder)
 
     lines = b"".join(part.read_bytes() for part in Path(folder).glob("part-*")).splitlines()
     assert sorted(len(json.loads(line)["records"]) for line in lines) == [1, 2, 2]

@@ -40,6 +40,14 @@ def test_a_csv_master_is_read_by_header_with_declared_types(spark, tmp_path):
     )
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_line_breaks_within_quotes_survive_either_line_end(spark, tmp_path, line_end):
+    lines = ["Remark,StyleCode", '"a\r\nb\nc\rd",S1', "", 'x,"S\r\n2"', "short", "y,", ""]
+    (tmp_path / "master.csv").write_bytes(line_end.join(lines).encode())
+    expected = [("S1", "a\r\nb\nc\rd", 1), ("S\r\n2", "x", 2), (None, "short", 3), (None, "y", 4)]
+    assert_rows(master_csv.read_style_master(spark, str(tmp_path)), expected)
+
+
 def test_the_client_style_number_is_preferred_to_the_sku(spark, tmp_path):
     (tmp_path / "master.csv").write_text("SKUNo,Client Style No\nsku,own\n")
     assert_rows(master_csv.read_style_master(spark, str(tmp_path)), [("own", 1)])
@@ -102,12 +110,14 @@ def test_a_snapshot_equals_the_database(spark, awkward_dir, tmp_path):
     assert_matches_sql(styles, connection, with_parts("SELECT style_code FROM build_style_master"))
 
 
-def test_side_tables_are_ordered_and_renamed_by_client(spark):
-    stored = {
-        "design_list": frame(spark, "DsgId int, OldSkuNo string", [(10, "b"), (9, "a")]),
-        "stock_buffer": frame(spark, "Bifurcation string, n int", [("x", 2), ("x", 1), (None, 3)]),
+def test_side_tables_are_stored_in_order_and_renamed_by_client(spark, tmp_path):
+    given = {
+        "client_designs": frame(spark, "dsg_id int, old_sku_no string", [(10, "b"), (9, "a")]),
+        "stock_buffers": frame(spark, "bifurcation string, n int", [("x", 2), ("x", 1), (None, 3)]),
     }
-    tables = read_side_tables(stored.__getitem__, "Sample Gems")
-    assert_rows(tables["design_list"].select("position", "Sku"), [(1, "a"), (2, "b")])
-    assert_rows(tables["stock_buffer"].select("position", "n"), [(1, 3), (2, 1), (3, 2)])
-    assert read_side_tables(stored.__getitem__, "Someone Else") == {}
+    for _ in range(2):
+        snapshot.store_side_tables(spark, given.__getitem__, "Sample Gems", str(tmp_path))
+    designs, buffers = (spark.read.parquet(str(tmp_path / name)) for name in given)
+    assert_rows(designs.select("position", "sku"), [(1, "a"), (2, "b")])
+    assert_rows(buffers.select("position", "n"), [(1, 3), (2, 1), (3, 2)])
+    assert read_side_tables(given.__getitem__, "Someone Else") == {}

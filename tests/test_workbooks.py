@@ -1,9 +1,11 @@
 """Reading and writing XLSX files, checked with a reader that the library does not use."""
 
 import json
+import re
 from collections import defaultdict
 from dataclasses import replace
-from zipfile import BadZipFile
+from io import BytesIO
+from zipfile import BadZipFile, ZipFile
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -11,19 +13,22 @@ import pytest
 from pyspark.sql import functions as F
 
 from bezelbook.layouts import ENTRY_FIELDS, ORDER_ENTRY
+from bezelbook.operators import grids
 from bezelbook.plans import workbook_jobs
-from bezelbook.plans.conversion import Conversion, name_outputs, stored_entries
+from bezelbook.plans.conversion import stored_entries
 from bezelbook.plans.options import Masters
+from bezelbook.plans.publishing import convert_to_workbooks
 from bezelbook.queries import conversions, merges, streams
 from bezelbook.queries.inputs import OPTIONS, Inputs
 from bezelbook.queries.statements import plain_sql, with_parts
 from bezelbook.schemas import ORDER_HEADERS, REQUIRED_ORDER_CELLS, STREAM_SCHEMAS
-from bezelbook.sinks.xlsx import WorkbookBuilder
+from bezelbook.sinks import workbooks
+from bezelbook.sinks.xlsx import Tab, row_xml, write_workbook
 from bezelbook.sources.workbooks import read_cells
 from bezelbook.sources.xlsx import Workbook
 from tests.support import xlsx
 from tests.support.compare import assert_matches_sql, assert_rows, connect
-from tests.support.frames import GRID_SCHEMA, frame, one_line_each, order_rows
+from tests.support.frames import GRID_SCHEMA, RING, frame, grid, one_line_each, order_rows
 
 
 @pytest.fixture(scope="module")
@@ -58,21 +63,28 @@ def as_sheet_rows(spark, sample_dir, sample_tabs):
     return connect(sample_dir, sheet_rows=sheet_rows, damaged=damaged)
 
 
-def assert_files_hold_the_stored_rows(store, sink):
-    """Each listed workbook has the header and exactly its owner's rows, tab by tab and in order."""
-    expected = defaultdict(dict)
+def assert_files_hold_the_stored_rows(sink):
+    """Each success has a workbook with the header and exactly its rows, tab by tab and in order."""
+    store, expected = sink.store, defaultdict(dict)
     for row in store.read("orders").orderBy("sheet_no", *sink.row_order).collect():
         texts = [str(row[header]) for header in ORDER_ENTRY.headers]
         cells = [None if text in xlsx.BLANK_TEXTS else text for text in texts]
         expected[row[sink.owner]].setdefault(row.sheet_no, [ORDER_ENTRY.headers]).append(cells)
+    for (owner,) in store.read().where("status = 'success'").select(sink.owner).collect():
+        expected.setdefault(owner, {0: [ORDER_ENTRY.headers]})
     written = {}
     for file in store.read("files").collect():
-        with open(f"{sink.folder}/{file.path}", "rb") as stream:
+        with open(f"{store.root}/{file.path}", "rb") as stream:
             tabs = xlsx.read_tabs(stream.read()).values()
         written[file[sink.owner]] = [[(row + [None] * 29)[:29] for row in tab] for tab in tabs]
     assert written == {owner: list(tabs.values()) for owner, tabs in expected.items()}
 
 
+def book_of(lines: int) -> bytes:
+    header = [ORDER_HEADERS[name] for name in REQUIRED_ORDER_CELLS]
+    return xlsx.of_text([header, *[[str(n), RING] for n in range(lines)], *[["Total"]] * 4])
+
+
 def test_every_kind_of_cell_is_read_as_text():
     shared = "<si><r><t>Item </t></r><r><t>Id</t></r><rPh><t>hint</t></rPh></si><si><t>N/A</t></si>"
     cases = {
@@ -114,30 +126,58 @@ def test_a_damaged_file_gives_one_row_with_its_cause(spark):
     )
 
 
-def test_any_text_survives_being_written():
+def test_any_text_survives_being_written(spark):
     row = [" a\r\n\tb ", "=SUM(A1)", "007", '<"&>', "\x00\x1f\uffff", "_x0041_", "हीरा 💎", None, 1]
-    builder = WorkbookBuilder([f"H{number}" for number in range(len(row))])
-    builder.add_tab('A "&" B', [row])
-    assert list(Workbook(builder.finish()).rows())[1] == (1, 'A "&" B', 2, [*row[:-1], "1"])
+    (xml,) = spark.range(1).select(row_xml(F.lit(2), list(map(F.lit, row)), [2, 8])).first()
+    file, header = BytesIO(), [f"H{number}" for number in range(len(row))]
+    write_workbook(file, header, [Tab('A "&" B', 1, [xml.encode()])])
+    assert list(Workbook(file.getvalue()).rows())[1] == (1, 'A "&" B', 2, [*row[:-1], "1"])
+    assert xml.count("<v>") == 1
+
+
+def test_a_book_of_150_000_lines_is_one_complete_workbook(spark, tmp_path):
+    number = F.explode(F.sequence(F.lit(1), F.lit(150_004).cast("bigint")))
+    cells = {name: F.col("row_no").cast("string") for name in ("wo_srl", "ext_item_id")}
+    rows = order_rows(spark, {1: [{}]}).withColumn("row_no", number).withColumns(cells)
+    convert_to_workbooks(rows, str(tmp_path), Masters(), OPTIONS)
+
+    (written,) = tmp_path.glob("workbooks/*/*/*")
+    sheet = ZipFile(written).read("xl/worksheets/sheet1.xml")
+    styles = re.findall(rb'<c r="B(\d+)" [^>]*><is><t [^>]*>(\d+)<', sheet)
+    assert styles == [(b"%d" % (line + 1), b"%d" % line) for line in range(1, 150_001)]
 
 
-def test_an_oversized_book_continues_in_volumes_and_a_rerun_replaces_files(spark, tmp_path):
+def test_a_rerun_replaces_the_workbooks_of_its_books(spark, tmp_path):
+    def run(books: dict) -> list[tuple]:
+        options = replace(OPTIONS, output_name="../up")
+        store = convert_to_workbooks(order_rows(spark, books), str(tmp_path), Masters(), options)
+        tabs = workbook_jobs.book_workbooks(store).read_tabs("OrderGroup")
+        return sorted(tabs.select("book_id", "sheet_no", "tab_name", "cells").collect())
+
+    def on_disk() -> list[str]:
+        return sorted(str(path.relative_to(tmp_path)) for path in tmp_path.glob("workbooks/*/*/*"))
+
     items = [f"8{number}{group}" for group in ("XX", "YY") for number in range(3)]
+    name, ring = "UNKNOWN GA18-15-01-26-3 PCS", (2, 1, "VVS-GH GA18-15-01-26-1 PCS", [RING])
     books = {1: one_line_each(*[{"item_id": item} for item in items]), 2: one_line_each({})}
-    converted = Conversion.of(order_rows(spark, books), Masters(), OPTIONS)
-    sink = replace(workbook_jobs.book_workbooks(str(tmp_path)), max_rows=2)
-    names = frame(spark, "book_id bigint, file_name string", [(1, "../up.xlsx"), (2, None)])
-    for _ in range(2):
-        listing = sink.write(converted.exported(), converted.sheets, name_outputs(names, OPTIONS))
-        listing = spark.createDataFrame(listing.toArrow())
-
-    files = sorted(path.name for path in tmp_path.glob("workbooks/*/*"))
-    volumes = [f".._up_processed{volume}.xlsx" for volume in (" (2)", " (3)", "")]
-    assert files == [*volumes, "book_2_processed.xlsx"]
-    tabs = sink.read_tabs(listing, "OrderGroup").where("book_id = 1")
-    name = "UNKNOWN GA18-15-01-26-3 PCS"
-    expected = [(1, name, items[:3]), (2, f"{name}~2", items[3:])]
-    assert_rows(tabs.select("sheet_no", "tab_name", "cells"), expected)
+    assert run(books) == [(1, 1, name, items[:3]), (1, 2, f"{name}~2", items[3:]), ring]
+    assert run({1: one_line_each()}) == [ring]
+    assert run({1: one_line_each(), 2: one_line_each({})}) == [ring]
+    assert on_disk() == ["workbooks/run_no=3/2/.._up.xlsx"]
+
+
+def test_a_sheet_that_no_tab_can_hold_fails_only_its_own_book(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(workbooks, "MAX_TAB_ROWS", 2)
+    files = frame(spark, STREAM_SCHEMAS["workbook_files"], [(1, book_of(3)), (2, book_of(2))])
+    uploads = frame(spark, "book_id bigint, batch_id bigint, file_seq int", [(1, 1, 1), (2, 2, 1)])
+    converted = workbook_jobs.convert_workbooks(files, f"{tmp_path}/books", Masters(), OPTIONS)
+    merged = workbook_jobs.merge_workbooks(files, uploads, f"{tmp_path}/batches", OPTIONS)
+
+    expected = [(1, "a sheet has 3 rows, but a tab holds 2"), (2, None)]
+    assert_rows(converted.read().select("book_id", "reason"), expected)
+    assert_rows(merged.read().select("batch_id", "cause"), expected)
+    assert [path.parent.name for path in tmp_path.glob("*/workbooks/*/*/*")] == ["2", "2"]
+    assert converted.read("orders").count() == 5
 
 
 def test_scan_workbooks(spark, sample_dir, as_sheet_rows):
@@ -149,20 +189,37 @@ def test_scan_workbooks(spark, sample_dir, as_sheet_rows):
     assert_matches_sql(merges.scan_workbooks(spark, sample_dir), as_sheet_rows, expected)
 
 
-def test_workbook_records(spark, sample_dir, as_sheet_rows):
-    cells = """
-        SELECT book_id, sheet_seq, row_no, column_name, cells[col_no]
-        FROM sheet_rows
-        JOIN detect_header_rows USING (book_id, sheet_seq)
-        JOIN normalize_headers USING (book_id, sheet_seq)
+def test_workbook_records_hold_every_filled_cell(spark, sample_dir, as_sheet_rows):
+    data_rows = """
+        SELECT book_id, sheet_seq, row_no, cells
+        FROM sheet_rows JOIN detect_header_rows USING (book_id, sheet_seq)
         WHERE row_no > coalesce(header_row, 1) AND len(cells) > 0
-        ORDER BY col_no
     """
-    expected = defaultdict(dict)
-    for *place, name, cell in as_sheet_rows.sql(with_parts(cells)).fetchall():
-        expected[tuple(place)].setdefault(name, cell)
+    columns = """
+        SELECT book_id, sheet_seq, column_name, min(col_no) FROM normalize_headers GROUP BY ALL
+    """
+    named = defaultdict(dict)
+    for *sheet, name, col_no in as_sheet_rows.sql(with_parts(columns)).fetchall():
+        named[tuple(sheet)][name] = col_no
+    expected = {row[:3]: row[3] for row in as_sheet_rows.sql(with_parts(data_rows)).fetchall()}
+
     rows = merges.workbook_records(spark, sample_dir).collect()
-    assert {(r.book_id, r.sheet_seq, r.row_no): json.loads(r.record) for r in rows} == expected
+    records = {(r.book_id, r.sheet_seq, r.row_no): json.loads(r.record) for r in rows}
+    assert records.keys() == expected.keys()
+    for place, cells in expected.items():
+        assert list(filter(None, records[place].values())) == list(filter(None, cells))
+        for name, col_no in named[place[:2]].items():
+            assert not name or records[place][name] == dict(enumerate(cells, 1)).get(col_no)
+
+
+def test_columns_without_a_name_of_their_own_get_their_number(spark):
+    header = ["Item Id", None, "Qty", "Qty", "Qty.1", " ", "[column 8]"]
+    books = grid(spark, {1: [[header, list("abcdefgh"), [None] * 8 + ["i"]]]})
+    rows = grids.row_records(books, grids.order_sheets(books)).orderBy("row_no")
+    full, sparse = (row.record for row in rows.collect())
+    keys = ["Item Id", "[column 2]", "Qty", "Qty.1", "Qty.1 [column 5]", "[column 6]"]
+    assert full == dict(zip([*keys, "[column 8] [column 7]", "[column 8]"], "abcdefgh"))
+    assert {key: cell for key, cell in sparse.items() if cell} == {"[column 9]": "i"}
 
 
 def test_stream_workbook_inbox(spark, sample_dir, as_sheet_rows):
@@ -206,7 +263,7 @@ def test_merging_from_file_to_file(spark, sample_dir, as_sheet_rows, tmp_path):
     assert assert_matches_sql(stored, as_sheet_rows, expected) > 0
     unreadable = store.read("status").where("status = 'failed' AND cause LIKE '%unreadable%'")
     assert_matches_sql(unreadable.select("batch_id"), as_sheet_rows, failed)
-    assert_files_hold_the_stored_rows(store, workbook_jobs.batch_workbooks(str(tmp_path)))
+    assert_files_hold_the_stored_rows(workbook_jobs.batch_workbooks(store))
 
 
 def test_converting_from_file_to_file(spark, sample_dir, sample_tabs, tmp_path):
@@ -236,4 +293,49 @@ def test_converting_from_file_to_file(spark, sample_dir, sample_tabs, tmp_path):
     assert assert_matches_sql(stored, connection, plain_sql("convert_books_local")) > 0
     assert_rows(store.read("quarantine").select("book_id"), refused)
     assert_rows(store.read("status").select("book_id"), list(zip(sample_tabs)))
-    assert_files_hold_the_stored_rows(store, workbook_jobs.book_workbooks(str(tmp_path)))
+    assert_files_hold_the_stored_rows(workbook_jobs.book_workbooks(store))
+
+
+def test_requests_are_served_from_file_to_file(spark, sample_dir, as_sheet_rows):
+    headers = {**ORDER_HEADERS, "sku_number": "SKUNo"}
+    places = ", ".join(
+        f"min(col_no) FILTER (column_name = '{text}') AS {name}" for name, text in headers.items()
+    )
+    layouts = f"""
+        SELECT * FROM (
+            SELECT book_id, sheet_seq, header_row, {places}
+            FROM select_order_sheets JOIN normalize_headers USING (book_id, sheet_seq) GROUP BY ALL
+        )
+        WHERE {" + ".join(REQUIRED_ORDER_CELLS)} IS NOT NULL
+    """
+    as_sheet_rows.execute(f"CREATE OR REPLACE TABLE layouts AS {with_parts(layouts)}")
+    rows = as_sheet_rows.sql(f"""
+        SELECT book_id, row_no, NULL, {", ".join(f"cells[{name}]" for name in headers)}
+        FROM sheet_rows JOIN layouts USING (book_id, sheet_seq) WHERE row_no > header_row
+    """).fetchall()
+    problems = as_sheet_rows.sql("""
+        SELECT book_id, CASE
+            WHEN book_id NOT IN (SELECT book_id FROM workbook_files EXCEPT FROM damaged)
+                THEN 'read_failed'
+            WHEN book_id NOT IN (SELECT book_id FROM layouts) THEN 'missing_columns'
+        END FROM uploads
+    """).fetchall()
+    uploads = Inputs(spark, sample_dir)["uploads"].where("form = 'xlsx'")
+    connection = connect(
+        sample_dir,
+        order_rows=frame(spark, STREAM_SCHEMAS["order_rows"], rows).toArrow(),
+        problems=frame(spark, "book_id bigint, problem string", problems).toArrow(),
+        uploads=uploads.withColumn("form", F.lit("rows")).toArrow(),
+    )
+    expected = f"""
+        SELECT
+            a.book_id, if(why IS NULL, 'success', 'error') AS status, why AS reason,
+            coalesce(sheet_no, 0) AS sheet_no, {", ".join(ENTRY_FIELDS)},
+            count(row_no) OVER (PARTITION BY a.book_id, sheet_no ORDER BY row_no, part_no) sheet_row
+        FROM (
+            SELECT book_id, coalesce(nullif(reason, 'read_failed'), problem) AS why
+            FROM run_conversion_requests JOIN problems USING (book_id)
+        ) a LEFT JOIN convert_books_full c ON c.book_id = a.book_id AND why IS NULL
+    """
+    served = conversions.serve_workbook_requests(spark, sample_dir).drop("tab_name", "output_file")
+    assert assert_matches_sql(served, connection, with_parts(expected)) > uploads.count()
