@@ -24,7 +24,8 @@ WALK = (
     "If {2} rests for {5} minutes on the way, how far has the pair gone in all?"
 )
 QUESTION = WALK.format("Alice", "Bob", "Alice", 3, 12, 20, "miles", "miles")
-REFRAIN = " and ".join(f"{name} owns {n} red hens" for n, name in enumerate(["Ann", "Ben", "Cy", "Di"]))
+FARMERS = ["Ann", "Ben", "Cy", "Di"]
+REFRAIN = " and ".join(f"{name} owns {n} red hens" for n, name in enumerate(FARMERS))
 SUMS = "12 + 13 = 25, 14 + 15 = 29, 16 + 17 = 33, 18 + 19 = 37"
 BENCHMARK = [(1, QUESTION), (2, REFRAIN), (3, SUMS), (4, "Name the capital."), (9, QUESTION)]
 

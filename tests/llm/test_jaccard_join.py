@@ -33,7 +33,9 @@ def brute_force(ids: list, texts: list, threshold=Fraction(3, 4), size: int = 5)
         for shingle in sets[-1]:
             holders[shingle].append(row)
     pairs = {pair for rows in set(map(tuple, holders.values())) for pair in combinations(rows, 2)}
-    links = [(a, b) for a, b in pairs if len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b])]
+    links = [
+        (a, b) for a, b in pairs if len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b])
+    ]
     counts = Counter(row for link in links for row in link)
     lowest = components(ids, links)
     return [(ids[row], len(sets[row]), lowest[row], counts[row]) for row in range(len(ids))]
@@ -74,7 +76,7 @@ def test_links_equal_brute_force(spark, threshold, size, tuning):
 
 def test_one_document_of_each_group_stays(spark):
     rows = odd_rows() + [(100 + row, text, "web") for row, text in enumerate(tangled_texts())]
-    rows += [(None, rows[-10][1], "web"), (None, "only null ids", None), (None, "only null ids", "x")]
+    rows += [(None, rows[-10][1], "web"), (None, "no ids", None), (None, "no ids", "x")]
     docs = with_clashing_columns(table(spark, rows, DOCUMENTS))
     kept = drop_near_duplicates(docs, task_load=50_000)
     assert kept.columns == docs.columns

@@ -46,9 +46,10 @@ def test_weights_are_exact_where_they_can_be():
 
 
 def test_schedule_equals_deciding_slot_by_slot(spark, like_a_cluster):
-    weights = {"a": Fraction(7, 12), "b": Fraction(3, 12), "c": Fraction(1, 12), "d": Fraction(1, 12)}
+    shares = {"a": 7, "b": 3, "c": 1, "d": 1}
+    weights = {name: Fraction(share, 12) for name, share in shares.items()}
     counts = {"a": 400, "b": 61, "c": 90, "d": 25}
-    rows = mixing.schedule_sources(sources(spark, **counts), {"a": 7, "b": 3, "c": 1, "d": 1})
+    rows = mixing.schedule_sources(sources(spark, **counts), shares)
 
     played, expected, complete = Counter(), [], True
     for slot in range(2000):

@@ -13,8 +13,8 @@ from tests.llm.corpus import assert_odd_rows_kept, documents, odd_documents
 def greedy_pieces(word: str, vocabulary: set[str]) -> int | None:
     start = pieces = 0
     while start < len(word):
-        mark = "##" if start else ""
-        ends = [end for end in range(start + 1, len(word) + 1) if mark + word[start:end] in vocabulary]
+        mark, possible = "##" if start else "", range(start + 1, len(word) + 1)
+        ends = [end for end in possible if mark + word[start:end] in vocabulary]
         if not ends:
             return None
         start, pieces = max(ends), pieces + 1

@@ -73,7 +73,8 @@ def striped_store(spark, byte_bpe, tmp_path_factory):
     folder, chance = tmp_path_factory.mktemp("striped"), random.Random(2)
     docs = documents(spark, [prose(chance, 40) for _ in range(6000)])
     layout = OrcLayout(stripe_bytes=100_000, rows_per_index_entry=1000)
-    write_tokens(docs.withColumn("doc_id", docs.doc_id * 2), str(folder), str(byte_bpe), END, layout)
+    even = docs.withColumn("doc_id", docs.doc_id * 2)
+    write_tokens(even, str(folder), str(byte_bpe), END, layout)
     return folder
 
 
@@ -110,8 +111,9 @@ def test_a_search_decodes_only_what_the_indexes_admit(spark, striped_store, doc_
 
 def test_query_checksums_match_the_tokenizer(spark, sample_root, byte_bpe):
     plain, start, expected = plain_encoder(byte_bpe), 0, []
-    for doc in pq.read_table(sample_root / "sf0.001/documents.parquet").sort_by("doc_id").to_pylist():
+    folder = sample_root / "sf0.001"
+    for doc in pq.read_table(folder / "documents.parquet").sort_by("doc_id").to_pylist():
         ids = np.array([*plain(doc["text"]), END], "<u4")
         expected.append((doc["doc_id"], start, len(ids), zlib.crc32(ids.tobytes())))
         start += len(ids)
-    assert sorted(queries.orc_token_store(spark, str(sample_root / "sf0.001")).collect()) == expected
+    assert sorted(queries.orc_token_store(spark, str(folder)).collect()) == expected

@@ -45,7 +45,8 @@ def test_disguises_are_undone(model):
 
 
 def test_spaced_letters_do_not_join_across_texts(model):
-    assert model.deobfuscator.restore(pa.array(["i d", "i", "o t"])).to_pylist() == ["i d", "i", "o t"]
+    texts = ["i d", "i", "o t"]
+    assert model.deobfuscator.restore(pa.array(texts)).to_pylist() == texts
 
 
 @pytest.mark.parametrize("typed", ["1d10t", "l.0.s", "baaa!!", "k4 l 3", "d3f1g0", "|1|1"])
