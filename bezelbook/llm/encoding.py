@@ -1,6 +1,7 @@
 """Encoding texts with the tokenizers library, without encoding any word twice."""
 
 import json
+import os
 from collections.abc import Callable
 from itertools import chain
 
@@ -25,6 +26,8 @@ def make_encoder(definition: str) -> Encoder:
     No special tokens are added, and their spellings in a text are ordinary text, so a document
     cannot forge an end marker. Truncation and padding are switched off.
     """
+    # Spark runs a task on every core already. A pool of threads in each would only add memory.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
     tokenizer.no_truncation()

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from bezelbook.llm.encoding import make_encoder
 from bezelbook.llm.frames import broadcast_if_small, text_bytes, whole_text
 from bezelbook.llm.words import CHUNK_BYTES, chunks, flat_values, list_column
+from bezelbook.session import default_settings
 
 _TOKEN_SCHEMA = "doc_id bigint, part int, offset bigint, n_tokens bigint, ids array<int>"
 _PART_SCHEMA = (
@@ -68,14 +69,14 @@ def write_tokens(
 
     order = [F.col("doc_id"), F.xxhash64("text")]
     encode = partial(_encode_part, Path(tokenizer_file).read_text("utf-8"), end_id)
-    (
+    rows = (
         texts.repartitionByRange(files, *order)
         .sortWithinPartitions(*order)
         .withColumn("text", whole_text())
         .mapInArrow(encode, _TOKEN_SCHEMA)
-        .write.options(**layout.options())
-        .orc(f"{path}/tokens")
     )
+    with default_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(CHUNK_BYTES)}):
+        rows.write.options(**layout.options()).orc(f"{path}/tokens")
     earlier_tokens = F.sum("tokens").over(Window.orderBy("part")) - F.col("tokens")
     (
         _stored_rows(spark, path)
