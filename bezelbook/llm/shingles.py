@@ -37,13 +37,10 @@ from bezelbook.staging import stage
 
 _TEXT_BYTES_PER_BUCKET = 4 * CHUNK_BYTES
 _SEVERAL_OWNERS = 0
-_CLAIM_TYPES = {
-    "prints": "int",
-    "owners": "bigint",
-    "nodes": "bigint",
-    "sizes": "bigint",
-    "claimed": "bigint",
-}
+
+# A census passes lists of nodes with one number each, of one of these kinds.
+_FINGERPRINT, _SIZE, _PRIVATE = range(3)
+_ENTRY_SCHEMA = "bucket int, nodes array<bigint>, numbers array<int>, kind tinyint"
 
 
 def shingle_sets(words_per_shingle: int, texts: pa.Array) -> pa.ListArray:
@@ -78,15 +75,12 @@ def shingle_census(texts: DataFrame, total_bytes: int, words_per_shingle: int) -
     mistaken for another merely counts as shared.
     """
     buckets = total_bytes // _TEXT_BYTES_PER_BUCKET + 1
-    lists = ", ".join(f"{name} array<{kind}>" for name, kind in _CLAIM_TYPES.items())
-    claims = texts.mapInArrow(partial(_claim, words_per_shingle, buckets), f"bucket int, {lists}")
-    # Copies of a text in several chunks each claim its private shingles, and each state its size.
-    private = (F.sum("private") / F.count("size")).cast("bigint")
     return (
-        claims.groupBy("bucket")
-        .applyInArrow(_settle_claims, "node bigint, size bigint, private bigint")
-        .groupBy("node")
-        .agg(F.max("size").alias("size"), private.alias("private"))
+        texts.mapInArrow(partial(_claim, words_per_shingle, buckets), _ENTRY_SCHEMA)
+        .groupBy("bucket")
+        .applyInArrow(lambda entries: _settle_claims(entries, buckets), _ENTRY_SCHEMA)
+        .groupBy("bucket")
+        .applyInArrow(_add_up_claims, "node bigint, size bigint, private bigint")
     )
 
 
@@ -112,38 +106,46 @@ def _claim(
         claimed = np.bincount(rows[holders == 1], minlength=len(nodes))
         shingles = shingles[holders > 0]
 
-        prints, sizes = (shingles >> 1).astype(np.int32), np.diff(sets.offsets).astype(np.int64)
-        yield _claim_rows(shingles, buckets, prints=prints, owners=owners)
-        yield _claim_rows(nodes, buckets, nodes=nodes, sizes=sizes, claimed=claimed)
-
-
-def _claim_rows(keys: np.ndarray, buckets: int, **columns: np.ndarray) -> pa.RecordBatch:
-    rows = pack_by_bucket(keys.view(np.uint64), buckets, **columns)
-    kinds = {"int": pa.int32(), "bigint": pa.int64()}
-    lists = {
-        name: rows[name] if name in columns else pa.nulls(len(rows), pa.list_(kinds[kind]))
-        for name, kind in _CLAIM_TYPES.items()
-    }
-    return pa.record_batch({"bucket": rows["bucket"], **lists})
+        yield _entries(_FINGERPRINT, owners, shingles >> 1, shingles, buckets)
+        yield _entries(_SIZE, nodes, np.diff(sets.offsets), nodes, buckets)
+        yield _entries(_PRIVATE, nodes, claimed, nodes, buckets)
 
 
-def _settle_claims(bucket: pa.Table) -> pa.Table:
-    """Pass on each text's number of claims, and take back those that another text disputes."""
-    prints, owners, nodes, sizes, claimed = (flat_values(bucket[name]) for name in _CLAIM_TYPES)
-    order = np.argsort(prints)
-    owners, starts = owners[order], run_starts(prints[order])
+def _settle_claims(entries: pa.Table, buckets: int) -> pa.Table:
+    """Replace a bucket's fingerprints by what each text loses because another disputes them."""
+    owners, fingerprints = _of_kind(entries, _FINGERPRINT)
+    order = np.argsort(fingerprints)
+    owners, starts = owners[order], run_starts(fingerprints[order])
     disputed = np.minimum.reduceat(owners, starts) != np.maximum.reduceat(owners, starts)
     losing = np.repeat(disputed, np.diff(starts, append=len(owners))) & (owners != _SEVERAL_OWNERS)
     losers, lost = tally(owners[losing])
+    losses = pa.table(_entries(_PRIVATE, losers, -lost, losers, buckets)).cast(entries.schema)
+    return pa.concat_tables([entries.filter(entries["kind"].to_numpy() != _FINGERPRINT), losses])
+
+
+def _add_up_claims(entries: pa.Table) -> pa.Table:
+    """Copies of a text in several chunks each state its size, and each claim the same shingles."""
+    stated, sizes = _of_kind(entries, _SIZE)
+    nodes, firsts, chunk_counts = np.unique(stated, return_index=True, return_counts=True)
+    claimants, claims = _of_kind(entries, _PRIVATE)
+    claimed = np.bincount(nodes.searchsorted(claimants), claims, len(nodes)).astype(np.int64)
     return pa.table(
-        {
-            "node": np.concatenate([nodes, losers]),
-            "size": pa.chunked_array([sizes, pa.nulls(len(losers), pa.int64())]),
-            "private": np.concatenate([claimed, -lost]),
-        }
+        {"node": nodes, "size": sizes[firsts].astype(np.int64), "private": claimed // chunk_counts}
     )
 
 
+def _entries(
+    kind: int, nodes: np.ndarray, numbers: np.ndarray, keys: np.ndarray, buckets: int
+) -> pa.RecordBatch:
+    rows = pack_by_bucket(keys.view(np.uint64), buckets, nodes=nodes, numbers=numbers.astype("i4"))
+    return rows.append_column("kind", np.full(len(rows), kind, np.int8))
+
+
+def _of_kind(entries: pa.Table, kind: int) -> tuple[np.ndarray, np.ndarray]:
+    chosen = entries.filter(entries["kind"].to_numpy() == kind)
+    return flat_values(chosen["nodes"]), flat_values(chosen["numbers"])
+
+
 def neighbourhoods(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Give a `region` to each `node` that may have a similar set. Similar sets get the same one.
 
