@@ -75,8 +75,10 @@ def shingle_census(texts: DataFrame, total_bytes: int, words_per_shingle: int) -
     mistaken for another merely counts as shared.
     """
     buckets = total_bytes // _TEXT_BYTES_PER_BUCKET + 1
+    # The order makes a task that is run again cut the same chunks, and so make the same claims.
     return (
-        texts.mapInArrow(partial(_claim, words_per_shingle, buckets), _ENTRY_SCHEMA)
+        texts.sortWithinPartitions("node")
+        .mapInArrow(partial(_claim, words_per_shingle, buckets), _ENTRY_SCHEMA)
         .groupBy("bucket")
         .applyInArrow(lambda entries: _settle_claims(entries, buckets), _ENTRY_SCHEMA)
         .groupBy("bucket")
