@@ -42,6 +42,9 @@ from bezelbook.staging import stage
 
 PSEUDO_COUNT = 0.1
 
+# Scoring holds a dozen numbers for each token, in a task that also holds the filter.
+SCORING_BYTES = 1024**2
+
 _END = np.uint64(1)
 _NOVELTY, _NOVELTY_POWER = 4.0, 0.75
 _PARTIAL_SCHEMA = "bucket int, keys array<bigint>, counts array<int>, is_token boolean"
@@ -222,7 +225,8 @@ def _score_with_broadcast(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def score(texts: pa.Array) -> pa.StructArray:
         return smoothing.score(texts, partial(code.read_counts, shared.value, bounds))
 
-    return packed(docs, scored=map_texts(score, _SCORE_SCHEMA)).select("row", "scored.*")
+    scored = map_texts(score, _SCORE_SCHEMA, SCORING_BYTES)
+    return packed(docs, scored=scored).select("row", "scored.*")
 
 
 def _score_with_shuffle(docs: DataFrame, model: LanguageModel) -> DataFrame:

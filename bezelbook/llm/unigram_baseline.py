@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bezelbook.llm.frames import unpacked
-from bezelbook.llm.language_model import PSEUDO_COUNT, LanguageModel, token_hashes
+from bezelbook.llm.language_model import PSEUDO_COUNT, SCORING_BYTES, LanguageModel, token_hashes
 from bezelbook.llm.words import list_column, map_texts, offsets_of
 from bezelbook.operators.joins import lookup
 from bezelbook.staging import stage
@@ -30,7 +30,9 @@ def score_by_token_counts(
     shared = docs.sparkSession.sparkContext.broadcast(
         (common["token"].to_numpy(), common["count"].to_numpy())
     )
-    partial = map_texts(lambda texts: _score_common_tokens(texts, *shared.value), _PARTIAL_SCHEMA)
+    partial = map_texts(
+        lambda texts: _score_common_tokens(texts, *shared.value), _PARTIAL_SCHEMA, SCORING_BYTES
+    )
     rows = stage(
         docs.select(
             F.struct("*").withField("text", F.lit(True)).alias("row"),

@@ -33,11 +33,13 @@ def chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Itera
             yield batch[rows]
 
 
-def map_texts(function: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
-    """The column that `function` computes from the column `text`, one bounded chunk at a time."""
+def map_texts(
+    function: Callable[[pa.Array], pa.Array], result_type: str, limit: int = CHUNK_BYTES
+) -> Column:
+    """The column that `function` computes from the column `text`, about `limit` bytes at a time."""
 
     def by_chunk(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[rows]) for rows in text_slices(texts)])
+        return pa.concat_arrays([function(texts[rows]) for rows in text_slices(texts, limit)])
 
     return F.arrow_udf(by_chunk, result_type)(whole_text())
 
