@@ -170,9 +170,26 @@ def neighbourhoods(sets: DataFrame, threshold: Fraction) -> DataFrame:
         .count()
         .withColumn("remaining", F.sum("count").over(commonest_first))
         .where(reaches(F.col("remaining"), F.col("size"), threshold))
-        .select("node", *shingle_class)
     )
-    hubs = rarest.groupBy(*shingle_class).agg(F.min("node").alias("hub"))
-    edges = lookup(rarest, hubs, shingle_class).where("node != hub").select("node", "hub")
-    components = connected_components(edges.distinct().toDF("a", "b"))
+    components = connected_components(_stars(rarest, shingle_class, threshold))
     return components.select("node", F.col("component").alias("region"))
+
+
+def _stars(members: DataFrame, shingle_class: list[str], threshold: Fraction) -> DataFrame:
+    """Edges from one hub in each class to the members whose sizes leave room for a partner.
+
+    If a set shared all of its `remaining` shingles, `room` is the size its partner could have.
+    The smaller set of a similar pair thus has room for its own size. Pages that merely fill in the
+    same template have not, and so are never brought together.
+    """
+    remaining, size = F.col("remaining"), F.col("size")
+    union = F.call_function("div", remaining * threshold.denominator, F.lit(threshold.numerator))
+    members = members.withColumn("room", union - size + remaining)
+    hubs = (
+        members.where(F.col("room") >= size)
+        .groupBy(*shingle_class)
+        .agg(F.min("node").alias("hub"), F.min(size).alias("least"), F.max("room").alias("most"))
+    )
+    fits = (size <= F.col("most")) & (F.col("room") >= F.col("least"))
+    spokes = lookup(members, hubs, shingle_class, "inner").where(fits).where("node != hub")
+    return spokes.select("node", "hub").distinct().toDF("a", "b")

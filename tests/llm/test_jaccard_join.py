@@ -4,11 +4,13 @@ from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from bezelbook.llm import queries, voronoi
 from bezelbook.llm.jaccard_join import drop_near_duplicates, jaccard_components
+from bezelbook.llm.shingles import neighbourhoods, shingle_sets
 from tests.llm.corpus import (
     DOCUMENTS,
     assert_odd_rows_kept,
@@ -58,6 +60,8 @@ def tangled_texts() -> list[str]:
         original = words(chance, 150)
         texts += [edited(chance, original, chance.randint(0, 5)) for _ in range(members)]
     texts += [words(chance, 60) + passages[0] for _ in range(40)]
+    template = words(chance, 64)
+    texts += [template + words(chance, own) for own in range(6, 24)]
     # Similarities of exactly 3 / 4, and of 74 / 99 just below it.
     short, long = words(chance, 8), words(chance, 103)
     texts += [short, short[:7], long, long[:78]]
@@ -100,6 +104,17 @@ def test_a_flood_of_near_copies_is_settled_without_comparing_them(spark, monkeyp
     assert joined.groupBy("component_id", "n_links").count().collect() == [(0, 2999, 3000)]
 
 
+def test_pages_that_only_share_a_template_are_never_brought_together(spark):
+    chance = random.Random(15)
+    template = words(chance, 104)
+    pages = [template + words(chance, 25) for _ in range(300)]
+    pages += [pages[0][:-1]]
+    shingles = shingle_sets(5, pa.array(map(" ".join, pages))).to_pylist()
+    rows = [(node, len(own), own) for node, own in enumerate(shingles)]
+    sets = table(spark, rows, "node bigint, size bigint, shingles array<bigint>")
+    assert sorted(neighbourhoods(sets, Fraction(3, 4)).collect()) == [(0, 0), (300, 0)]
+
+
 def test_odd_documents(spark):
     rows = jaccard_components(odd_documents(spark)).collect()
     assert_odd_rows_kept(rows)
