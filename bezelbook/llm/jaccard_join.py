@@ -16,7 +16,7 @@ from bezelbook.llm.frames import broadcast_if_small, packed, text_hash, unpacked
 from bezelbook.llm.links import link_groups
 from bezelbook.llm.shingles import neighbourhoods, reaches, shingle_census, shingle_sets
 from bezelbook.llm.voronoi import VoronoiJoin
-from bezelbook.llm.words import map_texts
+from bezelbook.llm.words import map_texts, small_batches
 from bezelbook.operators.joins import matching
 from bezelbook.operators.ordering import first_rows
 from bezelbook.staging import stage, stage_result
@@ -97,7 +97,8 @@ def _linked_texts(docs: DataFrame, join: VoronoiJoin, words_per_shingle: int) ->
         reports = stage(join.run(neighbourhoods(sets, join.threshold), sets))
         return link_groups(nodes.drop("bytes", "private"), reports).drop("first_id")
 
-    return stage_result(docs.sparkSession, link)
+    with small_batches(docs.sparkSession):
+        return stage_result(docs.sparkSession, link)
 
 
 def _exact(threshold: float) -> Fraction:

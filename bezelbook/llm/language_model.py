@@ -35,6 +35,7 @@ from bezelbook.llm.words import (
     pack_by_bucket,
     run_starts,
     scramble,
+    small_batches,
     tally,
 )
 from bezelbook.operators.joins import lookup
@@ -116,12 +117,14 @@ def fit_language_model(
     if order < 1:
         raise ValueError("order must be at least 1")
     buckets = text_bytes(docs) // CHUNK_BYTES + 1
-    blocks = stage(
+    built = (
         docs.select(whole_text().alias("text"))
         .mapInArrow(partial(_count_grams, order, buckets), _PARTIAL_SCHEMA)
         .groupBy("bucket")
         .applyInArrow(lambda partial_counts: _build_block(code, partial_counts), _BLOCK_SCHEMA)
     )
+    with small_batches(docs.sparkSession):
+        blocks = stage(built)
     totals = [F.coalesce(F.sum(name), F.lit(0)) for name in ("words", "n_tokens", "n_distinct")]
     words, n_tokens, n_distinct = blocks.agg(*totals).first()
     return LanguageModel(blocks, buckets, 8 * words, code, Smoothing(order, n_tokens, n_distinct))

@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 
 from bezelbook.llm.encoding import make_encoder
 from bezelbook.llm.frames import broadcast_if_small, text_bytes, whole_text
-from bezelbook.llm.words import CHUNK_BYTES, chunks, flat_values, list_column
-from bezelbook.session import default_settings
+from bezelbook.llm.words import CHUNK_BYTES, chunks, flat_values, list_column, small_batches
 
 _TOKEN_SCHEMA = "doc_id bigint, part int, offset bigint, n_tokens bigint, ids array<int>"
 _PART_SCHEMA = (
@@ -75,7 +74,7 @@ def write_tokens(
         .withColumn("text", whole_text())
         .mapInArrow(encode, _TOKEN_SCHEMA)
     )
-    with default_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(CHUNK_BYTES)}):
+    with small_batches(spark):
         rows.write.options(**layout.options()).orc(f"{path}/tokens")
     earlier_tokens = F.sum("tokens").over(Window.orderBy("part")) - F.col("tokens")
     (

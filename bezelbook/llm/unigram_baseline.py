@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bezelbook.llm.frames import unpacked
 from bezelbook.llm.language_model import PSEUDO_COUNT, SCORING_BYTES, LanguageModel, token_hashes
-from bezelbook.llm.words import list_column, map_texts, offsets_of
+from bezelbook.llm.words import list_column, map_texts, offsets_of, small_batches
 from bezelbook.operators.joins import lookup
 from bezelbook.staging import stage
 
@@ -33,13 +33,11 @@ def score_by_token_counts(
     partial = map_texts(
         lambda texts: _score_common_tokens(texts, *shared.value), _PARTIAL_SCHEMA, SCORING_BYTES
     )
-    rows = stage(
-        docs.select(
-            F.struct("*").withField("text", F.lit(True)).alias("row"),
-            F.monotonically_increasing_id().alias("row_id"),
-            partial.alias("partial"),
-        ).select("row", "row_id", "partial.*")
-    )
+    without_text = F.struct("*").withField("text", F.lit("")).alias("row")
+    row_id = F.monotonically_increasing_id().alias("row_id")
+    scored = docs.select(without_text, row_id, partial.alias("partial"))
+    with small_batches(docs.sparkSession):
+        rows = stage(scored.select("row", "row_id", "partial.*"))
     rare_uses = rows.select("row_id", F.explode("rare").alias("token"))
     rare = (
         lookup(rare_uses, vocabulary.where(~is_common), ["token"], "inner")

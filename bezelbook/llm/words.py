@@ -1,6 +1,7 @@
 """Texts as arrays of words, for the steps that run inside tasks."""
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -8,10 +9,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from bezelbook.llm.frames import whole_text
+from bezelbook.session import default_settings
 
 CHUNK_BYTES = 4 * 1024**2
 
@@ -19,6 +21,11 @@ CHUNK_BYTES = 4 * 1024**2
 CHAIN = np.uint64(0x9E3779B97F4A7C15)
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager:
+    """Within the block, Spark hands Python a chunk at a time rather than up to 64 MB of rows."""
+    return default_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(CHUNK_BYTES)})
+
+
 def text_slices(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
     """Ranges of rows that hold about `limit` bytes each. A longer text is never cut."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
