@@ -77,19 +77,22 @@ def schedule_sources(
     return unpacked(with_offsets(rows, group_rows).withColumns(timing), *timing)
 
 
-def mix_sources(docs: DataFrame, weights: Weights, **schedule) -> DataFrame:
-    """The longest stream of `docs` that meets the weights: the rows `in_mix`, in their order.
-
-    It takes the options of `schedule_sources` and returns the columns of `docs`.
-    """
-    size, identity = schedule.pop("size", None), schedule.pop("identity", ("doc_id",))
+def mix_sources(
+    docs: DataFrame,
+    weights: Weights,
+    block_size: int = 1,
+    size: str | None = None,
+    identity: Sequence[str] = ("doc_id",),
+    seed: int = 0,
+) -> DataFrame:
+    """The longest stream that meets the weights: the rows `in_mix`, in order and unchanged."""
     rows = packed(
         docs,
         source=F.col("source"),
         identity=F.struct(*identity),
         size=F.col(size) if size else F.lit(1),
     )
-    stream = schedule_sources(rows, weights, size="size", identity=["identity"], **schedule)
+    stream = schedule_sources(rows, weights, block_size, "size", ["identity"], seed)
     return unpacked(stream.where("in_mix").orderBy("slot", "block_offset"))
 
 
