@@ -1,6 +1,6 @@
 """Cross-polytope hashing with multiprobe (Andoni, Indyk, Laarhoven, Razenshteyn, Schmidt, 2015).
 
-A vector is turned by three rounds of random sign flips and Hadamard transforms, and hashed to the
+A vector is turned three times, by random sign flips and a Hadamard transform, and hashed to the
 axis direction that it then lies closest to. A table's bucket combines several such hashes. Besides
 its own bucket, a vector probes those that it missed most narrowly.
 """
@@ -13,7 +13,7 @@ import numpy as np
 from bezelbook.llm.words import scramble
 
 _MIN_WIDTH = 16
-_ROUNDS = 3
+_TURNS = 3
 _RUNNERS_UP = 2
 _TRIAL_PAIRS = 1000
 # How many unrelated vectors one vector should meet in a table, if they were spread evenly.
@@ -80,7 +80,7 @@ class CrossPolytopeHash:
         swaps, shortfalls = [], []
         for _ in range(self.hashes_per_table):
             turned = columns
-            for signs in random.choice(np.float32([-1, 1]), (_ROUNDS, self.width, 1)):
+            for signs in random.choice(np.float32([-1, 1]), (_TURNS, self.width, 1)):
                 turned = hadamard(turned * signs)
             names = random.integers(2**64, size=(self.width, 2), dtype=np.uint64)
             closeness, ranked = np.abs(turned).T.copy(), []
