@@ -194,6 +194,6 @@ def _best_reading(matches: DataFrame) -> DataFrame:
 
     The other sees only the stretches between names, and would overlook that they are mixed up.
     """
-    closeness = F.struct("coverage", ~F.col("lower_case"))
+    closeness = F.struct("coverage", "consistent", ~F.col("lower_case"))
     best = F.max_by("lower_case", closeness).over(Window.partitionBy("text_hash", "item"))
     return matches.withColumn("best", best).where(F.col("lower_case") == F.col("best"))

@@ -9,8 +9,12 @@ from pyspark.sql import functions as F
 # A template is an array of numbers: these for the slots, and a 64-bit hash for any other word.
 NUMBER, NAME, UNIT, PRONOUN = range(4)
 
-# A number with its separators, a run of letters, or a sign that serves as a unit.
-_TOKEN = r"[\p{L}\p{M}]++|\p{N}++(?:[.,]\p{N}++)*+|[%°\p{Sc}]"
+# A run of letters, a number with its separators, or the sign of a unit beside a number.
+_TOKEN = (
+    r"[\p{L}\p{M}]++"
+    r"|\p{N}++(?:[.,]\p{N}++)*+"
+    r"|[%°\p{Sc}](?:(?= ?[0-9])|(?<=[0-9].)|(?<=[0-9] .))"
+)
 
 # English numbers that are written as words.
 _NUMBER_WORDS = """

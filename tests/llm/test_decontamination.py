@@ -27,7 +27,9 @@ QUESTION = WALK.format("Alice", "Bob", "Alice", 3, 12, 20, "miles", "miles")
 FARMERS = ["Ann", "Ben", "Cy", "Di"]
 REFRAIN = " and ".join(f"{name} owns {n} red hens" for n, name in enumerate(FARMERS))
 SUMS = "12 + 13 = 25, 14 + 15 = 29, 16 + 17 = 33, 18 + 19 = 37"
+PRICE = "A hat costs {0} and is sold for {1} less. What does the hat cost now?"
 BENCHMARK = [(1, QUESTION), (2, REFRAIN), (3, SUMS), (4, "Name the capital."), (9, QUESTION)]
+BENCHMARK += [(5, PRICE.format("$20", "10%"))]
 
 # Each text, with the item that it leaks and the number of slots that it changes.
 CASES = [
@@ -38,6 +40,9 @@ CASES = [
     (WALK.format("Alice", "Bob", "Alicia", 3, 12, 20, "miles", "miles"), 1, 1),
     (QUESTION.replace("then rides", "then quickly and gladly rides"), 1, 0),
     (QUESTION.replace("back", "straight"), 1, 0),
+    (QUESTION.replace(" ", "$$$ %% "), 1, 0),
+    (WALK.format("Chen", "Chen", "Chen", 4, 7, 9, "km", "km") + QUESTION.lower(), 1, 0),
+    (PRICE.format("€9.50", "15 %"), 5, 3),
     (WALK.format("Priya", "Chen", "Omar", 4, 7, 9, "km", "km"), None, 0),
     (WALK.format("Chen", "Chen", "Chen", 4, 7, 9, "km", "km"), None, 0),
     (WALK.format("Priya", "Chen", "Priya", 4, 7, 9, "km", "grams"), None, 0),
