@@ -2,7 +2,8 @@
 
 Texts are first restored (see `deobfuscation`). A noisy-OR model then scores them: each use of a
 term has its own chance of making a text toxic. Terms are whole words and their beginnings, and are
-learnt from labelled documents, so no word list is needed for any language.
+learnt from labelled documents, so no word list is needed for any language. A term is used once by
+each different word of a text that has it, so repeating a line adds nothing.
 """
 
 from collections.abc import Iterator
@@ -32,7 +33,7 @@ from bezelbook.staging import stage, staging_scope
 _STEM_LENGTHS = range(3, 11)
 # A term's log-likelihood ratio against being harmless; chance exceeds this once in 10,000 terms.
 _MIN_EVIDENCE = 7.5
-_FITTING_ROUNDS = 200
+_FITTING_STEPS = 200
 
 
 @dataclass(frozen=True)
@@ -47,12 +48,12 @@ class ToxicityModel:
     background: float
 
     def score_texts(self, texts: pa.Array) -> pa.Array:
-        words = Words.of(self.deobfuscator.restore(texts))
-        terms = _terms_of(words.distinct)
+        words, text, word = _different_words(self.deobfuscator.restore(texts))
+        terms = _terms_of(words)
         known = pc.index_in(terms.values, pa.array(list(self.hazards), texts.type))
         by_term = np.append(list(self.hazards.values()), 0.0)[known.fill_null(-1).to_numpy()]
         by_word = np.bincount(terms.value_parent_indices(), by_term, len(terms))
-        by_text = np.bincount(words.owners, by_word[words.codes], len(texts))
+        by_text = np.bincount(text, by_word[word], len(texts))
         return pa.array(-np.expm1(-self.background - by_text))
 
 
@@ -83,7 +84,7 @@ def fit_toxicity(
     `max_examples` labelled ids, drawn by hash, and has the `max_terms` most telling terms at most.
 
     Labels with a null id or value, or without a document, are ignored. An id that has both labels
-    is toxic. The texts that share an id are one example. Without any toxic example no term is
+    is toxic. The texts that share an id share its label. Without any toxic example no term is
     learnt, and every text scores near zero.
     """
     deobfuscator = Deobfuscator(fit_character_model(docs), channel)
@@ -117,14 +118,26 @@ def fit_toxicity(
     return ToxicityModel(deobfuscator, dict(zip(terms, hazards, strict=True)), background)
 
 
+def _different_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """All words without the signs around them; and for each text and word in it, their numbers."""
+    words = Words.of(texts)
+    bare = pc.replace_substring_regex(words.distinct, r"^\PL+|\PL+$", "").dictionary_encode()
+    text, word, _ = _tally_pairs(words.owners, bare.indices.to_numpy()[words.codes])
+    return bare.dictionary, text, word
+
+
+def _tally_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, ...]:
+    pairs, counts = tally(first << 32 | second)
+    return pairs >> 32, pairs & 0xFFFFFFFF, counts
+
+
 def _terms_of(words: pa.Array) -> pa.ListArray:
-    """For each word without the signs around it: its beginnings, and itself with a space."""
-    bare = pc.replace_substring_regex(words, r"^\PL+|\PL+$", "")
-    lengths = pc.utf8_length(bare).to_numpy()
+    """For each word: its beginnings, and itself with a space."""
+    lengths = pc.utf8_length(words).to_numpy()
     space, nothing = pa.scalar(" ", words.type), pa.scalar("", words.type)
     owners = [np.flatnonzero(lengths >= size) for size in (1, *_STEM_LENGTHS)]
-    terms = [pc.binary_join_element_wise(bare.take(owners[0]), space, nothing)] + [
-        pc.utf8_slice_codeunits(bare.take(long_enough), 0, size)
+    terms = [pc.binary_join_element_wise(words.take(owners[0]), space, nothing)] + [
+        pc.utf8_slice_codeunits(words.take(long_enough), 0, size)
         for size, long_enough in zip(_STEM_LENGTHS, owners[1:], strict=True)
     ]
     owner = np.concatenate(owners)
@@ -134,12 +147,11 @@ def _terms_of(words: pa.Array) -> pa.ListArray:
 
 def _term_uses(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
     """The distinct terms; and for each text and term in it, their two numbers and the uses."""
-    words = Words.of(texts)
-    by_word = _terms_of(words.distinct)
+    words, text, word = _different_words(texts)
+    by_word = _terms_of(words)
     terms = by_word.values.dictionary_encode()
-    used = list_column(terms.indices, by_word.offsets.to_numpy()).take(words.codes)
-    pairs, uses = tally(words.owners[used.value_parent_indices()] << 32 | flat_values(used))
-    return terms.dictionary, pairs >> 32, pairs & 0xFFFFFFFF, uses
+    used = list_column(terms.indices, by_word.offsets.to_numpy()).take(word)
+    return terms.dictionary, *_tally_pairs(text[used.value_parent_indices()], flat_values(used))
 
 
 def _telling_terms(examples: DataFrame, limit: int) -> list[str]:
@@ -194,7 +206,7 @@ def _count_uses(chosen: list[str], batches: Iterator[pa.RecordBatch]) -> Iterato
 def _fit_hazards(table: pa.Table, terms: int) -> np.ndarray:
     """Expectation maximisation: share out the blame for each toxic text among its terms.
 
-    A term that only ever stands beside better explanations loses its hazard round by round, which
+    A term that only ever stands beside better explanations loses its hazard step by step, which
     weeds out the harmless words of a toxic text that was copied many times.
     """
     _, example = np.unique(table["example"].to_numpy(), return_inverse=True)
@@ -202,7 +214,7 @@ def _fit_hazards(table: pa.Table, terms: int) -> np.ndarray:
     exposure = np.bincount(term, uses, terms + 1) + 1
     example, term, uses = example[toxic], term[toxic], uses[toxic]
     hazards = np.full(terms + 1, 0.1)
-    for _ in range(_FITTING_ROUNDS):
+    for _ in range(_FITTING_STEPS):
         chance = -np.expm1(-np.bincount(example, uses * hazards[term]))
         hazards = hazards * np.bincount(term, uses / chance[example], terms + 1) / exposure
     return hazards
