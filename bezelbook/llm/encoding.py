@@ -4,6 +4,7 @@ import json
 import os
 from collections.abc import Callable
 from itertools import chain
+from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,8 @@ _REMEMBERED_WORDS = 2_000_000
 
 # For each byte, whether a character that starts with it is sure not to be white space in UTF-8.
 _STARTS_VISIBLE = np.array([byte > 0x20 and byte not in b"\xc2\xe1\xe2\xe3" for byte in range(256)])
+_IS_LETTER = np.array([chr(byte) in ascii_letters for byte in range(256)])
+_IS_MARK = np.array([chr(byte) in f"{punctuation}\n" for byte in range(256)])
 
 Encoder = Callable[[pa.Array], pa.ListArray]
 
@@ -45,7 +48,7 @@ def _encode(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarr
 
 
 def _encodes_words_apart(definition: dict) -> bool:
-    """Whether this is plain byte-level BPE, which starts afresh at the space before each word."""
+    """Whether this is plain byte-level BPE, whose tokens never reach beyond a word."""
     model, splitter = definition["model"], definition["pre_tokenizer"] or {}
     extras = ("dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix")
     return (
@@ -61,7 +64,7 @@ def _encodes_words_apart(definition: dict) -> bool:
 
 
 class _WordCache:
-    """Cuts texts at the space before each word, and gives the tokenizer only the new words."""
+    """Cuts texts where the tokenizer is sure to, and gives the tokenizer only the new words."""
 
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer = tokenizer
@@ -74,7 +77,7 @@ class _WordCache:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         data, text_bounds = _bytes_of(texts)
-        is_bound = np.append(_word_starts(data), True)
+        is_bound = np.append(_word_starts(data) | _marks_after_words(data), True)
         is_bound[text_bounds] = True
         bounds = np.flatnonzero(is_bound)
         words = _strings(data, bounds).dictionary_encode()
@@ -95,8 +98,10 @@ class _WordCache:
         new = np.flatnonzero(entries < 0)
         entries[new] = len(self._words) + np.arange(len(new))
         new_words = words.take(new)
-        self._words = pa.concat_arrays([self._words, new_words])
-        self._ids = pa.concat_arrays([self._ids, self._encode_words(new_words)])
+        # Arrow's own pool would hold on to each outgrown copy.
+        pool = pa.system_memory_pool()
+        self._words = pa.concat_arrays([self._words, new_words], pool)
+        self._ids = pa.concat_arrays([self._ids, self._encode_words(new_words)], pool)
         return self._ids.take(entries)
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
@@ -116,6 +121,14 @@ def _word_starts(data: np.ndarray) -> np.ndarray:
     return starts
 
 
+def _marks_after_words(data: np.ndarray) -> np.ndarray:
+    """Marks each punctuation mark or line feed that follows a letter from A to Z."""
+    marks = np.zeros(len(data), bool)
+    places = np.flatnonzero(_IS_MARK[data[1:]])
+    marks[places + 1] = _IS_LETTER[data[places]]
+    return marks
+
+
 def _bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The texts' bytes end to end, and the bounds between them."""
     texts = texts.cast(pa.large_string())
