@@ -33,6 +33,7 @@ _BOUNDS = {
 _RULES = {"type", "enum", "const", "pattern", "required", "anyOf", *_BOUNDS}
 _NESTING = {"properties", "additionalProperties", "items"}
 _ANNOTATIONS = {"$schema", "title", "description", "default", "examples", "format"}
+_PLAIN_VALUES = json.JSONEncoder(ensure_ascii=False)
 _LONE_SURROGATE = re.compile(r"[\ud800-\udfff]")
 
 
@@ -62,7 +63,7 @@ def canonical_json(value) -> str:
         return f"[{','.join(map(canonical_json, value))}]"
     if isinstance(value, float):
         return _shortest_form(value)
-    text = json.dumps(value, ensure_ascii=False)
+    text = _PLAIN_VALUES.encode(value)
     return _LONE_SURROGATE.sub(lambda found: f"\\u{ord(found[0]):04x}", text)
 
 

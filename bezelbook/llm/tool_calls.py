@@ -25,7 +25,7 @@ from bezelbook.llm.json_values import (
 )
 from bezelbook.operators.joins import lookup
 from bezelbook.operators.ordering import number_rows
-from bezelbook.staging import stage
+from bezelbook.staging import stage, stage_result
 
 RESULT_OF = "$result"
 
@@ -62,9 +62,18 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFra
     for schema in tools.values():
         require_supported(schema)
     steps = stage(_split_into_steps(messages, dict(tools)))
+    arranged = stage_result(messages.sparkSession, lambda: _arrange(steps))
+    return (
+        steps.select("id", "conversation.conv_id", "turn", "kind", "role", "call_id", "body")
+        .join(arranged, "id")
+        .select("conv_id", "step", "turn", "kind", "call_id", "tool", "errors", _step_json())
+    )
+
+
+def _arrange(steps: DataFrame) -> DataFrame:
+    """Each `id` with its `step`, `tool` and `errors`. No text is read or shuffled for this."""
     kind, place = F.col("kind"), F.col("place")
     calls, results = steps.where(kind == "call"), steps.where(kind == "result")
-
     first_calls = calls.groupBy(*_CALL).agg(
         F.min("place").alias("call_place"), F.min_by("tool", "place").alias("called_tool")
     )
@@ -79,30 +88,25 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFra
         F.when(~is_call & ~has_call, "no call"),
         F.when(F.col("unresolved"), "unresolved reference"),
     )
-    linked = (
-        lookup(calls.union(results), links, _CALL)
-        .join(_unresolved_references(calls, links), "place", "left")
-        .withColumns(
-            {
-                "errors": F.sort_array(F.concat("errors", F.array_compact(found))),
-                "tool": F.when(is_first, F.col("called_tool")).otherwise(F.col("tool")),
-                "place": F.when(is_first, F.col("call_place")).otherwise(place),
-            }
-        )
-    )
+    outcome = {
+        "errors": F.sort_array(F.concat("errors", F.array_compact(found))),
+        "tool": F.when(is_first, F.col("called_tool")).otherwise(F.col("tool")),
+        "place": F.when(is_first, F.col("call_place")).otherwise(place),
+    }
+    columns = ["id", "conversation", "kind", *outcome]
     placed = stage(
-        linked.select(*steps.columns)
-        .union(steps.where(kind == "message"))
-        .withColumn("json", _step_json())
-        .select("conversation", "place", "turn", "kind", "call_id", "tool", "errors", "json")
-    )
-    return number_rows(placed, ["conversation"], ["place", "kind"], "step").select(
-        "conversation.conv_id", "step", "turn", "kind", "call_id", "tool", "errors", "json"
+        lookup(calls.union(results), links, _CALL)
+        .join(_unresolved_references(calls, links), "id", "left")
+        .withColumns(outcome)
+        .select(*columns)
+        .union(steps.where(kind == "message").select(*columns))
     )
+    numbered = number_rows(placed, ["conversation"], ["place", "kind"], "step")
+    return numbered.select("id", "step", "tool", "errors")
 
 
 def _split_into_steps(messages: DataFrame, tools: dict[str, Schema]) -> DataFrame:
-    """One row for each text and each call, with a `place` that orders them and is unique."""
+    """One row for each text and each call, with an `id` and a `place` that orders them."""
     checked_type = DataType.fromDDL(_CHECKED_CALLS)
     arrow_type = to_arrow_type(checked_type)
 
@@ -130,6 +134,7 @@ def _split_into_steps(messages: DataFrame, tools: dict[str, Schema]) -> DataFram
         .select("*", F.posexplode(F.array_prepend("calls", F.lit(None))).alias("rank", "call"))
         .where(is_call | is_result | (F.col("text") != "") | (F.size("calls") == 0))
         .select(
+            F.monotonically_increasing_id().alias("id"),
             "conversation",
             F.struct("turn", "content", "message", rank).alias("place"),
             "turn",
@@ -145,17 +150,18 @@ def _split_into_steps(messages: DataFrame, tools: dict[str, Schema]) -> DataFram
 
 
 def _unresolved_references(calls: DataFrame, links: DataFrame) -> DataFrame:
-    needs = calls.select("conversation", "place", F.explode("needs").alias("call_id"))
+    needs = calls.select("id", "conversation", "place", F.explode("needs").alias("call_id"))
     comes_before = F.coalesce(F.col("call_place") < F.col("place"), F.lit(False))
     unmet = lookup(needs, links, _CALL).where(~comes_before)
-    return unmet.select("place", F.lit(True).alias("unresolved")).distinct()
+    return unmet.select("id", F.lit(True).alias("unresolved")).distinct()
 
 
 def _step_json() -> Column:
     def write(steps: pa.Array) -> pa.Array:
         return pa.array([_write_step(**step) for step in steps.to_pylist()], pa.string())
 
-    return F.arrow_udf(write, "string")(F.struct("kind", "role", "call_id", "tool", "body"))
+    step = F.struct("kind", "role", "call_id", "tool", "body")
+    return F.arrow_udf(write, "string")(step).alias("json")
 
 
 def _write_step(kind: str, role: str, call_id: str, tool: str, body: str) -> str:
