@@ -1,6 +1,7 @@
 """Running totals in a hashed order, for groups of any size and with one shuffle of the rows."""
 
 from collections.abc import Sequence
+from itertools import accumulate, pairwise
 from math import ceil
 
 from pyspark.sql import DataFrame, Window
@@ -17,27 +18,27 @@ def with_offsets(rows: DataFrame, group_rows: Sequence[int]) -> DataFrame:
     Groups are numbered from 0, and `group_rows` says how many rows each has. `draw` is a 64-bit
     hash, so equal ranges of it hold about equally many rows and no sampling is needed to cut a
     large group into lanes. Each lane is ordered by itself, and starts where the one before ends.
-    There is at most one lane for each group and a few for each shuffle partition.
+    Only the totals of those lanes are collected: a few for each shuffle partition.
 
-    The rows are read twice and must be the same both times.
+    If any group is cut, the rows are read twice and must be the same both times.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     lane_rows = max(1, ceil(sum(group_rows) / (partitions * _LANES_PER_PARTITION)))
-    lanes = F.get(long_array(ceil(count / lane_rows) for count in group_rows), F.col("group"))
+    lane_counts = [ceil(count / lane_rows) for count in group_rows]
+    first_lanes = list(accumulate(lane_counts, initial=0))
+    lanes, first_lane = (F.get(long_array(it), F.col("group")) for it in (lane_counts, first_lanes))
     top_bits = F.shiftright("draw", 33) + 2**30
-    laned = rows.withColumn("lane", F.shiftright(top_bits * lanes, 31))
-
-    earlier = (Window.unboundedPreceding, Window.currentRow)
-    in_group = Window.partitionBy("group").orderBy("lane").rowsBetween(*earlier)
-    in_lane = Window.partitionBy("group", "lane").orderBy("draw", "size").rowsBetween(*earlier)
-    lane_starts = (
-        laned.groupBy("group", "lane")
-        .agg(F.sum("size").alias("size"))
-        .select("group", "lane", (F.sum("size").over(in_group) - F.col("size")).alias("lane_start"))
-    )
-    return (
-        laned.withColumn("offset", F.sum("size").over(in_lane) - F.col("size"))
-        .join(F.broadcast(lane_starts), ["group", "lane"], "left")
-        .withColumn("offset", F.col("lane_start") + F.col("offset"))
-        .drop("lane", "lane_start")
-    )
+    laned = rows.withColumn("lane", (first_lane + F.shiftright(top_bits * lanes, 31)).cast("int"))
+
+    totals = {}
+    if max(lane_counts) > 1:
+        totals = dict(laned.groupBy(F.when(lanes > 1, F.col("lane"))).sum("size").collect())
+    starts = [
+        start
+        for first, end in pairwise(first_lanes)
+        if first < end
+        for start in accumulate((totals.get(lane, 0) for lane in range(first, end - 1)), initial=0)
+    ]
+    so_far = Window.partitionBy("lane").orderBy("draw", "size")
+    in_lane = F.sum("size").over(so_far.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
+    return laned.withColumn("offset", F.get(long_array(starts), "lane") + in_lane).drop("lane")
