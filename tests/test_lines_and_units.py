@@ -75,14 +75,15 @@ def test_body_ends_and_counts_agree_with_sorting(spark, footer_rows):
     }
     pairs = [(book_id, row_no) for book_id, row_nos in books.items() for row_no in row_nos]
     rows = frame(spark, "book_id bigint, row_no bigint", pairs)
-    bodies = {book: sorted(set(books[book]), reverse=True)[footer_rows:] for book in books}
+    from_end = {book: sorted(set(books[book]), reverse=True) for book in books}
+    bodies = {book: row_nos[footer_rows:] for book, row_nos in from_end.items()}
 
     ends = body_ends(rows, footer_rows)
     assert_rows(ends, [(book, max(body)) for book, body in bodies.items() if body])
     assert_rows(
         count_body_rows(rows, footer_rows, {"even": F.col("row_no") % 2 == 0}),
         [
-            (book, body[0], len(body), sum(n % 2 == 0 for n in body))
+            (book, body[0], from_end[book][:footer_rows], len(body), sum(n % 2 == 0 for n in body))
             for book, body in bodies.items()
             if body
         ],
