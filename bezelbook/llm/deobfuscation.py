@@ -56,6 +56,9 @@ _SUSPECT = "|".join(
         *(letter * 3 for letter in ascii_lowercase),
     ]
 )
+# Many words have a doubled letter. It is suspect only where it costs more than this many nats.
+_UNLIKELY_DOUBLE = 6.0
+_DOUBLED = "|".join(letter * 2 for letter in ascii_lowercase)
 _LONE_LETTER = rf"^\pP*{_LETTER}\pP*$"
 _SPACED_LETTERS = 3
 
@@ -106,24 +109,29 @@ def fit_character_model(docs: DataFrame) -> np.ndarray:
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(_SYMBOLS**_ORDER, np.int64)
-    lead_in = b" " * (_ORDER - 1)
     for chunk in chunks(batches):
         words = Words.of(pc.utf8_lower(chunk["text"]))
-        spellings = words.distinct.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        spelled = lead_in.join([b"", *spellings, b""])
-        symbols = np.frombuffer(spelled.translate(_BYTE_SYMBOLS, _CONTINUATION_BYTES), np.uint8)
-        grams = np.zeros(len(symbols) - len(lead_in), np.int32)
-        for step in range(_ORDER):
-            grams = grams * _SYMBOLS + symbols[step : step + len(grams)]
-        uses = np.bincount(words.codes, minlength=len(spellings))
-        weights = np.repeat(uses, pc.utf8_length(words.distinct).to_numpy() + len(lead_in))
-        counts += np.bincount(grams, weights, len(counts)).astype(np.int64)
+        grams, per_word = _grams_of(words.distinct)
+        uses = np.bincount(words.codes, minlength=len(per_word))
+        counts += np.bincount(grams, np.repeat(uses, per_word), len(counts)).astype(np.int64)
     # A space after a space is only the lead-in to the next word.
     counts.reshape(-1, _SYMBOLS, _SYMBOLS)[:, _SPACE, _SPACE] = 0
     seen = np.flatnonzero(counts)
     yield pa.record_batch({"gram": seen.astype(np.int32), "count": counts[seen]})
 
 
+def _grams_of(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of the words' runs of symbols, end to end, and how many each word has."""
+    lead_in = b" " * (_ORDER - 1)
+    spellings = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    spelled = lead_in.join([b"", *spellings, b""])
+    symbols = np.frombuffer(spelled.translate(_BYTE_SYMBOLS, _CONTINUATION_BYTES), np.uint8)
+    grams = np.zeros(len(symbols) - len(lead_in), np.int32)
+    for step in range(_ORDER):
+        grams = grams * _SYMBOLS + symbols[step : step + len(grams)]
+    return grams, pc.utf8_length(words).to_numpy() + len(lead_in)
+
+
 @dataclass(frozen=True)
 class Deobfuscator:
     """Restores texts under the costs of `fit_character_model` and a channel."""
@@ -138,7 +146,7 @@ class Deobfuscator:
     def restore(self, texts: pa.Array) -> pa.Array:
         """Decode each distinct word that can be read in several ways, and join the words again."""
         words = _join_spaced_letters(Words.of(pc.utf8_lower(texts)))
-        suspect = pc.match_substring_regex(words.distinct, _SUSPECT)
+        suspect = pa.array(self._suspects(words.distinct))
         decoded = [self.decode(typed) for typed in words.distinct.filter(suspect).to_pylist()]
         meant = pc.replace_with_mask(words.distinct, suspect, pa.array(decoded, texts.type))
         space = pa.scalar(" ", texts.type)
@@ -188,11 +196,23 @@ class Deobfuscator:
                 arcs.append(("", self.channel.repeat))
             yield arcs
 
+    def _suspects(self, words: pa.Array) -> np.ndarray:
+        suspect = _matches(words, _SUSPECT)
+        doubled = np.flatnonzero(_matches(words, _DOUBLED))
+        grams, per_word = _grams_of(words.take(doubled))
+        before, last = np.divmod(grams % _SYMBOLS**2, _SYMBOLS)
+        unlikely = (last == before) & (last < _FOREIGN) & (self.costs[grams] > _UNLIKELY_DOUBLE)
+        suspect[np.repeat(doubled, per_word)[unlikely]] = True
+        return suspect
+
+
+def _matches(words: pa.Array, pattern: str) -> np.ndarray:
+    return pc.match_substring_regex(words, pattern).to_numpy(zero_copy_only=False)
+
 
 def _join_spaced_letters(words: Words) -> Words:
     """Make one word, spaces included, of each run of three or more lone letters in a text."""
-    is_lone = pc.match_substring_regex(words.distinct, _LONE_LETTER).to_numpy(zero_copy_only=False)
-    lone = np.flatnonzero(is_lone[words.codes])
+    lone = np.flatnonzero(_matches(words.distinct, _LONE_LETTER)[words.codes])
     opens_run = (np.diff(lone, prepend=-2) > 1) | np.isin(lone, words.offsets)
     lengths = np.diff(np.flatnonzero(opens_run), append=len(lone))
     spaced = np.repeat(lengths >= _SPACED_LETTERS, lengths)

@@ -17,6 +17,8 @@ RESTORED = {
     "you 1d10t": "you idiot",
     "S T U P I D": "stupid",
     "stuuuupid": "stupid",
+    "stuupid größe iiddiioott": "stupid größe idiot",
+    "worthless looser": "worthless loser",
     "$tup1d l0$3r!": "stupid loser!",
     "i.d.i.o.t": "idiot",
     "ba w 0 r t h l 3 s s go": "ba worthless go",
@@ -65,10 +67,10 @@ def test_viterbi_finds_the_cheapest_of_all_paths(model, typed):
 
 def test_disguised_insults_score_like_plain_ones(spark, model):
     chance = random.Random(5)
-    endings = ["idiot", "1d10t", "i d i o t", "idiooooot", "kale"]
+    endings = ["idiot", "1d10t", "i d i o t", "idiooooot", "idioot", "kale"]
     docs = documents(spark, [f"{prose(chance, 20_000)} {ending}" for ending in endings])
     *toxic, clean = [row.score for row in score_toxicity(docs, model).orderBy("doc_id").collect()]
-    assert toxic == [pytest.approx(toxic[0], abs=0.01)] * 4 and toxic[0] > 0.8 and clean < 0.1
+    assert toxic == [pytest.approx(toxic[0], abs=0.01)] * 5 and toxic[0] > 0.8 and clean < 0.1
 
 
 def test_odd_documents_are_scored_as_harmless(spark, model):
