@@ -15,7 +15,7 @@ from bezelbook.llm.queries import SHARDS, TOXIC_FROM, toxicity_training_labels
 from bezelbook.llm.sharding import assign_shards
 from bezelbook.llm.toxicity import drop_toxic, fit_toxicity
 from bezelbook.sources.tables import Tables
-from bezelbook.staging import stage
+from bezelbook.staging import stage_result
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,8 +57,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`. Each result is written as Parquet and read again."""
-    docs = Tables(spark, sf_dir)["documents"]
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to `documents`. Each result is written as Parquet and read again.
+
+    A result is deleted once the next is written, so at most two copies of the corpus are stored.
+    """
+
+    def kept_after(stages: int) -> DataFrame:
+        if stages == 0:
+            return Tables(spark, sf_dir)["documents"]
+        _, apply = STAGES[stages - 1]
+        return stage_result(spark, lambda: apply(spark, kept_after(stages - 1), sf_dir))
+
+    return kept_after(len(STAGES))
