@@ -1,6 +1,7 @@
 from collections import Counter
 
 import corpus_pipeline
+from bezelbook import staging
 from bezelbook.llm import queries
 from bezelbook.staging import stage
 from tests.llm.corpus import CLASHING, documents, odd_documents
@@ -53,3 +54,19 @@ def test_an_empty_corpus_gives_no_shards(spark, sample_root, tmp_path):
     for name in ("labels.parquet", "benchmark.parquet"):
         (tmp_path / name).write_bytes((sample_root / "sf0.001" / name).read_bytes())
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_a_result_is_stored_only_until_the_next_is(spark, tmp_path, monkeypatch):
+    def stored_tables() -> int:
+        return len(list(tmp_path.glob("shared/**/_SUCCESS")))
+
+    def drop_first(spark, docs, sf_dir):
+        seen.append(stored_tables())
+        return docs.where(f"doc_id >= {len(seen)}")
+
+    seen = []
+    documents(spark, "abcdef").write.parquet(str(tmp_path / "documents.parquet"))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("drop_first", drop_first)] * 4)
+    monkeypatch.setattr(staging, "checkpoint_root", lambda spark: str(tmp_path / "shared"))
+    assert ids_of(corpus_pipeline.run(spark, str(tmp_path)).collect()) == {4, 5}
+    assert [*seen, stored_tables()] == [0, 1, 1, 1, 1]
