@@ -26,6 +26,7 @@ from bezelbook.llm.words import (
     list_column,
     map_texts,
     offsets_of,
+    small_batches,
     tally,
 )
 from bezelbook.staging import stage, staging_scope
@@ -87,8 +88,8 @@ def fit_toxicity(
     is toxic. The texts that share an id share its label. Without any toxic example no term is
     learnt, and every text scores near zero.
     """
-    deobfuscator = Deobfuscator(fit_character_model(docs), channel)
-    with staging_scope(docs.sparkSession):
+    with small_batches(docs.sparkSession), staging_scope(docs.sparkSession):
+        deobfuscator = Deobfuscator(fit_character_model(docs), channel)
         sample = stage(
             labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("toxic"))
             .dropna()

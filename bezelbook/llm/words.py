@@ -38,6 +38,7 @@ def chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Itera
     for batch in batches:
         for rows in text_slices(batch["text"], limit):
             yield batch[rows]
+    _give_memory_back()
 
 
 def map_texts(
@@ -46,11 +47,18 @@ def map_texts(
     """The column that `function` computes from the column `text`, about `limit` bytes at a time."""
 
     def by_chunk(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[rows]) for rows in text_slices(texts, limit)])
+        results = pa.concat_arrays([function(texts[rows]) for rows in text_slices(texts, limit)])
+        _give_memory_back()
+        return results
 
     return F.arrow_udf(by_chunk, result_type)(whole_text())
 
 
+def _give_memory_back() -> None:
+    """Spark keeps idle Python workers alive, and Arrow would keep all that they have freed."""
+    pa.default_memory_pool().release_unused()
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of several texts. Text `i` is `distinct[codes[offsets[i]:offsets[i + 1]]]`.
