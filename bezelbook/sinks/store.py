@@ -4,16 +4,18 @@
     <root>/_commits/<number>/           makes the run count; only one job can create it
     <root>/<table>/run_no=<number>/     where the committed run is then moved
     <root>/_replaced/<table>/...        where a run goes once all of its keys have been replaced
+    <root>/_replaced/by_run_<number>/   where single files go that held a replaced key
 
-Spark skips names that start with `_`, so neither unfinished nor wholly replaced runs show in a
-plain read of a table's folder. A run that is only partly replaced stays, which lets an update cost
-what it changes; `Store.read` leaves its outdated rows out, and `Store.compact` rewrites it.
+Spark skips names that start with `_`, so after `Store.write` a plain read of a table's folder shows
+the current rows and no others. Only `Store.append`, for streams, leaves outdated rows in place:
+`Store.read` passes over them, and `Store.compact` clears them out.
 """
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field, replace
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
@@ -23,12 +25,18 @@ from pyspark.sql.types import StructType
 
 from bezelbook.errors import NoOutputError, OutputConflictError
 from bezelbook.files import SharedPath
-from bezelbook.operators.joins import lookup, unmatched
+from bezelbook.operators.joins import lookup, matching, unmatched
 from bezelbook.operators.ordering import first_rows
+from bezelbook.sources.folders import move_files
 
 RUNS_PER_FOLD = 16
+LISTING = "files"
 
 _MANIFEST = "manifest.json"
+_OUTDATED = "_outdated"
+_REMAINDERS = "_remainders"
+
+Move = tuple[str, str]
 
 
 @dataclass(frozen=True)
@@ -43,6 +51,11 @@ class Run:
     def folder_name(self) -> str:
         return f"run_no={self.number}"
 
+    @property
+    def set_aside(self) -> str:
+        """Where the single files go that this run makes outdated."""
+        return f"_replaced/by_run_{self.number}"
+
 
 @dataclass(frozen=True)
 class Store:
@@ -50,7 +63,8 @@ class Store:
 
     The `index` table has one row per `key`. A run replaces all that is stored under the keys in
     its index, in every table, and leaves other keys alone. `folders` names the columns by which a
-    table is partitioned. If two jobs write at once, the second to commit fails.
+    table is partitioned. The table `files`, if there is one, gives the `path` below `root` of each
+    key's other files. If two jobs write at once, the second to commit fails.
     """
 
     spark: SparkSession
@@ -95,10 +109,20 @@ class Store:
     def write(
         self, tables: Mapping[str, DataFrame], run: Run | None = None, complete: bool = False
     ) -> None:
-        """Write the tables as one run and commit it. A `complete` run replaces all keys."""
-        run, earlier = self.write_uncommitted(tables, run), self.runs()
-        kept = [] if complete or not earlier else self._outlasting(run, tables[self.index].schema)
-        self._commit(run, kept, tables)
+        """Write the tables as one run and commit it. A `complete` run replaces all keys.
+
+        Earlier files that hold a replaced key are set aside. Their other rows are copied, and keep
+        their `run_no`; no other file is touched.
+        """
+        self._require_same(tables)
+        run = self.write_uncommitted(tables, run)
+        kept, swaps = [], []
+        if self.runs() and not complete:
+            index = self.spark.read.schema(tables[self.index].schema)
+            keys = index.parquet(self.attempt_folder(run, self.index))
+            kept = self._outlasting(keys)
+            swaps = self._copy_without(keys, kept, run) if kept else []
+        self._commit(run, kept, tables, swaps=swaps)
 
     def append(self, tables: Mapping[str, DataFrame], label: str) -> None:
         """As `write`, for one of many small updates. It reads nothing of what is stored.
@@ -106,6 +130,7 @@ class Store:
         Only when the latest `RUNS_PER_FOLD` runs are of one level are they folded into one of the
         next. So the number of runs, and the times that a row is rewritten, grow logarithmically.
         """
+        self._require_same(tables)
         self._commit(self.write_uncommitted(tables), self.runs(), tables, label)
         while len(last := self.runs()[-RUNS_PER_FOLD:]) == RUNS_PER_FOLD:
             if last[0].level != last[-1].level:
@@ -124,15 +149,18 @@ class Store:
             writer = tables[name].write.partitionBy(*self.folders.get(name, ()))
             writer.parquet(self.attempt_folder(run, name))
 
-        with ThreadPoolExecutor(len(tables)) as pool:
-            writes = [
-                pool.submit(inheritable_thread_target(self.spark)(write_table), name)
-                for name in tables
-            ]
-        for finished in writes:
-            finished.result()
+        self._side_by_side(write_table, tables)
         return run
 
+    def _side_by_side(self, job: Callable[[str], object], tables: Collection[str]) -> list:
+        with ThreadPoolExecutor(len(tables)) as pool:
+            jobs = [pool.submit(inheritable_thread_target(self.spark)(job), it) for it in tables]
+        return [finished.result() for finished in jobs]
+
+    def _require_same(self, tables: Collection[str]) -> None:
+        if self.runs() and set(self.tables()) != set(tables):
+            raise OutputConflictError(f"{self.root} holds the tables of another kind of job")
+
     def _fold(self, count: int) -> None:
         """Replace the last `count` runs by one. Files other than tables stay where they are."""
         run, runs = self.begin(), self.runs()
@@ -146,20 +174,60 @@ class Store:
         folded = replace(run, level=runs[-count].level + 1)
         self._commit(folded, runs[:-count], tables, self.last_label())
 
-    def _outlasting(self, run: Run, index_schema: StructType) -> list[Run]:
-        """The committed runs that still hold a current key if the uncommitted one counts."""
-        new = self.spark.read.schema(index_schema).parquet(self.attempt_folder(run, self.index))
-        holders = unmatched(self.read(), new, self.key).select("run_no").distinct().collect()
+    def _outlasting(self, keys: DataFrame) -> list[Run]:
+        """The committed runs that still hold a current key once these keys are replaced."""
+        holders = unmatched(self.read(), keys, self.key).select("run_no").distinct().collect()
         return [earlier for earlier in self.runs() if (earlier.number,) in holders]
 
+    def _copy_without(self, keys: DataFrame, kept: list[Run], run: Run) -> list[Move]:
+        """Copy the files that hold any of the keys without those, and say how to swap them in.
+
+        Only the names of these data files are collected. Listed files are as many as the keys, so
+        their paths are noted in a table of the attempt.
+        """
+
+        def copy_table(table: str) -> list[Move]:
+            folders = ["run_no", *self.folders.get(table, ())]
+
+            def place(uri: str) -> str:
+                return "/".join([table, *unquote(uri).split("/")[-len(folders) - 1 :]])
+
+            stored = self._scan(table, [f"{table}/{earlier.folder_name}" for earlier in kept])
+            outdated = matching(stored.select("*", "_metadata.file_path"), keys, self.key)
+            old = [place(uri) for (uri,) in outdated.select("file_path").distinct().collect()]
+            if not old:
+                return []
+            if table == LISTING:
+                outdated.select("path").write.parquet(self._outdated_paths(run))
+            remainders = f"_attempts/{run.attempt}/{_REMAINDERS}"
+            copies = f"{self.root}/{remainders}/{table}"
+            rest = (
+                self._scan(table, old)
+                .select("*", "_metadata.file_path", "_metadata.row_index")
+                .transform(unmatched, keys, self.key)
+                .repartition("file_path")
+                .sortWithinPartitions(*folders, "file_path", "row_index")
+                .select(*stored.columns)
+            )
+            rest.write.partitionBy(*folders).parquet(copies)
+            new = map(place, self.spark.read.schema(rest.schema).parquet(copies).inputFiles())
+            return [
+                *[(file, f"{run.set_aside}/{file}") for file in old],
+                *[(f"{remainders}/{file}", file) for file in new],
+            ]
+
+        return [move for moves in self._side_by_side(copy_table, self.tables()) for move in moves]
+
     def _commit(
-        self, run: Run, kept: list[Run], tables: Mapping[str, DataFrame], label: str | None = None
+        self,
+        run: Run,
+        kept: list[Run],
+        tables: Mapping[str, DataFrame],
+        label: str | None = None,
+        swaps: Sequence[Move] = (),
     ) -> None:
-        earlier = self.runs()
-        if earlier and set(self.tables()) != set(tables):
-            raise OutputConflictError(f"{self.root} holds the tables of another kind of job")
-        attempt = f"_attempts/{run.attempt}"
-        written = self._path(attempt).child_names()
+        earlier, attempt = self.runs(), f"_attempts/{run.attempt}"
+        written = [name for name in self._path(attempt).child_names() if not name.startswith("_")]
         moves = [
             (f"{name}/{old.folder_name}", f"_replaced/{name}/{old.folder_name}")
             for old in earlier
@@ -171,11 +239,11 @@ class Store:
             "label": label,
             "runs": [asdict(each) for each in (*kept, run)],
             "schemas": {name: df.schema.jsonValue() for name, df in tables.items()},
-            "moves": moves,
+            "moves": [*swaps, *moves],
         }
         if not self._path(f"_commits/{run.number}").create_once(_MANIFEST, json.dumps(manifest)):
             raise OutputConflictError(f"another job has written to {self.root} in the meantime")
-        self._carry_out(moves)
+        self._carry_out(manifest)
 
     def _manifest(self) -> dict:
         """The latest commit. If its job died before moving the folders, that is made up for."""
@@ -185,13 +253,20 @@ class Store:
         manifest = json.loads(self._path(f"_commits/{number}/{_MANIFEST}").read_text())
         last_source, _ = manifest["moves"][-1]
         if self._path(last_source).exists():
-            self._carry_out(manifest["moves"])
+            self._carry_out(manifest)
         return manifest
 
-    def _carry_out(self, moves: list[tuple[str, str]]) -> None:
-        for source, target in moves:
+    def _carry_out(self, manifest: dict) -> None:
+        run = Run(**manifest["runs"][-1])
+        if SharedPath(self.spark, self._outdated_paths(run)).exists():
+            outdated = self.spark.read.parquet(self._outdated_paths(run))
+            move_files(outdated, SharedPath(self.spark, self.root), run.set_aside)
+        for source, target in manifest["moves"]:
             self._path(source).move_if_there(self._path(target))
 
+    def _outdated_paths(self, run: Run) -> str:
+        return self.attempt_folder(run, f"{_OUTDATED}/paths")
+
     def _last_number(self) -> int:
         """Commits are numbered without gaps, so the last is found without listing them all."""
         commits, last, step = self._path("_commits"), 0, 1
@@ -213,12 +288,15 @@ class Store:
         return lookup(rows, latest, [*self.key, "run_no"], "left_semi").select(*rows.columns)
 
     def _all_versions(self, table: str, runs: list[Run]) -> DataFrame:
+        return self._scan(table, [f"{table}/{run.folder_name}" for run in runs])
+
+    def _scan(self, table: str, places: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(self._manifest()["schemas"][table])
         columns = [*schema.names, "run_no"]
         return (
             self.spark.read.schema(schema.add("run_no", "integer"))
             .option("basePath", f"{self.root}/{table}")
-            .parquet(*[f"{self.root}/{table}/{run.folder_name}" for run in runs])
+            .parquet(*[f"{self.root}/{place}" for place in places])
             .select(*columns)
         )
 

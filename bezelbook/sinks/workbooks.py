@@ -53,7 +53,7 @@ class WorkbookSink:
 
     They become `workbooks/run_no=<number>/<key>/<name>` when the run commits, so no file is ever
     overwritten and a failed job shows none. The store's table `files` lists the current ones, and
-    a run's workbooks are set aside with the run.
+    a workbook is set aside as soon as a later run replaces its owner.
     """
 
     store: Store

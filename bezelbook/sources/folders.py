@@ -1,4 +1,4 @@
-"""Listing and loading files in tasks.
+"""Listing, loading and moving files in tasks.
 
 Spark's own file source passes over empty files and over names that start with `_` or `.`. That
 suits tables, but among uploaded books every file has to be accounted for.
@@ -6,6 +6,7 @@ suits tables, but among uploaded books every file has to be accounted for.
 
 import posixpath
 from collections.abc import Iterator
+from contextlib import suppress
 from functools import partial, reduce
 
 import pyarrow as pa
@@ -40,6 +41,16 @@ def with_content(files: DataFrame, folder: SharedPath) -> DataFrame:
     return _over_tasks(files).mapInArrow(partial(_load_files, folder.uri), schema)
 
 
+def move_files(files: DataFrame, folder: SharedPath, subfolder: str) -> None:
+    """Move each `path` below the folder to the same path below one of its subfolders.
+
+    A file that is gone already is passed over, so a lost task or job can simply be run again.
+    """
+    moves = partial(_move_files, folder.uri, subfolder)
+    moved = _over_tasks(files.select("path")).mapInArrow(moves, "path string")
+    moved.write.format("noop").mode("append").save()
+
+
 def _over_tasks(paths: DataFrame) -> DataFrame:
     """A list of paths is tiny beside the work that it stands for, so it is dealt out by count."""
     cores = paths.sparkSession.sparkContext.defaultParallelism
@@ -55,6 +66,19 @@ def _load_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
                 yield batch.slice(row, 1).append_column("content", pa.array([file.read()]))
 
 
+def _move_files(
+    uri: str, subfolder: str, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    storage, root = fs.FileSystem.from_uri(uri)
+    for batch in batches:
+        for relative in batch["path"].to_pylist():
+            target = f"{root}/{subfolder}/{relative}"
+            storage.create_dir(posixpath.dirname(target))
+            with suppress(FileNotFoundError):
+                storage.move(f"{root}/{relative}", target)
+        yield batch
+
+
 def _list_folders(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     storage, root = fs.FileSystem.from_uri(uri)
     for batch in batches:

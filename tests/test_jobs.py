@@ -97,6 +97,7 @@ def test_a_refresh_replaces_only_the_books_whose_lines_change(spark, tmp_path):
     for table in ("orders", "sheets", "status"):
         refreshed, fresh = (it.read(table).drop("run_no", "location") for it in (store, anew))
         assert_rows(refreshed.select(*fresh.columns), fresh.collect())
+        assert spark.read.parquet(f"{store.root}/{table}").count() == fresh.count()
     assert refresh_books(store, master, f"{tmp_path}/second", options).isEmpty()
     assert store.runs()[-1].number == 2
 

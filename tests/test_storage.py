@@ -63,6 +63,50 @@ def test_a_plain_read_sees_neither_unfinished_nor_replaced_runs(spark, store):
     assert spark.read.parquet(f"{store.root}/_replaced/rows/run_no=1").count() == 2
 
 
+def test_a_partly_replaced_run_loses_only_its_outdated_rows(spark, store):
+    def files(text: str) -> set[Path]:
+        return set(Path(store.root).glob(f"rows/run_no=1/text={text}/*.parquet"))
+
+    odd = "50% a/b+[ü]"
+    store.write(tables(spark, {1: ["a", "b", odd, None], 2: ["a", "c", odd, None]}))
+    untouched = files("c")
+    store.write(tables(spark, {1: ["d"]}))
+    expected = [(1, "d", 2), *[(2, text, 1) for text in ("a", "c", odd, None)]]
+    plain = spark.read.parquet(f"{store.root}/rows").select("book_id", "text", "run_no")
+    assert_rows(plain, expected)
+    assert_rows(store.read("rows"), expected)
+    assert_rows(spark.read.parquet(f"{store.root}/books"), [(1, 2), (2, 1)])
+    assert files("c") == untouched != set() and files("b") == set()
+
+    store.write(tables(spark, {2: []}))
+    assert_rows(spark.read.parquet(f"{store.root}/rows").select("book_id", "text"), [(1, "d")])
+
+
+def test_copied_rows_keep_their_order(spark, tmp_path, like_a_cluster):
+    store, texts = Store(spark, str(tmp_path), "books", ["book_id"]), list("qwertyuiop")
+    first = tables(spark, {3: texts, 1: ["a"], 2: texts})
+    store.write({name: table.coalesce(1) for name, table in first.items()})
+    store.write(tables(spark, {1: []}))
+    copied = spark.read.parquet(f"{store.root}/rows/run_no=1").collect()
+    assert copied == [(book_id, text) for book_id in (3, 2) for text in texts]
+
+
+def test_a_swap_of_files_that_broke_off_is_completed(spark, store, monkeypatch):
+    def move_until_lost(path: SharedPath, target: SharedPath) -> None:
+        if "_remainders/rows" in str(path):
+            raise OSError("lost")
+        move(path, target)
+
+    move = SharedPath.move_if_there
+    first = tables(spark, {1: ["a"], 2: ["a"]})
+    store.write({name: table.coalesce(1) for name, table in first.items()})
+    with monkeypatch.context() as dying, pytest.raises(OSError, match="lost"):
+        dying.setattr(SharedPath, "move_if_there", move_until_lost)
+        store.write(tables(spark, {1: ["b"]}))
+    assert_rows(store.read("rows"), [(1, "b", 2), (2, "a", 1)])
+    assert spark.read.parquet(f"{store.root}/rows").count() == 2
+
+
 def test_only_one_of_two_jobs_can_commit_a_run_number(spark, store):
     first, second = store.begin(), store.begin()
     store.write(tables(spark, {1: ["a"]}), first)

@@ -162,6 +162,8 @@ def test_a_rerun_replaces_the_workbooks_of_its_books(spark, tmp_path):
     books = {1: one_line_each(*[{"item_id": item} for item in items]), 2: one_line_each({})}
     assert run(books) == [(1, 1, name, items[:3]), (1, 2, f"{name}~2", items[3:]), ring]
     assert run({1: one_line_each()}) == [ring]
+    assert on_disk() == ["workbooks/run_no=1/2/.._up.xlsx"]
+    assert (tmp_path / "_replaced/by_run_2/workbooks/run_no=1/1/.._up.xlsx").exists()
     assert run({1: one_line_each(), 2: one_line_each({})}) == [ring]
     assert on_disk() == ["workbooks/run_no=3/2/.._up.xlsx"]
 
