@@ -5,6 +5,7 @@ repeating them. The ways to undo that form a lattice over the typed characters.
 finds the path that is likeliest under the costs of those edits and a character language model.
 """
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from string import ascii_lowercase, digits, whitespace
@@ -61,6 +62,8 @@ _UNLIKELY_DOUBLE = 6.0
 _DOUBLED = "|".join(letter * 2 for letter in ascii_lowercase)
 _LONE_LETTER = rf"^\pP*{_LETTER}\pP*$"
 _SPACED_LETTERS = 3
+# The characters at which a lattice can fork: look-alikes, separators and repeats.
+_FORK = re.compile(rf"{_LOOK_ALIKE}|[{re.escape(SEPARATORS)}]|(?<=(.))\1", re.DOTALL)
 
 
 def _symbol_of(character: str) -> int:
@@ -144,19 +147,34 @@ class Deobfuscator:
         return map_texts(self.restore, "string")
 
     def restore(self, texts: pa.Array) -> pa.Array:
-        """Decode each distinct word that can be read in several ways, and join the words again."""
+        """The texts restored, in lower case and with single spaces between their words."""
+        words, space = self.restore_words(texts), pa.scalar(" ", texts.type)
+        return pc.binary_join(list_column(words.distinct.take(words.codes), words.offsets), space)
+
+    def restore_words(self, texts: pa.Array) -> Words:
+        """Decode each distinct word that can be read in several ways.
+
+        A run of spaced letters is one entry, whichever of its spaces stay.
+        """
         words = _join_spaced_letters(Words.of(pc.utf8_lower(texts)))
         suspect = pa.array(self._suspects(words.distinct))
         decoded = [self.decode(typed) for typed in words.distinct.filter(suspect).to_pylist()]
         meant = pc.replace_with_mask(words.distinct, suspect, pa.array(decoded, texts.type))
-        space = pa.scalar(" ", texts.type)
-        return pc.binary_join(list_column(meant.take(words.codes), words.offsets), space)
+        return Words(meant, words.codes, words.offsets)
 
     def decode(self, typed: str) -> str:
         """The cheapest path through the lattice of a lower-case word or run of spaced letters.
 
-        A state is the last three symbols. It keeps its cheapest path as a linked list, so the time
-        is linear in the length. Paths that fall hopelessly behind the best are given up.
+        All paths agree up to the first fork, so the search starts with the context of that.
+        """
+        fork = _FORK.search(typed)
+        settled = max(fork.start() - (_ORDER - 1), 0) if fork else len(typed)
+        return typed[:settled] + self._viterbi(typed[settled:])
+
+    def _viterbi(self, typed: str) -> str:
+        """A state is the last three symbols, and keeps its cheapest path as a linked list.
+
+        So the time is linear in the length. Paths that fall hopelessly behind are given up.
         """
         costs = self.costs.data
         paths: dict[int, tuple[float, tuple | None]] = {_WORD_START: (0.0, None)}

@@ -49,12 +49,8 @@ class ToxicityModel:
     background: float
 
     def score_texts(self, texts: pa.Array) -> pa.Array:
-        words, text, word = _different_words(self.deobfuscator.restore(texts))
-        terms = _terms_of(words)
-        known = pc.index_in(terms.values, pa.array(list(self.hazards), texts.type))
-        by_term = np.append(list(self.hazards.values()), 0.0)[known.fill_null(-1).to_numpy()]
-        by_word = np.bincount(terms.value_parent_indices(), by_term, len(terms))
-        by_text = np.bincount(text, by_word[word], len(texts))
+        text, term, uses = _chosen_uses(self.deobfuscator.restore_words(texts), list(self.hazards))
+        by_text = np.bincount(text, uses * np.array(list(self.hazards.values()))[term], len(texts))
         return pa.array(-np.expm1(-self.background - by_text))
 
 
@@ -155,6 +151,28 @@ def _term_uses(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.nd
     return terms.dictionary, *_tally_pairs(text[used.value_parent_indices()], flat_values(used))
 
 
+def _chosen_uses(texts: Words, chosen: list[str]) -> tuple[np.ndarray, ...]:
+    """For each text and chosen term in it, their two numbers and the uses.
+
+    Each distinct word is looked at once, and only those with such a term are traced to their texts.
+    """
+    words, entry, word = _different_words(texts.distinct)
+    terms = _terms_of(words)
+    numbers = pc.index_in(terms.values, pa.array(chosen, words.type))
+    holders = terms.value_parent_indices().filter(numbers.is_valid()).to_numpy()
+    terms_per_word = np.bincount(holders, minlength=len(words))
+
+    telling = terms_per_word[word] > 0
+    words_per_entry = np.bincount(entry[telling], minlength=len(texts.distinct))
+    places = np.flatnonzero((words_per_entry > 0)[texts.codes])
+    found = list_column(word[telling], offsets_of(words_per_entry)).take(texts.codes[places])
+    owners = texts.offsets.searchsorted(places, side="right") - 1
+    text, word, _ = _tally_pairs(owners[found.value_parent_indices()], flat_values(found))
+
+    used = list_column(numbers.drop_null(), offsets_of(terms_per_word)).take(word)
+    return _tally_pairs(text[used.value_parent_indices()], flat_values(used))
+
+
 def _telling_terms(examples: DataFrame, limit: int) -> list[str]:
     """The terms that stand mostly in toxic texts, and in too many for that to be chance."""
     partial_counts = stage(
@@ -193,14 +211,13 @@ _USE_SCHEMA = "example bigint, toxic boolean, term bigint, uses bigint"
 def _count_uses(chosen: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each example's uses of the chosen terms, and one use of a last term: the background."""
     for chunk in chunks(batches, CHUNK_BYTES // 2):
-        terms, text, term, uses = _term_uses(chunk["text"])
-        numbers = pc.index_in(terms, pa.array(chosen, terms.type)).fill_null(-1).to_numpy()[term]
-        hit, everyone = numbers >= 0, np.arange(len(chunk))
+        text, term, uses = _chosen_uses(Words.of(chunk["text"]), chosen)
+        everyone = np.arange(len(chunk))
         yield (
             chunk.select(["example", "toxic"])
-            .take(np.append(text[hit], everyone))
-            .append_column("term", np.append(numbers[hit], np.full_like(everyone, len(chosen))))
-            .append_column("uses", np.append(uses[hit], np.ones_like(everyone)))
+            .take(np.append(text, everyone))
+            .append_column("term", np.append(term, np.full_like(everyone, len(chosen))))
+            .append_column("uses", np.append(uses, np.ones_like(everyone)))
         )
 
 

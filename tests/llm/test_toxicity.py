@@ -1,7 +1,9 @@
 """The insults and their disguises here are made up for the tests."""
 
 import random
+from dataclasses import replace
 from itertools import product
+from math import exp
 
 import pyarrow as pa
 import pytest
@@ -51,7 +53,10 @@ def test_spaced_letters_do_not_join_across_texts(model):
     assert model.deobfuscator.restore(pa.array(texts)).to_pylist() == texts
 
 
-@pytest.mark.parametrize("typed", ["1d10t", "l.0.s", "baaa!!", "k4 l 3", "d3f1g0", "|1|1"])
+@pytest.mark.parametrize(
+    "typed",
+    ["1d10t", "l.0.s", "baaa!!", "k4 l 3", "d3f1g0", "|1|1", "worthl3ss!", "stupiid", "größe!"],
+)
 def test_viterbi_finds_the_cheapest_of_all_paths(model, typed):
     def cost(path) -> float:
         total = sum(edit_cost for _, edit_cost in path)
@@ -73,6 +78,20 @@ def test_disguised_insults_score_like_plain_ones(spark, model):
     assert toxic == [pytest.approx(toxic[0], abs=0.01)] * 5 and toxic[0] > 0.8 and clean < 0.1
 
 
+def test_scores_add_up_the_terms_of_each_different_restored_word(model):
+    def score(text: str) -> float:
+        words = {word.strip("!.") for word in text.split()}
+        terms = [word[:size] for word in words for size in range(3, min(len(word), 10) + 1)]
+        terms += [f"{word} " for word in words]
+        return 1 - exp(-model.background - sum(mild.hazards.get(term, 0) for term in terms))
+
+    mild = replace(model, hazards={"idiot ": 0.3, "idi": 0.1, "los": 0.2, "q ": 0.05, "x ": 0.07})
+    chance, pieces = random.Random(6), [*RESTORED, "Idiot!", "idiom", "q x q x z"]
+    texts = pa.array([" ".join(chance.choices(pieces, k=size % 7)) for size in range(200)])
+    expected = [score(text) for text in mild.deobfuscator.restore(texts).to_pylist()]
+    assert mild.score_texts(texts).to_pylist() == pytest.approx(expected)
+
+
 def test_odd_documents_are_scored_as_harmless(spark, model):
     docs = odd_documents(spark).withColumn("score", F.lit("stale"))
     rows = score_toxicity(docs, model).collect()
