@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from bezelbook.errors import NoOutputError, OutputConflictError
 from bezelbook.files import SharedPath
-from bezelbook.operators.joins import lookup, matching, unmatched
+from bezelbook.operators.joins import flag_matches, lookup, matching, unmatched
 from bezelbook.operators.ordering import first_rows
 from bezelbook.sources.folders import move_files
 
@@ -120,8 +120,8 @@ class Store:
         if self.runs() and not complete:
             index = self.spark.read.schema(tables[self.index].schema)
             keys = index.parquet(self.attempt_folder(run, self.index))
-            kept = self._outlasting(keys)
-            swaps = self._copy_without(keys, kept, run) if kept else []
+            kept, mixed = self._outlasting(keys)
+            swaps = self._copy_without(keys, mixed, run) if mixed else []
         self._commit(run, kept, tables, swaps=swaps)
 
     def append(self, tables: Mapping[str, DataFrame], label: str) -> None:
@@ -174,17 +174,20 @@ class Store:
         folded = replace(run, level=runs[-count].level + 1)
         self._commit(folded, runs[:-count], tables, self.last_label())
 
-    def _outlasting(self, keys: DataFrame) -> list[Run]:
-        """The committed runs that still hold a current key once these keys are replaced."""
-        holders = unmatched(self.read(), keys, self.key).select("run_no").distinct().collect()
-        return [earlier for earlier in self.runs() if (earlier.number,) in holders]
+    def _outlasting(self, keys: DataFrame) -> tuple[list[Run], list[Run]]:
+        """The runs that hold a current key besides these, and those of them that also lose one."""
+        stored = flag_matches(self.read().select(*self.key, "run_no"), keys, self.key, "replaced")
+        fates = set(stored.select("run_no", "replaced").distinct().collect())
+        kept = [earlier for earlier in self.runs() if (earlier.number, False) in fates]
+        return kept, [earlier for earlier in kept if (earlier.number, True) in fates]
 
-    def _copy_without(self, keys: DataFrame, kept: list[Run], run: Run) -> list[Move]:
+    def _copy_without(self, keys: DataFrame, mixed: list[Run], run: Run) -> list[Move]:
         """Copy the files that hold any of the keys without those, and say how to swap them in.
 
         Only the names of these data files are collected. Listed files are as many as the keys, so
         their paths are noted in a table of the attempt.
         """
+        origin = {"_file": F.col("_metadata.file_path"), "_row": F.col("_metadata.row_index")}
 
         def copy_table(table: str) -> list[Move]:
             folders = ["run_no", *self.folders.get(table, ())]
@@ -192,9 +195,9 @@ class Store:
             def place(uri: str) -> str:
                 return "/".join([table, *unquote(uri).split("/")[-len(folders) - 1 :]])
 
-            stored = self._scan(table, [f"{table}/{earlier.folder_name}" for earlier in kept])
-            outdated = matching(stored.select("*", "_metadata.file_path"), keys, self.key)
-            old = [place(uri) for (uri,) in outdated.select("file_path").distinct().collect()]
+            stored = self._all_versions(table, mixed)
+            outdated = matching(stored.withColumns(origin), keys, self.key)
+            old = [place(uri) for (uri,) in outdated.select("_file").distinct().collect()]
             if not old:
                 return []
             if table == LISTING:
@@ -203,10 +206,10 @@ class Store:
             copies = f"{self.root}/{remainders}/{table}"
             rest = (
                 self._scan(table, old)
-                .select("*", "_metadata.file_path", "_metadata.row_index")
+                .withColumns(origin)
                 .transform(unmatched, keys, self.key)
-                .repartition("file_path")
-                .sortWithinPartitions(*folders, "file_path", "row_index")
+                .repartition("_file")
+                .sortWithinPartitions(*folders, *origin)
                 .select(*stored.columns)
             )
             rest.write.partitionBy(*folders).parquet(copies)
