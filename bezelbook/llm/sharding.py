@@ -79,6 +79,25 @@ def assign_shards(
     return unpacked(placed, "shard", "slot", "home_shard")
 
 
+def write_shards(placed: DataFrame, path: str, rows_per_file: int = 100_000) -> None:
+    """Store the result of `assign_shards` as Parquet under the new folder `path`.
+
+    `shard=<n>/shard_part=<k>` holds one file with a shard's next `rows_per_file` slots in order, so
+    a shard of any size is written by many tasks. A column named `shard_part` is replaced, and an
+    empty table gives a folder without shards.
+    """
+    if rows_per_file < 1:
+        raise ValueError("rows_per_file must be positive")
+    file = ["shard", "shard_part"]
+    (
+        placed.withColumn("shard_part", F.call_function("div", "slot", F.lit(rows_per_file)))
+        .repartition(*file)
+        .sortWithinPartitions(*file, "slot")
+        .write.partitionBy(*file)
+        .parquet(path)
+    )
+
+
 def ring(spark: SparkSession, shards: int, virtual_nodes: int) -> tuple[list[int], list[int]]:
     """The nodes' points in clockwise order, and their shards. More shards move no node."""
     nodes = spark.range(shards, numPartitions=1).select(

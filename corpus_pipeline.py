@@ -6,14 +6,19 @@ texts are harmless, leak nothing and have no duplicates, so only the mix can lea
 and repeated ids, extra columns and empty tables pass through every stage.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from bezelbook.files import SharedPath
 from bezelbook.llm.decontamination import drop_contaminated
 from bezelbook.llm.jaccard_join import drop_near_duplicates
 from bezelbook.llm.mixing import mix_sources, temperature_weights
 from bezelbook.llm.queries import SHARDS, TOXIC_FROM, toxicity_training_labels
-from bezelbook.llm.sharding import assign_shards
+from bezelbook.llm.sharding import assign_shards, write_shards
 from bezelbook.llm.toxicity import drop_toxic, fit_toxicity
+from bezelbook.session import build_session
 from bezelbook.sources.tables import Tables
 from bezelbook.staging import stage_result
 
@@ -69,3 +74,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return stage_result(spark, lambda: apply(spark, kept_after(stages - 1), sf_dir))
 
     return kept_after(len(STAGES))
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Turn a folder of tables into a folder of training shards."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--input", required=True, help="holds documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="a new folder for the shards")
+    given = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session("corpus pipeline")
+    if SharedPath(spark, given.output).exists():
+        parser.error(f"{given.output} exists already")
+    write_shards(run(spark, given.input), given.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -1,5 +1,7 @@
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from bezelbook import staging
 from bezelbook.llm import queries
@@ -70,3 +72,14 @@ def test_a_result_is_stored_only_until_the_next_is(spark, tmp_path, monkeypatch)
     monkeypatch.setattr(staging, "checkpoint_root", lambda spark: str(tmp_path / "shared"))
     assert ids_of(corpus_pipeline.run(spark, str(tmp_path)).collect()) == {4, 5}
     assert [*seen, stored_tables()] == [0, 1, 1, 1, 1]
+
+
+def test_the_command_stores_shards_and_overwrites_nothing(spark, tmp_path, monkeypatch):
+    documents(spark, map(str, range(48))).write.parquet(str(tmp_path / "documents.parquet"))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-1:])
+    arguments = ["--input", str(tmp_path), "--output", str(tmp_path / "shards")]
+    corpus_pipeline.main(arguments)
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main(arguments)
+    stored = spark.read.parquet(str(tmp_path / "shards")).collect()
+    assert Counter(row.shard for row in stored) == dict.fromkeys(range(24), 2)
