@@ -9,10 +9,11 @@ worked out from the weights alone; each row's slot is then arithmetic on its pla
 """
 
 import heapq
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 from itertools import accumulate, chain
-from math import floor, isfinite, lcm
+from math import ceil, floor, isfinite, lcm
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +34,7 @@ def schedule_sources(
     size: str | None = None,
     identity: Sequence[str] = ("doc_id",),
     seed: int = 0,
+    budget: int | None = None,
 ) -> DataFrame:
     """Give each row its place in a stream that keeps every `source` at its weight throughout.
 
@@ -43,8 +45,9 @@ def schedule_sources(
     - `weight`: the source's share. Shares finer than 1 / `MAX_PERIOD` are rounded.
     - `block`, its `release` and `deadline`, and the row's `block_offset` within it.
     - `slot`: when the block is played. The stream is the rows by `slot` and `block_offset`.
-    - `in_mix`: whether that is before any source has run out. Later slots keep the remaining
-      sources in proportion to each other, with gaps where the others would have been.
+      A source that has run out leaves gaps, so its weight goes to the others in proportion.
+    - `in_mix`: whether the block is among the first `budget` that are played, gaps not counted.
+      Without a budget, whether it is played before any source has run out.
 
     The null source is named by the key None. A source without rows leaves its weight to the
     others. Rows of a source without weight are kept, with nulls and `in_mix` false. Rows that agree
@@ -52,6 +55,8 @@ def schedule_sources(
     """
     if block_size < 1 or not all(isfinite(weight) and weight >= 0 for weight in weights.values()):
         raise ValueError("block_size must be positive, and weights finite and not negative")
+    if budget is not None and budget < 0:
+        raise ValueError("budget must not be negative")
     names = sorted((name for name, weight in weights.items() if weight > 0), key=_nulls_first)
     if len(names) > MAX_PERIOD:
         raise ValueError(f"at most {MAX_PERIOD} sources can be mixed")
@@ -73,7 +78,7 @@ def schedule_sources(
         group_rows[group], blocks[group] = count, -(-total // block_size)
 
     wanted = [weights[name] if blocks[group] else 0 for group, name in enumerate(names)]
-    timing = _timing(whole_shares([*wanted, 0]), blocks, block_size)
+    timing = _timing(whole_shares([*wanted, 0]), blocks, block_size, budget)
     return unpacked(with_offsets(rows, group_rows).withColumns(timing), *timing)
 
 
@@ -84,15 +89,20 @@ def mix_sources(
     size: str | None = None,
     identity: Sequence[str] = ("doc_id",),
     seed: int = 0,
+    budget: int | None = None,
 ) -> DataFrame:
-    """The longest stream that meets the weights: the rows `in_mix`, in order and unchanged."""
+    """The rows `in_mix`, in order and unchanged: `budget` blocks, or all if there are fewer.
+
+    Without a budget it is the longest stream that meets every weight, which one scarce source can
+    make very short.
+    """
     rows = packed(
         docs,
         source=F.col("source"),
         identity=F.struct(*identity),
         size=F.col(size) if size else F.lit(1),
     )
-    stream = schedule_sources(rows, weights, block_size, "size", ["identity"], seed)
+    stream = schedule_sources(rows, weights, block_size, "size", ["identity"], seed, budget)
     return unpacked(stream.where("in_mix").orderBy("slot", "block_offset"))
 
 
@@ -101,11 +111,17 @@ def temperature_weights(docs: DataFrame, temperature: float = 2.0) -> Weights:
 
     A temperature of 1 keeps the corpus as it is; higher ones favour the small sources.
     """
-    source = F.col("source").cast("string")
-    counts = docs.groupBy(source).count().limit(MAX_PERIOD + 1).collect()
-    if len(counts) > MAX_PERIOD:
-        raise ValueError(f"at most {MAX_PERIOD} sources can be mixed")
-    return {name: count ** (1 / temperature) for name, count in counts}
+    return {name: count ** (1 / temperature) for name, count in _source_rows(docs).items()}
+
+
+def row_budget(docs: DataFrame, weights: Weights) -> int:
+    """The number of rows, less what each source has beyond its weight's share of all rows.
+
+    A corpus that meets the weights is kept whole, and a rare source counts only by its weight.
+    """
+    counts = _source_rows(docs)
+    per_weight = sum(counts.values()) / (sum(weights.get(name, 0) for name in counts) or 1)
+    return sum(min(rows, ceil(weights.get(name, 0) * per_weight)) for name, rows in counts.items())
 
 
 def whole_shares(weights: Sequence[float]) -> list[int]:
@@ -145,17 +161,34 @@ def earliest_deadline_first(shares: Sequence[int]) -> list[list[int]]:
     return slots
 
 
-def _timing(shares: list[int], blocks: list[int], block_size: int) -> dict[str, Column]:
+def _source_rows(docs: DataFrame) -> dict[str | None, int]:
+    source = F.col("source").cast("string")
+    counts = docs.groupBy(source).count().limit(MAX_PERIOD + 1).collect()
+    if len(counts) > MAX_PERIOD:
+        raise ValueError(f"at most {MAX_PERIOD} sources can be mixed")
+    return dict(counts)
+
+
+def _end_of_mix(slots: list[list[int]], blocks: list[int], budget: int | None) -> int:
+    """The slot before which `budget` blocks are played; without a budget, the first gap."""
+    period = sum(map(len, slots))
+    sources = [(own, count) for own, count in zip(slots, blocks, strict=True) if own]
+    gaps = [count // len(own) * period + own[count % len(own)] for own, count in sources]
+    if budget is None:
+        return min(gaps, default=0)
+
+    def played_before(slot: int) -> int:
+        periods, rest = divmod(slot, period)
+        return sum(min(periods * len(own) + bisect_left(own, rest), most) for own, most in sources)
+
+    return bisect_left(range(max(gaps, default=0)), budget, key=played_before)
+
+
+def _timing(
+    shares: list[int], blocks: list[int], block_size: int, budget: int | None
+) -> dict[str, Column]:
     """The output columns, from a row's `group` and its `offset` in it."""
     period, slots = sum(shares), earliest_deadline_first(shares)
-    first_gap = min(
-        (
-            count // share * period + own_slots[count % share]
-            for share, own_slots, count in zip(shares, slots, blocks, strict=True)
-            if share
-        ),
-        default=0,
-    )
     share = F.nullif(F.get(long_array(shares), F.col("group")), F.lit(0))
     first_turn = F.get(long_array(accumulate(shares, initial=0)), F.col("group"))
     offset = F.when(share.isNotNull(), F.col("offset"))
@@ -169,7 +202,7 @@ def _timing(shares: list[int], blocks: list[int], block_size: int) -> dict[str,
         "release": _divide(block * period, share),
         "deadline": _divide((block + 1) * period + share - 1, share),
         "slot": slot,
-        "in_mix": F.coalesce(slot < first_gap, F.lit(False)),
+        "in_mix": F.coalesce(slot < _end_of_mix(slots, blocks, budget), F.lit(False)),
     }
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from bezelbook.files import SharedPath
 from bezelbook.llm.decontamination import drop_contaminated
 from bezelbook.llm.jaccard_join import drop_near_duplicates
-from bezelbook.llm.mixing import mix_sources, temperature_weights
+from bezelbook.llm.mixing import mix_sources, row_budget, temperature_weights
 from bezelbook.llm.queries import SHARDS, TOXIC_FROM, toxicity_training_labels
 from bezelbook.llm.sharding import assign_shards, write_shards
 from bezelbook.llm.toxicity import drop_toxic, fit_toxicity
@@ -40,11 +40,13 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources by the root of their size, until the first of them runs out.
+    """Interleave the sources by the root of their size; one that runs out yields to the others.
 
-    That leaves out part of the large sources. Documents without a source are one source.
+    Only what a large source has beyond its weight's share of the corpus is left out. Documents
+    without a source are one source.
     """
-    return mix_sources(docs, temperature_weights(docs), identity=["doc_id", "text"])
+    weights = temperature_weights(docs)
+    return mix_sources(docs, weights, identity=["doc_id", "text"], budget=row_budget(docs, weights))
 
 
 def put_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

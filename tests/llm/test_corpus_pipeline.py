@@ -1,4 +1,5 @@
 from collections import Counter
+from math import ceil
 
 import pytest
 
@@ -6,7 +7,7 @@ import corpus_pipeline
 from bezelbook import staging
 from bezelbook.llm import queries
 from bezelbook.staging import stage
-from tests.llm.corpus import CLASHING, documents, odd_documents
+from tests.llm.corpus import CLASHING, DOCUMENTS, documents, odd_documents, table
 from tests.llm.test_jaccard_join import brute_force
 
 
@@ -24,6 +25,16 @@ def ids_of(rows) -> set:
     return {row.doc_id for row in rows}
 
 
+def fair_counts(sizes: dict, total: int) -> dict:
+    """Share `total` out by the root of the sizes. What a source cannot fill goes to the others."""
+    roots, counts = {name: size**0.5 for name, size in sizes.items()}, {}
+    for name in sorted(sizes, key=sizes.get):
+        counts[name] = min(sizes[name], total * roots[name] / sum(roots.values()))
+        total -= counts[name]
+        del roots[name]
+    return counts
+
+
 def test_every_stage_acts_on_what_the_one_before_kept(spark, sample_root):
     folder = sample_root / "sf0.01"
     docs = spark.read.parquet(str(folder / "documents.parquet"))
@@ -36,14 +47,27 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, sample_root):
     leaks = ids_of(queries.benchmark_leaks(spark, str(folder)).where("contaminated").collect())
     assert ids_of(clean) == ids_of(distinct) - leaks < ids_of(distinct)
 
-    roots = {name: count**0.5 for name, count in Counter(row.source for row in clean).items()}
-    for name, count in Counter(row.source for row in mixed).items():
-        assert abs(count - len(mixed) * roots[name] / sum(roots.values())) < 1.05
+    sizes, kept = Counter(row.source for row in clean), Counter(row.source for row in mixed)
+    per_root = len(clean) / sum(size**0.5 for size in sizes.values())
+    assert len(mixed) == sum(min(size, ceil(size**0.5 * per_root)) for size in sizes.values())
+    for name, count in fair_counts(sizes, len(mixed)).items():
+        assert abs(kept[name] - count) < 1.05
     assert ids_of(sharded) == ids_of(mixed) < ids_of(clean)
     loads = Counter(row.shard for row in sharded)
     assert len(loads) == 24 and max(loads.values()) - min(loads.values()) <= 1
 
 
+def test_one_document_without_a_source_barely_changes_the_mix(spark):
+    def kept(rows: list) -> set:
+        docs = table(spark, rows, DOCUMENTS)
+        return ids_of(corpus_pipeline.mix_to_weights(spark, docs, "").collect())
+
+    rows = [(doc_id, str(doc_id), f"site {doc_id % 20}") for doc_id in range(10_000)]
+    alone, with_stray = kept(rows), kept([*rows, (-1, "stray", None)])
+    assert len(alone) == 10_000
+    assert -1 in with_stray and len(alone - with_stray) <= 20
+
+
 def test_odd_documents_pass_through(spark, sample_root):
     results = each_stage(spark, odd_documents(spark), sample_root / "sf0.001")
     assert list(map(len, results[:4])) == [12, 12, 11, 11]

@@ -75,6 +75,16 @@ def test_blocks_can_be_measured_in_tokens(spark):
     assert [row.source for row in mixed.collect()] == (["long"] + ["short"] * 4) * 200
 
 
+@pytest.mark.parametrize(
+    "budget, expected",
+    [(0, {}), (92, {"a": 60, "b": 30, "c": 2}), (999, {"a": 200, "b": 50, "c": 2})],
+)
+def test_a_source_that_runs_out_leaves_the_budget_to_the_others(spark, budget, expected):
+    docs = sources(spark, a=200, b=50, c=2)
+    mixed = mixing.mix_sources(docs, {"a": 2, "b": 1, "c": 1}, budget=budget)
+    assert Counter(row.source for row in mixed.collect()) == expected
+
+
 def test_a_hot_source_is_shared_among_tasks_without_changing_the_result(spark, like_a_cluster):
     docs, weights = sources(spark, hot=4000, cold=100), {"hot": 1, "cold": 1}
     scheduled = mixing.schedule_sources(docs, weights)
