@@ -105,7 +105,7 @@ def template_matches(
         & (distinct(UNIT, expected, found) == distinct(UNIT, expected))
     )
     return (
-        _lined_up(_shared_tokens(docs, _item_windows(benchmark, rule.window), rule.window))
+        _lined_up(_shared_tokens(docs, benchmark, rule.window))
         .groupBy(*_PAIR, "item_id", "item_tokens", "occurrence")
         .agg(
             F.count("*").alias("covered"),
@@ -122,8 +122,10 @@ def template_matches(
     )
 
 
-def _item_windows(benchmark: DataFrame, size: int) -> DataFrame:
-    """The items' windows, to be broadcast if they are measured as small and else shuffled.
+def _item_windows(benchmark: DataFrame, size: int) -> tuple[DataFrame, list[int]]:
+    """The items' windows, and the lengths of those that are longer than `size`.
+
+    The windows are to be broadcast if they are measured as small, and else shuffled.
 
     Names are told by their capitals, so each item is also entered in lower case. That reading
     finds the copies that were put into lower or upper case throughout.
@@ -140,15 +142,19 @@ def _item_windows(benchmark: DataFrame, size: int) -> DataFrame:
             {"tokens": "item_tokens", "position": "item_position", "words": "item_words"}
         )
     )
-    row_bytes = F.octet_length(F.array_join("item_words", "")) + size * _BYTES_PER_WINDOW_TOKEN
-    (total_bytes,) = windows.agg(F.coalesce(F.sum(row_bytes), F.lit(0))).first()
-    return windows.hint("broadcast" if total_bytes <= _BROADCAST_BYTES else "shuffle_hash")
+    length = F.size("item_words")
+    row_bytes = F.octet_length(F.array_join("item_words", "")) + length * _BYTES_PER_WINDOW_TOKEN
+    total_bytes, longer = windows.agg(
+        F.coalesce(F.sum(row_bytes), F.lit(0)), F.collect_set(F.when(length > size, length))
+    ).first()
+    return windows.hint("broadcast" if total_bytes <= _BROADCAST_BYTES else "shuffle_hash"), longer
 
 
-def _shared_tokens(docs: DataFrame, item_windows: DataFrame, size: int) -> DataFrame:
+def _shared_tokens(docs: DataFrame, benchmark: DataFrame, size: int) -> DataFrame:
     """Each `place` of an item that a shared window finds, `shift` tokens further on, in a text."""
     texts = docs.select(text_hash().alias("text_hash"), F.col("text").alias("text"))
-    windows = template_windows(texts, size).select("text_hash", "key", "position", "words")
+    item_windows, longer = _item_windows(benchmark, size)
+    windows = template_windows(texts, size, longer).select("text_hash", "key", "position", "words")
     tokens = F.posexplode(F.arrays_zip("template", "item_words", "words")).alias("step", "token")
     return (
         windows.join(item_windows, "key")

@@ -1,5 +1,6 @@
 """A text as a template: its words, with typed slots where numbers, names and units stand."""
 
+from collections.abc import Collection
 from functools import reduce
 from operator import add
 
@@ -46,34 +47,49 @@ _OPENERS = """
 """.split()
 
 
-def template_windows(texts: DataFrame, size: int) -> DataFrame:
+def template_windows(
+    texts: DataFrame, size: int, longer: Collection[int] | None = None
+) -> DataFrame:
     """Replace each row's `text` by one row for each run of `size` tokens in it.
 
     A shorter text is one window, and a text without tokens has none. The columns added are the
     text's number of `tokens`, the window's `position`, its lower-case `words`, its `template` and
     its `key`. The key hashes the template; if slots outnumber the other words, too little would be
     left to tell texts apart, and it hashes the words themselves.
+
+    Such a window is also lengthened, once forwards and once backwards, until it has enough fixed
+    words for its template to be the key. `longer` names the lengths that are wanted of those; by
+    default all are.
     """
     others = [name for name in texts.columns if name != "text"]
     tokens = F.size("words")
-    positions = F.when(tokens > 0, F.sequence(F.lit(0), F.greatest(tokens - size, F.lit(0))))
-    position = F.col("position")
+    # A window of the usual size is numbered by its position, and a lengthened one below zero.
+    numbers = F.when(tokens > 0, F.sequence(-F.size("spans"), F.greatest(tokens - size, F.lit(0))))
+    span = F.when(F.col("number") < 0, F.element_at("spans", F.col("number")))
+    position, length = F.col("position"), F.col("length")
     symbols = [F.get("template", position + step) for step in range(size)]
     slots = reduce(add, [F.when(is_slot(symbol), 1).otherwise(0) for symbol in symbols])
-    words = F.slice("words", position + 1, size)
-    key = F.when(2 * slots <= size, F.xxhash64(*symbols)).otherwise(F.xxhash64(words))
+    words, template = (F.slice(name, position + 1, length) for name in ("words", "template"))
+    key = (
+        F.when(length > size, F.xxhash64(template))
+        .when(2 * slots <= size, F.xxhash64(*symbols))
+        .otherwise(F.xxhash64(words))
+    )
     return (
         texts.withColumn("written", F.regexp_extract_all("text", F.lit(_TOKEN), 0))
         .withColumn("words", F.transform("written", lambda word: F.lower(word)))
         .withColumn("template", F.zip_with("written", "words", _symbol))
-        .select(*others, "words", "template", F.explode(positions).alias("position"))
+        .transform(_with_lengthened_spans, size, longer)
+        .select(*others, "words", "template", "spans", F.explode(numbers).alias("number"))
+        .withColumn("position", F.coalesce(span["position"], "number"))
+        .withColumn("length", F.coalesce(span["length"], F.lit(size)))
         .select(
             *others,
             key.alias("key"),
             tokens.alias("tokens"),
             "position",
             words.alias("words"),
-            F.slice("template", position + 1, size).alias("template"),
+            template.alias("template"),
         )
     )
 
@@ -83,6 +99,39 @@ def is_slot(symbol: Column) -> Column:
     return symbol.between(NUMBER, PRONOUN)
 
 
+def _with_lengthened_spans(
+    texts: DataFrame, size: int, lengths: Collection[int] | None
+) -> DataFrame:
+    """Add `spans`: the `position` and `length` of each lengthened window of `template`.
+
+    Each holds just enough fixed words, and some of the slots either before or after those.
+    """
+    if lengths is not None and not lengths:
+        return texts.withColumn("spans", F.array().cast("array<struct<position:int,length:int>>"))
+    enough, fixed, tokens = size - size // 2, F.col("fixed"), F.size("template")
+
+    def span(first: Column, last: Column) -> Column:
+        return F.struct(first.alias("position"), (last - first + 1).alias("length"))
+
+    def spans_from(first: Column, rank: Column) -> Column:
+        last = F.get(fixed, rank + enough - 1)
+        earliest = F.coalesce(F.get(fixed, rank - 1) + 1, F.lit(0))
+        latest = F.coalesce(F.get(fixed, rank + enough), tokens) - 1
+        forwards = F.transform(F.sequence(earliest, first), lambda start: span(start, last))
+        ends = F.array_remove(F.sequence(last, latest), last)
+        spans = F.concat(forwards, F.transform(ends, lambda end: span(first, end)))
+        needed = last.isNotNull() & (latest - earliest >= size)
+        return F.when(needed, F.filter(spans, wanted))
+
+    def wanted(span: Column) -> Column:
+        return span["length"] > size if lengths is None else span["length"].isin(*lengths)
+
+    places = F.transform("template", lambda symbol, place: F.when(~is_slot(symbol), place))
+    return texts.withColumn("fixed", F.array_compact(places)).withColumn(
+        "spans", F.flatten(F.array_compact(F.transform(fixed, spans_from)))
+    )
+
+
 def _symbol(written: Column, word: Column) -> Column:
     starts_with_digit = (word < ":") & (word >= "0")
     capitalised = (written != word) & (F.length(word) > 1) & (written != F.upper(written))

@@ -64,6 +64,24 @@ def test_copies_and_new_values_are_caught(spark, like_a_cluster, monkeypatch, br
     assert all(row.contaminated == row.n_items == (row.item_id is not None) for row in rows)
 
 
+def test_items_that_are_mostly_slots_are_caught_with_new_values(spark):
+    race = "{} ran {} km in {} minutes. {} ran {} km in {} minutes. Who was faster?"
+    series = "{}, {}, {}, {}, {}, {}: sort these into {}, {}, {}, {}, {}, {}"
+    items = [(1, race.format("Alice", 3, 20, "Bob", 5, 30)), (2, series.format(*range(12)))]
+    cases = {
+        race.format("Priya", 7, 45, "Chen", 9, 50): (1, 1.0, 6),
+        race.format("Chen", 7, 45, "Chen", 9, 50): (None, 0, 0),
+        race.format("Priya", 7, 45, "Chen", 9, 50).replace("ran", "swam"): (None, 0, 0),
+        f"1 2 3 {series.format(*range(50, 62))} 4 5 6": (2, 1.0, 12),
+        " ".join(map(str, range(100, 20_000))): (None, 0, 0),
+    }
+    chance = random.Random(7)
+    texts = [f"{prose(chance, 20)} {text} {prose(chance, 20)}" for text in cases]
+    flagged = flag_contamination(documents(spark, [*texts, "", None]), table(spark, items, ITEMS))
+    rows = flagged.orderBy("doc_id").select("item_id", "coverage", "changed_slots").collect()
+    assert rows == [*cases.values(), (None, 0, 0), (None, 0, 0)]
+
+
 def test_each_occurrence_is_judged_by_itself(spark):
     first = WALK.format("Priya", "Chen", "Priya", 4, 7, 9, "km", "km")
     second = WALK.format("Omar", "Lena", "Ivan", 5, 8, 6, "feet", "feet")
