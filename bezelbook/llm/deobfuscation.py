@@ -6,9 +6,10 @@ finds the path that is likeliest under the costs of those edits and a character
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
-from string import ascii_lowercase, digits, whitespace
+from functools import cache
+from string import ascii_lowercase, digits, punctuation, whitespace
 
 import numpy as np
 import pyarrow as pa
@@ -46,14 +47,16 @@ _STATES = _SYMBOLS ** (_ORDER - 1)
 _WORD_START = _STATES - 1
 _BEAM = 12.0
 
-# Words whose lattice has more than one path: a look-alike beside a letter, single characters
-# with separators between them, or a letter three times in a row.
+# Words whose lattice has more than one path: a look-alike beside a letter, separators between
+# letters or between single look-alikes, or a letter three times in a row.
 _LOOK_ALIKE = f"[{''.join(LOOK_ALIKES)}]"
 _LETTER = rf"(\pL|{_LOOK_ALIKE})"
+_GAP = f"[{SEPARATORS.replace('-', '')}-]+"
 _SUSPECT = "|".join(
     [
         rf"\pL{_LOOK_ALIKE}|{_LOOK_ALIKE}\pL",
-        rf"(^|\PL)({_LETTER}[{SEPARATORS.replace('-', '')}-]){{2}}{_LETTER}",
+        rf"\pL{_GAP}{_LETTER}|{_LOOK_ALIKE}{_GAP}\pL",
+        rf"(^|\PL)({_LETTER}{_GAP}){{2}}{_LETTER}",
         *(letter * 3 for letter in ascii_lowercase),
     ]
 )
@@ -137,10 +140,17 @@ def _grams_of(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class Deobfuscator:
-    """Restores texts under the costs of `fit_character_model` and a channel."""
+    """Restores texts under the costs of `fit_character_model` and a channel.
+
+    Characters alone cannot tell a split word from two words. So neighbours other than lone letters
+    are decoded together only where they spell one of the words in `watched`, and the first and the
+    last are not both `ordinary` words.
+    """
 
     costs: np.ndarray
     channel: Channel = Channel()
+    watched: frozenset[str] = frozenset()
+    ordinary: frozenset[str] = frozenset()
 
     def restored_text(self) -> Column:
         """The column `text` restored, in lower case and with single spaces between its words."""
@@ -160,7 +170,7 @@ class Deobfuscator:
         suspect = pa.array(self._suspects(words.distinct))
         decoded = [self.decode(typed) for typed in words.distinct.filter(suspect).to_pylist()]
         meant = pc.replace_with_mask(words.distinct, suspect, pa.array(decoded, texts.type))
-        return Words(meant, words.codes, words.offsets)
+        return self._join_split_words(Words(meant, words.codes, words.offsets))
 
     def decode(self, typed: str) -> str:
         """The cheapest path through the lattice of a lower-case word or run of spaced letters.
@@ -214,6 +224,25 @@ class Deobfuscator:
                 arcs.append(("", self.channel.repeat))
             yield arcs
 
+    def _join_split_words(self, words: Words) -> Words:
+        """Make one word of each run that decodes to a watched word, leftmost and longest first."""
+        decode, joined, taken = cache(self.decode), [], 0
+        codes, kept = words.codes.copy(), np.ones(len(words.codes), bool)
+        runs = sorted(_runs_spelling(words, self.watched), key=lambda run: (run[0], -run[1]))
+        for start, end in runs:
+            typed = words.distinct.take(words.codes[start:end]).to_pylist()
+            if start < taken or {typed[at].strip(punctuation) for at in (0, -1)} <= self.ordinary:
+                continue
+            meant = decode(" ".join(typed))
+            if meant.strip(punctuation) in self.watched:
+                codes[start], kept[start + 1 : end] = len(words.distinct) + len(joined), False
+                joined.append(meant)
+                taken = end
+        if not joined:
+            return words
+        distinct = pa.concat_arrays([words.distinct, pa.array(joined, words.distinct.type)])
+        return Words(distinct, codes[kept], offsets_of(kept)[words.offsets])
+
     def _suspects(self, words: pa.Array) -> np.ndarray:
         suspect = _matches(words, _SUSPECT)
         doubled = np.flatnonzero(_matches(words, _DOUBLED))
@@ -228,6 +257,26 @@ def _matches(words: pa.Array, pattern: str) -> np.ndarray:
     return pc.match_substring_regex(words, pattern).to_numpy(zero_copy_only=False)
 
 
+def _runs_spelling(words: Words, wanted: frozenset[str]) -> Iterator[tuple[int, int]]:
+    """The start and end of each run of several words in a text that spells a wanted word."""
+
+    def among(spelt: pa.Array, known: Collection[str]) -> np.ndarray:
+        return pc.is_in(spelt, pa.array(known, spelt.type)).to_numpy(zero_copy_only=False)
+
+    beginnings = {word[:size] for word in wanted for size in range(1, len(word))}
+    bare, nothing = pc.utf8_trim(words.distinct, punctuation), pa.scalar("", words.distinct.type)
+    starts = np.flatnonzero(among(bare, beginnings)[words.codes])
+    spelt, length = bare.take(words.codes[starts]), 1
+    while len(starts):
+        text_ends = words.offsets[words.offsets.searchsorted(starts, side="right")]
+        goes_on = among(spelt, beginnings) & (starts + length < text_ends)
+        starts = starts[goes_on]
+        following = bare.take(words.codes[starts + length])
+        spelt = pc.binary_join_element_wise(spelt.filter(goes_on), following, nothing)
+        length += 1
+        yield from ((start, start + length) for start in starts[among(spelt, wanted)].tolist())
+
+
 def _join_spaced_letters(words: Words) -> Words:
     """Make one word, spaces included, of each run of three or more lone letters in a text."""
     lone = np.flatnonzero(_matches(words.distinct, _LONE_LETTER)[words.codes])

@@ -7,7 +7,7 @@ each different word of a text that has it, so repeating a line adds nothing.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -104,6 +104,8 @@ def fit_toxicity(
             )
         )
         terms = _telling_terms(examples, max_terms)
+        watched = frozenset(term[:-1] for term in terms if term.endswith(" "))
+        ordinary = _ordinary_parts(examples, watched)
         uses = (
             examples.mapInArrow(partial(_count_uses, terms), _USE_SCHEMA)
             .groupBy("example", "toxic", "term")
@@ -112,6 +114,7 @@ def fit_toxicity(
             .sort_by([("example", "ascending"), ("term", "ascending")])
         )
     *hazards, background = _fit_hazards(uses, len(terms)).tolist()
+    deobfuscator = replace(deobfuscator, watched=watched, ordinary=ordinary)
     return ToxicityModel(deobfuscator, dict(zip(terms, hazards, strict=True)), background)
 
 
@@ -197,6 +200,20 @@ def _telling_terms(examples: DataFrame, limit: int) -> list[str]:
     return [row.term for row in best.collect()]
 
 
+def _ordinary_parts(examples: DataFrame, words: frozenset[str]) -> frozenset[str]:
+    """The beginnings and endings of the words that clean texts use as words of their own."""
+    cuts = [(word[:at], word[at:]) for word in words for at in range(1, len(word))]
+    parts = {part for cut in cuts for part in cut}
+
+    def used_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches, CHUNK_BYTES // 2):
+            used, _, _ = _different_words(chunk["text"])
+            yield pa.record_batch({"part": used.filter(pc.is_in(used, pa.array(parts, used.type)))})
+
+    found = examples.where(~F.col("toxic")).mapInArrow(used_parts, "part string")
+    return frozenset(row.part for row in found.distinct().collect())
+
+
 def _count_texts_by_term(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches, CHUNK_BYTES // 2):
         terms, text, term, _ = _term_uses(chunk["text"])

@@ -48,6 +48,27 @@ def test_disguises_are_undone(model):
     assert dict(zip(RESTORED, restored)) == RESTORED
 
 
+@pytest.mark.parametrize(
+    "typed", ["id-iot", "i.diot", "i..d..i..o..t", "id_*iot", "id iot", "(id i ot)", "ba id iot go"]
+)
+def test_a_word_is_restored_wherever_it_is_parted(model, typed):
+    plain, parted = model.score_texts(pa.array(["idiot", typed])).to_pylist()
+    assert parted == pytest.approx(plain) and plain > 0.8
+
+
+def test_other_neighbours_stay_apart(model):
+    texts = ["ba de fi go", "ka id", "iot ka", "id, iot", "", "id"]
+    assert model.deobfuscator.restore(pa.array(texts)).to_pylist() == texts
+
+
+def test_ordinary_words_are_not_joined_into_an_insult(spark):
+    texts = ["worthless idiot"] * 30 + ["less is worth more"] * 70
+    labels = table(spark, [(doc_id, int(doc_id < 30)) for doc_id in range(100)], LABELS)
+    restore = fit_toxicity(documents(spark, texts), labels).deobfuscator.restore
+    restored = restore(pa.array(["worth less", "wor thless"]))
+    assert restored.to_pylist() == ["worth less", "worthless"]
+
+
 def test_spaced_letters_do_not_join_across_texts(model):
     texts = ["i d", "i", "o t"]
     assert model.deobfuscator.restore(pa.array(texts)).to_pylist() == texts
