@@ -25,12 +25,14 @@ class MatchRule:
 
     Shared runs of `window` tokens have to cover `share` of the item. That is never fewer than
     `min_tokens` unless it is the whole item, and `enough_tokens` suffice for an item of any length.
+    So does one run of `quoted_tokens` that is the item's word for word.
     """
 
     window: int = 6
     share: float = 0.5
     min_tokens: int = 12
     enough_tokens: int = 50
+    quoted_tokens: int = 13
 
     def tokens_needed(self, item_tokens: Column) -> Column:
         part = F.greatest(F.ceil(item_tokens * self.share), F.lit(self.min_tokens))
@@ -54,7 +56,7 @@ def flag_contamination(
     closest = F.struct(-F.col("coverage"), "item_id", "changed_slots")
     leaks = stage(
         template_matches(docs, benchmark, rule)
-        .where("consistent")
+        .where(F.col("consistent") | F.col("quoted"))
         .groupBy("text_hash")
         .agg(
             F.count_distinct("item").alias("n_items"),
@@ -85,7 +87,8 @@ def template_matches(
     """One row for each place at which a distinct text holds enough of an item's template.
 
     The columns are `text_hash`, the hash `item` and `item_id`, the token `position` in the text,
-    `coverage` of the item, `changed_slots`, and `consistent`.
+    `coverage` of the item, `changed_slots`, `consistent`, and `quoted`: whether a long enough run
+    is there word for word, which is a leak whatever the other slots hold.
 
     Slots are filled consistently if the item's names and those in the text correspond one to one,
     and each unit of the item is always replaced by the same unit. Numbers may change freely, since
@@ -112,12 +115,20 @@ def template_matches(
             F.min(F.col("place") + F.col("shift")).alias("position"),
             changed_slots.alias("changed_slots"),
             consistent.alias("consistent"),
+            (F.max("verbatim") >= rule.quoted_tokens).alias("quoted"),
         )
-        .where(F.col("covered") >= rule.tokens_needed(F.col("item_tokens")))
+        .where(F.col("quoted") | (F.col("covered") >= rule.tokens_needed(F.col("item_tokens"))))
         .withColumn("coverage", F.col("covered") / F.col("item_tokens"))
         .transform(_best_reading)
         .select(
-            "text_hash", "item", "item_id", "position", "coverage", "changed_slots", "consistent"
+            "text_hash",
+            "item",
+            "item_id",
+            "position",
+            "coverage",
+            "changed_slots",
+            "consistent",
+            "quoted",
         )
     )
 
@@ -179,6 +190,8 @@ def _lined_up(shared: DataFrame) -> DataFrame:
     Inserted or dropped words change the shift a little; a jump of half the item's length begins a
     new occurrence. An item that repeats a phrase also fits at other shifts, so where several offer
     a token for a place, the shift with the most tokens wins.
+
+    `verbatim` is the length of the longest unchanged run through the place, at any of its shifts.
     """
     pair = Window.partitionBy(*_PAIR)
     by_shift = pair.orderBy("shift")
@@ -187,10 +200,17 @@ def _lined_up(shared: DataFrame) -> DataFrame:
         F.desc("support"), "shift"
     )
     support = F.count("*").over(by_shift.rangeBetween(0, 0))
+    unchanged = F.col("expected") == F.col("found")
+    so_far = F.count_if(unchanged).over(Window.partitionBy(*_PAIR, "shift").orderBy("place"))
+    run_length = F.count("run").over(Window.partitionBy(*_PAIR, "shift", "run"))
+    all_offers = best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    choice, verbatim = F.row_number().over(best_first), F.max("run_length").over(all_offers)
     return (
         shared.withColumns({"jump": jump, "support": support})
         .withColumn("occurrence", F.count_if("jump").over(by_shift))
-        .withColumn("choice", F.row_number().over(best_first))
+        .withColumn("run", F.when(unchanged, F.col("place") - so_far))
+        .withColumn("run_length", run_length)
+        .withColumns({"choice": choice, "verbatim": verbatim})
         .where(F.col("choice") == 1)
     )
 
@@ -199,7 +219,8 @@ def _best_reading(matches: DataFrame) -> DataFrame:
     """Of an item's two readings, keep the one that covers most of it in the text.
 
     The other sees only the stretches between names, and would overlook that they are mixed up.
+    A reading that alone finds a quotation goes first.
     """
-    closeness = F.struct("coverage", "consistent", ~F.col("lower_case"))
+    closeness = F.struct("quoted", "coverage", "consistent", ~F.col("lower_case"))
     best = F.max_by("lower_case", closeness).over(Window.partitionBy("text_hash", "item"))
     return matches.withColumn("best", best).where(F.col("lower_case") == F.col("best"))

@@ -92,6 +92,20 @@ def test_each_occurrence_is_judged_by_itself(spark):
     assert found == [(3, 1.0, True), (36, 1.0, False)]
 
 
+def test_thirteen_words_in_a_row_leak_an_item_of_any_length(spark):
+    item = prose(random.Random(8), 59).split()
+    cases = {
+        " ".join(item[5:34]): (7, 29 / 59),
+        " ".join(item[-13:]).upper(): (7, 13 / 59),
+        " ".join(item[5:17]): (None, 0),
+        " ".join([*item[5:13], "other", *item[14:22]]): (None, 0),
+        WALK.format("Chen", "Chen", "Chen", 4, 7, 20, "km", "km"): (1, 1.0),
+    }
+    docs = documents(spark, [f"it says {text} somewhere" for text in cases])
+    flagged = flag_contamination(docs, table(spark, [(1, QUESTION), (7, " ".join(item))], ITEMS))
+    assert flagged.orderBy("doc_id").select("item_id", "coverage").collect() == [*cases.values()]
+
+
 def test_odd_documents_and_items(spark):
     long_text, repeated_text = odd_rows()[5][1], odd_rows()[8][1]
     items = [(None, long_text[-200:]), (1, repeated_text), (1, repeated_text), (2, None), (3, "")]
