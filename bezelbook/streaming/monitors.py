@@ -17,6 +17,7 @@ ALERT_KEY = ["book_id", "ext_item_id"]
 
 # Adaptive execution is off in a stream with state, so a hot style is split by hand.
 _STYLE_LANES = 8
+_STYLES_PER_TASK = 25_000
 
 
 def hour_store(spark: SparkSession, folder: str) -> Store:
@@ -72,16 +73,11 @@ def raise_style_alerts(
     Only suspect rows reach the stream's state, which is the alerts and a bit for each such row.
     The master is that of when the stream starts.
     """
-    each_lane = F.explode(F.sequence(F.lit(0), F.lit(_STYLE_LANES - 1))).alias("lane")
-    styles = master.select(F.col("style_code").alias("ext_item_id")).distinct()
-    lane = F.pmod(F.hash("book_id", "row_no"), F.lit(_STYLE_LANES)).alias("lane")
-    suspects = (
-        rows.where(~F.col("ext_item_id").rlike("[+&]"))
-        .select(*ALERT_KEY, "row_no", F.unix_micros("received_at").alias("received"), lane)
-        .join(stage(styles).select("*", each_lane), ["ext_item_id", "lane"], "left_anti")
+    singles = rows.where(~F.col("ext_item_id").rlike("[+&]")).select(
+        *ALERT_KEY, "row_no", F.unix_micros("received_at").alias("received")
     )
     alerts = (
-        first_deliveries(suspects.drop("lane"))
+        first_deliveries(_unknown_styles(singles, master))
         .groupBy(*ALERT_KEY)
         .agg(
             F.min("row_no").alias("first_row_no"),
@@ -97,3 +93,21 @@ def follow_style_edits(
 ) -> StreamingQuery:
     """Upsert each style's latest state. The stream's own state is one row per style."""
     return run_stream(latest_states(edits), store, interval=interval)
+
+
+def _unknown_styles(rows: DataFrame, master: DataFrame) -> DataFrame:
+    """The rows whose style the master lacks. Each task meets a bounded share of the master.
+
+    Spark sizes the styles without their copies for the lanes, so left to itself it would send
+    every task a table many times as large as it takes it to be.
+    """
+    styles = stage(master.select(F.col("style_code").alias("ext_item_id")).distinct())
+    cores = master.sparkSession.sparkContext.defaultParallelism
+    tasks, key = max(cores, styles.count() // _STYLES_PER_TASK), ["ext_item_id", "lane"]
+    copies = styles.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(_STYLE_LANES - 1))))
+    return (
+        rows.withColumn("lane", F.pmod(F.hash("book_id", "row_no"), F.lit(_STYLE_LANES)))
+        .repartition(tasks, *key)
+        .join(copies.repartition(tasks, *key).hint("merge"), key, "left_anti")
+        .drop("lane")
+    )
