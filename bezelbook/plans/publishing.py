@@ -11,7 +11,7 @@ from bezelbook.plans.options import Masters, Options
 from bezelbook.plans.workbook_jobs import book_workbooks
 from bezelbook.sinks.json_sheets import sheet_pages, write_pages
 from bezelbook.sinks.store import Store
-from bezelbook.staging import staging_scope
+from bezelbook.staging import stage, staging_scope
 
 
 def workbook_store(spark: SparkSession, folder: str) -> Store:
@@ -51,7 +51,7 @@ def _write(
 ) -> Store:
     store = workbook_store(rows.sparkSession, output)
     run, sink = store.begin(), book_workbooks(store)
-    books = books.join(sink.refusals(sheets), "book_id", "left")
+    books = stage(books.join(sink.refusals(sheets), "book_id", "left"))
     names = matching(books.where(F.col("refusal").isNull()), sheets, ["book_id"])
     store.write({"books": books, "files": sink.write(run, rows, sheets, names, to_entries)}, run)
     return store

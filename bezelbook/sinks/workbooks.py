@@ -138,15 +138,18 @@ class WorkbookSink:
         """One row per tab in the current workbooks, with the `cells` below one of its headers."""
         is_header = F.col("row_no") == 1
         cell = F.get("cells", self.layout.headers.index(column)).alias("cell")
-        in_order = F.sort_array(F.collect_list(F.when(~is_header, F.struct("row_no", cell))))
-        return (
-            self.read()
-            .groupBy(self.owner, "sheet_no", F.col("sheet_name").alias("tab_name"))
-            .agg(
-                F.first(F.when(is_header, F.col("cells")), ignorenulls=True).alias("header"),
-                F.count_if(~is_header).alias("row_count"),
-                in_order["cell"].alias("cells"),
-            )
+        # Spark sorts the rows that go into these lists, so the other cells are dropped before.
+        narrow = self.read().select(
+            self.owner,
+            "sheet_no",
+            F.col("sheet_name").alias("tab_name"),
+            F.when(is_header, F.col("cells")).alias("header"),
+            F.when(~is_header, F.struct("row_no", cell)).alias("row"),
+        )
+        return narrow.groupBy(self.owner, "sheet_no", "tab_name").agg(
+            F.first("header", ignorenulls=True).alias("header"),
+            F.count("row").alias("row_count"),
+            F.sort_array(F.collect_list("row"))["cell"].alias("cells"),
         )
 
     def _tabs(self, sheets: DataFrame, names: DataFrame) -> DataFrame:

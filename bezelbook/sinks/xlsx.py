@@ -16,6 +16,9 @@ _MAIN = f"{_SCHEMAS}/spreadsheetml/2006/main"
 _LINKS = f"{_SCHEMAS}/officeDocument/2006/relationships"
 _CONTENT_TYPE = "application/vnd.openxmlformats-officedocument.spreadsheetml"
 
+SHEET_START = f'{_DECLARATION}<worksheet xmlns="{_MAIN}"><sheetData>'.encode()
+SHEET_END = b"</sheetData></worksheet>"
+
 _TEXT_CELL = ('" t="inlineStr"><is><t xml:space="preserve">', "</t></is></c>")
 _NUMBER_CELL = ('"><v>', "</v></c>")
 _WHOLE_NUMBER = r"^(?:0|[1-9][0-9]{0,14})\z"
@@ -23,7 +26,7 @@ _WHOLE_NUMBER = r"^(?:0|[1-9][0-9]{0,14})\z"
 # What XML cannot carry, and underscores that would read as the start of an escape. The markup has
 # none of these, so they are replaced in whole blocks of rows.
 _NEEDS_ESCAPE = re.compile(rb"[\x00-\x08\x0b-\x1f]|\xef\xbf[\xbe\xbf]|_(?=x[0-9A-Fa-f]{4})")
-_HARMLESS_BYTES = b"\t\n" + bytes(range(0x20, 0x100)).translate(None, b"_\xef")
+_HARMLESS_BYTES = b"\t\n" + bytes(range(0x20, 0x100)).translate(None, b"\xef")
 
 # A tab with more rows may outgrow the 2 GB that an ordinary zip entry holds.
 _ROWS_WITHOUT_ZIP64 = 20_000
@@ -46,7 +49,7 @@ def row_xml(row_no: Column, cells: Sequence[Column], counts: Sequence[int] = ())
 
     def cell_xml(place: int, cell: Column) -> Column:
         def wrapped(content: Column, markup: tuple[str, str]) -> Column:
-            opening = F.lit(f'<c r="{_column_letters(place + 1)}')
+            opening = F.lit(f'<c r="{column_letters(place + 1)}')
             return F.concat(opening, digits, F.lit(markup[0]), content, F.lit(markup[1]))
 
         text = escaped = cell.cast("string")
@@ -64,19 +67,19 @@ def row_xml(row_no: Column, cells: Sequence[Column], counts: Sequence[int] = ())
 def write_workbook(stream: BinaryIO, header: Sequence[str], tabs: Iterable[Tab]) -> list[int]:
     """Write the tabs, each under the header, holding one block at a time. Return their sizes."""
     header_cells = "".join(
-        f'<c r="{_column_letters(number)}1{escape(text).join(_TEXT_CELL)}'
+        f'<c r="{column_letters(number)}1{escape(text).join(_TEXT_CELL)}'
         for number, text in enumerate(header, 1)
     )
-    opening = f'{_DECLARATION}<worksheet xmlns="{_MAIN}"><sheetData><row r="1">{header_cells}</row>'
+    opening = SHEET_START + f'<row r="1">{header_cells}</row>'.encode()
     names, row_counts = [], []
     with zipfile.ZipFile(stream, "w", zipfile.ZIP_DEFLATED, compresslevel=3) as archive:
         for number, tab in enumerate(tabs, 1):
             large = tab.row_count > _ROWS_WITHOUT_ZIP64
             with archive.open(f"xl/worksheets/sheet{number}.xml", "w", force_zip64=large) as sheet:
-                sheet.write(opening.encode())
+                sheet.write(opening)
                 for block in tab.blocks:
                     sheet.write(_escape_block(block))
-                sheet.write(b"</sheetData></worksheet>")
+                sheet.write(SHEET_END)
             names.append(tab.name)
             row_counts.append(tab.row_count)
         for name, xml in _package_parts(names).items():
@@ -116,15 +119,15 @@ def _relations(kinds: Mapping[str, str]) -> str:
     return f'<Relationships xmlns="{_SCHEMAS}/package/2006/relationships">{links}</Relationships>'
 
 
-def _column_letters(number: int) -> str:
+def column_letters(number: int) -> str:
     if number == 0:
         return ""
     before, last = divmod(number - 1, len(ascii_uppercase))
-    return _column_letters(before) + ascii_uppercase[last]
+    return column_letters(before) + ascii_uppercase[last]
 
 
 def _escape_block(xml: bytes) -> bytes:
-    if not xml.translate(None, _HARMLESS_BYTES):
+    if not xml.translate(None, _HARMLESS_BYTES) and b"_x" not in xml:
         return xml
     return _NEEDS_ESCAPE.sub(_escape_character, xml)
 

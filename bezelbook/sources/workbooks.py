@@ -12,7 +12,7 @@ from bezelbook.files import SharedPath
 from bezelbook.functions.text import null_if_empty
 from bezelbook.operators.columns import require_columns
 from bezelbook.sources.folders import list_files, with_content
-from bezelbook.sources.xlsx import Workbook
+from bezelbook.sources.xlsx import OwnWorkbook, Workbook
 from bezelbook.staging import over_all_cores, stage
 
 _SCANNED_COLUMNS = (
@@ -88,7 +88,7 @@ def unreadable_files(scanned: DataFrame) -> DataFrame:
 
 
 def _own_file_rows(content: bytes) -> Iterator[tuple]:
-    return ((*row, None) for row in Workbook(content, blank_texts={""}).rows())
+    return ((*row, None) for row in OwnWorkbook(content).rows())
 
 
 def _file_rows(content: bytes | None) -> list[tuple]:

@@ -5,6 +5,7 @@ import re
 from collections import defaultdict
 from dataclasses import replace
 from io import BytesIO
+from xml.etree.ElementTree import ParseError
 from zipfile import BadZipFile, ZipFile
 
 import pyarrow as pa
@@ -24,7 +25,7 @@ from bezelbook.queries.statements import plain_sql, with_parts
 from bezelbook.schemas import ORDER_HEADERS, REQUIRED_ORDER_CELLS, STREAM_SCHEMAS
 from bezelbook.sinks import workbooks
 from bezelbook.sinks.xlsx import Tab, row_xml, write_workbook
-from bezelbook.sources.workbooks import read_cells
+from bezelbook.sources.workbooks import _own_file_rows, read_cells
 from bezelbook.sources.xlsx import Workbook
 from tests.support import xlsx
 from tests.support.compare import assert_matches_sql, assert_rows, connect
@@ -341,3 +342,28 @@ def test_requests_are_served_from_file_to_file(spark, sample_dir, as_sheet_rows)
     """
     served = conversions.serve_workbook_requests(spark, sample_dir).drop("tab_name", "output_file")
     assert assert_matches_sql(served, connection, with_parts(expected)) > uploads.count()
+
+
+def own_file(*rows: str) -> bytes:
+    stream = BytesIO()
+    write_workbook(stream, ["A&B", "n"], [Tab("Tab", len(rows), map(str.encode, rows))])
+    return stream.getvalue()
+
+
+def test_own_workbooks_are_read_without_building_a_tree(spark, monkeypatch):
+    texts = ["a", " </row> &amp; ", "\r\n\x01", "_x0041_", "हीरा", "007", "12", "x" * 40_000] * 30
+    cells = frame(spark, "row_no int, text string", enumerate(texts, 2))
+    xml = cells.select(row_xml(F.col("row_no"), [F.col("text")] * 2, [1])).collect()
+    content = own_file(*[row for (row,) in xml])
+    monkeypatch.delattr(Workbook, "_children")
+    found = [row[3] for row in _own_file_rows(content)]
+    assert found == [["A&B", "n"], *[[text, text] for text in texts]]
+
+
+def test_an_own_workbook_with_other_markup_is_read_like_any_other():
+    rows = ['<row r="2"><c r="B2"><v>1</v></c></row>', '<row r="4"><c r="A4"><v>2.50</v></c></row>']
+    found = [row[2:4] for row in _own_file_rows(own_file(*rows))]
+    assert found == [(1, ["A&B", "n"]), (2, [None, "1"]), (3, []), (4, ["2.5"])]
+    # The last row is made up for the test, and damaged on purpose.
+    with pytest.raises(ParseError):
+        list(_own_file_rows(own_file(rows[0], '<row r="3"><c r="A3"></row>')))
