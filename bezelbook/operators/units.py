@@ -63,11 +63,11 @@ def stamp_instruction() -> Column:
     return instructions.stamp(F.col("item_id"), whole_set)
 
 
-def certificate_instruction() -> Column:
+def certificate_instruction(category: str = "category") -> Column:
     """How a unit is to be certified. Its `category` tells whether it is a pair of bangles."""
     item_id = F.col("item_id")
     return F.concat(
-        instructions.certificate(item_id), instructions.pair_certificate(item_id, F.col("category"))
+        instructions.certificate(item_id), instructions.pair_certificate(item_id, F.col(category))
     )
 
 

@@ -1,8 +1,9 @@
 """Converting order books into order-entry sheets, each book by itself."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,10 +73,16 @@ class Conversion:
     options: Options
 
     @classmethod
-    def of(cls, rows: DataFrame, masters: Masters, options: Options) -> "Conversion":
+    def of(
+        cls,
+        rows: DataFrame,
+        masters: Masters,
+        options: Options,
+        keep_units: Callable[[DataFrame], DataFrame] = stage,
+    ) -> "Conversion":
         checked = checked_units(rows, masters, options)
         diamonds = ["dia_wt", "dia_pcs"] if options.refreshable else []
-        units = stage(checked.select(*present_columns(checked, _UNIT_COLUMNS), *diamonds))
+        units = keep_units(checked.select(*present_columns(checked, _UNIT_COLUMNS), *diamonds))
         return cls(units, stage(plan_sheets(units, options.run_date)), options)
 
     def placed(self) -> DataFrame:
@@ -163,11 +170,15 @@ def convert_books(rows: DataFrame, output: str, masters: Masters, options: Optio
     """Convert the books and store them under `output`, replacing what it holds of them."""
     require_columns(order_rows=(rows, REQUIRED_COLUMNS))
     store = conversion_store(rows.sparkSession, output)
+    run, keep_units = None, stage
+    if options.refreshable:
+        run = store.begin()
+        keep_units = partial(store.write_ahead, run, "units")
     with staging_scope(store.spark):
-        conversion = Conversion.of(rows, masters, options)
+        conversion = Conversion.of(rows, masters, options, keep_units)
         books = name_outputs(rows.select("book_id").distinct(), options)
         status = books.withColumns({"status": F.lit("success"), "location": F.lit(output)})
-        store.write(conversion.tables(conversion.tally(status)))
+        store.write(conversion.tables(conversion.tally(status)), run, written=["units"])
     return store
 
 

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bezelbook.errors import NoOutputError
+from bezelbook.functions.numbers import or_zero
 from bezelbook.functions.text import null_if_empty
-from bezelbook.operators.columns import present_columns
 from bezelbook.operators.joins import matching
 from bezelbook.operators.sheets import place_on_sheets
 from bezelbook.operators.units import UNIT_KEY, certificate_instruction
 from bezelbook.plans.conversion import BOOK_COUNTS, MASTER_COLUMNS, Conversion, check_units
 from bezelbook.plans.options import Masters, Options
-from bezelbook.sinks.store import Store
+from bezelbook.sinks.store import Run, Store
 from bezelbook.sinks.tables import write_table
 from bezelbook.staging import stage, staging_scope
 
@@ -29,7 +29,7 @@ def refresh_books(store: Store, master: DataFrame, output: str, options: Options
     if "units" not in store.tables():
         raise NoOutputError(f"{store.root} holds no refreshable conversion")
     run = store.begin()
-    stored, sheets, status = (store.read(it).drop("run_no") for it in ("units", "sheets", "status"))
+    stored, sheets = (store.read(it).drop("run_no") for it in ("units", "sheets"))
     options = replace(options, computed_remarks="remarks" in stored.columns, refreshable=True)
     with staging_scope(store.spark):
         rechecked = stage(_recheck(stored, master, options))
@@ -46,29 +46,49 @@ def refresh_books(store: Store, master: DataFrame, output: str, options: Options
         # The list is written first, so no change is ever stored without having been told of.
         changes = write_table(changed, output)
         if not changes.isEmpty():
-            units = stage(matching(rechecked, changes, ["book_id"]).select(*stored.columns))
-            conversion = Conversion(units, stage(_recount_errors(sheets, units)), options)
-            books = matching(status.drop(*BOOK_COUNTS), changes, ["book_id"])
-            store.write(conversion.tables(conversion.tally(books)), run)
+            _replace_books(store, run, rechecked.select(*stored.columns), changes, options)
     return changes
 
 
+def _replace_books(
+    store: Store, run: Run, units: DataFrame, changes: DataFrame, options: Options
+) -> None:
+    """Store anew the books that have changes, given the rechecked units of all books.
+
+    Orders are made only for the sheets that are passed on. Rejects do not depend on the master.
+    """
+    books = stage(changes.select("book_id").distinct())
+    sheets, rejects, status = (
+        matching(store.read(it).drop("run_no"), books, ["book_id"])
+        for it in ("sheets", "rejects", "status")
+    )
+    conversion = Conversion(units, stage(_recount_errors(sheets, changes)), options)
+    tables = conversion.tables(conversion.tally(status.drop(*BOOK_COUNTS)))
+    store.write({**tables, "rejects": rejects, "units": matching(units, books, ["book_id"])}, run)
+
+
 def _recheck(units: DataFrame, master: DataFrame, options: Options) -> DataFrame:
     """The units as of the new master, each with its `old_error` and its `change`, if any."""
     error, old_error = F.col("error"), F.col("old_error")
-    wording = F.struct(certificate_instruction(), *present_columns(units, ["remarks"]))
+    # The long instruction is only put together for the few units whose category differs.
+    same_wording = F.col("category").eqNullSafe(F.col("old_category")) | (
+        certificate_instruction().eqNullSafe(certificate_instruction("old_category"))
+    )
+    if options.computed_remarks:
+        same_wording &= F.col("remarks").eqNullSafe(F.col("old_remarks"))
     change = (
-        F.when(error.eqNullSafe(old_error), F.when(wording != F.col("old_wording"), "reworded"))
+        F.when(error.eqNullSafe(old_error), F.when(~same_wording, "reworded"))
         .when(old_error.isNull(), "raised")
         .when(error.isNull(), "cleared")
         .otherwise("revised")
     )
-    before = units.withColumns({"old_error": error, "old_wording": wording}).drop(*MASTER_COLUMNS)
+    before = units.withColumnsRenamed({name: f"old_{name}" for name in MASTER_COLUMNS})
     checked = check_units(before, Masters(master), options)
     return checked.select(*units.columns, "old_error", change.alias("change"))
 
 
-def _recount_errors(sheets: DataFrame, units: DataFrame) -> DataFrame:
+def _recount_errors(sheets: DataFrame, changes: DataFrame) -> DataFrame:
     sheet = ["book_id", "sheet_no"]
-    errors = place_on_sheets(units, sheets).groupBy(*sheet).agg(F.count("error").alias("errors"))
-    return sheets.join(errors, sheet).withColumn("error_rows", F.col("errors")).drop("errors")
+    gains = changes.groupBy(*sheet).agg((F.count("error") - F.count("old_error")).alias("gain"))
+    errors = F.col("error_rows") + or_zero("gain")
+    return sheets.join(gains, sheet, "left").withColumn("error_rows", errors).drop("gain")

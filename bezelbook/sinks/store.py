@@ -106,8 +106,20 @@ class Store:
         """Where to write what is to become `<root>/<name>/run_no=<number>` on commit."""
         return f"{self.root}/_attempts/{run.attempt}/{name}"
 
+    def write_ahead(self, run: Run, name: str, table: DataFrame) -> DataFrame:
+        """Write a table from which others of the run are derived, and return a scan of it.
+
+        That saves staging it as well. The scan lasts until `write`, which is told it is `written`.
+        """
+        self.write_uncommitted({name: table}, run)
+        return self.spark.read.schema(table.schema).parquet(self.attempt_folder(run, name))
+
     def write(
-        self, tables: Mapping[str, DataFrame], run: Run | None = None, complete: bool = False
+        self,
+        tables: Mapping[str, DataFrame],
+        run: Run | None = None,
+        complete: bool = False,
+        written: Collection[str] = (),
     ) -> None:
         """Write the tables as one run and commit it. A `complete` run replaces all keys.
 
@@ -115,7 +127,7 @@ class Store:
         their `run_no`; no other file is touched.
         """
         self._require_same(tables)
-        run = self.write_uncommitted(tables, run)
+        run = self.write_uncommitted({it: tables[it] for it in tables if it not in written}, run)
         kept, swaps = [], []
         if self.runs() and not complete:
             index = self.spark.read.schema(tables[self.index].schema)

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from bezelbook import staging
 from bezelbook.audits import cells
 from bezelbook.clients import ClientProfile
 from bezelbook.errors import EmptyMasterError, NoBooksError
@@ -102,6 +103,28 @@ def test_a_refresh_replaces_only_the_books_whose_lines_change(spark, tmp_path):
     assert store.runs()[-1].number == 2
 
 
+def test_a_refresh_makes_no_spare_copies_of_the_units(spark, tmp_path, monkeypatch):
+    def note_and_store(df, *place):
+        staged.append(df.columns)
+        return store_copy(df, *place)
+
+    staged, store_copy = [], staging._store
+    monkeypatch.setattr(staging, "_store", note_and_store)
+    reject = {"item_id": "?"}
+    books = {1: one_line_each({}, reject), 2: one_line_each({"ext_item_id": "S2"}, {}, reject)}
+    rows, options = order_rows(spark, books), Options(RUN_DATE, refreshable=True)
+    masters = Masters(style_master(spark, {}))
+    store = conversion.convert_books(rows, f"{tmp_path}/books", masters, options)
+    refresh_books(store, style_master(spark, {}, {"style_code": "S2"}), f"{tmp_path}/list", options)
+
+    assert sum("dia_wt" in columns for columns in staged) == 1
+    units = store.read("units").groupBy("book_id", "run_no", "error").count()
+    assert_rows(units, [(1, 1, None, 2), (2, 2, None, 3)])
+    assert_rows(store.read("rejects").select("book_id", "run_no"), [(1, 1), (2, 2)])
+    counts = store.read().select("book_id", *conversion.BOOK_COUNTS)
+    assert_rows(counts, [(1, 1, 1, 0, 1), (2, 1, 2, 0, 1)])
+
+
 def test_a_refresh_finds_the_errors_in_which_two_conversions_differ(spark, awkward_dir):
     connection = connect(awkward_dir)
     connection.execute(f"CREATE TABLE earlier AS {plain_sql('convert_books_local')}")
