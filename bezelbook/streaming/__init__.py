@@ -3,5 +3,6 @@
 Rows may land days late and be delivered again at any time, and none may be lost for it. So no job
 sets a watermark. Running values live in Spark's keyed state, on disk, with one bit for each order
 row that has been seen. A micro-batch touches only its own keys and reads nothing back from its
-output, so it costs what it brings.
+output, so it costs what it brings. Only the conversion of uploads keeps no state, and looks the
+current versions up in its store's index, which has one row per book.
 """

@@ -1,17 +1,13 @@
 """Handling books as they are uploaded: landing their files, and converting their rows."""
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from bezelbook.functions.numbers import or_zero
 from bezelbook.operators.columns import require_columns
 from bezelbook.operators.grids import SHEET, data_rows, order_sheets
-from bezelbook.operators.joins import lookup, restrict_to
+from bezelbook.operators.joins import lookup, matching, restrict_to
 from bezelbook.operators.lines import REQUIRED_COLUMNS
 from bezelbook.operators.versions import VERSION_COLUMNS
 from bezelbook.plans.conversion import Conversion, name_outputs
@@ -44,28 +40,20 @@ def convert_uploads(
 
     The book that it replaces is stored again without rows, which removes all its sheets. `rows`
     and the masters are those of when the stream starts, so run it on a schedule if they change.
+    The stream has no state of its own: the store's `status` says which versions are current.
     """
     require_columns(uploads=(uploads, VERSION_COLUMNS), order_rows=(rows, REQUIRED_COLUMNS))
+    books = stage(rows.select("book_id").distinct())
 
-    def convert(changes: DataFrame) -> dict[str, DataFrame]:
+    def convert(announced: DataFrame) -> dict[str, DataFrame]:
+        arrivals = announced.join(books, "book_id", "left_semi")
+        changes = stage(_changed_versions(arrivals, store.read_if_any()))
         newest = stage(restrict_to(rows, changes.where("is_current")))
         conversion = Conversion.of(newest, masters, options)
-        return conversion.tables(conversion.tally(name_outputs(changes.distinct(), options)))
-
-    changes = (
-        uploads.select("book_id", "file_name", F.unix_micros("uploaded_at").alias("uploaded_at"))
-        .join(stage(rows.select("book_id").distinct()), "book_id", "left_semi")
-        .groupBy("file_name")
-        .applyInPandasWithState(
-            _changed_versions,
-            "book_id bigint, file_name string, uploaded_at bigint, is_current boolean",
-            "uploaded_at bigint, book_id bigint",
-            "update",
-            GroupStateTimeout.NoTimeout,
-        )
-        .withColumn("uploaded_at", F.timestamp_micros("uploaded_at"))
-    )
-    return run_stream(changes, store, convert, interval)
+        return conversion.tables(conversion.tally(name_outputs(changes, options)))
+
+    versions = uploads.select("book_id", "file_name", "uploaded_at")
+    return run_stream(versions, store, convert, interval)
 
 
 def current_sheets(store: Store) -> DataFrame:
@@ -76,22 +64,25 @@ def current_sheets(store: Store) -> DataFrame:
     )
 
 
-def _changed_versions(
-    key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """A file name's arrivals, and the version that they displace. The state is the current one."""
+def _changed_versions(arrivals: DataFrame, status: DataFrame | None) -> DataFrame:
+    """The arrivals and the versions that they displace, each once, and whether it `is_current`.
 
-    def report(versions: set[tuple[int, int]], is_current: bool) -> pd.DataFrame:
-        listed = pd.DataFrame(sorted(versions), columns=["uploaded_at", "book_id"], dtype="int64")
-        return listed.assign(file_name=key[0], is_current=is_current)
-
-    before = current = {tuple(state.get)} if state.exists else set()
-    for arrived in arrivals:
-        rivals = current | set(zip(arrived["uploaded_at"].tolist(), arrived["book_id"].tolist()))
-        current = {max(rivals)}
-        yield report(rivals - current, False)
-    yield report(current - before, True)
-    state.update(*current)
+    A stored version that stays current is left out, even if it was announced again.
+    """
+    # As a struct, a missing file name equals itself.
+    name, version = F.struct("file_name"), F.struct("uploaded_at", "book_id")
+    rivals = arrivals.withColumns({"name": name, "stored": F.lit(False)})
+    if status is not None and "is_current" in status.columns:
+        current = status.where("is_current").withColumns({"name": name, "stored": F.lit(True)})
+        rivals = rivals.unionByName(matching(current.select(*rivals.columns), rivals, ["name"]))
+    newest = rivals.groupBy("name").agg(F.max(version).alias("newest"))
+    return (
+        lookup(rivals, newest, ["name"], "inner")
+        .groupBy(*arrivals.columns, (version == F.col("newest")).alias("is_current"))
+        .agg(F.max("stored").alias("stored"))
+        .where(~(F.col("is_current") & F.col("stored")))
+        .drop("stored")
+    )
 
 
 def _land_files(files: DataFrame) -> dict[str, DataFrame]:
