@@ -6,7 +6,7 @@ or three equal ones of forty items, would defeat it.
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bezelbook.operators.joins import fan_out, lookup, matching
@@ -14,13 +14,18 @@ from bezelbook.operators.ordering import top_rows
 from bezelbook.staging import stage
 
 LARGE_BASKET = 64
+COMMON_SUPPORT = 100_000
 
 _ITEMSET = ["prefix", "item"]
 _GROUP = ["prefix", "basket"]
 
 
 def frequent_itemsets(
-    baskets: DataFrame, min_support: int, max_size: int, large_basket: int = LARGE_BASKET
+    baskets: DataFrame,
+    min_support: int,
+    max_size: int,
+    large_basket: int = LARGE_BASKET,
+    common_support: int = COMMON_SUPPORT,
 ) -> DataFrame:
     """The sets of 2 to `max_size` sorted `items` that at least `min_support` baskets contain.
 
@@ -33,52 +38,71 @@ def frequent_itemsets(
     baskets = stage(baskets)
     singles = baskets.groupBy("item").agg(F.count("*").alias("peak"))
     level = lookup(baskets, singles.where(F.col("peak") >= min_support), ["item"], "inner")
-    level = level.withColumn("prefix", F.array().cast("array<string>"))
+    no_prefix = F.array().cast("array<string>")
+    level = stage(level.withColumns({"prefix": no_prefix, "support": F.col("peak")}))
     found = []
     for _ in range(1, max_size):
-        extended = _joint_occurrences(stage(level), min_support, large_basket).select(
+        extended = _joint_occurrences(level, min_support, large_basket).select(
             F.array_append("prefix", F.col("a")).alias("prefix"),
             "basket",
             F.col("b").alias("item"),
             F.greatest("a_peak", "b_peak").alias("peak"),
+            (F.least("a_support", "b_support") > common_support).alias("common"),
         )
-        frequent = stage(
-            extended.groupBy(*_ITEMSET)
-            .agg(F.count("*").alias("support"), F.max("peak").alias("peak"))
-            .where(F.col("support") >= min_support)
-        )
-        found.append(frequent)
-        level = matching(extended, frequent, _ITEMSET)
+        any_common = not level.where(F.col("support") > common_support).isEmpty()
+        level = stage(_with_support(extended, any_common).where(F.col("support") >= min_support))
+        found.append(level.drop("basket").distinct())
     return reduce(DataFrame.unionByName, found).select(
         F.array_append("prefix", F.col("item")).alias("items"), "support", "peak"
     )
 
 
+def _with_support(occurrences: DataFrame, any_common: bool) -> DataFrame:
+    """Add to each occurrence the `support` of its set.
+
+    A set is no more frequent than the two that it was made of. Unless both are `common`, its
+    occurrences fit one task, and a single shuffle counts and keeps them. The others are counted
+    ahead of a join that can be split.
+    """
+    rare = occurrences.where(~F.col("common")).drop("common")
+    counted = rare.withColumn("support", F.count("*").over(Window.partitionBy(*_ITEMSET)))
+    if not any_common:
+        return counted
+    common = occurrences.where("common").drop("common")
+    counts = common.groupBy(*_ITEMSET).agg(F.count("*").alias("support"))
+    return counted.unionByName(lookup(common, counts, _ITEMSET, "inner"))
+
+
 def _joint_occurrences(level: DataFrame, min_support: int, large_basket: int) -> DataFrame:
     """Every basket of each frequent pair `a` < `b` of a prefix, and some of infrequent pairs.
 
     Large baskets are not paired up if that can be avoided. A frequent pair lies in `min_support`
     baskets, so it is still found if each item is kept out of its `min_support - 1` largest ones.
-    Those are then searched for just the pairs that turned up elsewhere.
+    Those are then searched for just the pairs that turned up elsewhere, and whose items are both
+    in some large basket.
     """
     sizes = level.groupBy(*_GROUP).agg(F.count("*").alias("size"))
     large = sizes.where(F.col("size") > large_basket)
     ascending = F.col("a") < F.col("b")
     if large.isEmpty():
-        return _side(level, "a").join(_side(level, "b"), _GROUP).where(ascending)
+        # Both sides read the same shuffle.
+        return _side(level, "a").join(_side(level, "b").hint("merge"), _GROUP).where(ascending)
 
     sized = stage(lookup(level, large, _GROUP).fillna(1, ["size"]))
     in_large = sized.where(F.col("size") > large_basket)
     withheld = top_rows(in_large, _ITEMSET, [F.desc("size"), "basket"], min_support - 1)
-    withheld = withheld.select(*_GROUP, "item")
+    withheld = stage(withheld.select(*_GROUP, "item"))
     rest = sized.join(withheld, [*_GROUP, "item"], "left_anti")
     paired = fan_out(_side(rest, "a"), _side(rest, "b"), _GROUP, "size", "b")
     paired = stage(paired.where(ascending))
 
-    pairs = paired.drop("basket").distinct()
+    pairs = paired.drop("basket")
+    for one in "ab":
+        pairs = matching(pairs, _side(withheld, one), ["prefix", one])
+    pairs = pairs.distinct()
     recovered = [
         lookup(pairs, _side(withheld, one), ["prefix", one], "inner").join(
-            _side(level, other), [*_GROUP, other], "left_semi"
+            _side(in_large, other), [*_GROUP, other], "left_semi"
         )
         for one, other in ("ab", "ba")
     ]
@@ -86,4 +110,5 @@ def _joint_occurrences(level: DataFrame, min_support: int, large_basket: int) ->
 
 
 def _side(level: DataFrame, name: str) -> DataFrame:
-    return level.withColumnsRenamed({"item": name, "peak": f"{name}_peak"})
+    counts = {count: f"{name}_{count}" for count in ("peak", "support")}
+    return level.withColumnsRenamed({"item": name, **counts})

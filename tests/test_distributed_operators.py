@@ -14,6 +14,7 @@ from bezelbook.operators.joins import fan_out, flag_matches, lookup, matching, u
 from bezelbook.operators.ordering import SlicedWindow, number_rows
 from bezelbook.operators.overlap import similar_sets
 from bezelbook.operators.spelling import candidate_pairs, close_texts
+from bezelbook.staging import stage
 from tests.support.compare import assert_rows
 from tests.support.frames import frame
 
@@ -105,6 +106,30 @@ def test_frequent_itemsets_equal_counting_every_subset(spark, draw, large_basket
     assert_rows(found, expected)
 
 
+def test_itemsets_of_each_size_are_paired_up_only_once(spark, monkeypatch, capsys):
+    def explain_and_stage(df):
+        df.explain()
+        return stage(df)
+
+    monkeypatch.setattr("bezelbook.operators.itemsets.stage", explain_and_stage)
+    baskets = frame(spark, "basket int, item string", [(n, it) for n in range(3) for it in "abc"])
+    assert frequent_itemsets(baskets, 3, 3).count() == 4
+    plans = capsys.readouterr().out
+    assert plans.count("Join [prefix") == 2 and "LeftSemi" not in plans
+
+
+def test_sets_of_common_items_are_counted_like_the_others(spark, draw):
+    weights = range(8, 0, -1)
+    baskets = [sorted(set(draw.choices("abcdefgh", weights, k=5))) for _ in range(30)]
+    support = Counter(
+        subset for basket in baskets for n in range(1, 4) for subset in combinations(basket, n)
+    )
+    expected = [(subset, n) for subset, n in support.items() if len(subset) > 1 and n >= 3]
+    rows = [(number, item) for number, basket in enumerate(baskets) for item in basket]
+    found = frequent_itemsets(frame(spark, "basket int, item string", rows), 3, 3, common_support=8)
+    assert_rows(found.select("items", "support"), expected)
+
+
 def test_similar_sets_equal_comparing_every_pair(spark, draw):
     originals = [draw.sample(range(1, 60), draw.randrange(4, 20)) for _ in range(12)]
     sets = [{0, *draw.sample(items, len(items) - draw.randrange(4))} for items in originals * 5]
