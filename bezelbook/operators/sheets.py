@@ -1,5 +1,6 @@
 """Laying out a converted book: one sheet per set flag, metal and stone quality."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -53,9 +54,12 @@ def plan_sheets(units: DataFrame, run_date: date) -> DataFrame:
     )
 
 
-def place_on_sheets(units: DataFrame, sheets: DataFrame) -> DataFrame:
-    """The units that lie on a sheet, with its `metal`, `grade`, `sheet_no` and `sheet_name`."""
-    labels = sheets.select(*SHEET_KEY, "grade", "sheet_no", "sheet_name")
+def place_on_sheets(units: DataFrame, sheets: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """The units that lie on a sheet, with its `metal`, `grade`, `sheet_no` and `sheet_name`.
+
+    The sheet's `extra` columns come along, which spares the units a second join for them.
+    """
+    labels = sheets.select(*SHEET_KEY, "grade", "sheet_no", "sheet_name", *extra)
     return lookup(_with_sheet_key(units), labels, SHEET_KEY, "inner")
 
 

@@ -85,9 +85,12 @@ class Conversion:
         units = keep_units(checked.select(*present_columns(checked, _UNIT_COLUMNS), *diamonds))
         return cls(units, stage(plan_sheets(units, options.run_date)), options)
 
-    def placed(self) -> DataFrame:
-        """The units that lie on a sheet. A validation error does not keep a unit off it."""
-        return place_on_sheets(self.units, self.sheets)
+    def placed(self, *extra: str) -> DataFrame:
+        """The units that lie on a sheet, with any `extra` columns of it.
+
+        A validation error does not keep a unit off its sheet.
+        """
+        return place_on_sheets(self.units, self.sheets, extra)
 
     def entries(self, units: DataFrame) -> DataFrame:
         """Add the order-entry fields to placed units."""

@@ -1,6 +1,7 @@
 """Handing converted books on, as workbooks or as JSON for the order-entry system."""
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from bezelbook.plans.options import Masters, Options
 from bezelbook.plans.workbook_jobs import book_workbooks
 from bezelbook.sinks.json_sheets import sheet_pages, write_pages
 from bezelbook.sinks.store import Store
+from bezelbook.sinks.workbooks import TAB_LABELS, Placement
 from bezelbook.staging import stage, staging_scope
 
 
@@ -27,7 +29,11 @@ def convert_to_workbooks(rows: DataFrame, output: str, masters: Masters, options
     with staging_scope(rows.sparkSession):
         converted = Conversion.of(rows, masters, options)
         books = name_outputs(rows.select("book_id").distinct(), options)
-        return _write(output, books, converted.placed(), converted.sheets, converted.entries)
+
+        def place_on_tabs(tabs: DataFrame) -> DataFrame:
+            return replace(converted, sheets=tabs).placed(*TAB_LABELS)
+
+        return _write(output, books, place_on_tabs, converted.sheets, converted.entries)
 
 
 def publish_workbooks(converted: Store, output: str) -> Store:
@@ -45,11 +51,11 @@ def publish_json(converted: Store, output: str) -> None:
 def _write(
     output: str,
     books: DataFrame,
-    rows: DataFrame,
+    rows: DataFrame | Placement,
     sheets: DataFrame,
     to_entries: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> Store:
-    store = workbook_store(rows.sparkSession, output)
+    store = workbook_store(books.sparkSession, output)
     run, sink = store.begin(), book_workbooks(store)
     books = stage(books.join(sink.refusals(sheets), "book_id", "left"))
     names = matching(books.where(F.col("refusal").isNull()), sheets, ["book_id"])

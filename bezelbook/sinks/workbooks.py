@@ -30,6 +30,9 @@ from bezelbook.staging import stage
 FOLDER = "workbooks"
 EMPTY_TAB = "No orders"
 MAX_TAB_ROWS = MAX_ROWS - 1
+TAB_LABELS = ("output_file", "tab_name", "tab_rows")
+
+Placement = Callable[[DataFrame], DataFrame]
 
 _LISTING_COLUMNS = "owner bigint, path string, tabs bigint, row_count bigint"
 _UNSAFE_IN_FILE_NAME = re.compile(r'[/\\:*?"<>|\x00-\x1f]')
@@ -75,7 +78,7 @@ class WorkbookSink:
     def write(
         self,
         run: Run,
-        rows: DataFrame,
+        rows: DataFrame | Placement,
         sheets: DataFrame,
         names: DataFrame,
         to_entries: Callable[[DataFrame], DataFrame] = lambda rows: rows,
@@ -85,15 +88,20 @@ class WorkbookSink:
         Each owner with an `output_file` in `names` gets one; if it has no sheets, with a single tab
         that holds the header. `rows` have their `sheet_no`, and `sheets` gives each sheet's
         `sheet_name` and `row_count`. `to_entries` adds the layout's fields after the shuffle.
+
+        Rows that have yet to be joined to their sheets can get their tabs in that same join. For
+        this, `rows` is a function that is given the sheets to write, with their `TAB_LABELS`, and
+        returns the rows on them with `sheet_no` and those labels.
         """
         sheet, file = [self.owner, "sheet_no"], [self.owner, "output_file"]
         names = names.select(*file).dropna()
-        on_tab = Window.partitionBy(*sheet).orderBy(*self.row_order)
-        arranged = (
-            lookup(rows, self._tabs(sheets, names), sheet, "inner")
-            .repartition(self.owner)
-            .withColumn("tab_row", F.row_number().over(on_tab) + 1)
-        )
+        if isinstance(rows, DataFrame):
+            tabs = self._tabs(sheets.select(*sheet, "sheet_name", "row_count"), names)
+            labelled = lookup(rows, tabs.select(*sheet, *TAB_LABELS), sheet, "inner")
+        else:
+            labelled = rows(self._tabs(sheets, names))
+        tab_row = F.row_number().over(Window.partitionBy(*sheet).orderBy(*self.row_order)) + 1
+        arranged = labelled.repartition(self.owner).withColumn("tab_row", tab_row)
         place = [*file, "sheet_no", "tab_name", "tab_rows"]
         sources = list(self.layout.sources.values())
         xml = row_xml(
@@ -153,15 +161,17 @@ class WorkbookSink:
         )
 
     def _tabs(self, sheets: DataFrame, names: DataFrame) -> DataFrame:
-        """Each sheet's `output_file`, `tab_name` and `tab_rows`. An owner has few sheets."""
-        in_order = F.sort_array(F.collect_list(F.struct("sheet_no", "sheet_name", "row_count")))
+        """The named owners' sheets with their `TAB_LABELS`. An owner has few sheets."""
+        details = sheets.drop(self.owner, "sheet_no").columns
+        in_order = F.sort_array(F.collect_list(F.struct("sheet_no", *details)))
         tab_names = naming.tab_names(F.col("sheets.sheet_name"))
-        tabs = F.inline(F.arrays_zip("sheets.sheet_no", tab_names, "sheets.row_count"))
+        tabs = F.inline(F.arrays_zip("sheets", tab_names, "sheets.row_count"))
         return stage(
             sheets.groupBy(self.owner)
             .agg(in_order.alias("sheets"))
             .join(names, self.owner)
-            .select(self.owner, "output_file", tabs.alias("sheet_no", "tab_name", "tab_rows"))
+            .select(self.owner, "output_file", tabs.alias("sheet", "tab_name", "tab_rows"))
+            .select(self.owner, "sheet.*", *TAB_LABELS)
         )
 
 
