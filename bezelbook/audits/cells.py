quarantine_bad_cells: hold rows in fewer and narrower sorts

Symptom: Tasks held each row wider and more often than needed, which turns into spill as partitions grow.
Evidence: Typed copies of nine cells were added before the sorts that drop repeated rows, and the writing task sorted all rows again only to fill two folders. At ten times sf0.1 a scanning task held 235 MB and a writing task 218 MB.
Fix: Type the cells after repeated rows and footers are gone, and write both folders side by side without sorting. The write uses the library's limit on generated method size, since the JVM would otherwise interpret the checks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1125 -> 916 s, shuffle 4.78 -> 3.90 GB, spill 2.08 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 52 -> 18 s, peak JVM execution memory of a task 906 -> 805 MB; at 6 GB of input CPU 4820 -> 3857 s, shuffle 28.72 -> 23.41 GB, spill 12.28 -> 6.05 GB, read 2.57 -> 2.57 GB, longest task 117 -> 38 s, peak JVM execution memory of a task 1174 -> 940 MB; with hot keys, at 1 GB of input CPU 1124 -> 937 s, shuffle 4.76 -> 3.87 GB, spill 2.17 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 51 -> 22 s, peak JVM execution memory of a task 906 -> 805 MB.

@@ -8,6 +8,7 @@ from bezelbook.functions.dates import to_day
 from bezelbook.functions.numbers import to_number
 from bezelbook.operators.columns import require_columns
 from bezelbook.operators.footers import distinct_body_rows
+from bezelbook.session import default_settings
 from bezelbook.sinks.store import Store
 
 NUMBER_CELLS = ("qty", "net_qty", "pure_qty", "qty_1", "pds_cw_qty", "min_wt", "max_wt")
@@ -17,6 +18,14 @@ DATE_CELLS = ("trans_date", "target_date")
 TYPED_CELLS = (*NUMBER_CELLS, *DATE_CELLS)
 CHECKED_CELLS = (*TYPED_CELLS, "item_id_stone")
 
+_WRITE_SETTINGS = {
+    # A task keeps a file open in each of the two folders, instead of sorting its rows by folder.
+    # Spark goes back to sorting when this number is reached, so it is one higher.
+    "spark.sql.maxConcurrentOutputFileWriters": "3",
+    # Fused with the join, the checks make a method that is too long for the JVM to compile.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+
 
 def quarantine_rows(
     rows: DataFrame, output: str, profile: ClientProfile = DEFAULT_PROFILE
@@ -24,6 +33,7 @@ def quarantine_rows(
     """Store each distinct body row: unchanged in quarantine if it has a bad cell, else typed.
 
     The two tables are the two folders of one write, so a row cannot land in both or in neither.
+    Cells are typed after the sort that drops copies, so that it holds only the delivered columns.
     """
     require_columns(order_rows=(rows, ("book_id", "row_no", *CHECKED_CELLS)))
     typed = F.struct(
@@ -33,12 +43,14 @@ def quarantine_rows(
     sound = F.coalesce(*[_problem(name, profile) for name in CHECKED_CELLS]).isNull()
     as_written = {name: F.when(F.col("table") == "quarantine", F.col(name)) for name in TYPED_CELLS}
     checked = (
-        distinct_body_rows(rows.withColumn("typed", typed), rows, profile.footer_rows)
+        distinct_body_rows(rows, rows, profile.footer_rows)
+        .withColumn("typed", typed)
         .withColumn("table", F.when(sound, "accepted").otherwise("quarantine"))
         .withColumns(as_written)
     )
     store = Store(rows.sparkSession, output, "books", ["book_id"], {"rows": ["table"]})
-    store.write({"books": rows.select("book_id").distinct(), "rows": checked})
+    with default_settings(store.spark, _WRITE_SETTINGS):
+        store.write({"books": rows.select("book_id").distinct(), "rows": checked})
     return store
 
 
