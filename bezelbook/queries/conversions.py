export_sheets_json: read the sheets and the written files only once

Symptom: The export read and parsed all its JSON files twice, and scanned its table of sheets twice.
Evidence: At ten times sf0.1, one scan of all 147,748 pages picked the whole sheets and a second picked the 383 pages of longer ones. The second scan of the sheets only fetched their row counts, for 80 MB of shuffle.
Fix: Take the row count along when units are placed on their sheets. Write whole sheets and parts of sheets to two subfolders, without sorting, so each read skips the other's files. The command "publish json" keeps its single folder.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1148 -> 1089 s, shuffle 3.45 -> 3.48 GB, spill 0.00 -> 0.00 GB, read 10.74 -> 5.76 GB, longest task 25 -> 23 s, peak JVM execution memory of a task 705 -> 503 MB; at 6 GB of input CPU 4251 -> 3998 s, shuffle 30.61 -> 25.88 GB, spill 4.23 -> 4.36 GB, read 64.52 -> 34.65 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 940 -> 906 MB; with hot keys, at 1 GB of input CPU 1025 -> 1066 s, shuffle 3.42 -> 3.45 GB, spill 0.00 -> 0.00 GB, read 11.08 -> 5.94 GB, longest task 23 -> 18 s, peak JVM execution memory of a task 705 -> 503 MB.

@@ -150,8 +150,9 @@ def export_sheets_json(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     folder = f"{new_folder(spark, 'conversion')}/json"
     conversion = Conversion.of(inputs["order_rows"], inputs.file_masters(), OPTIONS)
-    pages = json_sheets.sheet_pages(conversion.placed(), conversion.sheets, conversion.entries)
-    json_sheets.write_pages(pages, folder)
+    placed = conversion.placed("row_count")
+    pages = json_sheets.sheet_pages(placed, conversion.sheets, conversion.entries)
+    json_sheets.write_pages(pages, folder, by_extent=True)
     return json_sheets.sheet_documents(json_sheets.read_pages(spark, folder))
 
 

@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bezelbook.layouts import ORDER_ENTRY, Layout
+from bezelbook.operators.columns import present_columns
 from bezelbook.operators.joins import lookup
+from bezelbook.session import default_settings
 
 SHEET = ["book_id", "sheet_no", "sheet_name"]
 PAGE_ROWS = 10_000
@@ -17,6 +19,8 @@ _PAGE_HEAD = (
     " record_count bigint"
 )
 _RECORDS_KEY = ',"records":'
+# Below this number of open files, Spark fills a task's folders without sorting its pages.
+_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
 
 
 def sheet_pages(
@@ -30,12 +34,14 @@ def sheet_pages(
 
     A page holds the records from a stretch of `page_rows` row numbers, so most sheets have one. It
     says how many it has, and how many its sheet has. Every record has every key of the layout,
-    whose fields `to_entries` adds after the shuffle.
+    whose fields `to_entries` adds after the shuffle. The `sheets` are read only if the rows do not
+    bring their sheet's `row_count`.
     """
-    sizes = sheets.select(*SHEET, F.col("row_count").alias("sheet_records"))
+    if "row_count" not in rows.columns:
+        rows = lookup(rows, sheets.select(*SHEET, "row_count"), SHEET, "inner")
     page = [*SHEET, "sheet_records", "page"]
     paged = (
-        lookup(rows, sizes, SHEET, "inner")
+        rows.withColumnRenamed("row_count", "sheet_records")
         .withColumn("page", F.floor(F.col("row_no") / page_rows))
         .repartition(*page)
     )
@@ -48,11 +54,19 @@ def sheet_pages(
     )
 
 
-def write_pages(pages: DataFrame, folder: str) -> None:
-    """Write one JSON object per line and page to a new folder, with the records last."""
+def write_pages(pages: DataFrame, folder: str, by_extent: bool = False) -> None:
+    """Write one JSON object per line and page to a new folder, with the records last.
+
+    With `by_extent`, pages that hold a whole sheet go to the subfolder `extent=whole` and the rest
+    to `extent=part`, so that `sheet_documents` reads each file once instead of twice.
+    """
     head = F.to_json(F.struct(*SHEET, "sheet_records", "page", "record_count"))
     line = F.concat(F.lit("{"), _inside(head), F.lit(_RECORDS_KEY), "records", F.lit("}"))
-    pages.select(line).write.text(folder)
+    if by_extent:
+        with default_settings(pages.sparkSession, _UNSORTED_WRITE):
+            pages.select(line, _extent().alias("extent")).write.partitionBy("extent").text(folder)
+    else:
+        pages.select(line).write.text(folder)
 
 
 def read_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,8 +75,10 @@ def read_pages(spark: SparkSession, folder: str) -> DataFrame:
     at = F.instr(line, _RECORDS_KEY)
     head = F.from_json(F.concat(F.left(line, at - 1), F.lit("}")), _PAGE_HEAD, {"mode": "FAILFAST"})
     records = F.substr(_inside(line), at + len(_RECORDS_KEY) - 1)
-    parts = spark.read.text(folder).select(head.alias("head"), records.alias("records"))
-    return parts.select("head.*", "records")
+    lines = spark.read.text(folder)
+    extent = present_columns(lines, ["extent"])
+    parts = lines.select(head.alias("head"), records.alias("records"), *extent)
+    return parts.select("head.*", "records", *extent)
 
 
 def sheet_documents(pages: DataFrame) -> DataFrame:
@@ -74,11 +90,15 @@ def sheet_documents(pages: DataFrame) -> DataFrame:
     page = F.struct("page", _inside(F.col("records")).alias("text"))
     in_order = F.sort_array(F.collect_list(page))
     records = F.concat(F.lit("["), F.array_join(in_order["text"], ","), F.lit("]"))
-    is_whole = F.col("record_count") == F.col("sheet_records")
+    is_whole = (F.col("extent") if "extent" in pages.columns else _extent()) == "whole"
     joined = pages.where(~is_whole).groupBy(*SHEET).agg(F.sum("record_count"), records)
     return pages.where(is_whole).select(*SHEET, "record_count", "records").union(joined)
 
 
+def _extent() -> Column:
+    return F.when(F.col("record_count") == F.col("sheet_records"), "whole").otherwise("part")
+
+
 def _inside(json: Column) -> Column:
     """An array or an object without its outer brackets."""
     return F.substr(json, F.lit(2), F.length(json) - 2)

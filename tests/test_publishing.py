@@ -1,13 +1,16 @@
 """What handing books on costs, and that odd rows come through it unchanged."""
 
+import json
 import re
 
 import pytest
 
+from bezelbook.plans.conversion import Conversion
 from bezelbook.plans.options import Masters
 from bezelbook.plans.publishing import convert_to_workbooks
 from bezelbook.plans.workbook_jobs import book_workbooks
 from bezelbook.queries.inputs import OPTIONS
+from bezelbook.sinks import json_sheets
 from bezelbook.sinks.store import Store
 from tests.support.compare import assert_rows
 from tests.support.frames import FOOTER, PLATINUM_RING, RING, one_line_each, order_rows
@@ -53,3 +56,24 @@ def test_units_get_their_sheet_and_tab_in_one_join(odd_rows, tmp_path, monkeypat
     assert_rows(store.read().where("refusal IS NOT NULL").select("book_id"), [(5,)])
     assert len(re.findall(r"Join .* Inner", plans[0])) == 1
     assert "Broadcast" not in plans[0]
+
+
+def test_sheets_and_json_files_are_read_once(spark, odd_rows, tmp_path, like_a_cluster):
+    done, folder = Conversion.of(odd_rows, Masters(), OPTIONS), str(tmp_path / "json")
+    placed = done.placed("row_count")
+    pages = json_sheets.sheet_pages(placed, done.sheets, done.entries, page_rows=2)
+    assert pages._jdf.queryExecution().executedPlan().toString().count("FileScan") == 2
+
+    json_sheets.write_pages(pages, folder, by_extent=True)
+    documents = json_sheets.sheet_documents(json_sheets.read_pages(spark, folder))
+    styles = {
+        (row.book_id, row.sheet_no): [record["StyleCode"] for record in json.loads(row.records)]
+        for row in documents.collect()
+    }
+    assert styles == {(1, 1): ["S1"], (1, 2): [None, "S5"], (4, 1): ["S1"]}
+    scans = documents._jdf.queryExecution().sparkPlan().collectLeaves()
+    files_read = sum(scans.apply(n).selectedPartitions().totalNumberOfFiles() for n in range(2))
+    assert files_read == len(list(tmp_path.glob("json/*/part-*")))
+
+    json_sheets.write_pages(pages.limit(0), empty := str(tmp_path / "empty"), by_extent=True)
+    assert json_sheets.sheet_documents(json_sheets.read_pages(spark, empty)).isEmpty()
